@@ -67,10 +67,10 @@ def compare_sided_records(
     Both sides are decoded in one pass into ``<output>/records``, which also holds the quarantine.
     The result is written to ``<output>/compared`` and returned.
     """
-    side = F.col("side")
-    sided = records.where(side.isin("current", "base"))
+    side, sides = F.col("side"), ["current", "base"]
+    sided = records.where(side.isin(sides))
     decoded = ingest_records(sided, f"{output}/records", comparison.columns, comparison.strict)
-    current, base = (decoded.where(side == name).drop(*records.columns) for name in ("current", "base"))
+    current, base = (decoded.where(side == name).drop(*records.columns) for name in sides)
     return write_table(comparison.apply(current, base), f"{output}/compared")
 
 

@@ -27,7 +27,7 @@ def ingest_records(
 
 
 def ingest_long_form(entries: DataFrame, output: str, columns: Sequence[str] = FIELDS) -> DataFrame:
-    """Widen each entry's ``pairs`` into ``columns``, write the table and return its accepted rows."""
+    """Widen all ``pairs`` into ``columns``, write the table and return its accepted rows."""
     accepted, _ = write_with_quarantine(check_entries(entries, columns), output)
     return accepted.drop("pairs")
 

@@ -19,33 +19,32 @@ _WEEKDAY_DAMPING = 8
 
 
 def score_days(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Each app's day with its metrics, their expected values and an anomaly ``score``.
+    """Each app's day with its metrics, their ``expected_`` values and an anomaly ``score``.
 
-    The score is the root mean square of the metrics' deviations, each in units of its usual noise,
-    and null if the day has no number. ``main_metric`` deviates most, in the given ``direction``.
-    ``is_unusual`` tells whether the score reaches ``threshold``.
+    A metric's ``deviation_`` from the expected value is signed and in units of its usual noise.
+    The score is the root mean square of the three, and null if the day has no number.
+    ``is_unusual`` tells whether it reaches ``threshold``.
     """
-    series = daily.repartition(KEY).unpivot([KEY, "report_date"], list(METRICS), "metric", "value")
-    z = F.col("z")
+    cells = [cell for metric in METRICS for cell in (F.lit(metric), F.col(metric))]
+    series = daily.repartition(KEY).select(
+        KEY, "report_date", F.stack(F.lit(len(METRICS)), *cells).alias("metric", "value")
+    )
 
-    def of(metric: str, value: Column) -> Column:
-        return F.max(F.when(F.col("metric") == metric, value))
+    def per_metric(prefix: str, value: Column) -> list[Column]:
+        return [F.max(F.when(F.col("metric") == m, value)).alias(prefix + m) for m in METRICS]
 
     expected = F.when(F.isnotnull("fit"), F.greatest(F.expm1("fit"), F.lit(0.0)))
-    strength = F.when(z.isNotNull(), F.struct(F.abs(z), "metric"))
-    score = F.sqrt(F.avg(z * z))
-    return (
+    days = (
         _with_deviation(_with_fit(series.withColumn("y", F.log1p("value"))))
         .groupBy(KEY, "report_date")
         .agg(
-            *(of(metric, F.col("value")).alias(metric) for metric in METRICS),
-            *(of(metric, expected).alias(f"expected_{metric}") for metric in METRICS),
-            score.alias("score"),
-            F.max_by("metric", strength).alias("main_metric"),
-            F.max_by(F.when(z < 0, "down").otherwise("up"), strength).alias("direction"),
-            (score >= threshold).eqNullSafe(True).alias("is_unusual"),
+            *per_metric("", F.col("value")),
+            *per_metric("expected_", expected),
+            *per_metric("deviation_", F.col("z")),
+            F.sqrt(F.avg(F.col("z") ** 2)).alias("score"),
         )
     )
+    return days.withColumn("is_unusual", (F.col("score") >= threshold).eqNullSafe(True))
 
 
 def _with_fit(series: DataFrame) -> DataFrame:

@@ -6,79 +6,71 @@ whole vocabulary is used, however large, and none of it has to fit in one machin
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydiff.functions.text import words
+from tallydiff.functions.text import has_word
+from tallydiff.operators.counting import count_words
 from tallydiff.plans.groups import with_group_totals
 from tallydiff.plans.joins import skew_join
 from tallydiff.plans.workspace import materialize
 
+_EXTRA_OCCURRENCES = 10
 
-def labelled_counts(lines: DataFrame) -> DataFrame:
-    """``text_id``, ``word``, ``n`` and the text's ``corpus``: the least one on any of its lines."""
-    counts = (
-        lines.select("text_id", "corpus", F.explode_outer(words("line")).alias("word"))
-        .groupBy("text_id", "corpus", "word")
-        .agg(F.count("*").alias("n"))
-    )
-    labelled = with_group_totals(materialize(counts, "text-words"), "text_id", label=F.min("corpus"))
-    return labelled.where(F.isnotnull("word")).select(
-        "text_id", F.col("label").alias("corpus"), "word", "n"
+
+def text_labels(lines: DataFrame) -> DataFrame:
+    """Each ``text_id`` that has a word, with its ``corpus``: the least on any line, or null."""
+    return (
+        lines.groupBy("text_id")
+        .agg(F.min("corpus").alias("corpus"), F.bool_or(has_word("line")).alias("has_word"))
+        .where("has_word")
+        .drop("has_word")
     )
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """``priors`` has ``corpus`` and ``log_prior``; ``weights`` has ``word``, ``corpus``, ``weight``."""
+    """A ``log_prior`` for each corpus, and a ``weight`` for each word and corpus that has it."""
 
     priors: DataFrame
     weights: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> "CorpusModel":
-        """Learn from the rows of :func:`labelled_counts` that have a corpus.
+    def fit(cls, lines: DataFrame, labels: DataFrame) -> "CorpusModel":
+        """Learn from the texts to which ``labels`` gives a ``corpus``.
 
-        A word's probability in a corpus is the mean of its rate there and its overall rate. Taken
-        relative to a corpus that never had the word, the log of that is ln(1 + rate / overall
-        rate). Unseen pairs therefore weigh nothing and need no rows.
+        Counts are smoothed as if every word had occurred a few more times, spread over the corpora
+        in proportion to their size. A weight is the log of how much likelier the word is in its
+        corpus than in one that never had it, so unseen pairs weigh nothing and need no rows.
         """
-        known = counts.where(F.isnotnull("corpus"))
-        corpora = materialize(
-            known.groupBy("corpus").agg(
-                F.log(F.count_distinct("text_id")).alias("log_prior"), F.sum("n").alias("size")
-            ),
-            "corpora",
-        )
-        everywhere = F.sum("n").over(Window.partitionBy("word"))
-        overall_rate = everywhere / corpora.agg(F.sum("size")).scalar()
-        weight = F.log1p(F.col("n") / F.col("size") / overall_rate)
-        per_corpus = known.groupBy("word", "corpus").agg(F.sum("n").alias("n"))
-        weights = skew_join(per_corpus, corpora, ["corpus"]).select(
-            "word", "corpus", weight.alias("weight")
+        known = labels.where(F.isnotnull("corpus"))
+        labelled = skew_join(lines.select("text_id", "line"), known, ["text_id"])
+        counts = materialize(count_words(labelled, "corpus"), "corpus-words")
+        smoothing = _EXTRA_OCCURRENCES * F.col("size") / counts.agg(F.sum("n")).scalar()
+        weights = with_group_totals(counts, "corpus", size=F.sum("n")).select(
+            "word", "corpus", F.log1p(F.col("n") / smoothing).alias("weight")
         )
-        return cls(corpora.drop("size"), materialize(weights, "word-weights"))
+        priors = known.groupBy("corpus").agg(F.log(F.count("*")).alias("log_prior"))
+        return cls(materialize(priors, "corpus-priors"), materialize(weights, "word-weights"))
 
-    def predict(self, counts: DataFrame) -> DataFrame:
-        """``text_id``, the given ``corpus`` and ``predicted``, which is null for an empty model."""
-        weights = self.weights.withColumnRenamed("corpus", "predicted")
-        priors = self.priors.withColumnRenamed("corpus", "predicted")
-        evidence = skew_join(counts, weights, ["word"]).select(
-            "text_id", "corpus", "predicted", (F.col("n") * F.col("weight")).alias("support")
+    def predict(self, lines: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add ``predicted`` to ``texts``, one row per ``text_id``; null if nothing was learned."""
+        chosen = skew_join(lines.select("text_id", "line"), texts.select("text_id"), ["text_id"])
+        evidence = skew_join(count_words(chosen, "text_id"), self.weights, ["word"]).select(
+            "text_id", "corpus", (F.col("n") * F.col("weight")).alias("support")
         )
         # Of the corpora that share no word with a text, only the commonest could win.
-        commonest = priors.agg(F.max_by("predicted", F.struct("log_prior", "predicted"))).scalar()
-        default = counts.select(
-            "text_id", "corpus", commonest.alias("predicted"), F.lit(0.0).alias("support")
-        )
+        commonest = self.priors.agg(F.max_by("corpus", F.struct("log_prior", "corpus"))).scalar()
+        default = texts.select("text_id", commonest.alias("corpus"), F.lit(0.0).alias("support"))
         candidates = (
             evidence.unionByName(default)
-            .groupBy("text_id", "corpus", "predicted")
+            .groupBy("text_id", "corpus")
             .agg(F.sum("support").alias("support"))
         )
-        score = F.struct(F.col("support") + F.col("log_prior"), "predicted")
-        return (
-            skew_join(candidates, priors, ["predicted"], "left")
-            .groupBy("text_id", "corpus")
-            .agg(F.max_by("predicted", score).alias("predicted"))
+        score = F.struct(F.col("support") + F.col("log_prior"), "corpus")
+        winners = (
+            skew_join(candidates, self.priors, ["corpus"])
+            .groupBy("text_id")
+            .agg(F.max_by("corpus", score).alias("predicted"))
         )
+        return texts.join(winners, "text_id", "left")

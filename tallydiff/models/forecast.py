@@ -58,7 +58,8 @@ def _features() -> dict[str, Column]:
     features = {"level": F.avg(F.log1p("order_num")).over(month)}
     for metric in ("order_num", "dau"):
         value = F.log1p(metric)
-        weekends, workdays = (F.avg(F.when(kind, value)).over(month) for kind in (weekend, ~weekend))
+        weekends = F.avg(F.when(weekend, value)).over(month)
+        workdays = F.avg(F.when(~weekend, value)).over(month)
         views = {
             "yesterday": F.avg(value).over(yesterday),
             "week": F.avg(value).over(week),

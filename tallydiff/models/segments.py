@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import KEY, whole_number
@@ -10,6 +10,7 @@ from tallydiff.plans.workspace import materialize_measuring
 
 _AXES = {"log_orders": "order_num", "log_users": "dau", "log_buyers": "deal_user_cnt"}
 _CELLS_PER_DEVIATION = 50
+_MIN_CELLS_PER_SEGMENT = 20
 
 
 def segment_apps(snapshot: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
@@ -25,21 +26,31 @@ def segment_apps(snapshot: DataFrame, segments: int = 5, seed: int = 42) -> Data
         "app-points",
         widest=F.greatest(*map(F.stddev_pop, _AXES)),
     )
-    if not spreads["widest"]:
+    cell_width = (spreads["widest"] or 1.0) / _CELLS_PER_DEVIATION
+    cells, n_cells = _merged(points, [F.floor(F.col(axis) / cell_width) for axis in _AXES])
+    if n_cells < _MIN_CELLS_PER_SEGMENT * segments:
+        # The grid is too coarse for points that lie in a few tight clumps; merge only equal ones.
+        cells, n_cells = _merged(points, [F.col(axis) for axis in _AXES])
+        cell_width = 0.0
+    if n_cells < 2:
         return points.withColumn("segment", F.lit(0))
 
-    cell_width = spreads["widest"] / _CELLS_PER_DEVIATION
-    cells = points.groupBy(*(F.floor(F.col(a) / cell_width).alias(f"{a}_cell") for a in _AXES)).agg(
-        *(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias("n_apps")
-    )
     assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    k_means = KMeans(
-        k=segments,
+    model = KMeans(
+        k=min(segments, n_cells),
         seed=seed,
         weightCol="n_apps",
         predictionCol="segment",
         maxIter=200,
         tol=cell_width / 4,
-    )
-    model = k_means.fit(assembler.transform(cells))
+    ).fit(assembler.transform(cells))
     return model.transform(assembler.transform(points)).drop("features")
+
+
+def _merged(points: DataFrame, cell: list[Column]) -> tuple[DataFrame, int]:
+    """One mean point per cell with its ``n_apps``, and the number of cells."""
+    cells = points.groupBy(*(index.alias(f"index_{i}") for i, index in enumerate(cell))).agg(
+        *(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias("n_apps")
+    )
+    stored, sizes = materialize_measuring(cells, "app-cells", cells=F.count("*"))
+    return stored, sizes["cells"]

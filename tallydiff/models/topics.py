@@ -3,13 +3,14 @@
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallydiff.operators.counting import count_words
 from tallydiff.plans.joins import skew_join
-from tallydiff.plans.workspace import materialize, materialize_measuring
+from tallydiff.plans.workspace import materialize
 
 _SCHEMA = "text_id bigint, topic int, weight double, leading_words string"
 _TEXTS_PER_STEP = 1024
@@ -17,9 +18,9 @@ _TEXTS_PER_STEP = 1024
 
 def topic_mixes(
     lines: DataFrame,
-    topics: int = 12,
+    topics: int = 10,
     leading_words: int = 8,
-    named_words: int = 4096,
+    named_words: int = 2048,
     steps: int = 20,
     seed: int = 42,
 ) -> DataFrame:
@@ -27,24 +28,26 @@ def topic_mixes(
 
     A text's weights add up to 1. The ``named_words`` words that most texts use each get a feature
     and all rarer words share one more. That bounds the model, which every task needs whole, and
-    also the vector of even the longest text.
+    also the vector of even the longest text. The ``steps`` of online learning together draw at
+    least as many texts as there are.
     """
     counts = materialize(count_words(lines, "text_id"), "text-words")
-    vocabulary = materialize(_widely_used_words(counts, named_words), "vocabulary")
-    names = [row.word for row in sorted(vocabulary.collect(), key=lambda row: row.feature)]
-    if not names:
+    n_texts = counts.select("text_id").distinct().count()
+    if not n_texts:
         return lines.sparkSession.createDataFrame([], _SCHEMA)
 
-    vectors, sizes = materialize_measuring(
-        _vectors(counts, vocabulary, len(names)), "text-vectors", texts=F.count("*")
-    )
+    vocabulary = materialize(_widely_used_words(counts, named_words), "vocabulary")
+    names = [row.word for row in sorted(vocabulary.collect(), key=lambda row: row.feature)]
+    vectors = materialize(_vectors(counts, vocabulary, len(names), n_texts), "text-vectors")
     model = LDA(
         k=topics,
         seed=seed,
         maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, _TEXTS_PER_STEP / sizes["texts"])),
+        subsamplingRate=min(1.0, max(1 / steps, _TEXTS_PER_STEP / n_texts)),
         learningOffset=1.0,
+        docConcentration=[50 / topics],
         optimizeDocConcentration=False,
+        topicConcentration=1.0,
     ).fit(vectors)
     mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
     labels = F.lit(_topic_labels(model, names, leading_words))
@@ -56,24 +59,35 @@ def topic_mixes(
 
 
 def _widely_used_words(counts: DataFrame, size: int) -> DataFrame:
-    order = [F.desc("count"), "word"]
-    widest = counts.groupBy("word").count().orderBy(*order).limit(size)
-    return widest.select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("feature"))
+    order = [F.desc("in_texts"), "word"]
+    widest = counts.groupBy("word").agg(F.count("*").alias("in_texts")).orderBy(*order).limit(size)
+    return widest.withColumn("feature", F.row_number().over(Window.orderBy(*order)) - 1)
 
 
-def _vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    # Spark has no column function that builds a sparse vector.
-    to_vector = F.udf(lambda indices, values: SparseVector(size + 1, indices, values), VectorUDT())
+def _vectors(counts: DataFrame, vocabulary: DataFrame, size: int, n_texts: int) -> DataFrame:
+    """Each text's ``features``. Words that all texts use are damped, or they would be the topics.
+
+    The shared feature of the rare words is damped like one of those.
+    """
+    rarity = F.log((n_texts + 1) / F.coalesce("in_texts", F.lit(n_texts)))
+    vector = _sparse_vector(size + 1, F.col("entries.feature"), F.col("entries.value"))
     return (
         skew_join(counts, vocabulary, ["word"], "left")
         .groupBy("text_id", F.coalesce("feature", F.lit(size)).alias("feature"))
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum(F.col("n") * rarity).alias("value"))
         .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "n"))).alias("entries"))
-        .select("text_id", to_vector("entries.feature", "entries.n").alias("features"))
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("entries"))
+        .select("text_id", vector.alias("features"))
     )
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No column function builds a sparse vector, but the JSON reader can, without Python."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in parts.items()))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+
+
 def _topic_labels(model: LDAModel, names: list[str], length: int) -> list[str]:
     """Each topic's words that are both likely in it and likelier there than in other topics."""
     weights = model.topicsMatrix().toArray()

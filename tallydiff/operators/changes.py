@@ -13,7 +13,8 @@ from tallydiff.functions.columns import named
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, METRICS, whole_number
 from tallydiff.operators.compare import flat_join
 from tallydiff.operators.reshape import stack_sides
-from tallydiff.plans.groups import top_per_group, with_group_totals
+from tallydiff.plans.groups import top_per_group
+from tallydiff.plans.joins import skew_join
 
 # A percentile's position is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 2000
@@ -47,14 +48,16 @@ def replace_apps(current: DataFrame, base: DataFrame) -> DataFrame:
 
     ``action`` is ``updated`` or ``inserted`` for a current row and ``kept`` for a base row.
     """
-    is_current = _is_current()
-    rows = stack_sides(current, base).where(F.isnotnull(KEY)).distinct()
-    action = F.when(~is_current, "kept").when(F.col("_in_base"), "updated").otherwise("inserted")
-    return (
-        with_group_totals(rows, KEY, _in_curr=F.max(is_current), _in_base=F.max(~is_current))
-        .where(is_current | ~F.col("_in_curr"))
-        .select(*map(named, current.columns), action.alias("action"))
-    )
+
+    def marked(rows: DataFrame, other: DataFrame) -> DataFrame:
+        known = other.select(KEY).distinct().withColumn("_known", F.lit(True))
+        return skew_join(rows.where(F.isnotnull(KEY)), known, [KEY], "left")
+
+    is_known = F.isnotnull("_known")
+    action = F.when(is_known, "updated").otherwise("inserted")
+    incoming = marked(current, base).withColumn("action", action)
+    kept = marked(base, current).where(~is_known).withColumn("action", F.lit("kept"))
+    return incoming.unionByName(kept).select(*map(named, current.columns), "action").distinct()
 
 
 def metric_deltas(

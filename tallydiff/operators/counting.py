@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.functions import text
-from tallydiff.functions.columns import named
+from tallydiff.functions.columns import named, with_computed_once
 from tallydiff.functions.unicode import folded_words
 from tallydiff.operators.custom import mapped
+from tallydiff.operators.reshape import flatten_list
 from tallydiff.plans.groups import with_group_totals
+from tallydiff.plans.workspace import materialize
 
 # Stretches that can be normalised on their own. Of the ASCII separators, only "<", "=" and ">"
 # compose with a following mark.
@@ -27,8 +29,7 @@ def explode_tokens(lines: DataFrame, keep: Sequence[str] = (), column: str = "li
 
 def explode_words(lines: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per occurrence of a word in ``line``: the ``keep`` columns and ``word``."""
-    kept = lines.select(*keep, text.words("line").alias("word"))
-    return kept.withColumn("word", F.explode_outer("word")).where(F.isnotnull("word"))
+    return flatten_list(lines.select(*keep, text.words("line").alias("words")), "words", "word")
 
 
 def count_values(df: DataFrame, column: str) -> DataFrame:
@@ -85,8 +86,8 @@ def explode_word_pairs(lines: DataFrame) -> DataFrame:
     """``first_word`` and ``second_word`` for every two words that follow each other in a line."""
     words = F.col("words")
     return (
-        lines.select(text.words("line").alias("words"))
-        .select(words, F.posexplode_outer(words).alias("pos", "second_word"))
+        with_computed_once(lines, "words", text.words("line"))
+        .select(words, F.posexplode(words).alias("pos", "second_word"))
         .where(F.col("pos") > 0)
         .select(F.get(words, F.col("pos") - 1).alias("first_word"), "second_word")
     )
@@ -94,9 +95,8 @@ def explode_word_pairs(lines: DataFrame) -> DataFrame:
 
 def count_word_pairs(lines: DataFrame) -> DataFrame:
     """Each pair of neighbours with ``n`` and its ``share`` of all pairs with that first word."""
-    counts = (
-        explode_word_pairs(lines).groupBy("first_word", "second_word").agg(F.count("*").alias("n"))
-    )
+    pairs = explode_word_pairs(lines).groupBy("first_word", "second_word")
+    counts = materialize(pairs.agg(F.count("*").alias("n")), "word-pairs")
     return with_group_totals(counts, "first_word", n_first=F.sum("n")).select(
         "first_word", "second_word", "n", (F.col("n") / F.col("n_first")).alias("share")
     )

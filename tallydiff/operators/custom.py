@@ -11,7 +11,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 _OUTPUT_BATCH_ROWS = 10_000
@@ -23,7 +23,7 @@ def mapped(value: Column | str, rule: Callable[[Any], Any], result_type: DataTyp
     arrow_type = to_arrow_type(data_type)
 
     def apply_rule(values: pa.Array) -> pa.Array:
-        results = [None if item is None else rule(item) for item in values.to_pylist()]
+        results = [None if item is None else rule(item) for item in _python_values(values)]
         return pa.array(results, arrow_type)
 
     return F.arrow_udf(apply_rule, data_type)(value)
@@ -43,15 +43,20 @@ def flat_map_rows(
     task that had input, also when the rule fails.
     """
     struct = _parsed(schema)
-    arrow_schema = to_arrow_schema(struct)
+    arrow_type = to_arrow_type(struct)
+    names = df.columns
     arguments = dict(parameters or {})
 
     def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (
+            dict(zip(names, values))
+            for batch in batches
+            for values in zip(*map(_python_values, batch.columns))
+        )
         results = (result for row in rows for result in rule(row, **arguments))
         try:
             for chunk in batched(results, _OUTPUT_BATCH_ROWS):
-                yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+                yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
         finally:
             if teardown is not None:
                 teardown()
@@ -59,5 +64,13 @@ def flat_map_rows(
     return df.mapInArrow(apply_rule, struct)
 
 
+def _python_values(values: pa.Array) -> list:
+    """``values.to_pylist()``, through NumPy where that is exact, as it is several times faster."""
+    is_text = pa.types.is_string(values.type) or pa.types.is_large_string(values.type)
+    if is_text or (pa.types.is_integer(values.type) and values.null_count == 0):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()
+
+
 def _parsed(data_type: DataType | str) -> DataType:
     return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type

@@ -58,7 +58,8 @@ def _with_parents(payloads: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _jump(links: DataFrame) -> DataFrame:
     onward = links.select(
-        F.col("payload_id").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("next")
+        F.col("payload_id").alias("ancestor"),
+        F.struct("ancestor", "depth", "at_root").alias("next"),
     )
     moved = skew_join(links.where(~F.col("at_root")), onward, ["ancestor"], "left").select(
         "payload_id",

@@ -95,7 +95,8 @@ def column_drift(payloads: DataFrame) -> DataFrame:
         .select("feed", "received_at", "payload_id", "columns")
     )
     # Stored first, since cutting the order into slices samples its input and would parse it again.
-    linked = with_previous_row(materialize(layouts, "layouts"), "feed", ["received_at", "payload_id"])
+    stored = materialize(layouts, "layouts")
+    linked = with_previous_row(stored, "feed", ["received_at", "payload_id"])
     now, before = F.col("columns"), F.col("previous.columns")
     changes = F.concat(_only_in(now, before, "added"), _only_in(before, now, "dropped"))
     return linked.select("*", F.inline(changes)).select(

@@ -51,7 +51,9 @@ def compare_with_earlier_days(daily: DataFrame, lags: Sequence[int]) -> DataFram
     """Each day beside the app's day exactly ``lag_days`` earlier, for every lag that has one."""
     earlier = F.struct(*(F.col(metric).alias(BASE_PREFIX + metric) for metric in METRICS))
     candidates = [
-        F.struct(F.lit(lag).alias("lag_days"), F.first(earlier).over(days_back(lag, lag)).alias("base"))
+        F.struct(
+            F.lit(lag).alias("lag_days"), F.first(earlier).over(days_back(lag, lag)).alias("base")
+        )
         for lag in lags
     ]
     return (

@@ -12,6 +12,7 @@ large baseline that many requests share is shuffled only once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydiff.functions.columns import with_computed_once
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, whole_number
 from tallydiff.operators.payloads import with_records
 from tallydiff.plans.joins import skew_join
@@ -85,20 +86,18 @@ class RequestBatch:
         the formula's name takes precedence over a column's. Requests listed by
         :meth:`unusable_expressions` give no rows.
         """
-        usable = _with_expressions(self._checked).where(F.col("formula_ok") & F.col("filter_ok"))
+        usable = _with_expressions(self._checked).where(F.isnull("problem"))
         return (
-            self._pairs(usable)
-            .withColumn("result", _formula_value())
+            with_computed_once(self._pairs(usable), "result", _formula_value())
             .where(F.isnull("where_text") | _filter_value())
             .select(*_pair_ids(), KEY, "result")
         )
 
     def unusable_expressions(self) -> DataFrame:
         """Good requests whose formula or filter is unfinished or names an unknown column."""
-        problem = F.when(~F.col("formula_ok"), "bad_formula").when(~F.col("filter_ok"), "bad_filter")
         return (
             _with_expressions(self._checked.where(F.col("status") == "ok"))
-            .select("request_id", problem.alias("problem"), "formula", "where_text")
+            .select("request_id", "problem", "formula", "where_text")
             .where(F.isnotnull("problem"))
         )
 
@@ -154,9 +153,9 @@ def _with_status(requests: DataFrame, parsed: DataFrame) -> DataFrame:
         .when(lacks_a_column("curr") | lacks_a_column("base"), "bad_record")
         .otherwise("ok")
     )
-    return joined.select(
+    return with_computed_once(joined, "status", status).select(
         *requests.columns,
-        status.alias("status"),
+        "status",
         columns,
         F.col("curr.n").alias("n_curr"),
         F.col("base.n").alias("n_base"),
@@ -164,7 +163,7 @@ def _with_status(requests: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def _match(requests: DataFrame, items: DataFrame, how: str) -> DataFrame:
-    """Join each request with the ``current`` and ``base`` items of its payloads that share a key."""
+    """Join each request with its payloads' ``current`` and ``base`` items that share a key."""
     # Size estimates do not see how far exploding inflates a table, so items are never broadcast.
     items = items.hint("merge")
     current_is_shorter = F.col("n_curr") <= F.col("n_base")
@@ -190,50 +189,44 @@ def _match(requests: DataFrame, items: DataFrame, how: str) -> DataFrame:
 
 
 def _with_expressions(checked: DataFrame) -> DataFrame:
-    """Take formulas and filters apart, and add ``formula_ok`` and ``filter_ok``."""
-
-    def parts(text: str, pattern: str, *names: str) -> dict[str, Column]:
-        return {
-            name: F.when(F.col(text).rlike(pattern), F.regexp_extract(text, pattern, group))
-            for group, name in enumerate(names, start=1)
-        }
-
-    def is_column(operand: str) -> Column:
-        known = F.concat("columns", F.transform("columns", _prefixed))
-        return F.array_contains(known, F.col(operand))
-
-    def is_filter_operand(operand: str) -> Column:
-        return is_column(operand) | (F.col(operand) == F.col("formula_name"))
-
-    formula_ok = F.isnull("formula") | (is_column("x") & is_column("y"))
-    filter_ok = F.isnull("where_text") | (is_filter_operand("a") & is_filter_operand("b"))
-    return checked.withColumns(
-        parts("formula", _FORMULA_PATTERN, "formula_name", "x", "operation", "y")
-        | parts("where_text", _FILTER_PATTERN, "a", "comparison", "b")
-    ).withColumns(
-        {"formula_ok": formula_ok.eqNullSafe(True), "filter_ok": filter_ok.eqNullSafe(True)}
+    """Add the parts of each formula and filter as ``derive`` and ``keep``, and any ``problem``."""
+
+    def parts(text: str, pattern: str, *names: str) -> Column:
+        groups = (F.regexp_extract(text, pattern, i).alias(n) for i, n in enumerate(names, start=1))
+        return F.when(F.col(text).rlike(pattern), F.struct(*groups))
+
+    def is_sound(text: str, parsed: str, names: Column) -> Column:
+        unknown = F.array_except(F.array(f"{parsed}.left", f"{parsed}.right"), names)
+        return F.isnull(text) | (F.isnotnull(parsed) & (F.size(unknown) == 0))
+
+    formula = parts("formula", _FORMULA_PATTERN, "name", "left", "sign", "right")
+    condition = parts("where_text", _FILTER_PATTERN, "left", "sign", "right")
+    columns = F.concat("columns", F.transform("columns", _prefixed))
+    problem = F.when(~is_sound("formula", "derive", columns), "bad_formula").when(
+        ~is_sound("where_text", "keep", F.array_append(columns, F.col("derive.name"))), "bad_filter"
     )
+    for name, value in {"derive": formula, "keep": condition, "problem": problem}.items():
+        checked = with_computed_once(checked, name, value)
+    return checked
 
 
 def _formula_value() -> Column:
-    x, y, operation = _column_value("x"), _column_value("y"), F.col("operation")
-    return F.when(operation == "+", x + y).when(operation == "-", x - y).when(operation == "*", x * y)
+    x, y = _column_value(F.col("derive.left")), _column_value(F.col("derive.right"))
+    sign = F.col("derive.sign")
+    return F.when(sign == "+", x + y).when(sign == "-", x - y).when(sign == "*", x * y)
 
 
 def _filter_value() -> Column:
     a, b = (
-        F.when(F.col(operand) == F.col("formula_name"), F.col("result")).otherwise(
-            _column_value(operand)
-        )
-        for operand in ("a", "b")
+        F.when(name == F.col("derive.name"), F.col("result")).otherwise(_column_value(name))
+        for name in (F.col("keep.left"), F.col("keep.right"))
     )
-    comparison = F.col("comparison")
-    return F.when(comparison == "=", a == b).when(comparison == "<", a < b).otherwise(a > b)
+    sign = F.col("keep.sign")
+    return F.signum(a - b) == F.when(sign == "<", -1).when(sign == "=", 0).when(sign == ">", 1)
 
 
-def _column_value(operand: str) -> Column:
-    """The number in the pair's column whose name the ``operand`` column holds."""
-    name = F.col(operand)
+def _column_value(name: Column) -> Column:
+    """The number in the pair's current or prefixed base column of that name."""
     unprefixed = F.substr(name, F.lit(len(BASE_PREFIX) + 1))
     text = F.when(F.array_contains("columns", name), F.col("current.fields")[name])
     return whole_number(text.otherwise(F.col("base.fields")[unprefixed]))

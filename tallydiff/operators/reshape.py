@@ -34,7 +34,9 @@ def field_at(rows: DataFrame, position: int) -> DataFrame:
 def flatten_list(rows: DataFrame, column: str, item: str) -> DataFrame:
     """One row per entry of a list column, as ``item``; an empty or null list gives no row."""
     others = [named(name) for name in rows.columns if name != column]
-    return rows.select(*others, F.explode(named(column)).alias(item))
+    # A plain explode makes Catalyst infer a filter that builds a computed list again, twice.
+    entries = rows.select(*others, F.posexplode_outer(named(column)).alias("_pos", item))
+    return entries.where(F.isnotnull("_pos")).drop("_pos")
 
 
 def flatten_structs(rows: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:

@@ -1,55 +1,59 @@
 """PageRank on the graph whose edges join words that stand next to each other."""
 
 from collections.abc import Iterator
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.operators.counting import explode_word_pairs
 from tallydiff.plans.groups import with_group_totals
 from tallydiff.plans.sizing import shuffle_partitions
-from tallydiff.plans.workspace import materialize_measuring
+from tallydiff.plans.workspace import materialize, materialize_measuring
 
 DAMPING = 0.85
 _BASE_SCORE = 1 - DAMPING
-_NEIGHBOURS_PER_ROW = 2048
+# A word's neighbours are kept in lists of about this length.
+_PIECES = "ceil(degree / 2048)"
+_STEPS_PER_CHECK = 3
 
 
 def rank_by_centrality(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each word that has a neighbour, with its ``degree`` and PageRank ``score``.
 
     Scores average 1. The iteration stops once the residuals prove that every single score is
-    within the relative ``tolerance`` of the exact solution. Each step is stored, so a lost
-    executor costs at most one step.
+    within the relative ``tolerance`` of the exact solution. The scores are stored at every check,
+    so a lost executor costs only a few steps.
     """
     if not 1e-9 <= tolerance < 1:
         raise ValueError("tolerance must be at least 1e-9 and below 1")
+    is_first_piece = F.col("piece") == 0
     stored, sizes = materialize_measuring(
         _neighbour_lists(lines),
         "word-graph",
-        mean_degree=F.avg(F.when(F.col("piece") == 0, F.col("degree"))),
+        mean_degree=F.avg(F.when(is_first_piece, F.col("degree"))),
     )
     # On an undirected graph, scores are close to proportional to the degree.
     guess = _BASE_SCORE + DAMPING * F.col("degree") / (sizes["mean_degree"] or 1.0)
-    scores = stored.where(F.col("piece") == 0).select(
-        "word", "degree", guess.alias("score"), guess.alias("previous")
+    state = stored.where(is_first_piece).select(
+        "word", "degree", *(guess.alias(name) for name in ("previous", "score", "target"))
     )
     # The graph is partitioned once; only the scores move in each step.
-    graph = stored.repartition(shuffle_partitions(lines.sparkSession), "word", "piece").persist()
+    graph = (
+        stored.selectExpr("word", "piece", "array_prepend(neighbours, word) AS recipients")
+        .repartition(shuffle_partitions(lines.sparkSession), "word", "piece")
+        .persist()
+    )
     try:
-        for weight in _chebyshev_weights():
-            stepped, converged = _step(graph, scores, tolerance)
+        for weights in batched(_chebyshev_weights(), _STEPS_PER_CHECK):
+            for weight in weights:
+                state = _step(graph, state, weight)
+            state, converged = _store_and_check(state, tolerance)
             if converged:
-                return stepped.select("word", "degree", F.col("target").alias("score"))
-            previous = F.col("previous")
-            scores = stepped.select(
-                "word",
-                "degree",
-                (previous + weight * (F.col("target") - previous)).alias("score"),
-                F.col("score").alias("previous"),
-            )
+                break
     finally:
         graph.unpersist()
+    return state.select("word", "degree", F.col("target").alias("score"))
 
 
 def _neighbour_lists(lines: DataFrame) -> DataFrame:
@@ -61,44 +65,51 @@ def _neighbour_lists(lines: DataFrame) -> DataFrame:
         .select(F.least(first, second).alias("low"), F.greatest(first, second).alias("high"))
         .distinct()
     )
-    arcs = edges.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour"))
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour")
+    arcs = materialize(edges, "word-edges").select(both_ways)
     return (
         with_group_totals(arcs, "word", degree=F.count("*"))
-        .groupBy("word", "degree", F.pmod(F.xxhash64("neighbour"), _pieces()).alias("piece"))
+        .groupBy("word", "degree", F.pmod(F.xxhash64("neighbour"), F.expr(_PIECES)).alias("piece"))
         .agg(F.collect_list("neighbour").alias("neighbours"))
     )
 
 
-def _pieces() -> Column:
-    return F.ceil(F.col("degree") / _NEIGHBOURS_PER_ROW)
-
+def _step(graph: DataFrame, state: DataFrame, weight: float) -> DataFrame:
+    """Move each ``score`` towards its ``target``, the right-hand side of its equation.
 
-def _step(graph: DataFrame, scores: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
-    """Add ``target``, the right-hand side of each word's equation, and tell if it is good enough.
-
-    If every residual is at most (1 - DAMPING) * (a + b * degree), then every error is at most
-    a * exact score + b * degree. Half of the tolerance is granted to a, and b is measured.
+    A word sends its share to its neighbours and its own state to itself, so one aggregation gives
+    the next state.
     """
-    shares = scores.select(
+    moved = state.selectExpr(
         "word",
-        F.explode(F.sequence(F.lit(0), _pieces() - 1)).alias("piece"),
-        (F.col("score") / F.col("degree")).alias("share"),
-    )
-    sent = graph.join(shares.hint("shuffle_hash"), ["word", "piece"]).select(
-        F.explode("neighbours").alias("word"), "share"
+        "degree",
+        "score AS previous",
+        f"previous + {weight!r}D * (target - previous) AS score",
+        f"explode(sequence(0, {_PIECES} - 1)) AS piece",
     )
-    stepped = (
-        sent.unionByName(scores, allowMissingColumns=True)
+    own = ("degree", "previous", "score")
+    received = "sum(score / degree) FILTER (WHERE pos > 0)"
+    return (
+        graph.join(moved.hint("shuffle_hash"), ["word", "piece"])
+        .selectExpr(*own, "posexplode(recipients) AS (pos, word)")
         .groupBy("word")
         .agg(
-            *(F.max(name).alias(name) for name in ("degree", "score", "previous")),
-            (_BASE_SCORE + DAMPING * F.sum("share")).alias("target"),
+            *(F.expr(f"max({name}) FILTER (WHERE pos = 0) AS {name}") for name in own),
+            F.expr(f"{_BASE_SCORE}D + {DAMPING}D * {received} AS target"),
         )
     )
+
+
+def _store_and_check(state: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
+    """The stored state, and whether its targets are within ``tolerance``.
+
+    If every residual is at most (1 - DAMPING) * (a + b * degree), then every error is at most
+    a * exact score + b * degree. Half of the tolerance is granted to a, and b is measured.
+    """
     a = tolerance / 2
     residual = F.abs(F.col("target") - F.col("score")) / _BASE_SCORE
     stored, measured = materialize_measuring(
-        stepped,
+        state,
         "word-scores",
         b=F.max(F.greatest(residual - a, F.lit(0.0)) / F.col("degree")),
         least_share=F.min(F.col("score") / F.col("degree")),
@@ -109,7 +120,8 @@ def _step(graph: DataFrame, scores: DataFrame, tolerance: float) -> tuple[DataFr
 
 def _chebyshev_weights() -> Iterator[float]:
     """Momentum weights that shrink the worst-case error by 0.56 per step instead of by 0.85."""
-    yield 1.0
+    # The first step only evaluates the guess, and the second has no earlier move to build on.
+    yield from (1.0, 1.0)
     weight = 2.0
     while True:
         weight = 1 / (1 - DAMPING**2 * weight / 4)

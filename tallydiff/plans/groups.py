@@ -9,6 +9,9 @@ from tallydiff.functions.columns import named
 from tallydiff.plans.sizing import shuffle_partitions
 
 _RANK_PUSHDOWN_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_BUDGET_BYTES = 8 << 20
+_ENTRY_OVERHEAD_BYTES = 48
+_MIN_LARGE_GROUP = 16
 
 
 def top_per_group(
@@ -38,31 +41,31 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.select(*map(named, df.columns))
 
 
-def with_group_totals(df: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group to the row. ``key`` must not be null.
+def with_group_totals(stored: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group to the row. Rows with a null ``key`` are left out.
 
-    A window over ``key`` would put a whole group in one task. So the totals of the largest groups
-    are aggregated first and broadcast, and their rows are scattered. Only the other groups go
-    through the window. With four large groups per shuffle partition, the broadcast does not grow
-    with the data and no other group can exceed a quarter of an average partition.
+    A window over ``key`` would put a whole group in one task. So the totals of the large groups
+    are aggregated first and broadcast, and their rows are not shuffled at all. Only the other
+    groups go through the window.
 
-    ``df`` is read twice, so it should be a stored table or the direct result of a shuffle.
+    A group is large if its share of the rows is at least its share of a fixed broadcast budget.
+    Shares add up to 1, so the broadcast stays within the budget whatever the data. With keys of
+    ordinary length, no other group holds more than a hundred-thousandth of the rows.
+
+    ``stored`` is read several times, so it should come straight from a stored table.
     """
-    largest = (
-        df.groupBy(named(key))
-        .agg(F.count("*").alias("_rows"), F.struct(*_aliased(totals)).alias("_totals"))
-        .orderBy(F.desc("_rows"), named(key))
-        .limit(4 * shuffle_partitions(df.sparkSession))
+    rows = stored.where(named(key).isNotNull())
+    row_share = F.col("_rows") / stored.agg(F.count("*")).scalar()
+    key_bytes = F.octet_length(named(key).cast("string"))
+    entry_bytes = key_bytes + 8 * len(totals) + _ENTRY_OVERHEAD_BYTES
+    large = (
+        rows.groupBy(named(key))
+        .agg(F.count("*").alias("_rows"), *(total.alias(name) for name, total in totals.items()))
+        .where((F.col("_rows") >= _MIN_LARGE_GROUP) & (row_share >= entry_bytes / _BUDGET_BYTES))
+    )
+    group = Window.partitionBy(named(key))
+    of_large = rows.join(F.broadcast(large), [key]).drop("_rows")
+    of_small = rows.join(F.broadcast(large), [key], "left_anti").withColumns(
+        {name: total.over(group) for name, total in totals.items()}
     )
-    is_large = F.isnotnull("_totals")
-    columns = [named(name) for name in df.columns]
-    group = Window.partitionBy(named(key), F.when(is_large, F.xxhash64(*columns)))
-    merged = {
-        name: F.when(is_large, F.col("_totals")[name]).otherwise(total.over(group))
-        for name, total in totals.items()
-    }
-    return df.join(F.broadcast(largest), [key], "left").select(*columns, *_aliased(merged))
-
-
-def _aliased(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+    return of_large.unionByName(of_small).select(*map(named, [*stored.columns, *totals]))

@@ -19,7 +19,9 @@ HotKeys = Mapping[int, int]
 _SMALLEST_HOT_SHARE = 1 / 4096
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """The same rows as ``left.join(right, on, how)``, for an ``inner`` or ``left`` join.
 
     If a side is small enough for Spark to broadcast, nothing is shuffled and the join is left as

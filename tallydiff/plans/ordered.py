@@ -54,7 +54,8 @@ def with_previous_row(df: DataFrame, group: str, order: Sequence[str]) -> DataFr
         .agg(F.max(row).alias("_last"))
         .select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_carried"))
     )
-    before = F.coalesce(F.lag(row).over(Window.partitionBy("_slice").orderBy(*sort_key)), "_carried")
+    in_slice = Window.partitionBy("_slice").orderBy(*sort_key)
+    before = F.coalesce(F.lag(row).over(in_slice), "_carried")
     return sliced.join(F.broadcast(carried), "_slice").select(
         *df.columns, F.when(before[group] == F.col(group), before).alias("previous")
     )

@@ -26,9 +26,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly work on each row.
 
-    A scan that is large enough to occupy the cores by itself is returned unchanged.
+    A scan that is large enough to occupy most cores by itself is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES:
+    if _WORTH_SPREADING_BYTES < estimated_bytes(df) < cores // 2 * _SMALLEST_SPLIT_BYTES:
         return df.repartition(cores)
     return df

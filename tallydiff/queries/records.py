@@ -73,7 +73,8 @@ def struct_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 STRUCT_TO_COLUMNS_SQL = f"""
 SELECT record_id, app_id, order_num, dau, deal_user_cnt, dt
 FROM metric_records LEFT JOIN (
-    SELECT record_id, {sql.five_fields_by("key", "string")} FROM {_RECORD_MEMBERS} GROUP BY record_id
+    SELECT record_id, {sql.five_fields_by("key", "string")}
+    FROM {_RECORD_MEMBERS} GROUP BY record_id
 ) USING (record_id)
 """
 

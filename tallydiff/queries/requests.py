@@ -125,7 +125,8 @@ reached AS (
     SELECT payload_id, payload_id AS root_id, CAST(0 AS BIGINT) AS depth
     FROM parents WHERE parent_id IS NULL
     UNION ALL
-    SELECT p.payload_id, root_id, depth + 1 FROM parents p JOIN reached r ON p.parent_id = r.payload_id
+    SELECT p.payload_id, root_id, depth + 1
+    FROM parents p JOIN reached r ON p.parent_id = r.payload_id
 )
 SELECT * FROM parents LEFT JOIN reached USING (payload_id)
 """

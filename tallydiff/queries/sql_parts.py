@@ -77,5 +77,6 @@ DAILY_METRICS = f"""(
            {number("deal_user_cnt")} AS deal_user_cnt, report_id, received_at
     FROM app_reports
     WHERE app_id IS NOT NULL AND regexp_full_match(dt, '[0-9]{{4}}') AND report_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY app_id, dt ORDER BY received_at DESC, report_id DESC) = 1
+    WINDOW newest_first AS (PARTITION BY app_id, dt ORDER BY received_at DESC, report_id DESC)
+    QUALIFY row_number() OVER newest_first = 1
 )"""

@@ -96,7 +96,9 @@ def word_count_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WORD_COUNT_BY_GROUP_SQL = rf"""
-WITH lines AS (SELECT lang, unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM documents)
+WITH lines AS (
+    SELECT lang, unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM documents
+)
 SELECT lang, word, count(*) AS n
 FROM (SELECT lang, unnest({token_list("line")}) AS word FROM lines)
 GROUP BY lang, word

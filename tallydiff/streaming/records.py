@@ -42,7 +42,7 @@ def start_ingest(records: DataFrame, output: str, every: str | None = None) -> S
 def start_compare_with_base(
     current: DataFrame, base: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Match each valid record with a stored, decoded ``base`` and append to the table ``compared``."""
+    """Match each valid record with a decoded ``base`` and append to the table ``compared``."""
 
     def store(decoded: DataFrame, batch_id: int) -> None:
         table = open_output(decoded.sparkSession, output, "compared")

@@ -12,14 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydiff.plans.groups import latest_per_key
+from tallydiff.session import default_settings
 from tallydiff.sources.versioned import VersionedTable
 
 _FOLDERS_BEFORE_COMPACTION = 16
 
+# State is kept on disk rather than on the heap, and each batch checkpoints only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job here waits for the watermark to emit rows, so old state can go with the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def start_appending(rows: DataFrame, output: str, every: str | None) -> StreamingQuery:
     """Append a stream to the Parquet table ``<output>/rows``."""
-    return _configured(rows.writeStream.format("parquet"), output, every).start(f"{output}/rows")
+    writer = rows.writeStream.format("parquet").option("path", f"{output}/rows")
+    return _start(rows.sparkSession, writer, output, every)
 
 
 def start_batches(
@@ -40,7 +52,7 @@ def start_batches(
             batch.unpersist()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(run)
-    return _configured(writer, output, every).start()
+    return _start(rows.sparkSession, writer, output, every)
 
 
 def batch_name(batch_id: int) -> str:
@@ -104,6 +116,11 @@ class KeyedTable:
         return latest_per_key(rows, self._keys, ["batch_id"])
 
 
-def _configured(writer: DataStreamWriter, output: str, every: str | None) -> DataStreamWriter:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    # A stream takes its own copy of the session's settings when it starts.
+    with default_settings(spark, _STATE_SETTINGS):
+        return writer.start()
