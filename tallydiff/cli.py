@@ -3,11 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydiff.functions.metrics import BASE_PREFIX, FIELDS, KEY
 from tallydiff.jobs.compare import Comparison, compare_json_snapshots, run_requests
+from tallydiff.jobs.upserts import roll_baseline, upsert_daily_metrics
 from tallydiff.jobs.word_count import add_to_counts, count_files
 from tallydiff.queries import (
     changes,
@@ -21,7 +23,12 @@ from tallydiff.queries import (
 )
 from tallydiff.session import build_session
 from tallydiff.sources.json_files import first_record_keys, read_json_arrays, read_json_lines
+from tallydiff.sources.tables import REPORT_YEAR, SCHEMAS
 from tallydiff.sources.text_files import read_lines
+from tallydiff.streaming import word_counts
+from tallydiff.streaming.inbox import Inbox
+from tallydiff.streaming.records import start_ingest
+from tallydiff.streaming.reports import start_latest_compare
 
 _QUERY_MODULES = (words, vocabulary, records, comparisons, changes, requests, history, streams)
 _SNAPSHOT_READERS = {
@@ -29,6 +36,14 @@ _SNAPSHOT_READERS = {
     "array": read_json_arrays,
     "table": lambda spark, path: spark.read.parquet(path),
 }
+# Each streaming job with the standard table whose rows it expects.
+_STREAMS = {
+    "running-counts": (word_counts.start_running_counts, "text_lines"),
+    "hourly-counts": (word_counts.start_hourly_counts, "text_lines"),
+    "late-lines": (word_counts.start_setting_aside, "text_lines"),
+    "ingest": (start_ingest, "metric_records"),
+    "latest-days": (partial(start_latest_compare, year=REPORT_YEAR), "app_reports"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,10 +84,14 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--output", help="new folder for the counts")
     count.add_argument("--names", help="glob that file names must match, such as '*.txt'")
 
-    add = command("add-counts", _add_counts)
-    add.add_argument("input", help="file, folder or glob with the new text")
-    add.add_argument("store", help="folder of the stored counts")
-    add.add_argument("--batch", required=True, help="name under which the text is added once")
+    for update in (
+        command("add-counts", _add_counts),
+        command("roll-baseline", _roll_baseline),
+        command("add-reports", _add_reports),
+    ):
+        update.add_argument("input", help="file, folder or glob with the new batch")
+        update.add_argument("store", help="folder of the stored table")
+        update.add_argument("--batch", required=True, help="name under which it is applied once")
 
     compare = command("compare", _compare)
     compare.add_argument("current")
@@ -100,6 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("payloads", help="Parquet table of payloads")
     batch.add_argument("output", help="new folder for the results")
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("inbox", help="folder to which Parquet files are delivered")
+    stream.add_argument("output", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--every", help="such as '1 minute'; default: catch up, then stop")
+
     query = command("query", _query)
     query.add_argument("name", choices=available_queries(), metavar="NAME")
     query.add_argument("tables_dir", help="folder of the standard tables")
@@ -128,6 +153,17 @@ def _add_counts(spark: SparkSession, options: argparse.Namespace) -> None:
     add_to_counts(read_lines(spark, options.input), options.store, options.batch)
 
 
+def _roll_baseline(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a decoded snapshot in Parquet into the stored baseline."""
+    roll_baseline(spark.read.parquet(options.input), options.store, options.batch)
+
+
+def _add_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge app reports in Parquet into the stored daily metrics."""
+    reports = spark.read.parquet(options.input)
+    upsert_daily_metrics(reports, options.store, options.batch, REPORT_YEAR)
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put two JSON snapshots side by side."""
     columns = options.columns
@@ -147,6 +183,13 @@ def _compare_requests(spark: SparkSession, options: argparse.Namespace) -> None:
     run_requests(*tables, options.output)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start or resume a streaming job."""
+    start, table = _STREAMS[options.job]
+    rows = Inbox(spark, options.inbox, SCHEMAS[table]).stream()
+    start(rows, options.output, every=options.every).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query and store its result as Parquet."""
     available_queries()[options.name](spark, options.tables_dir).write.parquet(options.output)

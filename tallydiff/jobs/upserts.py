@@ -22,7 +22,7 @@ def roll_baseline(snapshot: DataFrame, store: str, batch: str) -> None:
         rows = replace_apps(snapshot, table.read().drop("action"))
     else:
         rows = snapshot.where(F.isnotnull(KEY)).distinct().withColumn("action", F.lit("inserted"))
-    table.commit(rows, batch, replacing=table.folders_overlapping(rows))
+    table.commit(rows, batch, replacing=table.folders)
 
 
 def read_baseline(spark: SparkSession, store: str) -> DataFrame:

@@ -30,7 +30,7 @@ def add_to_counts(lines: DataFrame, store: str, batch: str) -> None:
     if table.batches:
         counts = counts.unionByName(table.read().select(parse_count_line("line")))
     merged = format_counts(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    table.commit(merged, batch, replacing=table.folders_overlapping(merged))
+    table.commit(merged, batch, replacing=table.folders)
 
 
 def read_counts(spark: SparkSession, store: str, as_of: str | None = None) -> DataFrame:

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 
 from tallydiff.functions.columns import named
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, METRICS, whole_number
-from tallydiff.operators.compare import flat_join
 from tallydiff.operators.reshape import stack_sides
 from tallydiff.plans.groups import top_per_group
 from tallydiff.plans.joins import skew_join
 
-# A percentile's position is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 2000
-
 
 def classify_apps(
     current: DataFrame, base: DataFrame, metrics: Sequence[str] = METRICS
@@ -113,52 +109,32 @@ def totals_bridge(
     )
 
 
-def change_percentiles(
-    current: DataFrame, base: DataFrame, percents: Sequence[int], metrics: Sequence[str] = METRICS
-) -> DataFrame:
-    """Estimated percentiles of (current - base) / base over all matching rows, per metric.
+def metric_numbers(snapshot: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The rows with an app, reduced to ``app_id`` and the metrics as whole numbers."""
+    keyed = snapshot.where(F.isnotnull(KEY))
+    return keyed.select(KEY, *(whole_number(named(m)).alias(m) for m in metrics))
 
-    The changes stream from the join into a small summary; they are never stored or sorted.
-    """
-    changes = (
-        flat_join(_numbers(current, metrics), _numbers(base, metrics), KEY)
-        .select(_one_row_per_metric(metrics))
-        .where(F.isnotnull("curr_value") & (F.col("base_value") > 0))
-    )
-    change = (F.col("curr_value") - F.col("base_value")) / F.col("base_value")
-    estimates = F.percentile_approx(change, [pct / 100 for pct in percents], _PERCENTILE_ACCURACY)
-    return (
-        changes.groupBy("metric")
-        .agg(F.count("*").alias("n_pairs"), estimates.alias("estimates"))
-        .select("*", F.posexplode("estimates").alias("pos", "estimate"))
-        .select("metric", F.get(F.lit(list(percents)), "pos").alias("pct"), "n_pairs", "estimate")
-    )
+
+def one_row_per_metric(metrics: Sequence[str]) -> Column:
+    """Turns metrics and their prefixed twins into ``metric``, ``curr_value`` and ``base_value``."""
+    cells = [cell for m in metrics for cell in (F.lit(m), named(m), named(BASE_PREFIX + m))]
+    return F.stack(F.lit(len(metrics)), *cells).alias("metric", "curr_value", "base_value")
 
 
 def _figures(current: DataFrame, base: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per app and ``metric``: ``curr_value``, ``base_value`` and whether the app is ``in_both``."""
     is_current = _is_current()
     return (
-        stack_sides(_numbers(current, metrics), _numbers(base, metrics))
+        stack_sides(metric_numbers(current, metrics), metric_numbers(base, metrics))
         .groupBy(KEY)
         .agg(
             (F.bool_or(is_current) & F.bool_or(~is_current)).alias("in_both"),
             *(F.max(F.when(is_current, named(m))).alias(m) for m in metrics),
             *(F.max(F.when(~is_current, named(m))).alias(BASE_PREFIX + m) for m in metrics),
         )
-        .select(KEY, "in_both", _one_row_per_metric(metrics))
+        .select(KEY, "in_both", one_row_per_metric(metrics))
     )
 
 
-def _numbers(snapshot: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    keyed = snapshot.where(F.isnotnull(KEY))
-    return keyed.select(KEY, *(whole_number(named(m)).alias(m) for m in metrics))
-
-
-def _one_row_per_metric(metrics: Sequence[str]) -> Column:
-    cells = [cell for m in metrics for cell in (F.lit(m), named(m), named(BASE_PREFIX + m))]
-    return F.stack(F.lit(len(metrics)), *cells).alias("metric", "curr_value", "base_value")
-
-
 def _is_current() -> Column:
     return F.col("side") == "current"

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tallydiff.functions.columns import with_computed_once
 from tallydiff.functions.json_values import with_json
 from tallydiff.functions.metrics import KEY, METRICS
+from tallydiff.plans.sketches import distinct_sketch, estimated_distinct
 
 _LARGEST_APP_NUMBER = 999_999_999
 _APP_ID_DIGITS = 3
-# 2^14 registers give a standard error of about 0.8%.
-_SKETCH_BITS = 14
 
 
 def app_events(events: DataFrame) -> DataFrame:
@@ -66,14 +65,14 @@ def estimate_active_users(events: DataFrame) -> DataFrame:
     sketches = (
         app_events(events.where(F.isnotnull("user_id")))
         .groupBy(KEY, "report_date")
-        .agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
+        .agg(distinct_sketch("user_id").alias("users"))
     )
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy(KEY, F.date_add("report_date", "age").alias("report_date"))
         .agg(
             F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("users"))).alias("dau"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("wau"),
+            estimated_distinct("users").alias("wau"),
         )
         .where(F.isnotnull("dau"))
         .withColumn("wau", F.greatest("wau", "dau"))

@@ -6,10 +6,20 @@ from pyspark.sql import functions as F
 from tallydiff.functions.columns import named
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, plain_id, whole_number
 from tallydiff.operators.reshape import stack_sides
-from tallydiff.plans.sketches import merge_lane
+from tallydiff.plans.sketches import distinct_sketch, estimated_distinct, merge_lane
 
-# 2^16 registers give a standard error of about 0.4%.
-_SKETCH_BITS = 16
+
+def rows_per_key(current: DataFrame, base: DataFrame) -> DataFrame:
+    """Each non-null ``app_id`` with its rows on each side, ``n_curr`` and ``n_base``."""
+    return (
+        stack_sides(current.select(KEY), base.select(KEY))
+        .where(F.isnotnull(KEY))
+        .groupBy(KEY)
+        .agg(
+            F.count_if(F.col("side") == "current").alias("n_curr"),
+            F.count_if(F.col("side") == "base").alias("n_base"),
+        )
+    )
 
 
 def troublesome_keys(current: DataFrame, base: DataFrame) -> DataFrame:
@@ -23,7 +33,7 @@ def troublesome_keys(current: DataFrame, base: DataFrame) -> DataFrame:
         .otherwise("many_base")
     )
     return (
-        _rows_per_key(current, base)
+        rows_per_key(current, base)
         .withColumns({"n_pairs": n_curr * n_base, "issue": issue})
         .where(F.col("n_pairs") != 1)
     )
@@ -35,7 +45,7 @@ def near_misses(current: DataFrame, base: DataFrame) -> DataFrame:
     The join runs on distinct ids, so an id's number of rows plays no part in it.
     """
     ids = (
-        _rows_per_key(current, base)
+        rows_per_key(current, base)
         .withColumn("plain_id", plain_id(KEY))
         .where(F.col("plain_id") != "")
     )
@@ -85,38 +95,21 @@ def profile_columns(current: DataFrame, base: DataFrame) -> DataFrame:
 
 def estimate_key_overlap(current: DataFrame, base: DataFrame) -> DataFrame:
     """One row: exact row counts, and estimates of the keys in each, either and both snapshots."""
-    # The sketch skips empty text, which is a key like any other, so it is given hashes.
-    key_hash = F.when(F.isnotnull(KEY), F.xxhash64(KEY))
     lanes = (
         stack_sides(current.select(KEY), base.select(KEY))
         .groupBy("side", merge_lane())
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(key_hash, _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n"), distinct_sketch(KEY).alias("sketch"))
     )
 
     def of_side(side: str, name: str) -> Column:
         return F.when(F.col("side") == side, F.col(name))
 
-    def distinct(sketch: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch, True))
-
     totals = lanes.agg(
         F.coalesce(F.sum(of_side("current", "n")), F.lit(0)).alias("curr_rows"),
         F.coalesce(F.sum(of_side("base", "n")), F.lit(0)).alias("base_rows"),
-        distinct(of_side("current", "sketch")).alias("n_curr"),
-        distinct(of_side("base", "sketch")).alias("n_base"),
-        distinct(F.col("sketch")).alias("n_either"),
+        estimated_distinct(of_side("current", "sketch")).alias("n_curr"),
+        estimated_distinct(of_side("base", "sketch")).alias("n_base"),
+        estimated_distinct("sketch").alias("n_either"),
     )
     shared = F.col("n_curr") + F.col("n_base") - F.col("n_either")
     return totals.withColumn("n_both", F.greatest(F.least(shared, "n_curr", "n_base"), F.lit(0)))
-
-
-def _rows_per_key(current: DataFrame, base: DataFrame) -> DataFrame:
-    return (
-        stack_sides(current.select(KEY), base.select(KEY))
-        .where(F.isnotnull(KEY))
-        .groupBy(KEY)
-        .agg(
-            F.count_if(F.col("side") == "current").alias("n_curr"),
-            F.count_if(F.col("side") == "base").alias("n_base"),
-        )
-    )

@@ -7,10 +7,13 @@ from tallydiff.operators.counting import count_words, explode_words
 from tallydiff.plans.groups import top_per_group
 from tallydiff.plans.ordered import with_running_sums
 from tallydiff.plans.sizing import shuffle_partitions
-from tallydiff.plans.sketches import frequent_values, merge_lane
+from tallydiff.plans.sketches import (
+    distinct_sketch,
+    estimated_distinct,
+    frequent_values,
+    merge_lane,
+)
 
-# 2^16 registers give a standard error of about 0.4%.
-_SKETCH_BITS = 16
 _RANKS_PER_ROW = 65_536
 
 
@@ -78,7 +81,7 @@ def estimate_vocabulary(lines: DataFrame, group: str) -> DataFrame:
     sketches = (
         explode_words(lines, group)
         .groupBy(group, merge_lane())
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("word", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n"), distinct_sketch("word").alias("sketch"))
         .groupBy(group)
         .agg(F.sum("n").alias("n"), F.hll_union_agg("sketch").alias("sketch"))
     )
@@ -91,10 +94,7 @@ def estimate_vocabulary(lines: DataFrame, group: str) -> DataFrame:
         sketches.unionByName(seed, allowMissingColumns=True)
         .select(F.inline(scopes), "n", "sketch")
         .groupBy("scope", group)
-        .agg(
-            F.sum("n").alias("n_words"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("vocabulary"),
-        )
+        .agg(F.sum("n").alias("n_words"), estimated_distinct("sketch").alias("vocabulary"))
     )
 
 

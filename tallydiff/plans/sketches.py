@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MERGE_LANES = 256
+# 2^15 registers give a standard error of about 0.6%.
+_REGISTER_BITS = 15
 
 
 def merge_lane() -> Column:
@@ -17,6 +19,17 @@ def merge_lane() -> Column:
     return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
 
 
+def distinct_sketch(value: Column | str) -> Column:
+    """An aggregate that summarises the distinct non-null values in a HyperLogLog sketch."""
+    # The sketch would skip empty text, which is a value like any other, so it is given hashes.
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _REGISTER_BITS)
+
+
+def estimated_distinct(sketches: Column | str) -> Column:
+    """An aggregate that merges such sketches and estimates the size of their union."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
+
+
 def frequent_values(df: DataFrame, value: Column, share: float) -> DataFrame:
     """The non-null values that make up ``share`` of a column, found in one pass.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydiff.jobs.upserts import read_baseline, roll_baseline
 from tallydiff.operators import changes, preflight
+from tallydiff.operators.change_percentiles import change_percentiles
 from tallydiff.plans.workspace import scratch_path
 from tallydiff.queries.sql_parts import FIVE_FIELDS, number
 from tallydiff.sources.tables import read_snapshots
@@ -91,7 +92,7 @@ def approx_change_quantiles(
     spark: SparkSession, tables_dir: str, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Estimated percentiles of each metric's relative change, for setting alert thresholds."""
-    return changes.change_percentiles(*read_snapshots(spark, tables_dir), percents)
+    return change_percentiles(*read_snapshots(spark, tables_dir), percents)
 
 
 def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

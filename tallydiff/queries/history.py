@@ -181,4 +181,4 @@ def app_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_metrics(read_table(spark, tables_dir, "app_reports"), REPORT_YEAR)
+    return reports.daily_metrics(spread(read_table(spark, tables_dir, "app_reports")), REPORT_YEAR)

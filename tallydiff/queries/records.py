@@ -12,19 +12,11 @@ from tallydiff.operators.reshape import flatten_structs
 from tallydiff.plans.sizing import spread
 from tallydiff.plans.workspace import scratch_path
 from tallydiff.queries import sql_parts as sql
-from tallydiff.sources.json_files import read_json_lines
 from tallydiff.sources.tables import read_table, write_table
 
 _RECORD_MEMBERS = sql.members("metric_records", "record_id", "body")
 
 
-def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current snapshot exported as JSON-lines files, one text per record."""
-    folder = scratch_path(spark, "json-lines")
-    read_table(spark, tables_dir, "curr_snapshot").write.json(folder, ignoreNullFields=False)
-    return read_json_lines(spark, folder).select("body")
-
-
 def json_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid JSON records as a stored all-string table; the others go to quarantine."""
     records = spread(read_table(spark, tables_dir, "metric_records")).drop("received_at")

@@ -13,7 +13,8 @@ def read_lines(spark: SparkSession, pattern: str, names: str | None = None) -> D
     Folders are searched recursively, and ``names`` is an optional glob that file names must match.
     Packed files are unpacked by suffix. Lines end at LF, CRLF or CR, a leading byte-order mark is
     dropped, and bytes that are not UTF-8 become U+FFFD. Large plain and bzip2 files are split
-    across tasks; a gzip file cannot be.
+    across tasks; a gzip file cannot be. As everywhere in Spark, names that start with ``_`` or
+    ``.`` are hidden.
 
     Raises ``FileNotFoundError`` if nothing matches.
     """

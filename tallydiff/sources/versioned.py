@@ -49,16 +49,21 @@ class VersionedTable:
         """The names of the committed batches, oldest first."""
         return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._commits]
 
+    @property
+    def folders(self) -> list[str]:
+        """The live folders, which together hold the table."""
+        return self._read_commit(-1)["folders"] if self._commits else []
+
     def read(self, as_of: str | None = None) -> DataFrame:
         """The whole table, now or as it was right after the batch ``as_of``."""
         if not self._commits:
             raise FileNotFoundError(f"No batch has been committed to {self._path}")
-        commit = self._commit(-1 if as_of is None else self.batches.index(as_of))
+        commit = self._read_commit(-1 if as_of is None else self.batches.index(as_of))
         return self._load(commit["folders"], StructType.fromJson(commit["schema"]))
 
     def folders_overlapping(self, rows: DataFrame) -> list[str]:
         """The live folders of the days in ``rows``; all of them if the table is not divided."""
-        live = self._live_folders()
+        live = self.folders
         if not live or self._day_column is None:
             return live
         days = rows.select(F.col(self._day_column).cast("date").cast("string")).distinct()
@@ -67,13 +72,13 @@ class VersionedTable:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of some of the live folders."""
-        return self._load(folders, StructType.fromJson(self._commit(-1)["schema"]))
+        return self._load(folders, StructType.fromJson(self._read_commit(-1)["schema"]))
 
     def commit(self, rows: DataFrame, batch: str, replacing: Collection[str] = ()) -> None:
         """Add ``rows`` and retire the folders in ``replacing``, both or neither."""
         if batch in self.batches:
             raise ValueError(f"Batch {batch!r} is already in {self._path}")
-        kept = sorted(set(self._live_folders()) - set(replacing))
+        kept = sorted(set(self.folders) - set(replacing))
         content = {"schema": rows.schema.jsonValue(), "folders": kept + self._write(rows)}
         if self._log.names() != self._commits:
             raise RuntimeError(f"Another writer changed {self._path}; run batch {batch!r} again")
@@ -83,16 +88,13 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the newest commit does not need. Ask while no job is writing."""
-        used = {folder.partition("/")[0] for folder in self._live_folders()}
+        used = {folder.partition("/")[0] for folder in self.folders}
         present = Folder(self._spark, f"{self._path}/data").names()
         return [f"{self._path}/data/{name}" for name in present if name not in used]
 
-    def _commit(self, index: int) -> dict:
+    def _read_commit(self, index: int) -> dict:
         return json.loads(self._log.read_text(self._commits[index]))
 
-    def _live_folders(self) -> list[str]:
-        return self._commit(-1)["folders"] if self._commits else []
-
     def _load(self, folders: Collection[str], schema: StructType) -> DataFrame:
         paths = [f"{self._path}/data/{folder}" for folder in folders]
         return self._spark.read.schema(schema).format(self._format).load(paths)

@@ -5,8 +5,10 @@ import json
 import pytest
 
 from tallydiff.cli import available_queries, main
+from tallydiff.jobs.upserts import read_baseline, read_daily_metrics
 from tallydiff.jobs.word_count import read_counts
-from tests.support import assert_same_rows
+from tallydiff.streaming.word_counts import read_running_counts
+from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,6 +40,20 @@ def test_add_counts(spark, text_file, tmp_path):
     assert_same_rows(counts, [("", 2), ("be", 2), ("or", 2), ("to", 4)])
 
 
+def test_stores_take_parquet_batches(spark, awkward_dir, tmp_path):
+    main(["roll-baseline", f"{awkward_dir}/base_snapshot.parquet", f"{tmp_path}/a", "--batch=1"])
+    assert read_baseline(spark, f"{tmp_path}/a").count() > 0
+    main(["add-reports", f"{awkward_dir}/app_reports.parquet", f"{tmp_path}/b", "--batch=1"])
+    assert read_daily_metrics(spark, f"{tmp_path}/b").count() > 0
+
+
+def test_a_stream_catches_up_and_stops(spark, tmp_path):
+    frame(spark, [(1, 1, "to be")], "text_lines").write.parquet(f"{tmp_path}/inbox")
+    for _ in range(2):
+        main(["stream", "running-counts", f"{tmp_path}/inbox", f"{tmp_path}/out"])
+    assert_same_rows(read_running_counts(spark, f"{tmp_path}/out"), [("to", 1), ("be", 1)])
+
+
 def test_compare_takes_its_columns_from_the_first_current_record(spark, tmp_path):
     current = [{"name": "x", "age": "30"}, {"name": "y", "age": "5", "late": "ignored"}]
     (tmp_path / "current.json").write_text(json.dumps(current, indent=2))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import METRICS
+from tallydiff.operators.change_percentiles import change_percentiles
 from tallydiff.operators.events import app_events, estimate_active_users
 from tallydiff.operators.vocabulary import estimate_heavy_words, fit_power_law
 from tallydiff.operators.word_graph import rank_by_centrality
@@ -19,6 +20,8 @@ from tallydiff.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, frame, run_sql, stored_rows, tuples
 
+PERCENTS = (1, 5, 25, 50, 75, 95, 99)
+
 
 def roughly(value, share):
     return pytest.approx(value, rel=share, abs=2)
@@ -53,23 +56,41 @@ def test_heavy_words_are_found_among_far_more_words_than_the_sketch_holds(spark)
     assert tuples(estimate_heavy_words(lines, 0.01)) == expected
 
 
+def assert_percentiles(rows, exact):
+    _, percents, sizes, estimates = zip(*sorted(rows))
+    assert percents == PERCENTS
+    assert set(sizes) == {len(exact)}
+    assert list(estimates) == sorted(estimates)
+    for pct, estimate in zip(percents, estimates):
+        first, last = bisect_left(exact, estimate) + 1, bisect_right(exact, estimate)
+        slack = len(exact) / 200 + 1
+        assert first <= last
+        assert first - slack <= pct * len(exact) / 100 <= last + slack
+
+
 def test_approx_change_quantiles(spark, tables_dir):
-    rows = sorted(tuples(changes.approx_change_quantiles(spark, tables_dir)))
+    rows = tuples(changes.approx_change_quantiles(spark, tables_dir))
     for metric in METRICS:
         sql = f"""
             SELECT ({number(metric)} - base) / base AS change
             FROM (SELECT *, {number("base_" + metric)} AS base FROM ({SNAPSHOT_TABLE_COMPARE_SQL}))
             WHERE base > 0 AND change IS NOT NULL ORDER BY change"""
         exact = run_sql(tables_dir, sql)["change"].to_pylist()
-        _, percents, sizes, estimates = zip(*(row for row in rows if row[0] == metric))
-        assert percents == (1, 5, 25, 50, 75, 95, 99)
-        assert set(sizes) == {len(exact)}
-        assert list(estimates) == sorted(estimates)
-        for pct, estimate in zip(percents, estimates):
-            first, last = bisect_left(exact, estimate) + 1, bisect_right(exact, estimate)
-            slack = len(exact) / 200 + 1
-            assert first <= last
-            assert first - slack <= pct * len(exact) / 100 <= last + slack
+        assert_percentiles([row for row in rows if row[0] == metric], exact)
+
+
+@pytest.mark.parametrize("usable_bases", [7, 901])
+def test_percentiles_with_an_app_that_is_crowded_on_both_sides(spark, usable_bases):
+    rng = np.random.default_rng(1)
+    sizes = {"crowded": (1503, usable_bases), "lopsided": (usable_bases, 300), "small": (2, 3)}
+    current, base, exact = [], [("crowded", "0")] * 500, []
+    for app, (n_curr, n_base) in sizes.items():
+        now, before = rng.integers(0, 10**6, n_curr), rng.integers(1, n_curr * 1000, n_base)
+        current += [(app, str(value)) for value in now]
+        base += [(app, str(value)) for value in before]
+        exact += ((now[:, None] - before) / before).ravel().tolist()
+    sides = (frame(spark, rows, "app_id string, dau string") for rows in (current, base))
+    assert_percentiles(tuples(change_percentiles(*sides, PERCENTS, ["dau"])), sorted(exact))
 
 
 def test_approx_key_overlap(spark, tables_dir):

@@ -152,12 +152,6 @@ def test_payload_elements_are_written_as_json_lines_and_other_payloads_reported(
     assert_same_rows(report.select("payload_id", "reason"), expected)
 
 
-def test_json_records_round_trip(spark, tables_dir):
-    decoded = [json.loads(body) for (body,) in tuples(records.json_records(spark, tables_dir))]
-    rows = [tuple(record[name] for name in FIELDS) for record in decoded]
-    assert_same_rows(read_table(spark, tables_dir, "curr_snapshot"), rows)
-
-
 def test_array_files_give_their_elements_and_the_first_records_keys(spark, tmp_path):
     (tmp_path / "1.json").write_text('\ufeff[\n {"z": "1", "a": "2"},\n {"late": "3"}\n]')
     (tmp_path / "2.json").write_text('[{"other": "4"}]')
