@@ -56,7 +56,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "word-count":
         _take_positional_paths(parser, options)
-    options.run(build_session(f"tallydiff {options.command}"), options)
+    try:
+        options.run(build_session(f"tallydiff {options.command}"), options)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -28,5 +28,10 @@ def plain_id(app_id: Column | str) -> Column:
     return F.ltrim(F.trim(app_id), F.lit("0"))
 
 
+def base_name(name: Column) -> Column:
+    """The name under which a column's base value appears in a comparison."""
+    return F.concat(F.lit(BASE_PREFIX), name)
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -6,22 +6,21 @@ column expressions: a bad request gets a status and cannot disturb the others.
 
 Payloads are never copied to their requests. A request is validated against a short summary of each
 payload. Then the records of its shorter payload look up their partners in the longer one, so a
-large baseline that many requests share is shuffled only once.
+large baseline that many requests share is not shuffled once per request. The requests of such a
+shared payload are salted across tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.functions.columns import with_computed_once
-from tallydiff.functions.metrics import BASE_PREFIX, KEY, whole_number
+from tallydiff.functions.metrics import KEY, base_name
 from tallydiff.operators.payloads import with_records
-from tallydiff.plans.joins import skew_join
+from tallydiff.operators.request_expressions import check_expressions, evaluate_expressions
+from tallydiff.plans.joins import find_hot_keys, salt_sides
 from tallydiff.plans.sizing import fits_broadcast
 from tallydiff.plans.workspace import materialize
 
-_FORMULA_PATTERN = r"\A *(\w+) *= *(\w+) *([-+*]) *(\w+) *\z"
-_FILTER_PATTERN = r"\Awhere +(\w+) *([=<>]) *(\w+) *\z"
-
 
 class RequestBatch:
     """A table of requests with their payloads, parsed once for any number of results."""
@@ -32,11 +31,10 @@ class RequestBatch:
         )
         if fits_broadcast(wanted):
             payloads = payloads.join(wanted, "payload_id", "left_semi")
-        parsed = materialize(_parse(payloads), "parsed-payloads")
-        self._checked = _with_status(requests, parsed)
-        self._records = parsed.select(
-            "payload_id", F.posexplode("records").alias("pos", "fields")
-        ).withColumn(KEY, F.col("fields")[KEY])
+        self._parsed = materialize(_parse(payloads), "parsed-payloads")
+        self._hot_payloads = find_hot_keys(wanted, ["payload_id"])
+        self._requests = self._with_status(requests)
+        self._good = self._requests.where(F.col("status") == "ok")
 
     def statuses(self) -> DataFrame:
         """Per request: ``status`` and, if that is ``ok``, both lengths and the number of pairs.
@@ -45,17 +43,17 @@ class RequestBatch:
         ``empty_current``, ``no_key``, ``name_clash`` and ``bad_record``. Pairs are counted from
         the records per key, without being formed.
         """
+        per_key = self._records().groupBy("payload_id", KEY).agg(F.count("*").alias("item"))
+        sizes = {
+            "n_curr": F.max("n_curr"),
+            "n_base": F.max("n_base"),
+            "n_pairs": F.coalesce(F.sum(F.col("current") * F.col("base")), F.lit(0)),
+        }
         is_ok = F.col("status") == "ok"
-        only_if_ok = ("curr_payload_id", "base_payload_id", "n_curr", "n_base")
-        requests = self._checked.select(
-            "request_id", "status", *(F.when(is_ok, F.col(name)).alias(name) for name in only_if_ok)
-        )
-        per_key = self._records.groupBy("payload_id", KEY).agg(F.count("*").alias("item"))
-        n_pairs = F.coalesce(F.sum(F.col("current") * F.col("base")), F.lit(0))
         return (
-            _match(requests, per_key, "left")
-            .groupBy("request_id", "status", "n_curr", "n_base")
-            .agg(F.when(is_ok, n_pairs).alias("n_pairs"))
+            self._match(self._requests, per_key, "left")
+            .groupBy("request_id", "status")
+            .agg(*(F.when(is_ok, size).alias(name) for name, size in sizes.items()))
         )
 
     def compared_fields(self) -> DataFrame:
@@ -65,15 +63,10 @@ class RequestBatch:
         prefixed name. Formulas and filters play no part.
         """
         name = F.col("name")
-        both_values = F.stack(
-            F.lit(2),
-            name,
-            F.col("current.fields")[name],
-            _prefixed(name),
-            F.col("base.fields")[name],
-        )
+        current, base = F.col("current.fields")[name], F.col("base.fields")[name]
+        both_values = F.stack(F.lit(2), name, current, base_name(name), base)
         return (
-            self._pairs(self._checked.drop("formula", "where_text"))
+            self._match(self._good, self._records(), "inner")
             .withColumn("name", F.explode("columns"))
             .select(*_pair_ids(), both_values.alias("column_name", "column_value"))
         )
@@ -81,29 +74,59 @@ class RequestBatch:
     def evaluated_pairs(self) -> DataFrame:
         """The pairs that pass their request's filter, with its formula's ``result``.
 
-        A formula is ``name=x+y`` with ``+``, ``-`` or ``*``, and a filter is ``where a=b`` with
-        ``=``, ``<`` or ``>``; either may be null. Operands are read as whole numbers. In a filter
-        the formula's name takes precedence over a column's. Requests listed by
-        :meth:`unusable_expressions` give no rows.
+        Requests listed by :meth:`unusable_expressions` give no rows.
         """
-        usable = _with_expressions(self._checked).where(F.isnull("problem"))
-        return (
-            with_computed_once(self._pairs(usable), "result", _formula_value())
-            .where(F.isnull("where_text") | _filter_value())
-            .select(*_pair_ids(), KEY, "result")
-        )
+        usable = check_expressions(self._good).where(F.isnull("problem"))
+        pairs = self._match(usable, self._records(), "inner")
+        return evaluate_expressions(pairs).select(*_pair_ids(), KEY, "result")
 
     def unusable_expressions(self) -> DataFrame:
         """Good requests whose formula or filter is unfinished or names an unknown column."""
-        return (
-            _with_expressions(self._checked.where(F.col("status") == "ok"))
-            .select("request_id", "problem", "formula", "where_text")
-            .where(F.isnotnull("problem"))
+        unusable = check_expressions(self._good).where(F.isnotnull("problem"))
+        return unusable.select("request_id", "problem", "formula", "where_text")
+
+    def _records(self) -> DataFrame:
+        records = self._parsed.select("payload_id", F.posexplode("records").alias("pos", "fields"))
+        return records.select(
+            "payload_id", F.col("fields")[KEY].alias(KEY), F.struct("pos", "fields").alias("item")
         )
 
-    def _pairs(self, requests: DataFrame) -> DataFrame:
-        items = self._records.select("payload_id", KEY, F.struct("pos", "fields").alias("item"))
-        return _match(requests.where(F.col("status") == "ok"), items, "inner")
+    def _with_status(self, requests: DataFrame) -> DataFrame:
+        joined = requests
+        for side in ("curr", "base"):
+            summary = F.struct("n", "columns", "complete_keys").alias(side)
+            summaries = self._parsed.select("payload_id", summary)
+            joined = self._look_up(joined, F.col(f"{side}_payload_id"), summaries, "left")
+        return with_computed_once(joined, "status", _status()).select(
+            *requests.columns,
+            "status",
+            "curr.columns",
+            F.col("curr.n").alias("n_curr"),
+            F.col("base.n").alias("n_base"),
+        )
+
+    def _match(self, requests: DataFrame, items: DataFrame, how: str) -> DataFrame:
+        """Join each request with its payloads' ``current`` and ``base`` items that share a key."""
+        current_is_shorter = F.zeroifnull("n_curr") <= F.zeroifnull("n_base")
+
+        def choose(if_shorter: str, otherwise: str) -> Column:
+            return F.when(current_is_shorter, F.col(if_shorter)).otherwise(F.col(otherwise))
+
+        shorter = choose("curr_payload_id", "base_payload_id")
+        longer = choose("base_payload_id", "curr_payload_id")
+        probes = self._look_up(requests, shorter, items.withColumnRenamed("item", "probe"), how)
+        pairs = self._look_up(probes, longer, items.withColumnRenamed("item", "partner"), how, KEY)
+        return pairs.withColumns(
+            {"current": choose("probe", "partner"), "base": choose("partner", "probe")}
+        )
+
+    def _look_up(
+        self, rows: DataFrame, payload_id: Column, table: DataFrame, how: str, *more_keys: str
+    ) -> DataFrame:
+        rows = rows.withColumn("payload_id", payload_id)
+        left, right, salts = salt_sides(rows, table, ["payload_id"], self._hot_payloads, {})
+        # Size estimates do not see how far nested data inflates, so it is never broadcast.
+        return left.join(right.hint("merge"), ["payload_id", *more_keys, *salts], how).drop(*salts)
 
 
 def _parse(payloads: DataFrame) -> DataFrame:
@@ -129,111 +152,23 @@ def _parse(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _with_status(requests: DataFrame, parsed: DataFrame) -> DataFrame:
-    joined = requests
-    for side in ("curr", "base"):
-        summaries = parsed.select(
-            F.col("payload_id").alias(f"{side}_payload_id"),
-            F.struct("n", "columns", "complete_keys").alias(side),
-        )
-        joined = skew_join(joined, summaries, [f"{side}_payload_id"], "left")
-
+def _status() -> Column:
+    """A request's status, from the summaries ``curr`` and ``base`` of its payloads."""
     columns = F.col("curr.columns")
 
     def lacks_a_column(side: str) -> Column:
         missing = F.array_except(columns, F.col(side)["complete_keys"])
         return (F.col(side)["n"] > 0) & (F.size(missing) > 0)
 
-    status = (
+    return (
         F.when(F.isnull("curr") | F.isnull("base"), "missing_payload")
         .when(F.isnull("curr.n") | F.isnull("base.n"), "malformed")
         .when(F.col("curr.n") == 0, "empty_current")
         .when(columns.isNull() | ~F.array_contains(columns, KEY), "no_key")
-        .when(F.arrays_overlap(columns, F.transform(columns, _prefixed)), "name_clash")
+        .when(F.arrays_overlap(columns, F.transform(columns, base_name)), "name_clash")
         .when(lacks_a_column("curr") | lacks_a_column("base"), "bad_record")
         .otherwise("ok")
     )
-    return with_computed_once(joined, "status", status).select(
-        *requests.columns,
-        "status",
-        columns,
-        F.col("curr.n").alias("n_curr"),
-        F.col("base.n").alias("n_base"),
-    )
-
-
-def _match(requests: DataFrame, items: DataFrame, how: str) -> DataFrame:
-    """Join each request with its payloads' ``current`` and ``base`` items that share a key."""
-    # Size estimates do not see how far exploding inflates a table, so items are never broadcast.
-    items = items.hint("merge")
-    current_is_shorter = F.col("n_curr") <= F.col("n_base")
-
-    def choose(if_shorter: str, otherwise: str) -> Column:
-        return F.when(current_is_shorter, F.col(if_shorter)).otherwise(F.col(otherwise))
-
-    probes = skew_join(
-        requests.withColumn("payload_id", choose("curr_payload_id", "base_payload_id")),
-        items.withColumnRenamed("item", "probe"),
-        ["payload_id"],
-        how,
-    )
-    matches = skew_join(
-        probes.withColumn("payload_id", choose("base_payload_id", "curr_payload_id")),
-        items.withColumnRenamed("item", "partner"),
-        ["payload_id", KEY],
-        how,
-    )
-    return matches.withColumns(
-        {"current": choose("probe", "partner"), "base": choose("partner", "probe")}
-    )
-
-
-def _with_expressions(checked: DataFrame) -> DataFrame:
-    """Add the parts of each formula and filter as ``derive`` and ``keep``, and any ``problem``."""
-
-    def parts(text: str, pattern: str, *names: str) -> Column:
-        groups = (F.regexp_extract(text, pattern, i).alias(n) for i, n in enumerate(names, start=1))
-        return F.when(F.col(text).rlike(pattern), F.struct(*groups))
-
-    def is_sound(text: str, parsed: str, names: Column) -> Column:
-        unknown = F.array_except(F.array(f"{parsed}.left", f"{parsed}.right"), names)
-        return F.isnull(text) | (F.isnotnull(parsed) & (F.size(unknown) == 0))
-
-    formula = parts("formula", _FORMULA_PATTERN, "name", "left", "sign", "right")
-    condition = parts("where_text", _FILTER_PATTERN, "left", "sign", "right")
-    columns = F.concat("columns", F.transform("columns", _prefixed))
-    problem = F.when(~is_sound("formula", "derive", columns), "bad_formula").when(
-        ~is_sound("where_text", "keep", F.array_append(columns, F.col("derive.name"))), "bad_filter"
-    )
-    for name, value in {"derive": formula, "keep": condition, "problem": problem}.items():
-        checked = with_computed_once(checked, name, value)
-    return checked
-
-
-def _formula_value() -> Column:
-    x, y = _column_value(F.col("derive.left")), _column_value(F.col("derive.right"))
-    sign = F.col("derive.sign")
-    return F.when(sign == "+", x + y).when(sign == "-", x - y).when(sign == "*", x * y)
-
-
-def _filter_value() -> Column:
-    a, b = (
-        F.when(name == F.col("derive.name"), F.col("result")).otherwise(_column_value(name))
-        for name in (F.col("keep.left"), F.col("keep.right"))
-    )
-    sign = F.col("keep.sign")
-    return F.signum(a - b) == F.when(sign == "<", -1).when(sign == "=", 0).when(sign == ">", 1)
-
-
-def _column_value(name: Column) -> Column:
-    """The number in the pair's current or prefixed base column of that name."""
-    unprefixed = F.substr(name, F.lit(len(BASE_PREFIX) + 1))
-    text = F.when(F.array_contains("columns", name), F.col("current.fields")[name])
-    return whole_number(text.otherwise(F.col("base.fields")[unprefixed]))
-
-
-def _prefixed(name: Column) -> Column:
-    return F.concat(F.lit(BASE_PREFIX), name)
 
 
 def _pair_ids() -> list[Column]:

@@ -5,8 +5,9 @@ a new folder under ``data/``, and a small file under ``commits/`` then names the
 the folders that make up the table. Readers follow the newest commit, so they see the table before
 a batch or after it, and a job that is run again can see that its batch is already in.
 
-A table has one writer at a time. Nothing is ever deleted; :meth:`VersionedTable.unused_folders`
-tells a retention job what it may remove.
+A table has one writer at a time, and opening it lists its commits, which suits thousands of batches
+but not millions. Nothing is ever deleted; :meth:`VersionedTable.unused_folders` tells a retention
+job what it may remove.
 """
 
 import json

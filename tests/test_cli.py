@@ -33,6 +33,12 @@ def test_word_count_does_not_start_without_exactly_two_paths(arguments):
         main(["word-count", *arguments.split()])
 
 
+def test_a_missing_input_is_reported_in_one_line(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["word-count", f"{tmp_path}/*.txt", f"{tmp_path}/out"])
+    assert f"tallydiff: error: No input file matches {tmp_path}" in capsys.readouterr().err
+
+
 def test_add_counts(spark, text_file, tmp_path):
     for batch in ("one", "one", "two"):
         main(["add-counts", text_file, f"{tmp_path}/store", "--batch", batch])
