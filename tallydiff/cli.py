@@ -29,6 +29,7 @@ from tallydiff.streaming import word_counts
 from tallydiff.streaming.inbox import Inbox
 from tallydiff.streaming.records import start_ingest
 from tallydiff.streaming.reports import start_latest_compare
+from tallydiff.streaming.sinks import Sink
 
 _QUERY_MODULES = (words, vocabulary, records, comparisons, changes, requests, history, streams)
 _SNAPSHOT_READERS = {
@@ -190,7 +191,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     start, table = _STREAMS[options.job]
     rows = Inbox(spark, options.inbox, SCHEMAS[table]).stream()
-    start(rows, options.output, every=options.every).awaitTermination()
+    start(rows, Sink(options.output, options.every)).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallydiff.operators.counting import explode_word_pairs
 from tallydiff.plans.groups import with_group_totals
-from tallydiff.plans.sizing import shuffle_partitions
+from tallydiff.plans.sizing import partitions_for
 from tallydiff.plans.workspace import materialize, materialize_measuring
 
 DAMPING = 0.85
@@ -41,7 +41,7 @@ def rank_by_centrality(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
     # The graph is partitioned once; only the scores move in each step.
     graph = (
         stored.selectExpr("word", "piece", "array_prepend(neighbours, word) AS recipients")
-        .repartition(shuffle_partitions(lines.sparkSession), "word", "piece")
+        .repartition(partitions_for(stored), "word", "piece")
         .persist()
     )
     try:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydiff.session import SHUFFLE_PARTITIONS
+
 # Spark does not cut a file scan into pieces smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 256 << 10
@@ -20,7 +22,17 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many pieces the session cuts a shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def partitions_for(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if they would be nearly empty.
+
+    For state and cached data, where adaptive execution cannot merge small partitions.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_size = estimated_bytes(df) // _SMALLEST_SPLIT_BYTES
+    return min(shuffle_partitions(df.sparkSession), max(cores, by_size))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import FIELDS
+from tallydiff.plans.sizing import partitions_for
 from tallydiff.plans.workspace import scratch_path
 from tallydiff.queries.sql_parts import DAILY_METRICS, SIDE_BY_SIDE, VALID_RECORDS, WORDS
 from tallydiff.queries.words import WORD_COUNT_SQL
 from tallydiff.sources.tables import REPORT_YEAR, read_table
 from tallydiff.streaming import records, reports, word_counts
 from tallydiff.streaming.inbox import replay
+from tallydiff.streaming.sinks import Sink
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running token counts over the stream of lines."""
-    output = scratch_path(spark, "running-counts")
-    for inbox in replay(read_table(spark, tables_dir, "text_lines"), "arrived_at"):
-        word_counts.start_running_counts(inbox.stream(), output).awaitTermination()
-    return word_counts.read_running_counts(spark, output)
+    lines = read_table(spark, tables_dir, "text_lines")
+    sink = _sink_for(lines, "running-counts")
+    for inbox in replay(lines, "arrived_at"):
+        word_counts.start_running_counts(inbox.stream(), sink).awaitTermination()
+    return word_counts.read_running_counts(spark, sink.path)
 
 
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
@@ -29,12 +32,13 @@ STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
 
 def stream_windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per hour of writing over the stream of lines, with late lines set aside."""
-    output, side_output = scratch_path(spark, "hourly-counts"), scratch_path(spark, "late-lines")
-    for inbox in replay(read_table(spark, tables_dir, "text_lines"), "arrived_at"):
-        counting = word_counts.start_hourly_counts(inbox.stream(), output)
-        word_counts.start_setting_aside(inbox.stream(), side_output).awaitTermination()
+    lines = read_table(spark, tables_dir, "text_lines")
+    sink, late_sink = _sink_for(lines, "hourly-counts"), _sink_for(lines, "late-lines")
+    for inbox in replay(lines, "arrived_at"):
+        counting = word_counts.start_hourly_counts(inbox.stream(), sink)
+        word_counts.start_setting_aside(inbox.stream(), late_sink).awaitTermination()
         counting.awaitTermination()
-    return word_counts.read_hourly_counts(spark, output)
+    return word_counts.read_hourly_counts(spark, sink.path)
 
 
 STREAM_WINDOWED_WORD_COUNT_SQL = f"""
@@ -45,10 +49,11 @@ FROM {WORDS} WHERE arrived_at BETWEEN written_at AND written_at + INTERVAL 2 HOU
 
 def stream_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream of JSON records decoded into a table, once per message."""
-    output = scratch_path(spark, "ingested")
-    for inbox in replay(read_table(spark, tables_dir, "metric_records"), "received_at"):
-        records.start_ingest(inbox.stream(), output).awaitTermination()
-    accepted = records.open_output(spark, output, "accepted").read()
+    messages = read_table(spark, tables_dir, "metric_records")
+    sink = _sink_for(messages, "ingested")
+    for inbox in replay(messages, "received_at"):
+        records.start_ingest(inbox.stream(), sink).awaitTermination()
+    accepted = records.open_output(spark, sink.path, "accepted").read()
     return accepted.select("record_id", "side", *FIELDS, "received_at")
 
 
@@ -58,11 +63,12 @@ STREAM_JSON_INGEST_SQL = f"SELECT DISTINCT * FROM {VALID_RECORDS}"
 def stream_snapshot_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records compared, as they arrive, with the stored base snapshot."""
     base = read_table(spark, tables_dir, "base_snapshot")
-    output = scratch_path(spark, "compared-with-base")
-    for inbox in replay(read_table(spark, tables_dir, "metric_records"), "received_at"):
+    messages = read_table(spark, tables_dir, "metric_records")
+    sink = _sink_for(messages, "compared-with-base")
+    for inbox in replay(messages, "received_at"):
         current, _ = _sides(inbox.stream())
-        records.start_compare_with_base(current, base, output).awaitTermination()
-    return records.open_output(spark, output, "compared").read().drop("received_at")
+        records.start_compare_with_base(current, base, sink).awaitTermination()
+    return records.open_output(spark, sink.path, "compared").read().drop("received_at")
 
 
 STREAM_SNAPSHOT_COMPARE_SQL = f"""
@@ -74,11 +80,12 @@ WHERE c.side = 'current'
 
 def stream_two_sided_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An app's current and base records, matched when they stream in within an hour."""
-    output = scratch_path(spark, "two-sided")
-    for inbox in replay(read_table(spark, tables_dir, "metric_records"), "received_at"):
+    messages = read_table(spark, tables_dir, "metric_records")
+    sink = _sink_for(messages, "two-sided")
+    for inbox in replay(messages, "received_at"):
         streams, history = _sides(inbox.stream()), _sides(inbox.so_far())
-        records.start_two_sided_compare(*streams, output, history=history).awaitTermination()
-    return records.read_two_sided_pairs(spark, output)
+        records.start_two_sided_compare(*streams, sink, history=history).awaitTermination()
+    return records.read_two_sided_pairs(spark, sink.path)
 
 
 STREAM_TWO_SIDED_COMPARE_SQL = f"""
@@ -92,10 +99,11 @@ WHERE c.side = 'current' AND b.side = 'base'
 
 def stream_latest_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each app's newest day beside its previous one, while reports and corrections stream in."""
-    output = scratch_path(spark, "latest-days")
-    for inbox in replay(read_table(spark, tables_dir, "app_reports"), "received_at"):
-        reports.start_latest_compare(inbox.stream(), output, REPORT_YEAR).awaitTermination()
-    return reports.read_latest_compare(spark, output)
+    messages = read_table(spark, tables_dir, "app_reports")
+    sink = _sink_for(messages, "latest-days")
+    for inbox in replay(messages, "received_at"):
+        reports.start_latest_compare(inbox.stream(), sink, REPORT_YEAR).awaitTermination()
+    return reports.read_latest_compare(spark, sink.path)
 
 
 STREAM_LATEST_COMPARE_SQL = f"""
@@ -107,5 +115,9 @@ QUALIFY lead(report_date) OVER days IS NULL
 """
 
 
+def _sink_for(table: DataFrame, label: str) -> Sink:
+    return Sink(scratch_path(table.sparkSession, label), state_partitions=partitions_for(table))
+
+
 def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("side") == "current"), rows.where(F.col("side") == "base")

@@ -1,32 +1,50 @@
-"""Creating a Spark session, and settings that yield to those of the deployment."""
+"""Creating a Spark session and changing its settings for a while."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "tallydiff", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create the session. The master and the cluster's size come from the deployment."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         # Recording the Python call site of every column operation makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
+    if is_local(spark) and not is_set(spark, SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def is_set(spark: SparkSession, name: str) -> bool:
+    """Whether somebody chose a value for a setting, as opposed to Spark's default applying."""
+    return spark.conf.get(name, None) is not None
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those ``settings`` that the session has no value for."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,7 +1,7 @@
 """Decoding and comparing a stream of JSON records.
 
 A record has ``record_id``, ``body`` and ``received_at``. It counts once, however often it is
-delivered. See ``streaming.sinks`` for ``output`` and ``every``.
+delivered.
 """
 
 import json
@@ -18,60 +18,57 @@ from tallydiff.operators.records import check_records, decode_records
 from tallydiff.plans.joins import HotKeys, find_hot_keys, salt_sides
 from tallydiff.sources.filesystem import Folder
 from tallydiff.sources.versioned import VersionedTable
-from tallydiff.streaming.sinks import batch_name, start_appending, start_batches, unseen_messages
+from tallydiff.streaming.sinks import Sink
 
 _HOT_KEYS_FILE = "hot_keys.json"
 
 
-def start_ingest(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_ingest(records: DataFrame, sink: Sink) -> StreamingQuery:
     """Append valid records to the table ``accepted`` and the others to ``quarantined``."""
 
-    def store(checked: DataFrame, batch_id: int) -> None:
+    def store(checked: DataFrame, batch: str) -> None:
         outcomes = {
             "accepted": checked.where(F.isnull("reason")).drop("body", "reason", "field_name"),
             "quarantined": checked.where(F.isnotnull("reason")).drop(*FIELDS),
         }
         for name, rows in outcomes.items():
-            table = open_output(checked.sparkSession, output, name)
-            if batch_name(batch_id) not in table.batches:
-                table.commit(unseen_messages(rows, table), batch_name(batch_id))
+            table = open_output(checked.sparkSession, sink.path, name)
+            if batch not in table.batches:
+                table.commit(_unseen_messages(rows, table), batch)
 
-    return start_batches(check_records(records), store, output, every)
+    return sink.start_batches(check_records(records), store)
 
 
-def start_compare_with_base(
-    current: DataFrame, base: DataFrame, output: str, every: str | None = None
-) -> StreamingQuery:
+def start_compare_with_base(current: DataFrame, base: DataFrame, sink: Sink) -> StreamingQuery:
     """Match each valid record with a decoded ``base`` and append to the table ``compared``."""
 
-    def store(decoded: DataFrame, batch_id: int) -> None:
-        table = open_output(decoded.sparkSession, output, "compared")
-        if batch_name(batch_id) not in table.batches:
-            compared = compare_snapshots(unseen_messages(decoded, table), base)
-            table.commit(compared, batch_name(batch_id))
+    def store(decoded: DataFrame, batch: str) -> None:
+        table = open_output(decoded.sparkSession, sink.path, "compared")
+        if batch not in table.batches:
+            compared = compare_snapshots(_unseen_messages(decoded, table), base)
+            table.commit(compared, batch)
 
     decoded = decode_records(current.select("record_id", "received_at", "body"))
-    return start_batches(decoded, store, output, every)
+    return sink.start_batches(decoded, store)
 
 
-def open_output(spark: SparkSession, output: str, name: str) -> VersionedTable:
-    """One of the tables that the two jobs above keep under ``output``."""
-    return VersionedTable(spark, f"{output}/{name}", day_column="received_at")
+def open_output(spark: SparkSession, path: str, name: str) -> VersionedTable:
+    """One of the tables that the two jobs above keep under their sink's ``path``."""
+    return VersionedTable(spark, f"{path}/{name}", day_column="received_at")
 
 
 def start_two_sided_compare(
     current: DataFrame,
     base: DataFrame,
-    output: str,
-    every: str | None = None,
+    sink: Sink,
     within: timedelta = timedelta(hours=1),
     disorder: timedelta = timedelta(minutes=10),
     history: tuple[DataFrame, DataFrame] | None = None,
 ) -> StreamingQuery:
     """Pair the records of an app that two streams received ``within`` a span of each other.
 
-    Pairs are appended to ``<output>/rows``. The streams must come in order of ``received_at``,
-    give or take ``disorder``; state older than that and ``within`` is dropped.
+    The streams must come in order of ``received_at``, give or take ``disorder``. State older than
+    that and ``within`` is dropped.
 
     A stream join keeps all records of a key in one task. Give past current and base records as
     ``history`` on the first start, and the apps that are hot there are split across tasks.
@@ -80,7 +77,7 @@ def start_two_sided_compare(
         _join_side(current, "", disorder),
         _join_side(base, BASE_PREFIX, disorder).withColumn(KEY, F.col(BASE_PREFIX + KEY)),
         [KEY],
-        *_pinned_hot_keys(Folder(current.sparkSession, output), history),
+        *_pinned_hot_keys(Folder(current.sparkSession, sink.path), history),
     )
     received, base_received = F.col("received"), F.col(BASE_PREFIX + "received")
     is_close = base_received.between(received - F.lit(within), received + F.lit(within))
@@ -95,14 +92,29 @@ def start_two_sided_compare(
             *(BASE_PREFIX + name for name in FIELDS),
         )
     )
-    return start_appending(pairs, output, every)
+    return sink.start_appending(pairs)
 
 
-def read_two_sided_pairs(spark: SparkSession, output: str) -> DataFrame:
+def read_two_sided_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The pairs found so far: both record ids, the current fields and the prefixed base fields."""
     ids = [f"{prefix}record_id bigint" for prefix in ("", BASE_PREFIX)]
     fields = [f"{prefix}{name} string" for prefix in ("", BASE_PREFIX) for name in FIELDS]
-    return spark.read.schema(", ".join(ids + fields)).parquet(f"{output}/rows")
+    return spark.read.schema(", ".join(ids + fields)).parquet(f"{path}/rows")
+
+
+def _unseen_messages(messages: DataFrame, table: VersionedTable) -> DataFrame:
+    """One copy of each message whose ``record_id`` is not yet in a table divided by arrival.
+
+    Copies share their ``received_at``, so only the matching days and times of the table are read.
+    A copy is caught however late it comes, without any state that grows with the stream.
+    """
+    fresh = messages.distinct()
+    folders = table.folders_overlapping(messages)
+    if not folders:
+        return fresh
+    earliest = messages.agg(F.min("received_at")).scalar()
+    stored = table.read_folders(folders).where(F.col("received_at") >= earliest)
+    return fresh.join(stored.select("record_id").distinct(), "record_id", "left_anti")
 
 
 def _join_side(records: DataFrame, prefix: str, disorder: timedelta) -> DataFrame:

@@ -11,28 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, METRICS
 from tallydiff.operators.reports import latest_reports, typed_reports
 from tallydiff.plans.groups import top_per_group
-from tallydiff.streaming.sinks import KeyedTable, start_batches
+from tallydiff.streaming.keyed_table import KeyedTable
+from tallydiff.streaming.sinks import Sink
 
 
-def start_latest_compare(
-    reports: DataFrame, output: str, year: int, every: str | None = None
-) -> StreamingQuery:
-    """Upsert the apps that each batch mentions. See ``streaming.sinks`` for the arguments."""
+def start_latest_compare(reports: DataFrame, sink: Sink, year: int) -> StreamingQuery:
+    """Upsert the apps that each batch mentions. No report is ever too late."""
 
-    def store(typed: DataFrame, batch_id: int) -> None:
-        table = _table(typed.sparkSession, output)
+    def store(typed: DataFrame, batch: str) -> None:
+        table = _table(typed.sparkSession, sink.path)
         if table.exists:
             known = table.read(matching=typed).select(KEY, F.inline(F.array("newest", "previous")))
             typed = typed.unionByName(known.where(F.isnotnull("report_date")))
-        table.upsert(_two_newest_days(typed), batch_id)
+        table.upsert(_two_newest_days(typed), batch)
 
-    return start_batches(typed_reports(reports, year), store, output, every)
+    return sink.start_batches(typed_reports(reports, year), store)
 
 
-def read_latest_compare(spark: SparkSession, output: str) -> DataFrame:
+def read_latest_compare(spark: SparkSession, path: str) -> DataFrame:
     """Per app: its newest day and metrics, then the previous reported ones or nulls."""
     return (
-        _table(spark, output)
+        _table(spark, path)
         .read()
         .select(
             KEY,
@@ -55,5 +54,5 @@ def _two_newest_days(typed: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/latest", [KEY])
+def _table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/latest", [KEY])

@@ -1,24 +1,16 @@
-"""Exactly-once outputs for streams.
+"""Running a stream so that its output is written exactly once."""
 
-A job keeps its checkpoint in ``<output>/checkpoint``, beside its tables, so that the two cannot
-get out of step. ``every`` is the pause between batches, such as ``"1 minute"``. Without it the job
-handles what has arrived and stops, which suits a scheduler.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallydiff.plans.groups import latest_per_key
-from tallydiff.session import default_settings
-from tallydiff.sources.versioned import VersionedTable
-
-_FOLDERS_BEFORE_COMPACTION = 16
+from tallydiff.session import SHUFFLE_PARTITIONS, is_set, session_settings
 
-# State is kept on disk rather than on the heap, and each batch checkpoints only what it changed.
-_STATE_SETTINGS = {
+# Unless the session says otherwise, state is kept on disk rather than on the heap, and each batch
+# checkpoints only what it changed.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,99 +20,51 @@ _STATE_SETTINGS = {
 }
 
 
-def start_appending(rows: DataFrame, output: str, every: str | None) -> StreamingQuery:
-    """Append a stream to the Parquet table ``<output>/rows``."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output}/rows")
-    return _start(rows.sparkSession, writer, output, every)
-
-
-def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None
-) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``handle``, which must tolerate a repeat.
-
-    The batch is computed once, however often ``handle`` reads it. It is computed even if
-    ``handle`` skips it as a repeat, since the stream's own state has to advance.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.format("noop").mode("append").save()
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(run)
-    return _start(rows.sparkSession, writer, output, every)
-
-
-def batch_name(batch_id: int) -> str:
-    """The name under which a stream's batch is committed."""
-    return f"batch-{batch_id}"
-
+@dataclass(frozen=True)
+class Sink:
+    """Where and how often a streaming job writes.
 
-def unseen_messages(messages: DataFrame, table: VersionedTable) -> DataFrame:
-    """One copy of each message whose ``record_id`` is not yet in a table divided by arrival.
-
-    Copies share their ``received_at``, so only the matching days and times of the table are read.
-    A copy is caught however late it comes, without any state that grows with the stream.
-    """
-    fresh = messages.distinct()
-    folders = table.folders_overlapping(messages)
-    if not folders:
-        return fresh
-    earliest = messages.agg(F.min("received_at")).scalar()
-    stored = table.read_folders(folders).where(F.col("received_at") >= earliest)
-    return fresh.join(stored.select("record_id").distinct(), "record_id", "left_anti")
-
-
-class KeyedTable:
-    """A stored table with one row per key, which a stream updates.
-
-    A batch writes only the rows that changed, and reading picks the newest row of each key. Every
-    so often the changes are folded together, which keeps reading cheap.
+    The job keeps its checkpoint in ``<path>/checkpoint``, beside its tables, so that the two cannot
+    get out of step. ``every`` is the pause between batches, such as ``"1 minute"``. Without it the
+    job handles what has arrived and stops, which suits a scheduler. ``state_partitions`` is fixed
+    by the first start and defaults to the session's number of shuffle partitions.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], day_column: str | None = None
-    ):
-        self._table = VersionedTable(spark, path, day_column)
-        self._keys = list(keys)
-
-    @property
-    def exists(self) -> bool:
-        """Whether any batch has been written."""
-        return bool(self._table.batches)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one new row per changed key, unless this batch is already in."""
-        if batch_name(batch_id) in self._table.batches:
-            return
-        rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        folders = self._table.folders_overlapping(rows)
-        if len(folders) < _FOLDERS_BEFORE_COMPACTION:
-            self._table.commit(rows, batch_name(batch_id))
-        else:
-            folded = self._newest(rows.unionByName(self._table.read_folders(folders)))
-            self._table.commit(folded, batch_name(batch_id), replacing=folders)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``matching``."""
-        rows = self._table.read()
-        if matching is not None:
-            rows = rows.join(matching.select(self._keys).distinct(), self._keys, "left_semi")
-        return self._newest(rows).drop("batch_id")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, ["batch_id"])
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
-    # A stream takes its own copy of the session's settings when it starts.
-    with default_settings(spark, _STATE_SETTINGS):
-        return writer.start()
+    path: str
+    every: str | None = None
+    state_partitions: int | None = None
+
+    def start_appending(self, rows: DataFrame) -> StreamingQuery:
+        """Append a stream to the Parquet table ``<path>/rows``."""
+        writer = rows.writeStream.format("parquet").option("path", f"{self.path}/rows")
+        return self._start(rows.sparkSession, writer)
+
+    def start_batches(
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], None]
+    ) -> StreamingQuery:
+        """Pass each batch of new or changed rows to ``handle``, with a name that a repeat shares.
+
+        The batch is computed once, however often ``handle`` reads it. It is computed even if
+        ``handle`` skips it as a repeat, since the stream's own state has to advance.
+        """
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                batch.write.format("noop").mode("append").save()
+                handle(batch, f"batch-{batch_id}")
+            finally:
+                batch.unpersist()
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(run)
+        return self._start(rows.sparkSession, writer)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
+        settings = {key: value for key, value in _STATE_DEFAULTS.items() if not is_set(spark, key)}
+        if self.state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        # A stream takes its own copy of the session's settings when it starts.
+        with session_settings(spark, settings):
+            return writer.start()

@@ -1,4 +1,4 @@
-"""Word counts over a stream of lines. See ``streaming.sinks`` for ``output`` and ``every``."""
+"""Word counts over a stream of lines."""
 
 from datetime import timedelta
 
@@ -8,28 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallydiff.functions.clock import to_instant, to_reading
 from tallydiff.operators.counting import count_tokens, explode_words
-from tallydiff.streaming.sinks import KeyedTable, start_appending, start_batches
+from tallydiff.streaming.keyed_table import KeyedTable
+from tallydiff.streaming.sinks import Sink
 
 GRACE = timedelta(hours=2)
 
 
-def start_running_counts(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_running_counts(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the count of every token up to date. No line is ever too late."""
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        _running_table(changes.sparkSession, output).upsert(changes, batch_id)
+    def store(changes: DataFrame, batch: str) -> None:
+        _running_table(changes.sparkSession, sink.path).upsert(changes, batch)
 
-    return start_batches(count_tokens(lines), store, output, every)
+    return sink.start_batches(count_tokens(lines), store)
 
 
-def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
     """``word`` and ``n`` over all lines handled so far."""
-    return _running_table(spark, output).read()
+    return _running_table(spark, path).read()
 
 
-def start_hourly_counts(
-    lines: DataFrame, output: str, every: str | None = None, grace: timedelta = GRACE
-) -> StreamingQuery:
+def start_hourly_counts(lines: DataFrame, sink: Sink, grace: timedelta = GRACE) -> StreamingQuery:
     """Count words per hour of writing, over lines that come in order of ``arrived_at``.
 
     A line counts if it arrived within ``grace`` after it was written. That depends on the line
@@ -48,22 +47,20 @@ def start_hourly_counts(
         .select(to_reading(F.col("window.start")).alias("window_start"), "word", "n")
     )
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        _hourly_table(changes.sparkSession, output).upsert(changes, batch_id)
+    def store(changes: DataFrame, batch: str) -> None:
+        _hourly_table(changes.sparkSession, sink.path).upsert(changes, batch)
 
-    return start_batches(counts, store, output, every)
+    return sink.start_batches(counts, store)
 
 
-def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     """``window_start``, ``word`` and ``n``, the hours that are still open included."""
-    return _hourly_table(spark, output).read()
+    return _hourly_table(spark, path).read()
 
 
-def start_setting_aside(
-    lines: DataFrame, output: str, every: str | None = None, grace: timedelta = GRACE
-) -> StreamingQuery:
-    """Append the lines that :func:`start_hourly_counts` leaves out to ``<output>/rows``."""
-    return start_appending(lines.where(~_is_on_time(grace)), output, every)
+def start_setting_aside(lines: DataFrame, sink: Sink, grace: timedelta = GRACE) -> StreamingQuery:
+    """Append the lines that :func:`start_hourly_counts` leaves out to a sink of their own."""
+    return sink.start_appending(lines.where(~_is_on_time(grace)))
 
 
 def _is_on_time(grace: timedelta) -> Column:
@@ -71,9 +68,9 @@ def _is_on_time(grace: timedelta) -> Column:
     return delay.isNotNull() & delay.between(timedelta(0), grace)
 
 
-def _running_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/counts", ["word"])
+def _running_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/counts", ["word"])
 
 
-def _hourly_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/counts", ["window_start", "word"], "window_start")
+def _hourly_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/counts", ["window_start", "word"], "window_start")

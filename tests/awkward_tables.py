@@ -35,8 +35,8 @@ ODD_DAYS = [None, "", "0230", "317", "2024-03-17", "1301", "0000", "0229", "0301
 ODD_JSON = [None, "", " \t\r\n", "null", '"text"', "12", "[]", "{}", "[{}]", "[1]", "oops", "[] []"]
 
 
-def awkward_tables():
-    rng = random.Random(7)
+def awkward_tables(seed=7):
+    rng = random.Random(seed)
     payloads = _payloads(rng)
     return {
         "text_lines": _text_lines(rng),

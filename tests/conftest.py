@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tallydiff.session import build_session
+from tallydiff.session import build_session, session_settings
 from tallydiff.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

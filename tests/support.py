@@ -73,18 +73,6 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().rsplit("+- == Initial Plan ==", 1)[0]
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_at_commit(moment):
     """Expect the block to be stopped ``before`` or ``after`` it publishes its first commit."""

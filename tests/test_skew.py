@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tallydiff.plans.groups import latest_per_key, top_per_group, with_group_totals
 from tallydiff.plans.joins import find_hot_keys, skew_join
 from tallydiff.plans.ordered import with_previous_row, with_running_sums
-from tests.support import assert_same_rows, final_plan, session_settings, tuples
+from tallydiff.session import session_settings
+from tests.support import assert_same_rows, final_plan, tuples
 
 PARTITIONS = 16
 

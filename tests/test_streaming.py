@@ -1,6 +1,7 @@
 """Streams across stops, late rows and awkward batch cuts."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from tallydiff.functions.metrics import FIELDS
 from tallydiff.sources.tables import SCHEMAS
 from tallydiff.sources.versioned import VersionedTable
-from tallydiff.streaming import records, reports, sinks, word_counts
+from tallydiff.streaming import keyed_table, records, reports, word_counts
 from tallydiff.streaming.inbox import Inbox, replay
+from tallydiff.streaming.sinks import Sink
 from tests.support import assert_same_rows, frame, stop_at_commit, tuples
 
 
@@ -25,6 +27,10 @@ def record(record_id, minutes, app_id="a", side="current"):
     return record_id, side, json.dumps(dict.fromkeys(FIELDS, app_id)), at(minutes)
 
 
+def sides(rows):
+    return rows.where("side = 'current'"), rows.where("side = 'base'")
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add rows of a standard table to the test's inbox and return the inbox as a stream."""
@@ -38,38 +44,41 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def output(tmp_path):
-    return f"{tmp_path}/output"
+def sink(tmp_path):
+    return Sink(f"{tmp_path}/job", state_partitions=2)
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
-def test_running_counts_resume_after_a_stop(spark, deliver, output, moment):
+def test_running_counts_resume_after_a_stop(spark, deliver, sink, moment):
     def run(text):
         lines = deliver("text_lines", line(text))
-        word_counts.start_running_counts(lines, output).awaitTermination()
+        word_counts.start_running_counts(lines, sink).awaitTermination()
 
     with stop_at_commit(moment):
         run("a b")
     run("b c")
-    assert_same_rows(word_counts.read_running_counts(spark, output), [("a", 1), ("b", 2), ("c", 1)])
+    counts = word_counts.read_running_counts(spark, sink.path)
+    assert_same_rows(counts, [("a", 1), ("b", 2), ("c", 1)])
 
 
-def test_a_job_can_keep_running_and_leaves_the_sessions_settings_alone(spark, deliver, output):
+def test_a_job_can_keep_running_and_leaves_the_sessions_settings_alone(spark, deliver, sink):
     settings = spark.conf.getAll
-    query = word_counts.start_running_counts(deliver("text_lines", line("a")), output, "1 second")
+    lines = deliver("text_lines", line("a"))
+    query = word_counts.start_running_counts(lines, replace(sink, every="1 second"))
     try:
         query.processAllAvailable()
         deliver("text_lines", line("a"))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(word_counts.read_running_counts(spark, output), [("a", 2)])
+    assert_same_rows(word_counts.read_running_counts(spark, sink.path), [("a", 2)])
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
     assert spark.conf.getAll == settings
 
 
-def test_hourly_counts_keep_lines_on_the_edge_and_free_finished_hours(spark, deliver, output):
+def test_hourly_counts_keep_lines_on_the_edge_and_free_finished_hours(spark, deliver, sink):
     def run(*lines):
-        query = word_counts.start_hourly_counts(deliver("text_lines", *lines), output)
+        query = word_counts.start_hourly_counts(deliver("text_lines", *lines), sink)
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsTotal
 
@@ -77,49 +86,47 @@ def test_hourly_counts_keep_lines_on_the_edge_and_free_finished_hours(spark, del
     run(line("a", 59, 179), line("late", 58, 179), line("undated", None, 179), line("c", 600, 600))
     assert run(line("c", 601, 601)) == 1
     expected = [(at(0), "a", 2), (at(120), "b", 1), (at(600), "c", 2)]
-    assert_same_rows(word_counts.read_hourly_counts(spark, output), expected)
+    assert_same_rows(word_counts.read_hourly_counts(spark, sink.path), expected)
 
-    word_counts.start_setting_aside(deliver("text_lines"), f"{output}-aside").awaitTermination()
-    aside = spark.read.parquet(f"{output}-aside/rows").select("line")
+    late_sink = Sink(f"{sink.path}-late")
+    word_counts.start_setting_aside(deliver("text_lines"), late_sink).awaitTermination()
+    aside = spark.read.parquet(f"{late_sink.path}/rows").select("line")
     assert_same_rows(aside, zip(["future", "late", "undated"]))
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
-def test_ingest_stores_each_message_once_however_late_its_copy(spark, deliver, output, moment):
+def test_ingest_stores_each_message_once_however_late_its_copy(spark, deliver, sink, moment):
     def run(*rows):
-        records.start_ingest(deliver("metric_records", *rows), output).awaitTermination()
+        records.start_ingest(deliver("metric_records", *rows), sink).awaitTermination()
 
     invalid = record(2, 0, app_id=None)
     with stop_at_commit(moment):
         run(record(1, 0), record(1, 0), invalid, record(3, 100_000))
     run(record(1, 0), invalid, record(4, -100_000))
     for name, ids in {"accepted": [1, 3, 4], "quarantined": [2]}.items():
-        stored = records.open_output(spark, output, name).read()
+        stored = records.open_output(spark, sink.path, name).read()
         assert_same_rows(stored.select("record_id"), zip(ids))
 
 
-def test_comparing_with_a_base_resumes_after_a_stop(spark, deliver, output):
+def test_comparing_with_a_base_resumes_after_a_stop(spark, deliver, sink):
     base = frame(spark, [("a", "1"), ("a", "1")], "base_snapshot")
 
     def run(*rows):
         stream = deliver("metric_records", *rows)
-        records.start_compare_with_base(stream, base, output).awaitTermination()
+        records.start_compare_with_base(stream, base, sink).awaitTermination()
 
     with stop_at_commit("after"):
         run(record(1, 0), record(2, 0, app_id="unknown"))
     run(record(1, 0), record(3, 5))
-    compared = records.open_output(spark, output, "compared").read()
+    compared = records.open_output(spark, sink.path, "compared").read()
     assert_same_rows(compared.select("record_id"), zip([1, 1, 3, 3]))
 
 
-def test_two_sides_match_across_restarts_while_the_hot_keys_change(spark, deliver, output):
-    def sides(rows):
-        return rows.where("side = 'current'"), rows.where("side = 'base'")
-
+def test_two_sides_match_across_restarts_while_the_hot_keys_change(spark, deliver, sink):
     def run(*rows):
         history = sides(frame(spark, rows, "metric_records"))
         streams = sides(deliver("metric_records", *rows))
-        records.start_two_sided_compare(*streams, output, history=history).awaitTermination()
+        records.start_two_sided_compare(*streams, sink, history=history).awaitTermination()
 
     run(*(record(i, 0) for i in range(5)), record(10, 60, "b", "base"))
     run(
@@ -129,16 +136,28 @@ def test_two_sides_match_across_restarts_while_the_hot_keys_change(spark, delive
         record(13, 120, "b"),
         record(14, 121, "b"),
     )
-    pairs = records.read_two_sided_pairs(spark, output).select("record_id", "base_record_id")
+    pairs = records.read_two_sided_pairs(spark, sink.path).select("record_id", "base_record_id")
     assert_same_rows(pairs, [*((i, 11) for i in range(5)), (13, 10)])
 
 
-def test_latest_days_follow_late_and_corrected_reports(spark, deliver, output):
+def test_the_state_of_the_two_sided_match_does_not_grow(spark, deliver, sink):
+    def state_after(day):
+        pair = record(2 * day, 1440 * day), record(2 * day + 1, 1440 * day, side="base")
+        query = records.start_two_sided_compare(*sides(deliver("metric_records", *pair)), sink)
+        query.awaitTermination()
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    _, second, third = map(state_after, range(3))
+    assert third == second
+    assert records.read_two_sided_pairs(spark, sink.path).count() == 3
+
+
+def test_latest_days_follow_late_and_corrected_reports(spark, deliver, sink):
     def run(*rows):
         typed = [(i, "a", str(i), None, None, dt, at(minutes)) for i, dt, minutes in rows]
         stream = deliver("app_reports", *typed)
-        reports.start_latest_compare(stream, output, 2024).awaitTermination()
-        latest = reports.read_latest_compare(spark, output)
+        reports.start_latest_compare(stream, sink, 2024).awaitTermination()
+        latest = reports.read_latest_compare(spark, sink.path)
         return latest.select("report_date", "order_num", "base_date", "base_order_num")
 
     with stop_at_commit("before"):
@@ -147,14 +166,14 @@ def test_latest_days_follow_late_and_corrected_reports(spark, deliver, output):
     assert_same_rows(latest, [(date(2024, 3, 5), 2, date(2024, 3, 3), 5)])
 
 
-def test_a_keyed_table_folds_its_changes_without_losing_any(spark, output, monkeypatch):
-    monkeypatch.setattr(sinks, "_FOLDERS_BEFORE_COMPACTION", 2)
-    table = sinks.KeyedTable(spark, output, ["key"])
-    for batch_id in range(4):
-        changes = frame(spark, [(-1, -batch_id), (batch_id, 0)], "key int, value int")
-        table.upsert(changes, batch_id)
+def test_a_keyed_table_folds_its_changes_without_losing_any(spark, sink, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FOLDERS_BEFORE_FOLDING", 2)
+    table = keyed_table.KeyedTable(spark, sink.path, ["key"])
+    for step in range(4):
+        changes = frame(spark, [(-1, -step), (step, 0)], "key int, value int")
+        table.upsert(changes, f"step {step}")
     assert_same_rows(table.read(), [(-1, -3), (0, 0), (1, 0), (2, 0), (3, 0)])
-    assert len(VersionedTable(spark, output).unused_folders()) == 2
+    assert len(VersionedTable(spark, sink.path).unused_folders()) == 2
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
