@@ -45,6 +45,6 @@ def ingest_payloads(payloads: DataFrame, output: str) -> DataFrame:
 
 def publish_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
     """Write each ``report_date`` as its own folder of JSON lines and return the stored rows."""
-    snapshots.hint("rebalance", "report_date").write.partitionBy("report_date").json(output)
+    snapshots.write.partitionBy("report_date").json(output)
     stored = snapshots.sparkSession.read.schema(snapshots.schema).json(output, mode="FAILFAST")
     return stored.select(snapshots.columns)

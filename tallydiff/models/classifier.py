@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallydiff.functions.text import has_word
 from tallydiff.operators.counting import count_words
-from tallydiff.plans.groups import with_group_totals
 from tallydiff.plans.joins import skew_join
 from tallydiff.plans.workspace import materialize
 
@@ -30,10 +29,9 @@ def text_labels(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """A ``log_prior`` for each corpus, and a ``weight`` for each word and corpus that has it."""
+    """One row per ``word`` and ``corpus`` that has it: its ``weight`` and the ``log_prior``."""
 
-    priors: DataFrame
-    weights: DataFrame
+    table: DataFrame
 
     @classmethod
     def fit(cls, lines: DataFrame, labels: DataFrame) -> "CorpusModel":
@@ -44,33 +42,41 @@ class CorpusModel:
         corpus than in one that never had it, so unseen pairs weigh nothing and need no rows.
         """
         known = labels.where(F.isnotnull("corpus"))
-        labelled = skew_join(lines.select("text_id", "line"), known, ["text_id"])
-        counts = materialize(count_words(labelled, "corpus"), "corpus-words")
+        counts = _word_counts(lines, known, "corpus")
         smoothing = _EXTRA_OCCURRENCES * F.col("size") / counts.agg(F.sum("n")).scalar()
-        weights = with_group_totals(counts, "corpus", size=F.sum("n")).select(
-            "word", "corpus", F.log1p(F.col("n") / smoothing).alias("weight")
+        corpora = (
+            known.unionByName(counts, allowMissingColumns=True)
+            .groupBy("corpus")
+            .agg(F.log(F.count("text_id")).alias("log_prior"), F.sum("n").alias("size"))
+            .withColumn("smoothing", smoothing)
         )
-        priors = known.groupBy("corpus").agg(F.log(F.count("*")).alias("log_prior"))
-        return cls(materialize(priors, "corpus-priors"), materialize(weights, "word-weights"))
+        joined = skew_join(counts, materialize(corpora, "corpora"), ["corpus"])
+        weight = F.log1p(F.col("n") / F.col("smoothing"))
+        table = joined.select("word", "corpus", weight.alias("weight"), "log_prior")
+        return cls(materialize(table, "corpus-model"))
 
     def predict(self, lines: DataFrame, texts: DataFrame) -> DataFrame:
         """Add ``predicted`` to ``texts``, one row per ``text_id``; null if nothing was learned."""
-        chosen = skew_join(lines.select("text_id", "line"), texts.select("text_id"), ["text_id"])
-        evidence = skew_join(count_words(chosen, "text_id"), self.weights, ["word"]).select(
-            "text_id", "corpus", (F.col("n") * F.col("weight")).alias("support")
+        counts = _word_counts(lines, texts.select("text_id"), "text_id")
+        candidate = F.struct("log_prior", "corpus")
+        evidence = skew_join(counts, self.table, ["word"]).select(
+            "text_id", "log_prior", "corpus", (F.col("n") * F.col("weight")).alias("support")
         )
         # Of the corpora that share no word with a text, only the commonest could win.
-        commonest = self.priors.agg(F.max_by("corpus", F.struct("log_prior", "corpus"))).scalar()
-        default = texts.select("text_id", commonest.alias("corpus"), F.lit(0.0).alias("support"))
-        candidates = (
-            evidence.unionByName(default)
-            .groupBy("text_id", "corpus")
-            .agg(F.sum("support").alias("support"))
+        default = texts.withColumn("commonest", self.table.agg(F.max(candidate)).scalar()).select(
+            "text_id", "commonest.*", F.lit(0.0).alias("support")
         )
-        score = F.struct(F.col("support") + F.col("log_prior"), "corpus")
         winners = (
-            skew_join(candidates, self.priors, ["corpus"])
+            evidence.unionByName(default)
+            .groupBy("text_id", "corpus")
+            .agg((F.max("log_prior") + F.sum("support")).alias("score"))
             .groupBy("text_id")
-            .agg(F.max_by("corpus", score).alias("predicted"))
+            .agg(F.max_by("corpus", F.struct("score", "corpus")).alias("predicted"))
         )
         return texts.join(winners, "text_id", "left")
+
+
+def _word_counts(lines: DataFrame, texts: DataFrame, by: str) -> DataFrame:
+    """The stored word counts of the given texts, per value of one of their columns."""
+    chosen = skew_join(lines.select("text_id", "line"), texts, ["text_id"])
+    return materialize(count_words(chosen, by), "classifier-counts")

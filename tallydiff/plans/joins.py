@@ -27,7 +27,8 @@ def skew_join(
     If a side is small enough for Spark to broadcast, nothing is shuffled and the join is left as
     it is. Otherwise one pass over the key columns finds the hot keys. A hot key's rows are cut
     into pieces and its partners on the other side are copied to every piece; all other rows are
-    shuffled once. An inner join does this in both directions.
+    shuffled once. An inner join does this in both directions. Store a side first if it is costly
+    to compute twice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type: {how}")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydiff.plans.sizing import shuffle_partitions
 from tallydiff.plans.workspace import materialize
 
 
@@ -31,7 +32,7 @@ def with_running_sums(df: DataFrame, order: Sequence[Column | str], **values: Co
         )
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(offsets), "_slice").select(
+    return _one_task_per_slice(sliced, offsets).select(
         *df.columns,
         *(
             (F.coalesce(f"_{name}_before", F.lit(0)) + F.sum(value).over(so_far)).alias(name)
@@ -56,7 +57,7 @@ def with_previous_row(df: DataFrame, group: str, order: Sequence[str]) -> DataFr
     )
     in_slice = Window.partitionBy("_slice").orderBy(*sort_key)
     before = F.coalesce(F.lag(row).over(in_slice), "_carried")
-    return sliced.join(F.broadcast(carried), "_slice").select(
+    return _one_task_per_slice(sliced, carried).select(
         *df.columns, F.when(before[group] == F.col(group), before).alias("previous")
     )
 
@@ -65,3 +66,9 @@ def _sliced(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the slices in ``_slice``. They are stored, as their bounds come from a sample."""
     ranges = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
     return materialize(ranges, "slices")
+
+
+def _one_task_per_slice(sliced: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each row with its slice's summary. Hashing the slice number would pile up several slices."""
+    joined = sliced.join(F.broadcast(summaries), "_slice")
+    return joined.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")

@@ -48,7 +48,7 @@ def daily_metrics_upsert(
     spark: SparkSession, tables_dir: str, second_from: date = date(2024, 3, 1)
 ) -> DataFrame:
     """The stored table of daily metrics after two batches of late and corrected reports."""
-    received = read_table(spark, tables_dir, "app_reports")
+    received = spread(read_table(spark, tables_dir, "app_reports"))
     in_second = F.col("received_at") >= second_from
     store = scratch_path(spark, "daily-metrics")
     upsert_daily_metrics(received.where(~in_second), store, "first", REPORT_YEAR)

@@ -106,7 +106,6 @@ class VersionedTable:
         if self._day_column is None:
             rows.write.format(self._format).save(target)
             return [folder]
-        # Rebalancing gathers small days into few files and splits a large day across tasks.
-        dated = rows.withColumn(_DAY, F.col(self._day_column).cast("date")).hint("rebalance", _DAY)
+        dated = rows.withColumn(_DAY, F.col(self._day_column).cast("date"))
         dated.write.partitionBy(_DAY).format(self._format).save(target)
         return [f"{folder}/{day}" for day in Folder(self._spark, target).names()]
