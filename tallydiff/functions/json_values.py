@@ -42,11 +42,18 @@ def is_blank(text: Column | str) -> Column:
     return F.isnull(text) | F.regexp_like(text, F.lit(r"\A[ \t\r\n]*\z"))
 
 
-def json_kind(value: Column | str) -> Column:
+def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    type_name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    kind = F.regexp_replace(type_name, r"\A(bigint|double|decimal.*)\z", "number")
-    return F.replace(kind, F.lit("void"), F.lit("null"))
+    # Working out the full type of an object or an array is costly, so casts test for those first.
+    scalar_type = F.schema_of_variant(value)
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
 
 
 def string_fields(value: Column, keys: Sequence[str]) -> Column:

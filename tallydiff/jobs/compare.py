@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import BASE_PREFIX, FIELDS, KEY
-from tallydiff.jobs.ingest import ingest_records
 from tallydiff.operators.compare import compare_snapshots
 from tallydiff.operators.expressions import apply_formula, apply_where
+from tallydiff.operators.records import check_records
 from tallydiff.operators.requests import RequestBatch
 from tallydiff.operators.reshape import stack_sides
 from tallydiff.sources.json_files import read_json_lines
+from tallydiff.sources.quarantine import write_with_quarantine
 from tallydiff.sources.tables import write_table
 
 
@@ -69,8 +70,13 @@ def compare_sided_records(
     """
     side, sides = F.col("side"), ["current", "base"]
     sided = records.where(side.isin(sides))
-    decoded = ingest_records(sided, f"{output}/records", comparison.columns, comparison.strict)
-    current, base = (decoded.where(side == name).drop(*records.columns) for name in sides)
+    checked = check_records(sided, comparison.columns, strict=comparison.strict)
+    # Bad options should fail now, not after all records have been decoded.
+    no_rows = checked.where(F.lit(False)).select("record.*")
+    comparison.apply(no_rows, no_rows)
+
+    accepted = write_with_quarantine(checked, f"{output}/records")
+    current, base = (accepted.where(side == name).select("record.*") for name in sides)
     return write_table(comparison.apply(current, base), f"{output}/compared")
 
 

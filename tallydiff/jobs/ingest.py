@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallydiff.functions.metrics import FIELDS
 from tallydiff.operators.long_form import check_entries
 from tallydiff.operators.payloads import split_payloads
-from tallydiff.operators.records import check_records
+from tallydiff.operators.records import check_records, unpack_record
 from tallydiff.sources.quarantine import write_with_quarantine
 from tallydiff.sources.text_files import write_lines
 
@@ -22,14 +22,13 @@ def ingest_records(
 
     With ``strict``, an invalid record fails the run and no rows are committed.
     """
-    accepted, _ = write_with_quarantine(check_records(records, columns, strict=strict), output)
-    return accepted.drop("body", "field_name")
+    checked = unpack_record(check_records(records, columns, strict=strict))
+    return write_with_quarantine(checked, output).drop("body", "field_name")
 
 
 def ingest_long_form(entries: DataFrame, output: str, columns: Sequence[str] = FIELDS) -> DataFrame:
     """Widen all ``pairs`` into ``columns``, write the table and return its accepted rows."""
-    accepted, _ = write_with_quarantine(check_entries(entries, columns), output)
-    return accepted.drop("pairs")
+    return write_with_quarantine(check_entries(entries, columns), output).drop("pairs")
 
 
 def ingest_payloads(payloads: DataFrame, output: str) -> DataFrame:
@@ -38,7 +37,7 @@ def ingest_payloads(payloads: DataFrame, output: str) -> DataFrame:
     ``<output>/elements`` is the table of elements and refused payloads. ``<output>/json_lines``
     holds the bare elements, one per line, as the snapshot comparison reads them.
     """
-    accepted, _ = write_with_quarantine(split_payloads(payloads), f"{output}/elements")
+    accepted = write_with_quarantine(split_payloads(payloads), f"{output}/elements")
     write_lines(accepted.select("element"), f"{output}/json_lines")
     return accepted.drop("payload")
 

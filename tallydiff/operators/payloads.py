@@ -24,8 +24,9 @@ def split_payloads(payloads: DataFrame, key: str = KEY) -> DataFrame:
     """One row per element, and one with a ``reason`` per payload that is not a JSON array.
 
     An element has its zero-based ``pos``, its JSON ``kind``, the string it holds under ``key`` if
-    any, and its one-line JSON text in ``element``. A refused payload keeps its text in
-    ``payload``, and its reason is ``empty``, ``malformed`` or ``not_array``.
+    any, and its one-line JSON text in ``element``, with keys sorted and numbers exact up to 38
+    digits. A refused payload keeps its text in ``payload``, and its reason is ``empty``,
+    ``malformed`` or ``not_array``.
     """
     parsed = with_json(payloads, "json", "payload")
     listed = with_computed_once(parsed, "items", F.col("json").try_cast("array<variant>"))
@@ -47,7 +48,7 @@ def split_payloads(payloads: DataFrame, key: str = KEY) -> DataFrame:
         .select(
             "payload_id",
             "pos",
-            json_kind("item").alias("kind"),
+            json_kind(F.col("item")).alias("kind"),
             string_fields(F.col("item"), [key])[key].alias(key),
             F.to_json("item").alias("element"),
             "reason",

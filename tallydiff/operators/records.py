@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallydiff.functions.columns import named, require_distinct_names, with_computed_once
 from tallydiff.functions.json_values import is_blank, string_fields, with_json
 from tallydiff.functions.metrics import FIELDS
+from tallydiff.operators.reshape import flatten_structs
 
 
 def decode_records(
@@ -24,45 +25,51 @@ def decode_records(
 
     Invalid records are left out or, with ``strict``, fail whatever action reads them.
     """
-    checked = check_records(records, columns, text, strict)
-    return checked.where(F.isnull("reason")).drop(text, "reason", "field_name")
+    valid = check_records(records, columns, text, strict).where(F.isnull("reason"))
+    return unpack_record(valid.drop(text, "reason", "field_name"))
 
 
 def refused_records(
     records: DataFrame, columns: Sequence[str] = FIELDS, text: str = "body"
 ) -> DataFrame:
     """The invalid records, unchanged, with ``reason`` and ``field_name``."""
-    return check_records(records, columns, text).where(F.isnotnull("reason")).drop(*columns)
+    return check_records(records, columns, text).where(F.isnotnull("reason")).drop("record")
 
 
 def check_records(
     records: DataFrame, columns: Sequence[str] = FIELDS, text: str = "body", strict: bool = False
 ) -> DataFrame:
-    """Every record with the decoded ``columns``, ``reason`` and ``field_name``.
+    """Add ``record``, a struct of the decoded ``columns``, and ``reason`` and ``field_name``.
 
-    For a valid record, ``reason`` and ``text`` are null. An invalid one keeps its text, and its
-    reason is ``empty``, ``malformed`` or ``not_object``, or else ``missing_field``,
-    ``null_field`` or ``not_string`` with the first column at fault in ``field_name``.
+    For a valid record, ``reason`` and ``text`` are null. An invalid one keeps its text and whatever
+    columns could be decoded. Its reason is ``empty``, ``malformed`` or ``not_object``, or else
+    ``missing_field``, ``null_field`` or ``not_string`` with the first column at fault in
+    ``field_name``.
     """
     if not columns:
         raise ValueError("Name at least one column to decode")
-    require_distinct_names([*records.columns, *columns, "reason", "field_name"])
+    require_distinct_names(columns)
+    require_distinct_names([*records.columns, "record", "reason", "field_name"])
     parsed = with_json(records, "_json", named(text))
-    decoded = with_computed_once(parsed, "_fields", string_fields(F.col("_json"), columns))
+    decoded = with_computed_once(parsed, "record", string_fields(F.col("_json"), columns))
     checked = with_computed_once(decoded, "_fault", _fault(named(text), columns))
-    fault = F.col("_fault")
     if strict:
         message = F.concat_ws(" ", F.lit("Invalid record:"), "_fault.*", named(text))
         # In a filter the check cannot be pruned away, so even a count() fails.
-        checked = checked.where(F.assert_true(fault.isNull(), message).isNull())
-    return checked.select(*map(named, records.columns), "_fields.*", "_fault.*").withColumn(
+        checked = checked.where(F.assert_true(F.isnull("_fault"), message).isNull())
+    return checked.select(*map(named, records.columns), "record", "_fault.*").withColumn(
         text, F.when(F.isnotnull("reason"), named(text))
     )
 
 
+def unpack_record(checked: DataFrame) -> DataFrame:
+    """Replace the ``record`` struct by its columns."""
+    return flatten_structs(checked, {"record": ""})
+
+
 def _fault(text: Column, columns: Sequence[str]) -> Column:
     """A struct of ``reason`` and ``field_name``, worked out for invalid records only."""
-    fields = F.col("_fields")
+    fields = F.col("record")
     is_valid = reduce(and_, (fields[name].isNotNull() for name in columns))
     culprit = F.coalesce(*(F.when(fields[name].isNull(), name) for name in columns))
     value = F.try_element_at(F.col("_json").try_cast("map<string,variant>"), culprit)

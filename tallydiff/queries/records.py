@@ -1,14 +1,10 @@
 """Turning JSON records, array payloads and long-form entries into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallydiff.functions.json_values import string_fields, with_json
-from tallydiff.functions.metrics import FIELDS
 from tallydiff.jobs.ingest import ingest_long_form, ingest_payloads, ingest_records
 from tallydiff.operators.payloads import column_drift, key_census
-from tallydiff.operators.records import refused_records
-from tallydiff.operators.reshape import flatten_structs
+from tallydiff.operators.records import check_records, refused_records, unpack_record
 from tallydiff.plans.sizing import spread
 from tallydiff.plans.workspace import scratch_path
 from tallydiff.queries import sql_parts as sql
@@ -57,9 +53,8 @@ FROM faults
 
 def struct_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What can be salvaged from every record: its five fields as columns, null where unusable."""
-    parsed = with_json(spread(read_table(spark, tables_dir, "metric_records")), "json", "body")
-    nested = parsed.select("record_id", string_fields(F.col("json"), FIELDS).alias("fields"))
-    return flatten_structs(nested, {"fields": ""})
+    checked = check_records(spread(read_table(spark, tables_dir, "metric_records")))
+    return unpack_record(checked.select("record_id", "record"))
 
 
 STRUCT_TO_COLUMNS_SQL = f"""

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydiff.functions.columns import require_distinct_names
 
-def write_with_quarantine(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write rows in one pass and return the accepted and the quarantined ones as stored.
+
+def write_with_quarantine(checked: DataFrame, path: str) -> DataFrame:
+    """Write all rows in one pass and return the accepted ones as stored.
 
     Rows with a null ``reason`` go to ``<path>/outcome=accepted`` and the others to
     ``<path>/outcome=quarantined``. An existing path is refused.
     """
+    require_distinct_names([*checked.columns, "outcome"])
     outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     rows = checked.withColumn("outcome", outcome)
     rows.write.partitionBy("outcome").parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return (
-        stored.where(F.col("outcome") == "accepted").drop("outcome", "reason"),
-        stored.where(F.col("outcome") == "quarantined").drop("outcome"),
-    )
+    return stored.where(F.col("outcome") == "accepted").drop("outcome", "reason")

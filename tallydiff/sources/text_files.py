@@ -4,26 +4,42 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydiff.plans.sizing import shuffle_partitions
+
 TEXT_FILE_NAMES = "*.{txt,txt.gz,txt.bz2}"
 
+# Suffixes of the packed formats that can only be read from start to end.
+_UNSPLITTABLE = ["gz", "deflate", "zst", "lz4", "snappy"]
+_LARGE_PACKED_BYTES = 16 << 20
+_LINES_PER_RUN = 1024
+
 
 def read_lines(spark: SparkSession, pattern: str, names: str | None = None) -> DataFrame:
     """One row per line of the files at a path or glob: ``file_uri`` and ``line``.
 
     Folders are searched recursively, and ``names`` is an optional glob that file names must match.
-    Packed files are unpacked by suffix. Lines end at LF, CRLF or CR, a leading byte-order mark is
-    dropped, and bytes that are not UTF-8 become U+FFFD. Large plain and bzip2 files are split
-    across tasks; a gzip file cannot be. As everywhere in Spark, names that start with ``_`` or
-    ``.`` are hidden.
+    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden. Packed files are
+    unpacked by suffix. Lines end at LF, CRLF or CR, a leading byte-order mark is dropped, and bytes
+    that are not UTF-8 become U+FFFD.
+
+    Large plain and bzip2 files are split across tasks. A large gzip file cannot be, so one task
+    unpacks it and deals its lines out to all others for the work that follows.
 
     Raises ``FileNotFoundError`` if nothing matches.
     """
-    return _read_text(spark, pattern, names, whole_files=False).toDF("file_uri", "line")
+    files = _open(spark, pattern, names, whole_files=False)
+    size, suffix = F.col("_metadata.file_size"), F.substring_index("_metadata.file_name", ".", -1)
+    # Spark applies this condition to its list of files, so each file is still read only once.
+    is_bottleneck = (size > _LARGE_PACKED_BYTES) & suffix.isin(_UNSPLITTABLE)
+    # A file always yields its lines in the same order, so a retry forms the same runs.
+    run = F.floor(F.monotonically_increasing_id() / _LINES_PER_RUN)
+    dealt_out = _decoded(files.where(is_bottleneck)).repartition(shuffle_partitions(spark), run)
+    return _decoded(files.where(~is_bottleneck)).union(dealt_out).toDF("file_uri", "line")
 
 
 def read_whole_files(spark: SparkSession, pattern: str, names: str | None = None) -> DataFrame:
     """Like :func:`read_lines`, but with one row per file: ``file_uri`` and ``text``."""
-    files = _read_text(spark, pattern, names, whole_files=True).toDF("file_uri", "text")
+    files = _decoded(_open(spark, pattern, names, whole_files=True))
     return files.withColumn("text", F.regexp_replace("text", r"\A\ufeff", ""))
 
 
@@ -33,9 +49,7 @@ def write_lines(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.text(path).toDF("line")
 
 
-def _read_text(
-    spark: SparkSession, pattern: str, names: str | None, whole_files: bool
-) -> DataFrame:
+def _open(spark: SparkSession, pattern: str, names: str | None, whole_files: bool) -> DataFrame:
     no_match = FileNotFoundError(f"No input file matches {pattern}")
     try:
         files = spark.read.text(
@@ -47,9 +61,12 @@ def _read_text(
         raise
     if files.isEmpty() and not files.inputFiles():
         raise no_match
+    return files
+
 
+def _decoded(files: DataFrame) -> DataFrame:
     # Spark has no codec for zip archives and would pass their raw bytes off as text.
     uri = F.col("_metadata.file_path")
     refuse_zip = F.raise_error(F.concat(F.lit("Unpack zip archives first: "), uri))
     text = F.when(uri.endswith(".zip"), refuse_zip).otherwise(F.make_valid_utf8("value"))
-    return files.select(uri, text)
+    return files.select(uri.alias("file_uri"), text.alias("text"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallydiff.functions.clock import to_instant
 from tallydiff.functions.metrics import BASE_PREFIX, FIELDS, KEY
 from tallydiff.operators.compare import compare_snapshots
-from tallydiff.operators.records import check_records, decode_records
+from tallydiff.operators.records import check_records, decode_records, unpack_record
 from tallydiff.plans.joins import HotKeys, find_hot_keys, salt_sides
 from tallydiff.sources.filesystem import Folder
 from tallydiff.sources.versioned import VersionedTable
@@ -27,11 +27,9 @@ def start_ingest(records: DataFrame, sink: Sink) -> StreamingQuery:
     """Append valid records to the table ``accepted`` and the others to ``quarantined``."""
 
     def store(checked: DataFrame, batch: str) -> None:
-        outcomes = {
-            "accepted": checked.where(F.isnull("reason")).drop("body", "reason", "field_name"),
-            "quarantined": checked.where(F.isnotnull("reason")).drop(*FIELDS),
-        }
-        for name, rows in outcomes.items():
+        valid = checked.where(F.isnull("reason")).drop("body", "reason", "field_name")
+        invalid = checked.where(F.isnotnull("reason")).drop("record")
+        for name, rows in {"accepted": unpack_record(valid), "quarantined": invalid}.items():
             table = open_output(checked.sparkSession, sink.path, name)
             if batch not in table.batches:
                 table.commit(_unseen_messages(rows, table), batch)

@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallydiff.jobs.compare import Comparison, compare_json_snapshots
 from tallydiff.operators.compare import compare_snapshots, flat_join, pair_rows, with_spot_check
@@ -60,6 +61,22 @@ def test_snapshots_may_be_tables_or_files_and_fields_bind_by_name(spark, tmp_pat
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/compared"), [expected])
 
 
+def test_records_may_use_the_names_of_the_jobs_own_columns(spark, tmp_path):
+    names = ["side", "body", "reason", "outcome", "record"]
+    records = frame(spark, [(json.dumps({name: name for name in names}),)], "body string")
+    comparison = Comparison(names, key="side")
+    compared = compare_json_snapshots(spark, records, records, str(tmp_path), comparison)
+    assert_same_rows(compared, [names * 2])
+
+
+@pytest.mark.parametrize("options", [{"key": "nope"}, {"formula": "z=nope+1"}, {"prefix": ""}])
+def test_bad_options_fail_before_anything_is_written(spark, tmp_path, options):
+    records = frame(spark, [("{}",)], "body string")
+    with pytest.raises((AnalysisException, ValueError)):
+        compare_json_snapshots(spark, records, records, str(tmp_path), Comparison(**options))
+    assert not list(tmp_path.iterdir())
+
+
 def test_formulas_and_filters_read_text_or_numbers_as_asked(spark):
     rows = frame(spark, [("07", "7"), ("9", "10"), ("x", "x")], "a string, b string")
     products = [("07", "7", 49), ("9", "10", 90), ("x", "x", None)]

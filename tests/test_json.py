@@ -72,7 +72,7 @@ def mutations(count):
 
 def test_records_are_judged_like_python_judges_them(spark):
     texts = [*TRICKY_BODIES, *mutations(20_000)]
-    values = F.when(F.isnull("reason"), F.array("a", "b"))
+    values = F.when(F.isnull("reason"), F.array("record.a", "record.b"))
     checked = check_records(bodies(spark, texts), ["a", "b"])
     actual = checked.select("id", "reason", "field_name", values)
     expected = [(i, *brute_force.check_record(text, "ab")) for i, text in enumerate(texts)]

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallydiff.plans.groups import latest_per_key, top_per_group, with_group_totals
-from tallydiff.plans.joins import find_hot_keys, skew_join
+from tallydiff.plans.joins import find_hot_keys, salt_sides, skew_join
 from tallydiff.plans.ordered import with_previous_row, with_running_sums
 from tallydiff.session import session_settings
 from tests.support import assert_same_rows, final_plan, tuples
@@ -53,6 +53,16 @@ def test_exact_copies_of_a_row_are_split_too(spark):
     assert largest_partition_share(joined) < 1 / 4
 
 
+def test_a_retried_task_salts_alike_even_if_its_rows_come_in_another_order(spark):
+    rows = skewed(spark, 1)
+    hot = find_hot_keys(rows, ["key"])
+    first, retried = (
+        salt_sides(attempt, rows, ["key"], hot, {})[0]
+        for attempt in (rows, rows.sortWithinPartitions(F.desc("value")))
+    )
+    assert_same_rows(retried, tuples(first))
+
+
 def test_only_hot_keys_are_salted(spark):
     assert len(find_hot_keys(skewed(spark, 1), ["key"])) == 1
     assert find_hot_keys(skewed(spark, 1), ["key", "value"]) == {}

@@ -61,6 +61,16 @@ def test_a_glob_selects_files(spark, tmp_path):
     assert_same_rows(read_lines(spark, f"{tmp_path}/a*").select("line"), [("one",), ("two",)])
 
 
+def test_the_lines_of_a_large_gzip_file_are_dealt_out_to_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallydiff.sources.text_files._LARGE_PACKED_BYTES", 100)
+    (tmp_path / "large.txt.gz").write_bytes(gzip.compress(b"same\n" * 100_000))
+    (tmp_path / "small.txt.gz").write_bytes(gzip.compress(b"other"))
+    lines = read_lines(spark, str(tmp_path))
+    assert_same_rows(lines.groupBy("line").count(), [("same", 100_000), ("other", 1)])
+    per_task = lines.groupBy(F.spark_partition_id()).count()
+    assert max(n for _, n in tuples(per_task)) < 40_000
+
+
 def test_a_pattern_must_match_a_file_but_the_file_may_be_empty(spark, tmp_path):
     (tmp_path / "empty.txt").touch()
     assert read_lines(spark, str(tmp_path)).count() == 0
