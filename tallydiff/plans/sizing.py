@@ -1,11 +1,13 @@
 """Decisions that depend on how large an input is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydiff.session import SHUFFLE_PARTITIONS
 
-# Spark does not cut a file scan into pieces smaller than this by default.
+# By default, Spark cuts a file scan into pieces between these sizes.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
 _WORTH_SPREADING_BYTES = 256 << 10
 
 
@@ -35,12 +37,21 @@ def partitions_for(df: DataFrame) -> int:
     return min(shuffle_partitions(df.sparkSession), max(cores, by_size))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row.
+def spread(scan: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out a scan that would leave half of the cores idle.
 
-    A scan that is large enough to occupy most cores by itself is returned unchanged.
+    That happens with small files, and with medium ones that have few row groups. A large scan is
+    returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(df) < cores // 2 * _SMALLEST_SPLIT_BYTES:
-        return df.repartition(cores)
-    return df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(scan)
+    if not _WORTH_SPREADING_BYTES < size < cores * _LARGEST_SPLIT_BYTES:
+        return scan
+    if size / _SMALLEST_SPLIT_BYTES <= cores / 2 or _tasks_with_rows(scan) <= cores / 2:
+        return scan.repartition(cores)
+    return scan
+
+
+def _tasks_with_rows(scan: DataFrame) -> int:
+    """Found by a job that reads no columns."""
+    return scan.select(F.spark_partition_id()).distinct().count()

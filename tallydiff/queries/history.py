@@ -22,7 +22,7 @@ from tallydiff.sources.tables import REPORT_YEAR, read_table
 def flat_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report passed through a Python row rule, here one that turns it into long form."""
     return custom.flat_map_rows(
-        read_table(spark, tables_dir, "app_reports").drop("received_at"),
+        spread(read_table(spark, tables_dir, "app_reports")).drop("received_at"),
         _long_form,
         "report_id bigint, app_id string, dt string, column_name string, column_value string",
         parameters={"columns": METRICS},

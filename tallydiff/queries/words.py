@@ -148,8 +148,7 @@ FROM pairs GROUP BY first_word, second_word
 def map_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line passed through a Python rule, here one that strips accents."""
     stripped = mapped("line", strip_accents, "string")
-    lines = read_table(spark, tables_dir, "text_lines")
-    return lines.select("text_id", "line_no", stripped.alias("mapped"))
+    return _lines(spark, tables_dir).select("text_id", "line_no", stripped.alias("mapped"))
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallydiff.plans.sizing import estimated_bytes
+from tallydiff.plans.sizing import estimated_bytes, spread
 from tallydiff.plans.workspace import scratch_path
 
 _DELIVERY_BYTES = 256 << 30
@@ -22,6 +22,10 @@ class Inbox:
     path: str
     schema: StructType | str
 
+    def deliver(self, rows: DataFrame) -> None:
+        """Add rows, in enough files to occupy the cores that will read them."""
+        spread(rows).write.mode("append").parquet(self.path)
+
     def stream(self) -> DataFrame:
         """Its rows as a stream. Each batch takes all files that have come since the last one."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
@@ -45,8 +49,8 @@ def replay(table: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[Inbo
     pending = table
     for end in (ends or [])[:-1]:
         is_due = F.col(arrival) <= F.lit(end).cast(table.schema[arrival].dataType)
-        pending.where(is_due).write.mode("append").parquet(inbox.path)
+        inbox.deliver(pending.where(is_due))
         pending = table.where(~is_due)
         yield inbox
-    pending.write.mode("append").parquet(inbox.path)
+    inbox.deliver(pending)
     yield inbox

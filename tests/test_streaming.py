@@ -37,7 +37,7 @@ def deliver(spark, tmp_path):
 
     def add(table, *rows):
         inbox = Inbox(spark, f"{tmp_path}/inbox", SCHEMAS[table])
-        frame(spark, rows, table).write.mode("append").parquet(inbox.path)
+        inbox.deliver(frame(spark, rows, table))
         return inbox.stream()
 
     return add

@@ -1,9 +1,13 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and how scans are sized."""
 
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tallydiff.plans.sizing import spread
 from tallydiff.plans.workspace import materialize, scratch_path
 
 
@@ -28,3 +32,11 @@ def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     assert "tallydiff-" in scratch_path(session_without_checkpoint_folder("local[2]"), "x")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(session_without_checkpoint_folder("yarn"), "x")
+
+
+@pytest.mark.parametrize("row_groups, is_spread", [(1, True), (16, False)])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, row_groups, is_spread):
+    noise = pa.table({"x": np.random.default_rng(0).random(2**21)})
+    pq.write_table(noise, tmp_path / "noise.parquet", row_group_size=2**21 // row_groups)
+    scan = spark.read.parquet(str(tmp_path))
+    assert (spread(scan) is not scan) == is_spread
