@@ -11,7 +11,6 @@ from tallydiff.operators.compare import compare_snapshots
 from tallydiff.operators.expressions import apply_formula, apply_where
 from tallydiff.operators.records import check_records
 from tallydiff.operators.requests import RequestBatch
-from tallydiff.operators.reshape import stack_sides
 from tallydiff.sources.json_files import read_json_lines
 from tallydiff.sources.quarantine import write_with_quarantine
 from tallydiff.sources.tables import write_table
@@ -53,11 +52,13 @@ def compare_json_snapshots(
 
     See :func:`compare_sided_records` for what is written.
     """
-    sides = (
-        (read_json_lines(spark, side) if isinstance(side, str) else side).select("body")
-        for side in (current, base)
-    )
-    return compare_sided_records(stack_sides(*sides), output, comparison)
+
+    def tagged(snapshot: DataFrame | str, side: str) -> DataFrame:
+        rows = read_json_lines(spark, snapshot) if isinstance(snapshot, str) else snapshot
+        return rows.withColumn("side", F.lit(side))
+
+    records = tagged(current, "current").unionByName(tagged(base, "base"), allowMissingColumns=True)
+    return compare_sided_records(records, output, comparison)
 
 
 def compare_sided_records(
@@ -66,7 +67,8 @@ def compare_sided_records(
     """Compare the records whose ``side`` is ``current`` with those whose side is ``base``.
 
     Both sides are decoded in one pass into ``<output>/records``, which also holds the quarantine.
-    The result is written to ``<output>/compared`` and returned.
+    Other columns, such as a record's file, are kept there to trace it by. The result is written to
+    ``<output>/compared`` and returned.
     """
     side, sides = F.col("side"), ["current", "base"]
     sided = records.where(side.isin(sides))

@@ -6,14 +6,13 @@ text costs one shuffled row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.functions import text
 from tallydiff.functions.columns import named, with_computed_once
 from tallydiff.functions.unicode import folded_words
 from tallydiff.operators.custom import mapped
-from tallydiff.operators.reshape import flatten_list
 from tallydiff.plans.groups import with_group_totals
 from tallydiff.plans.workspace import materialize
 
@@ -27,9 +26,9 @@ def explode_tokens(lines: DataFrame, keep: Sequence[str] = (), column: str = "li
     return lines.select(*keep, F.posexplode(text.tokens(named(column))).alias("pos", "token"))
 
 
-def explode_words(lines: DataFrame, *keep: Column | str) -> DataFrame:
+def explode_words(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per occurrence of a word in ``line``: the ``keep`` columns and ``word``."""
-    return flatten_list(lines.select(*keep, text.words("line").alias("words")), "words", "word")
+    return lines.select(*keep, F.explode(text.words("line")).alias("word"))
 
 
 def count_values(df: DataFrame, column: str) -> DataFrame:

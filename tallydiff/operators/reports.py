@@ -1,8 +1,7 @@
 """Daily app reports: cleaning them and comparing each day with the days before.
 
-:func:`daily_metrics` reduces the reports to one row per app and day before anything else looks at
-them. The windows here therefore hold at most one row per calendar day, however many reports an app
-sends.
+Reports are always reduced to one row per app and day first. The windows here therefore hold at most
+one row per calendar day, however many reports an app sends.
 """
 
 from collections.abc import Sequence
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, METRICS, day_of, whole_number
+from tallydiff.operators.compare import differing_fields
 from tallydiff.plans.groups import latest_per_key
 
 
@@ -41,6 +41,28 @@ def daily_metrics(reports: DataFrame, year: int) -> DataFrame:
     return latest_reports(typed_reports(reports, year))
 
 
+def corrected_metrics(typed: DataFrame) -> DataFrame:
+    """Each metric whose final value for a day, ``curr_value``, differs from the first one reported.
+
+    ``seconds_later`` is how long after the first report the final one came, which tells how long a
+    day's comparison can still change.
+    """
+    report = F.struct("received_at", "report_id", *METRICS)
+    first, final = F.col("first"), F.col("final")
+    compared = (
+        typed.groupBy(KEY, "report_date")
+        .agg(F.min(report).alias("first"), F.max(report).alias("final"))
+        .select(
+            KEY,
+            "report_date",
+            (final["received_at"] - first["received_at"]).cast("bigint").alias("seconds_later"),
+            *(final[metric].alias(metric) for metric in METRICS),
+            *(first[metric].alias(BASE_PREFIX + metric) for metric in METRICS),
+        )
+    )
+    return differing_fields(compared, METRICS, keep=[KEY, "report_date", "seconds_later"])
+
+
 def days_back(farthest: int, nearest: int) -> WindowSpec:
     """The same app's rows from ``farthest`` to ``nearest`` calendar days before this one."""
     day_number = F.unix_date("report_date")

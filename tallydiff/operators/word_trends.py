@@ -18,9 +18,9 @@ def compare_periods(lines: DataFrame, current_from: date) -> DataFrame:
     ``status`` is ``new``, ``gone`` or ``both``. For words of both periods, ``rate_ratio`` is the
     word's share of the current text over its share of the base text.
     """
-    is_current = (F.col("written_on") >= current_from).alias("is_current")
+    periods = _dated(lines).withColumn("is_current", F.col("written_on") >= current_from)
     counts = (
-        explode_words(_dated(lines), is_current)
+        explode_words(periods, "is_current")
         .groupBy("word")
         .agg(
             F.count_if("is_current").alias("n"),

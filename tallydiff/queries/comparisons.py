@@ -11,7 +11,7 @@ from tallydiff.operators.reshape import field_at, flatten_structs, stack_tables
 from tallydiff.plans.sizing import spread
 from tallydiff.plans.workspace import materialize, scratch_path
 from tallydiff.queries.records import PAIRS_TO_COLUMNS_SQL
-from tallydiff.queries.sql_parts import SIDE_BY_SIDE, VALID_RECORDS, number
+from tallydiff.queries.sql_parts import METRICS_OF_BOTH, SIDE_BY_SIDE, VALID_RECORDS, number
 from tallydiff.sources.tables import read_snapshots, read_table
 
 
@@ -122,9 +122,7 @@ def pairs_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PAIRS_COMPARE_SQL = f"""
 SELECT * FROM (
-    SELECT entry_id, app_id, unnest(['order_num', 'dau', 'deal_user_cnt']) AS column_name,
-           unnest([c.order_num, c.dau, c.deal_user_cnt]) AS curr_value,
-           unnest([b.order_num, b.dau, b.deal_user_cnt]) AS base_value
+    SELECT entry_id, app_id, {METRICS_OF_BOTH}
     FROM ({PAIRS_TO_COLUMNS_SQL}) c JOIN base_snapshot b USING (app_id)
 ) WHERE curr_value IS DISTINCT FROM base_value
 """

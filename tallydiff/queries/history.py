@@ -15,7 +15,7 @@ from tallydiff.models.segments import segment_apps
 from tallydiff.operators import custom, events, reports
 from tallydiff.plans.sizing import spread
 from tallydiff.plans.workspace import scratch_path
-from tallydiff.queries.sql_parts import DAILY_METRICS, members
+from tallydiff.queries.sql_parts import DAILY_METRICS, METRICS_OF_BOTH, TYPED_REPORTS, members
 from tallydiff.sources.tables import REPORT_YEAR, read_table
 
 
@@ -59,6 +59,25 @@ def daily_metrics_upsert(
 DAILY_METRICS_UPSERT_SQL = f"SELECT * FROM {DAILY_METRICS}"
 
 
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics that later reports corrected, to see which early comparisons were wrong."""
+    received = spread(read_table(spark, tables_dir, "app_reports"))
+    return reports.corrected_metrics(reports.typed_reports(received, REPORT_YEAR))
+
+
+REPORT_CORRECTIONS_SQL = f"""
+WITH earliest AS (
+    SELECT * FROM {TYPED_REPORTS}
+    QUALIFY row_number() OVER (PARTITION BY app_id, report_date ORDER BY received_at, report_id) = 1
+)
+SELECT * FROM (
+    SELECT app_id, report_date, date_sub('second', b.received_at, c.received_at) AS seconds_later,
+           {METRICS_OF_BOTH}
+    FROM {DAILY_METRICS} c JOIN earliest b USING (app_id, report_date)
+) WHERE curr_value IS DISTINCT FROM base_value
+"""
+
+
 def period_compare(spark: SparkSession, tables_dir: str, lags: Sequence[int] = (1, 7)) -> DataFrame:
     """Every app's day beside the day before and the same day a week before."""
     return reports.compare_with_earlier_days(_daily(spark, tables_dir), lags)

@@ -51,6 +51,11 @@ fields AS (
     FROM pairs JOIN cells ON payload_id = base_payload_id AND pos = base_pos WHERE key IN names
 )"""
 
+_EXPRESSION_PARTS = r"""
+    regexp_extract(formula, '^ *(\w+) *= *(\w+) *([-+*]) *(\w+) *$', ['name', 'x', 'op', 'y']) AS f,
+    regexp_extract(where_text, '^where +(\w+) *([=<>]) *(\w+) *$', ['a', 'op', 'b']) AS w
+"""
+
 
 def compare_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every request: whether it succeeds, why not, and how many rows it matches."""
@@ -85,9 +90,7 @@ numbers AS (
     FROM fields GROUP BY ALL
 ),
 parsed AS (
-    SELECT *, regexp_extract(formula, '^ *(\w+) *= *(\w+) *([-+*]) *(\w+) *$',
-                             ['name', 'x', 'op', 'y']) AS f,
-           regexp_extract(where_text, '^where +(\w+) *([=<>]) *(\w+) *$', ['a', 'op', 'b']) AS w
+    SELECT *, {_EXPRESSION_PARTS}
     FROM pairs JOIN numbers USING (request_id, curr_pos, base_pos)
 ),
 evaluated AS (
@@ -104,6 +107,23 @@ WHERE where_text IS NULL
 """
 
 
+def request_expression_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests with good payloads that give no rows because of their formula or filter."""
+    return _batch(spark, tables_dir).unusable_expressions()
+
+
+REQUEST_EXPRESSION_PROBLEMS_SQL = f"""{_CHECKED_REQUESTS}
+SELECT request_id,
+       CASE WHEN f.op = '' OR f.x NOT IN known OR f.y NOT IN known THEN 'bad_formula'
+            WHEN w.op = '' OR NOT list_has_all(known || [f.name], [w.a, w.b]) THEN 'bad_filter'
+       END AS problem, formula, where_text
+FROM (
+    SELECT *, names || ['base_' || name FOR name IN names] AS known, {_EXPRESSION_PARTS}
+    FROM checked WHERE status = 'ok'
+) WHERE problem IS NOT NULL
+"""
+
+
 def baseline_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payload traced back, through the baselines it was compared with, to the original."""
     payloads = read_table(spark, tables_dir, "snapshot_payloads")

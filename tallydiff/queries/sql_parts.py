@@ -12,6 +12,12 @@ SIDE_BY_SIDE = """
     b.deal_user_cnt AS base_deal_user_cnt, b.dt AS base_dt
 """
 
+METRICS_OF_BOTH = """
+    unnest(['order_num', 'dau', 'deal_user_cnt']) AS column_name,
+    unnest([c.order_num, c.dau, c.deal_user_cnt]) AS curr_value,
+    unnest([b.order_num, b.dau, b.deal_user_cnt]) AS base_value
+"""
+
 
 def token_list(line: str) -> str:
     """The tokens of a line, as a list."""
@@ -71,12 +77,16 @@ VALID_RECORDS = f"""(
 PAYLOAD_ELEMENTS = elements("snapshot_payloads", "payload_id", "payload")
 PAYLOAD_MEMBERS = members(PAYLOAD_ELEMENTS, "payload_id, pos", "element")
 
-DAILY_METRICS = f"""(
+TYPED_REPORTS = f"""(
     SELECT app_id, CAST(try_strptime('2024' || dt, '%Y%m%d') AS DATE) AS report_date,
            {number("order_num")} AS order_num, {number("dau")} AS dau,
            {number("deal_user_cnt")} AS deal_user_cnt, report_id, received_at
     FROM app_reports
     WHERE app_id IS NOT NULL AND regexp_full_match(dt, '[0-9]{{4}}') AND report_date IS NOT NULL
-    WINDOW newest_first AS (PARTITION BY app_id, dt ORDER BY received_at DESC, report_id DESC)
-    QUALIFY row_number() OVER newest_first = 1
+)"""
+
+DAILY_METRICS = f"""(
+    SELECT * FROM {TYPED_REPORTS}
+    WINDOW newest AS (PARTITION BY app_id, report_date ORDER BY received_at DESC, report_id DESC)
+    QUALIFY row_number() OVER newest = 1
 )"""

@@ -68,6 +68,7 @@ class VersionedTable:
         if not live or self._day_column is None:
             return live
         days = rows.select(F.col(self._day_column).cast("date").cast("string")).distinct()
+        # One short row per calendar day, however large the batch.
         touched = {f"{_DAY}={day}" for (day,) in days.collect()}
         return [folder for folder in live if folder.rpartition("/")[2] in touched]
 
