@@ -47,6 +47,7 @@ def test_word_count_job(spark, tables_dir):
 
 
 def test_each_ill_formed_subpart_becomes_one_replacement_character(spark, tmp_path):
+    # Made-up broken text: all sequences of four bytes from the edges of UTF-8's ranges.
     edges = b"A\x80\x8f\x90\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"
     content = b"\n".join(bytes(sequence) for sequence in itertools.product(edges, repeat=4))
     (tmp_path / "bytes.txt").write_bytes(content)
