@@ -5,9 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallydiff.session import is_local
+from tallydiff.session import is_local, session_settings
+from tallydiff.sources.filesystem import Folder
 from tallydiff.sources.tables import write_table
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -22,9 +25,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage like a checkpoint, and later steps still get column pruning and a true
-    size for planning their joins.
+    size for planning their joins. The shuffle files that led to the table are freed at once.
     """
-    return write_table(df, scratch_path(df.sparkSession, label))
+    return _store(df, scratch_path(df.sparkSession, label))
 
 
 def materialize_measuring(df: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -34,6 +37,27 @@ def materialize_measuring(df: DataFrame, label: str, **measures: Column) -> tupl
     return materialize(observed, label), observation.get
 
 
+class Generations:
+    """The successive states of an iteration, of which only the newest is kept on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._newest = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """:func:`materialize` the next state, then remove the table that this method wrote last."""
+        older, self._newest = self._newest, scratch_path(df.sparkSession, self._label)
+        stored = _store(df, self._newest)
+        if older:
+            Folder(df.sparkSession, older).remove()
+        return stored
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    with session_settings(df.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        return write_table(df, path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -34,6 +34,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete the folder with its content. Only for scratch folders that this run has made."""
+        self._fs.delete(self._path, True)
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is not replaced."""
         target = self._make_path(self._path, name)
