@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tallydiff.functions.columns import named
 from tallydiff.plans.sizing import fits_broadcast, shuffle_partitions
@@ -82,9 +82,10 @@ def _cut_and_copy(
         marked = side.withColumn("_key_hash", _key_hash(keys)).join(lookup, "_key_hash", "left")
         return marked.withColumn(salt, value).drop("_key_hash", "_pieces")
 
-    one_piece = F.when(pieces.isNull(), 0).otherwise(F.pmod(_row_hash(heavy), pieces))
+    one_piece = F.when(pieces.isNull(), 0).otherwise(F.pmod(salt, pieces))
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(pieces - 1, F.lit(0))))
-    return with_salt(heavy, one_piece), with_salt(partner, every_piece)
+    hashed = heavy.withColumn(salt, _row_hash(heavy))
+    return with_salt(hashed, one_piece), with_salt(partner, every_piece)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -94,10 +95,31 @@ def _key_hash(keys: Sequence[str]) -> Column:
 def _row_hash(df: DataFrame) -> Column:
     """A hash that a retried task reproduces, unlike a random number or a row counter.
 
-    The partition id separates exact copies of a row that were read by different tasks.
+    Rows that come from a Parquet table are told apart by their place in it. That splits exact
+    copies, reads no column, and lets later filters and projections reach the scan. Other rows are
+    told apart by their values and by the task that holds them.
     """
-    simple = [f.name for f in df.schema if isinstance(f.dataType, (StringType, NumericType))]
-    return F.xxhash64(F.spark_partition_id(), *map(named, simple))
+    if place := _place_in_file(df):
+        return F.xxhash64(*place)
+    hashable = [named(field.name) for field in df.schema if _is_hashable(field.dataType)]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
+def _place_in_file(df: DataFrame) -> list[Column]:
+    """The file and row number that each row was read from, if one Parquet scan provides them."""
+    hidden = df._jdf.queryExecution().analyzed().metadataOutput()
+    if df.isStreaming or hidden.size() != 1 or "row_index" not in hidden.head().dataType().sql():
+        return []
+    source = df.metadataColumn("_metadata")
+    return [source["file_path"], source["row_index"]]
+
+
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
 
 
 def _without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
