@@ -3,7 +3,7 @@
 No step lists the pairs of a bucket, and no bucket is capped or gathered in one task:
 
 1. Exact copies are folded into one text, and the rest are put into buckets by signature bands.
-2. A text joins a bounded *pack* under the text that leads most of its buckets. Each pack is checked
+2. A text joins a bounded *pack* under the text that leads its main buckets. Each pack is checked
    exactly, together with that leader. This settles groups of near copies in linear work.
 3. A bucket that still spans several groups is screened by signature, in a grid of bounded cells
    that leaves out the pairs within its largest group. Texts that look alike meet for an exact check
@@ -15,12 +15,14 @@ Checks return spanning forests, which a distributed search joins into components
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydiff.llm.arrays import combine, offsets_of
 from tallydiff.llm.components import Forest, connected_components
 from tallydiff.llm.dart_minhash import COORDINATES, dart_signatures
 from tallydiff.llm.documents import one_row_per_id
@@ -33,7 +35,7 @@ from tallydiff.plans.workspace import materialize
 # A pack holds about 512 short texts, or this many shingles of longer ones.
 _PACK_SHINGLES = 1 << 18
 _LEAST_TEXT_LOAD = 512
-_CELL_SIDE = 2048
+_CELL_SIDE = 1024
 _MOST_BROADCAST_IDS = 2_000_000
 # The chance with which each of the two screens may lose a pair right at the threshold.
 _MISS_CHANCE = 2e-5
@@ -134,22 +136,31 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _packed_candidates(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """The texts that share enough buckets with others, each with its ``leader`` and ``pack``."""
+    """The texts that share enough buckets with others, each with its ``leader`` and ``pack``.
+
+    A bucket's key ends in the number of its band.
+    """
     width = 2 * likeness.band_rows
     band = F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1)))
-    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    key = F.xxhash64(F.substring("signature", F.col("band") * width + 1, width))
+    bucket = key - F.pmod(key, F.lit(COORDINATES)) + F.col("band")
     entries = distinct.withColumn("band", band).select("doc_id", bucket.alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
     )
+    # Large buckets pull harder, so that the fringe of a crowd does not fall into many tiny packs.
+    pull = F.floor(F.log2("n"))
     crowded = (
-        skew_join(entries, materialize(shared.drop("n"), "buckets"), ["bucket"])
+        skew_join(entries, materialize(shared, "buckets"), ["bucket"])
+        .repartition("doc_id")
+        .groupBy("doc_id", "leader")
+        .agg(F.collect_set("bucket").alias("buckets"), F.sum(pull).alias("pull"))
         .groupBy("doc_id")
         .agg(
-            F.collect_set("bucket").alias("buckets"),
-            F.mode("leader", deterministic=True).alias("leader"),
+            F.flatten(F.collect_list("buckets")).alias("buckets"),
+            F.min_by("leader", F.struct(-F.col("pull"), "leader")).alias("leader"),
         )
         .where(F.size("buckets") >= likeness.least_shared_bands)
         .join(distinct.select("doc_id", "weight", "signature"), "doc_id")
@@ -212,7 +223,7 @@ def _open_tiles(candidates: DataFrame, groups: DataFrame, likeness: Likeness) ->
     lanes_met = F.sequence(F.lit(0), F.when(in_largest, minor).otherwise(minor + major) - 1)
 
     def screen(cell: pa.Table) -> pa.Table:
-        return _lookalikes(cell, least_agreement)
+        return _lookalikes(cell, likeness.band_rows, least_agreement)
 
     least_agreement = likeness.least_agreement
     return (
@@ -220,28 +231,38 @@ def _open_tiles(candidates: DataFrame, groups: DataFrame, likeness: Likeness) ->
         .withColumn("lane", own_lane)
         .select(*members.columns, "lane", F.explode(lanes_met).alias("met"))
         .groupBy("bucket", F.least(lane, "met"), F.greatest(lane, "met"))
-        .applyInArrow(screen, "tile long, doc_id long")
+        .applyInArrow(screen, "doc_id long, tiles array<long>")
+        .groupBy("doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_set("tiles"))).alias("tiles"))
+        .select(F.explode("tiles"), "doc_id")
     )
 
 
-def _lookalikes(cell: pa.Table, least_agreement: int) -> pa.Table:
-    """Compare the signatures of a cell's two lanes, or of its one lane with itself."""
+def _lookalikes(cell: pa.Table, band_rows: int, least_agreement: int) -> pa.Table:
+    """Compare a cell's two lanes, or its one lane with itself, and list the tiles each text needs.
+
+    A pair is left to the first band that it shares.
+    """
     ids, packs, groups, lanes = (cell[c].to_numpy() for c in ("doc_id", "pack", "group", "lane"))
-    # One byte per coordinate is enough here: a chance agreement only costs an exact check.
-    signatures = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8)[::2]
+    signatures = np.frombuffer(b"".join(cell["signature"].to_pylist()), "<u2")
     signatures = signatures.reshape(-1, COORDINATES)
     left, right = np.flatnonzero(lanes == lanes.min()), np.flatnonzero(lanes == lanes.max())
     agreement = np.zeros((len(left), len(right)), np.uint8)
-    for ours, theirs in zip(signatures[left].T.copy(), signatures[right].T.copy()):
-        agreement += (ours[:, None] == theirs).view(np.uint8)
+    # One byte per coordinate is enough here: a chance agreement only costs an exact check.
+    for coordinate in signatures.T.astype(np.uint8):
+        agreement += (coordinate[left, None] == coordinate[right]).view(np.uint8)
     alike = agreement >= least_agreement
     alike &= (groups[left, None] != groups[right]) & (packs[left, None] != packs[right])
-
-    seats = []
-    for own, others, pairs in ((left, right, alike), (right, left, alike.T)):
-        order = np.argsort(packs[others])
-        other_packs, starts = np.unique(packs[others][order], return_index=True)
-        text, pack = np.nonzero(np.logical_or.reduceat(pairs[:, order], starts, axis=1))
-        tiles = packs[own[text]] ^ other_packs[pack]
-        seats.append(pa.table({"tile": tiles, "doc_id": ids[own[text]]}))
-    return pa.concat_tables(seats)
+    ours, theirs = (side[rows] for side, rows in zip((left, right), np.nonzero(alike)))
+
+    for band in range(cell["bucket"][0].as_py() % COORDINATES):
+        keys = reduce(combine, signatures.T[band * band_rows :][:band_rows].astype(np.uint64))
+        apart = keys[ours] != keys[theirs]
+        ours, theirs = ours[apart], theirs[apart]
+
+    all_packs, pack_numbers = np.unique(packs, return_inverse=True)
+    meets = np.zeros((len(ids), len(all_packs)), bool)
+    meets[ours, pack_numbers[theirs]] = meets[theirs, pack_numbers[ours]] = True
+    text, other_pack = np.nonzero(meets)
+    tiles = pa.ListArray.from_arrays(offsets_of(meets.sum(1)), packs[text] ^ all_packs[other_pack])
+    return pa.table({"doc_id": ids, "tiles": tiles}).filter(meets.any(axis=1))
