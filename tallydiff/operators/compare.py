@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallydiff.functions.columns import named, require_distinct_names
 from tallydiff.functions.metrics import BASE_PREFIX, KEY
-from tallydiff.plans.joins import skew_join
+from tallydiff.plans.joins import HotKeys, skew_join
 
 
 def compare_snapshots(
@@ -19,13 +19,14 @@ def compare_snapshots(
     base: DataFrame,
     key: str | Sequence[str] = KEY,
     prefix: str = BASE_PREFIX,
+    hot_base: HotKeys | None = None,
 ) -> DataFrame:
     """All current columns, then all base columns, the key included, under ``prefix``.
 
     Base columns follow the order of the current ones. Raises ``ValueError`` if a prefixed name
-    clashes with another column.
+    clashes with another column. ``hot_base`` saves finding the base's hot keys again.
     """
-    return _side_by_side(current, base, _key_list(key), prefix, repeat_keys=True)
+    return _side_by_side(current, base, _key_list(key), prefix, repeat_keys=True, hot_base=hot_base)
 
 
 def flat_join(
@@ -74,7 +75,12 @@ def with_spot_check(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _side_by_side(
-    current: DataFrame, base: DataFrame, keys: list[str], prefix: str, repeat_keys: bool
+    current: DataFrame,
+    base: DataFrame,
+    keys: list[str],
+    prefix: str,
+    repeat_keys: bool,
+    hot_base: HotKeys | None = None,
 ) -> DataFrame:
     in_order = [name for name in current.columns if name in base.columns]
     in_order += [name for name in base.columns if name not in in_order]
@@ -83,7 +89,8 @@ def _side_by_side(
     prefixed = base.select(
         *map(named, keys), *(named(name).alias(twin) for twin, name in twins.items())
     )
-    return skew_join(current, prefixed, keys).select(*map(named, [*current.columns, *twins]))
+    joined = skew_join(current, prefixed, keys, hot_right=hot_base)
+    return joined.select(*map(named, [*current.columns, *twins]))
 
 
 def _key_list(key: str | Sequence[str]) -> list[str]:

@@ -20,7 +20,12 @@ _SMALLEST_HOT_SHARE = 1 / 4096
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """The same rows as ``left.join(right, on, how)``, for an ``inner`` or ``left`` join.
 
@@ -28,7 +33,7 @@ def skew_join(
     it is. Otherwise one pass over the key columns finds the hot keys. A hot key's rows are cut
     into pieces and its partners on the other side are copied to every piece; all other rows are
     shuffled once. An inner join does this in both directions. Store a side first if it is costly
-    to compute twice.
+    to compute twice, and pass its :func:`find_hot_keys` if it is joined many times.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -37,8 +42,12 @@ def skew_join(
 
     right = _without_null_keys(right, on)
     left = _without_null_keys(left, on) if how == "inner" else left
-    hot_left = find_hot_keys(left, on)
-    hot_right = find_hot_keys(right, on) if how == "inner" else {}
+    if hot_left is None:
+        hot_left = find_hot_keys(left, on)
+    if how == "left":
+        hot_right = {}
+    elif hot_right is None:
+        hot_right = find_hot_keys(right, on)
     left, right, salts = salt_sides(left, right, on, hot_left, hot_right)
     return left.join(right, [*on, *salts], how).drop(*salts)
 
@@ -58,8 +67,7 @@ def salt_sides(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with salt columns to join on beside ``on``, and the names of those columns.
 
-    Every pair of rows with equal keys agrees in exactly one combination of salts. The sides may
-    be streams.
+    Every pair of rows with equal keys agrees in exactly one combination of salts.
     """
     salts = []
     if hot_left:
@@ -108,7 +116,7 @@ def _row_hash(df: DataFrame) -> Column:
 def _place_in_file(df: DataFrame) -> list[Column]:
     """The file and row number that each row was read from, if one Parquet scan provides them."""
     hidden = df._jdf.queryExecution().analyzed().metadataOutput()
-    if df.isStreaming or hidden.size() != 1 or "row_index" not in hidden.head().dataType().sql():
+    if hidden.size() != 1 or "row_index" not in hidden.head().dataType().sql():
         return []
     source = df.metadataColumn("_metadata")
     return [source["file_path"], source["row_index"]]

@@ -62,6 +62,39 @@ def with_previous_row(df: DataFrame, group: str, order: Sequence[str]) -> DataFr
     )
 
 
+def with_number_and_next_row(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``number``, the row's place in its group from 1, and ``next``, the row after it or null.
+
+    ``order`` must have no ties within a group, and ``group`` must not be null.
+    """
+    sort_key = [group, *order]
+    row = F.struct(*sort_key, *(name for name in df.columns if name not in sort_key))
+    sliced = _sliced(df, sort_key)
+    slices, tail_group = Window.orderBy("_slice"), F.col("_tail")[group]
+    tail_so_far = F.sum("_tail._rows").over(Window.partitionBy(tail_group).orderBy("_slice"))
+    carried = (
+        sliced.groupBy("_slice", group)
+        .agg(F.count("*").alias("_rows"), F.min(row).alias("_first"))
+        .groupBy("_slice")
+        .agg(F.max(F.struct(group, "_rows")).alias("_tail"), F.min("_first").alias("_first"))
+        .withColumn("_rows", tail_so_far)
+        .select(
+            "_slice",
+            F.lag(tail_group).over(slices).alias("_continued"),
+            F.lag("_rows").over(slices).alias("_rows"),
+            F.lead("_first").over(slices).alias("_following"),
+        )
+    )
+    in_slice = Window.partitionBy("_slice", group).orderBy(*order)
+    earlier = F.when(F.col("_continued") == F.col(group), F.col("_rows")).otherwise(0)
+    after = F.coalesce(F.lead(row).over(in_slice), "_following")
+    return _one_task_per_slice(sliced, carried).select(
+        *df.columns,
+        (earlier + F.row_number().over(in_slice)).alias("number"),
+        F.when(after[group] == F.col(group), after).alias("next"),
+    )
+
+
 def _sliced(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the slices in ``_slice``. They are stored, as their bounds come from a sample."""
     ranges = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 
 from tallydiff.plans.groups import latest_per_key, top_per_group, with_group_totals
 from tallydiff.plans.joins import find_hot_keys, salt_sides, skew_join
-from tallydiff.plans.ordered import with_previous_row, with_running_sums
+from tallydiff.plans.ordered import with_number_and_next_row, with_previous_row, with_running_sums
+from tallydiff.queries import comparisons
 from tallydiff.session import session_settings
-from tests.support import assert_same_rows, final_plan, tuples
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    largest_partition_share,
+    tuples,
+    write_tables,
+)
 
 PARTITIONS = 16
 
@@ -25,11 +32,6 @@ def skewed(spark, hot_key, value="value", rows=6000):
     return spark.range(rows).select(key.alias("key"), F.col("id").alias(value))
 
 
-def largest_partition_share(df):
-    partitions = df.withColumn("partition", F.spark_partition_id()).toPandas()["partition"]
-    return partitions.value_counts(normalize=True).max()
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("left_key, right_key", [(1, 2), (1, 1), (None, None), (-5, 1)])
 def test_a_salted_join_equals_a_plain_one(spark, how, left_key, right_key):
@@ -53,6 +55,19 @@ def test_exact_copies_of_a_row_are_split_too(spark):
     assert largest_partition_share(joined) < 1 / 4
 
 
+@pytest.mark.parametrize("name", ["inner_join", "prefix_flatten", "snapshot_table_compare"])
+def test_queries_split_copies_of_a_hot_app_from_one_file(spark, tmp_path, name):
+    apps = [(str(app), "1", "1", "1", "0317") for app in range(4000)]
+    tables = {"curr_snapshot": apps + apps[:1] * 2000, "base_snapshot": apps}
+    pairs = getattr(comparisons, name)(spark, write_tables(tmp_path, tables))
+    assert largest_partition_share(pairs) < 2.5 / PARTITIONS
+
+
+def test_nested_rows_of_one_task_are_split(spark):
+    nested = skewed(spark, 1).coalesce(1).select("key", F.struct("value"), F.create_map("key", "key"))
+    assert largest_partition_share(skew_join(nested, spark.range(700).toDF("key"), ["key"])) < 1 / 6
+
+
 def test_a_retried_task_salts_alike_even_if_its_rows_come_in_another_order(spark):
     rows = skewed(spark, 1)
     hot = find_hot_keys(rows, ["key"])
@@ -104,3 +119,11 @@ def test_the_previous_row_equals_lag(spark):
     lag = F.lag("value").over(Window.partitionBy("key").orderBy("value"))
     assert_same_rows(actual, tuples(rows.select("*", lag)))
     assert largest_partition_share(actual) < 2 / PARTITIONS
+
+
+def test_numbers_and_next_rows_equal_a_window(spark):
+    rows, group = skewed(spark, 1), Window.partitionBy("key").orderBy("value")
+    actual = with_number_and_next_row(rows, "key", ["value"]).withColumn("next", F.col("next.value"))
+    expected = rows.select("*", F.row_number().over(group), F.lead("value").over(group))
+    assert_same_rows(actual, tuples(expected))
+    assert largest_partition_share(actual) < 2 / PARTITIONS

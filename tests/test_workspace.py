@@ -1,5 +1,6 @@
 """Where intermediate results go, and how scans are sized."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydiff.plans.sizing import spread
-from tallydiff.plans.workspace import materialize, scratch_path
+from tallydiff.plans.workspace import Generations, materialize, scratch_path
 
 
 def session_without_checkpoint_folder(master):
@@ -28,6 +29,14 @@ def test_intermediate_results_go_to_new_folders_under_the_checkpoint_folder(spar
     assert not set(first) & set(second)
 
 
+def test_an_iteration_keeps_only_its_newest_state(spark):
+    states, state = Generations("doubling"), spark.range(3)
+    for _ in range(3):
+        state = states.store(state.selectExpr("2 * id AS id"))
+    assert sorted(row.id for row in state.collect()) == [0, 8, 16]
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/doubling-*"))) == 1
+
+
 def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     assert "tallydiff-" in scratch_path(session_without_checkpoint_folder("local[2]"), "x")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
