@@ -1,97 +1,135 @@
-"""Topics learned from word counts with latent Dirichlet allocation."""
+"""Topics learned from word counts, by expectation maximisation for latent Dirichlet allocation.
+
+The model is a table with the weight that each word, and each text, has in every topic. A step
+joins it to the counts and aggregates them anew. So every word of every text takes part in every
+step, and no vocabulary has to fit in one machine.
+"""
+
+from functools import reduce
+from operator import add
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallydiff.operators.counting import count_words
-from tallydiff.plans.joins import skew_join
-from tallydiff.plans.workspace import materialize
+from tallydiff.plans.groups import top_per_group, with_group_totals
+from tallydiff.plans.joins import find_hot_keys, skew_join
+from tallydiff.plans.workspace import Generations, materialize
 
-_SCHEMA = "text_id bigint, topic int, weight double, leading_words string"
-_TEXTS_PER_STEP = 1024
+# The weight that every word, and every text, is assumed to have in each topic beforehand.
+_WORD_PRIOR = 1.0
+_TEXT_PRIOR = 0.1
+_STARTING_TEXTS_PER_TOPIC = 16
+_SKETCH_CELLS = 1024
 
 
 def topic_mixes(
-    lines: DataFrame,
-    topics: int = 10,
-    leading_words: int = 8,
-    named_words: int = 2048,
-    steps: int = 20,
-    seed: int = 42,
+    lines: DataFrame, topics: int = 10, leading_words: int = 8, steps: int = 12, seed: int = 42
 ) -> DataFrame:
     """One row per text with a word and ``topic``: its ``weight`` and the topic's ``leading_words``.
 
-    A text's weights add up to 1. The ``named_words`` words that most texts use each get a feature
-    and all rarer words share one more. That bounds the model, which every task needs whole, and
-    also the vector of even the longest text. The ``steps`` of online learning together draw at
-    least as many texts as there are.
+    A text's weights add up to 1.
     """
-    counts = materialize(count_words(lines, "text_id"), "text-words")
-    n_texts = counts.select("text_id").distinct().count()
-    if not n_texts:
-        return lines.sparkSession.createDataFrame([], _SCHEMA)
-
-    vocabulary = materialize(_widely_used_words(counts, named_words), "vocabulary")
-    names = [row.word for row in sorted(vocabulary.collect(), key=lambda row: row.feature)]
-    vectors = materialize(_vectors(counts, vocabulary, len(names), n_texts), "text-vectors")
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, _TEXTS_PER_STEP / n_texts)),
-        learningOffset=1.0,
-        docConcentration=[50 / topics],
-        optimizeDocConcentration=False,
-        topicConcentration=1.0,
-    ).fit(vectors)
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    labels = F.lit(_topic_labels(model, names, leading_words))
+    counts = _damped_counts(lines)
+    hot_words, hot_texts = (find_hot_keys(counts, [key]) for key in ("word", "text_id"))
+    states = Generations("topics")
+    state = states.store(_starting_point(counts, topics, seed))
+    affinities = [F.col("in_topic")[topic] * F.col("mix")[topic] for topic in range(topics)]
+    for _ in range(steps):
+        known = skew_join(counts, _words(state, topics), ["word"], "left", hot_words)
+        known = skew_join(known, _texts(state, topics), ["text_id"], "left", hot_texts)
+        state = states.store(_shared_out(known, affinities))
+
+    labels = _topic_labels(_words(state, topics), topics, leading_words)
     return (
-        model.transform(vectors)
-        .select("text_id", mix)
-        .withColumn("leading_words", F.get(labels, "topic"))
+        _texts(state, topics)
+        .select("text_id", F.posexplode("mix").alias("topic", "weight"))
+        .withColumn("leading_words", F.get(F.lit(labels), "topic"))
     )
 
 
-def _widely_used_words(counts: DataFrame, size: int) -> DataFrame:
-    order = [F.desc("in_texts"), "word"]
-    widest = counts.groupBy("word").agg(F.count("*").alias("in_texts")).orderBy(*order).limit(size)
-    return widest.withColumn("feature", F.row_number().over(Window.orderBy(*order)) - 1)
+def _damped_counts(lines: DataFrame) -> DataFrame:
+    """Each text's ``mass`` of a word. Words that all texts use are damped, or they would lead."""
+    counts = materialize(count_words(lines, "text_id"), "text-words")
+    all_texts = counts.agg(F.count_distinct("text_id")).scalar()
+    mass = F.col("n") * F.log((all_texts + 1) / F.col("n_texts"))
+    spread = with_group_totals(counts, "word", n_texts=F.count("*"))
+    return materialize(spread.select("text_id", "word", mass.alias("mass")), "word-masses")
 
 
-def _vectors(counts: DataFrame, vocabulary: DataFrame, size: int, n_texts: int) -> DataFrame:
-    """Each text's ``features``. Words that all texts use are damped, or they would be the topics.
+def _starting_point(counts: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Start each topic from a few texts that resemble each other, and not those of other topics.
 
-    The shared feature of the rare words is damped like one of those.
+    A random start would often leave two subjects in one topic.
     """
-    rarity = F.log((n_texts + 1) / F.coalesce("in_texts", F.lit(n_texts)))
-    vector = _sparse_vector(size + 1, F.col("entries.feature"), F.col("entries.value"))
+    draw = (1 + F.pmod(F.xxhash64(F.lit(seed), "text_id"), 1 << 30)) / F.col("size")
+    sizes = counts.groupBy("text_id").agg(F.sum("mass").alias("size"))
+    drawn = sizes.orderBy(draw, "text_id").limit(_STARTING_TEXTS_PER_TOPIC * topics)
+    signed_mass = F.col("mass") * F.signum(F.xxhash64("word"))
+    cells = (
+        counts.join(F.broadcast(drawn), "text_id", "left_semi")
+        .groupBy("text_id", F.pmod(F.hash("word"), _SKETCH_CELLS))
+        .agg(F.sum(signed_mass))
+    )
+    texts, places, masses = (column.to_numpy() for column in cells.toArrow().columns)
+    ids, rows = np.unique(texts, return_inverse=True)
+    sketches = np.zeros((max(len(ids), 1), _SKETCH_CELLS))
+    sketches[rows, places] = masses
+    groups = _farthest_first_groups(sketches, topics)[: len(ids)]
+
+    starts = [F.col("text_id").isin(ids[groups == topic].tolist()) for topic in range(topics)]
+    mass = F.when(F.col("text_id").isin(ids.tolist()), F.col("mass")).otherwise(0.0)
+    affinities = [F.when(is_start, 1.0).otherwise(0.01) for is_start in starts]
+    return _shared_out(counts.withColumn("mass", mass), affinities)
+
+
+def _farthest_first_groups(vectors: np.ndarray, n_groups: int) -> np.ndarray:
+    units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    cosines, centres = units @ units.T, [0]
+    while len(centres) < n_groups:
+        centres.append(cosines[centres].max(axis=0).argmin())
+    return cosines[centres].argmax(axis=0)
+
+
+def _shared_out(counts: DataFrame, affinities: list[Column]) -> DataFrame:
+    """Split each mass among the topics by its affinities, and sum the parts by word and by text."""
+    names = _topic_columns(len(affinities))
+    weighed = counts.withColumns(dict(zip(names, affinities)))
+    scaled = weighed.withColumn("scale", F.col("mass") / reduce(add, map(F.col, names)))
+    return scaled.groupingSets([["word"], ["text_id"]], "word", "text_id").agg(
+        *(F.expr(f"sum({name} * scale)").alias(name) for name in names)
+    )
+
+
+def _words(state: DataFrame, topics: int) -> DataFrame:
+    """``word`` and ``in_topic``, its probability in each topic."""
+    weights = [F.col(name) + _WORD_PRIOR for name in _topic_columns(topics)]
+    words = state.where(F.isnotnull("word"))
+    totals = words.agg(F.array(*map(F.sum, weights))).scalar()
+    shares = (weight / F.col("totals")[topic] for topic, weight in enumerate(weights))
+    return words.withColumn("totals", totals).select("word", F.array(*shares).alias("in_topic"))
+
+
+def _texts(state: DataFrame, topics: int) -> DataFrame:
+    """``text_id`` and ``mix``, the share of each topic in it."""
+    weights = [F.col(name) + _TEXT_PRIOR for name in _topic_columns(topics)]
     return (
-        skew_join(counts, vocabulary, ["word"], "left")
-        .groupBy("text_id", F.coalesce("feature", F.lit(size)).alias("feature"))
-        .agg(F.sum(F.col("n") * rarity).alias("value"))
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("entries"))
-        .select("text_id", vector.alias("features"))
+        state.where(F.isnull("word"))
+        .withColumn("total", reduce(add, weights))
+        .select("text_id", F.array(*(weight / F.col("total") for weight in weights)).alias("mix"))
     )
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """No column function builds a sparse vector, but the JSON reader can, without Python."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*(value.alias(name) for name, value in parts.items()))
-    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+def _topic_columns(topics: int) -> list[str]:
+    return [f"topic_{topic}" for topic in range(topics)]
 
 
-def _topic_labels(model: LDAModel, names: list[str], length: int) -> list[str]:
+def _topic_labels(words: DataFrame, topics: int, length: int) -> list[str]:
     """Each topic's words that are both likely in it and likelier there than in other topics."""
-    weights = model.topicsMatrix().toArray()
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    relevance = (in_topic * np.log(in_topic / overall))[: len(names)]
-    return [" ".join(names[i] for i in np.argsort(-topic)[:length]) for topic in relevance.T]
+    mean = F.aggregate("in_topic", F.lit(0.0), lambda total, share: total + share) / topics
+    shares = words.select("word", mean.alias("mean"), F.posexplode("in_topic").alias("topic", "p"))
+    relevance = F.col("p") * F.log(F.col("p") / F.col("mean"))
+    leaders = top_per_group(shares, ["topic"], [relevance.desc(), "word"], length)
+    ranked = sorted(leaders.select("place", "topic", "word").collect())
+    return [" ".join(row.word for row in ranked if row.topic == topic) for topic in range(topics)]
