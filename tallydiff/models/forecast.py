@@ -2,55 +2,52 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import KEY
 from tallydiff.operators.reports import days_back
-from tallydiff.plans.workspace import materialize_measuring
+from tallydiff.plans.workspace import materialize
 
-_MIN_TRAINING_ROWS = 100
+_RIDGE_PENALTY = 10.0
 
 
 def forecast_orders(daily: DataFrame, first_day: date) -> DataFrame:
     """``predicted`` orders from ``first_day`` on, beside the actual and the previous day's orders.
 
-    One linear model for all apps is fitted on the days before ``first_day``. It works on
-    ln(1 + orders), which puts apps of all sizes on one scale, and is solved in a single pass. With
-    too little history to fit it, the app's own four-week mean is the forecast.
+    One ridge regression for all apps is fitted, in a single pass, on the days before ``first_day``.
+    It works on ln(1 + orders), which puts apps of all sizes on one scale, and predicts the distance
+    from the app's own four-week mean. The less history there is, the nearer it stays to that mean.
     """
     features = _features()
-    is_history = F.col("report_date") < first_day
-    examples, counts = materialize_measuring(
+    examples = materialize(
         daily.select(
             KEY,
             "report_date",
             "order_num",
             F.first("order_num").over(days_back(1, 1)).alias("base_order_num"),
-            F.log1p("order_num").alias("label"),
             *(value.alias(name) for name, value in features.items()),
         ).where(F.isnotnull("order_num") & F.isnotnull("base_order_num")),
         "forecast-examples",
-        history=F.count_if(is_history),
     )
-    upcoming = examples.where(~is_history)
-    if counts["history"] < _MIN_TRAINING_ROWS:
-        scored = upcoming.withColumn("prediction", F.col("level"))
-    else:
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4),
-        ]
-        scored = Pipeline(stages=stages).fit(examples.where(is_history)).transform(upcoming)
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return scored.select(
+    is_history, level = F.col("report_date") < first_day, F.col("level")
+    terms = [F.lit(1.0), *map(F.col, features)]
+    weights = _ridge_weights(examples.where(is_history), terms, F.log1p("order_num") - level)
+    prediction = sum((weight * term for weight, term in zip(weights, terms)), level)
+    predicted = F.greatest(F.expm1(prediction), F.lit(0.0))
+    return examples.where(~is_history).select(
         KEY, "report_date", "order_num", "base_order_num", predicted.alias("predicted")
     )
 
 
+def _ridge_weights(rows: DataFrame, terms: list[Column], target: Column) -> list[float]:
+    products = (F.zeroifnull(F.sum(term * other)) for term in terms for other in (*terms, target))
+    moments = np.reshape(rows.agg(*products).first(), (len(terms), -1))
+    penalised = moments[:, :-1] + _RIDGE_PENALTY * np.eye(len(terms))
+    return np.linalg.solve(penalised, moments[:, -1]).tolist()
+
+
 def _features() -> dict[str, Column]:
     """The app's four-week level, and how far recent and similar days stood from it."""
     month, week, yesterday = days_back(28, 1), days_back(7, 1), days_back(1, 1)

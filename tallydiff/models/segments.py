@@ -2,55 +2,28 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import KEY, whole_number
-from tallydiff.plans.workspace import materialize_measuring
+from tallydiff.plans.workspace import materialize
 
 _AXES = {"log_orders": "order_num", "log_users": "dau", "log_buyers": "deal_user_cnt"}
-_CELLS_PER_DEVIATION = 50
-_MIN_CELLS_PER_SEGMENT = 20
+# The axes are logarithms, so the fit stops once no centre's metrics move by half a per cent.
+_SETTLED = 0.005
 
 
 def segment_apps(snapshot: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Each app's point, ln(1 + mean) of its three metrics, and its k-means ``segment``.
 
-    Only rows whose metrics are all numbers count. The centres are fitted on a fine grid with one
-    weighted point per occupied cell, so the iterations do not grow with the number of apps. Every
-    app is then assigned by its exact point.
+    Only rows whose metrics are all numbers count. The centres are fitted on the points of all apps.
     """
     numbers = snapshot.select(KEY, *(whole_number(m).alias(m) for m in _AXES.values())).dropna()
-    points, spreads = materialize_measuring(
-        numbers.groupBy(KEY).agg(*(F.log1p(F.avg(m)).alias(axis) for axis, m in _AXES.items())),
-        "app-points",
-        widest=F.greatest(*map(F.stddev_pop, _AXES)),
-    )
-    cell_width = (spreads["widest"] or 1.0) / _CELLS_PER_DEVIATION
-    cells, n_cells = _merged(points, [F.floor(F.col(axis) / cell_width) for axis in _AXES])
-    if n_cells < _MIN_CELLS_PER_SEGMENT * segments:
-        # The grid is too coarse for points that lie in a few tight clumps; merge only equal ones.
-        cells, n_cells = _merged(points, [F.col(axis) for axis in _AXES])
-        cell_width = 0.0
-    if n_cells < 2:
+    means = numbers.groupBy(KEY).agg(*(F.log1p(F.avg(m)).alias(axis) for axis, m in _AXES.items()))
+    points = materialize(means, "app-points")
+    if len(points.select(*_AXES).distinct().take(2)) < 2:
+        # There is nothing to divide, and Spark's k-means fails with a single centre.
         return points.withColumn("segment", F.lit(0))
-
-    assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    model = KMeans(
-        k=min(segments, n_cells),
-        seed=seed,
-        weightCol="n_apps",
-        predictionCol="segment",
-        maxIter=200,
-        tol=cell_width / 4,
-    ).fit(assembler.transform(cells))
-    return model.transform(assembler.transform(points)).drop("features")
-
-
-def _merged(points: DataFrame, cell: list[Column]) -> tuple[DataFrame, int]:
-    """One mean point per cell with its ``n_apps``, and the number of cells."""
-    cells = points.groupBy(*(index.alias(f"index_{i}") for i, index in enumerate(cell))).agg(
-        *(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias("n_apps")
-    )
-    stored, sizes = materialize_measuring(cells, "app-cells", cells=F.count("*"))
-    return stored, sizes["cells"]
+    vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
+    k_means = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=200, tol=_SETTLED)
+    return k_means.fit(vectors).transform(vectors).drop("features")

@@ -1,31 +1,26 @@
-"""Percentiles of the relative change over all pairs of matching rows.
+"""Percentiles of the relative change over all pairs of matching rows, without forming the pairs.
 
-Most apps have few rows on at least one side, and their pairs stream from the join straight into a
-small summary. An app that is *crowded* on both sides would have quadratically many pairs. Each of
-its sides is summarised by evenly spaced quantiles instead, and pairs of those carry the weight of
-all its pairs. Either way, an estimate is the change of a real pair and its position is off by less
-than 0.4% of all pairs.
+Each app's values on each side are cut by rank into a fixed number of equal parts, and each part
+that has rows becomes one weighted point. Pairs of points then stand for the pairs of rows, so even
+the largest app adds a bounded amount of work. An estimate is always the change of a real pair, and
+its position is off by less than 0.4% of all pairs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.functions.columns import named
 from tallydiff.functions.metrics import KEY, METRICS
-from tallydiff.operators.changes import metric_numbers, one_row_per_metric
-from tallydiff.operators.compare import flat_join
-from tallydiff.operators.preflight import rows_per_key
-from tallydiff.plans.joins import skew_join
+from tallydiff.operators.changes import metric_numbers
+from tallydiff.operators.reshape import stack_sides
+from tallydiff.plans.groups import with_group_totals
 from tallydiff.plans.ordered import with_running_sums
-from tallydiff.plans.sizing import shuffle_partitions
 from tallydiff.plans.workspace import materialize
 
-# A summary misplaces a value by at most one part in _ACCURACY, and _POINTS evenly spaced quantiles
-# by at most one part in twice their number.
-_ACCURACY = 2000
-_POINTS = 400
+# Each side misplaces at most one part of its rows.
+_PARTS = 512
 
 
 def change_percentiles(
@@ -35,67 +30,44 @@ def change_percentiles(
 
     The change is (current - base) / base, for pairs with two numbers and a base above 0.
     """
-    current, base = metric_numbers(current, metrics), metric_numbers(base, metrics)
-    crowded = rows_per_key(current, base).where(F.least("n_curr", "n_base") > _POINTS).select(KEY)
-    if crowded.isEmpty():
-        quantiles = _pair_quantiles(current, base, metrics, [pct / 100 for pct in percents])
-        pct = F.get(F.lit(list(percents)), "pos").alias("pct")
-        return quantiles.select("metric", pct, "n_pairs", F.col("change").alias("estimate"))
-
-    crowded = materialize(crowded.withColumn("crowded", F.lit(True)), "crowded-apps")
-    others = skew_join(current, crowded, [KEY], "left").where(F.isnull("crowded"))
-    points = _pair_quantiles(others, base, metrics, _even_fractions()).select(
-        "metric", "change", _even_share("n_pairs").alias("weight")
+    is_current, point = F.col("side") == "current", F.struct("value", "n")
+    values = (
+        stack_sides(metric_numbers(current, metrics), metric_numbers(base, metrics))
+        .unpivot([KEY, "side"], [named(metric) for metric in metrics], "metric", "value")
+        .where(F.col("value") >= F.when(is_current, 0).otherwise(1))
     )
-    crowded_points = _crowded_points(current, base, crowded, metrics)
-    return _weighted_percentiles(points.unionByName(crowded_points), percents)
-
-
-def _pair_quantiles(
-    current: DataFrame, base: DataFrame, metrics: Sequence[str], fractions: list[float]
-) -> DataFrame:
-    """Per ``metric`` and fraction: ``n_pairs``, the fraction's ``pos`` and the ``change`` there."""
-    changes = F.percentile_approx(_change(), fractions, _ACCURACY)
-    return (
-        flat_join(current, base, KEY)
-        .select(one_row_per_metric(metrics))
-        .where(F.isnotnull("curr_value") & (F.col("base_value") > 0))
-        .groupBy("metric")
-        .agg(F.count("*").alias("n_pairs"), changes.alias("changes"))
-        .select("metric", "n_pairs", F.posexplode("changes").alias("pos", "change"))
+    now, before = F.col("now.value"), F.col("before.value")
+    changes = (
+        _weighted_points(values)
+        .groupBy(KEY, "metric")
+        .agg(
+            F.collect_list(F.when(is_current, point)).alias("now"),
+            F.collect_list(F.when(~is_current, point)).alias("before"),
+        )
+        .withColumn("now", F.explode("now"))
+        .withColumn("before", F.explode("before"))
+        .groupBy("metric", ((now - before) / before).alias("change"))
+        .agg(F.sum(F.col("now.n") * F.col("before.n")).alias("weight"))
     )
+    return _weighted_percentiles(changes, percents)
 
 
-def _crowded_points(
-    current: DataFrame, base: DataFrame, crowded: DataFrame, metrics: Sequence[str]
-) -> DataFrame:
-    """``metric``, ``change`` and the number of the crowded apps' pairs it stands for."""
-
-    def quantiles(side: DataFrame, value: str, least: int) -> DataFrame:
-        values = F.percentile_approx(value, _even_fractions(), _ACCURACY)
-        return (
-            skew_join(side, crowded, [KEY])
-            .unpivot(KEY, [named(metric) for metric in metrics], "metric", value)
-            .where(F.col(value) >= least)
-            .groupBy(KEY, "metric")
-            .agg(F.count("*").alias("n"), values.alias("values"))
-            .repartition(shuffle_partitions(side.sparkSession), KEY, "metric")
-            .select("*", F.posexplode("values").alias("pos", value))
-            .select(KEY, "metric", value, _even_share("n").alias(f"{value}_rows"))
-        )
-
-    bases = quantiles(base, "base_value", least=1).hint("merge")
-    weight = F.col("curr_value_rows") * F.col("base_value_rows")
+def _weighted_points(values: DataFrame) -> DataFrame:
+    """Per app, metric, side and part: the commonest ``value``, and the ``n`` rows it stands for."""
+    series, n = [KEY, "metric", "side"], F.col("n")
+    counts = values.groupBy(F.struct(*series).alias("series"), "value").agg(F.count("*").alias("n"))
+    ranked = materialize(with_running_sums(counts, ["series", "value"], reached=n), "ranked-values")
+    placed = with_group_totals(ranked, "series", start=F.min(F.col("reached") - n), size=F.sum(n))
+    part = F.floor((F.col("reached") - F.col("start") - n / 2) / F.col("size") * _PARTS)
     return (
-        quantiles(current, "curr_value", least=0)
-        .join(bases, [KEY, "metric"])
-        .select("metric", _change().alias("change"), weight.alias("weight"))
+        placed.groupBy("series", part)
+        .agg(F.max_by("value", F.struct(n, "value")).alias("value"), F.sum(n).alias("n"))
+        .select("series.*", "value", "n")
     )
 
 
-def _weighted_percentiles(points: DataFrame, percents: Sequence[int]) -> DataFrame:
-    merged = points.groupBy("metric", "change").agg(F.sum("weight").alias("weight"))
-    running = with_running_sums(merged, ["metric", "change"], reached=F.col("weight"))
+def _weighted_percentiles(changes: DataFrame, percents: Sequence[int]) -> DataFrame:
+    running = with_running_sums(changes, ["metric", "change"], reached=F.col("weight"))
     per_metric = running.groupBy("metric").agg(
         F.min(F.col("reached") - F.col("weight")).alias("start"), F.sum("weight").alias("n_pairs")
     )
@@ -106,20 +78,3 @@ def _weighted_percentiles(points: DataFrame, percents: Sequence[int]) -> DataFra
         .groupBy("metric", "pct", "n_pairs")
         .agg(F.min("change").alias("estimate"))
     )
-
-
-def _change() -> Column:
-    return (F.col("curr_value") - F.col("base_value")) / F.col("base_value")
-
-
-def _even_fractions() -> list[float]:
-    return [(pos + 0.5) / _POINTS for pos in range(_POINTS)]
-
-
-def _even_share(total: str) -> Column:
-    """How many of ``total`` items are nearest to the quantile at ``pos``; these add up exactly."""
-
-    def items_before(pos: Column) -> Column:
-        return F.round(F.col(total).cast("decimal(19, 0)") * pos / _POINTS).cast("bigint")
-
-    return items_before(F.col("pos") + 1) - items_before(F.col("pos"))

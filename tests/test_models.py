@@ -58,6 +58,16 @@ def test_a_forecast_does_not_see_its_own_day_or_later_ones(spark):
     assert_same_rows(first_forecasts(later_shocks), tuples(first_forecasts(None)))
 
 
+def test_a_single_training_row_already_moves_the_forecast(spark):
+    def forecast(*earlier):
+        days = [*earlier, ("a", 7, 100), ("a", 8, 100)]
+        daily = frame(spark, [(app, MONDAY + timedelta(d), n, n, n) for app, d, n in days], DAILY)
+        return forecast_orders(daily, MONDAY + timedelta(8)).first().predicted
+
+    assert forecast() == pytest.approx(100)
+    assert 110 < forecast(("b", 0, 100), ("b", 1, 200)) < 200
+
+
 def test_only_planted_spikes_and_outages_are_unusual(spark):
     daily = frame(spark, made_up_history(4, {(0, 9): 2, (1, 20): 0.5, (2, 34): 0}), DAILY)
     unusual = score_days(daily).where("is_unusual")
@@ -139,11 +149,25 @@ def test_topics_recover_planted_subjects(spark):
         for i in range(150)
     ]
     lines = frame(spark, rows, "text_id bigint, line string")
-    mixes = topic_mixes(lines, topics=3, leading_words=5, named_words=40, steps=10)
+    mixes = topic_mixes(lines, topics=3, leading_words=5, steps=10)
     for text_id, label in tuples(mixes.groupBy("text_id").agg(F.max_by("leading_words", "weight"))):
         assert set(label.split()) <= set(subjects[text_id % 3])
 
 
+def test_topics_are_found_in_words_rarer_than_thousands_of_others(spark):
+    rng = random.Random(6)
+    common = [f"common{i}" for i in range(2200)]
+    subjects = [[f"subject{s}_{i}" for i in range(20)] for s in range(4)]
+    rows = [
+        (i, " ".join([*rng.sample(common, 2190), *rng.choices(subjects[i % 4], k=300)]))
+        for i in range(40)
+    ]
+    mixes = topic_mixes(frame(spark, rows, "text_id bigint, line string"))
+    labels = tuples(mixes.groupBy("text_id").agg(F.max_by("leading_words", "weight")))
+    assert len(labels) == 40
+    assert all(set(label.split()) <= set(subjects[text_id % 4]) for text_id, label in labels)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_text_topics_gives_every_text_with_a_word_a_whole_mix(spark, awkward_dir):
     totals = vocabulary.text_topics(spark, awkward_dir).groupBy("text_id").agg(F.sum("weight"))
