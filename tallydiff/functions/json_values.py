@@ -15,26 +15,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from tallydiff.functions.columns import with_computed_once
+from tallydiff.functions.json_outliers import element_sources, within_limits
 
 ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# Spark's parser also refuses valid JSON beyond its limits, the lowest of which is 1,000 digits.
+_SHORTEST_BEYOND_LIMITS = 1000
+# A variant may not give back an exponent, a number of 38 digits, or a surrogate escape.
+_MAY_BE_ALTERED = r"[0-9](?:[eE][-+0-9]|[0-9.]{37})|\\u[dD][89a-fA-F]"
 
-def with_json(df: DataFrame, name: str, text: Column | str) -> DataFrame:
+
+def with_json(
+    df: DataFrame, name: str, text: Column | str, keys: Sequence[str] | None = None
+) -> DataFrame:
     """Add the variant that ``text`` spells, or null unless it is exactly one JSON value.
 
     The last value of a repeated key counts. Spark offers that only as a session setting, which
-    this function turns on.
+    this function turns on. A long text that Spark's parser refuses gets a second opinion from
+    :func:`~tallydiff.functions.json_outliers.within_limits`. Name the ``keys`` that will be read,
+    and nothing under the others can get in its way.
+    """
+    return _parsed(df, name, text, keys).drop("_refused")
 
-    The parser stops after the first complete value, so the text is parsed as the first item of an
-    array whose second item is the text's own hash. The hash ends up in second place only if the
-    text was one value with nothing after it.
+
+def with_elements(df: DataFrame, text: str) -> DataFrame:
+    """Add ``json``, and ``elements`` if that is an array: structs of ``item`` and ``element``.
+
+    The item is a variant, and the element is JSON text on one line with exactly the value that was
+    written. Where rendering the variant could alter that value, the source text is taken instead.
     """
-    df.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_computed_once(df.withColumn("_sealed", sealed), name, value).drop("_sealed")
+    parsed = _parsed(df, "json", text, keys=None)
+    listed = with_computed_once(parsed, "_items", F.col("json").try_cast("array<variant>"))
+    at_risk = F.isnotnull("_items") & (F.col("_refused") | F.col(text).rlike(_MAY_BE_ALTERED))
+    elements = F.zip_with(
+        "_items",
+        F.coalesce("_sources", F.array()),
+        lambda item, source: F.struct(
+            item.alias("item"), F.coalesce(source, F.to_json(item)).alias("element")
+        ),
+    )
+    sourced = listed.withColumn("_sources", element_sources(F.when(at_risk, F.col(text))))
+    return with_computed_once(sourced, "elements", elements).drop("_refused", "_items", "_sources")
 
 
 def is_blank(text: Column | str) -> Column:
@@ -75,5 +96,24 @@ def string_maps(value: Column) -> Column:
     return value.try_cast("array<map<string,binary>>").cast("array<map<string,string>>")
 
 
+def _parsed(df: DataFrame, name: str, text: Column | str, keys: Sequence[str] | None) -> DataFrame:
+    """Add the variant, and ``_refused``: whether Spark's own parser found none.
+
+    That parser stops after the first complete value, so the text is parsed as the first item of an
+    array whose second item is the text's own hash. The hash ends up in second place only if the
+    text was one value with nothing after it.
+    """
+    df.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
+    tried = with_computed_once(df.withColumn("_sealed", sealed), "_value", value)
+    in_doubt = F.isnull("_value") & (F.octet_length(text) >= _SHORTEST_BEYOND_LIMITS)
+    second_opinion = F.parse_json(within_limits(F.when(in_doubt, F.make_valid_utf8(text)), keys))
+    settled = with_computed_once(tried, name, F.coalesce("_value", second_opinion))
+    return settled.withColumn("_refused", F.isnull("_value")).drop("_sealed", "_value")
+
+
 def _struct(names: Sequence[str], field_type: DataType) -> StructType:
     return StructType([StructField(name, field_type) for name in names])

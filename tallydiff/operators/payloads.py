@@ -13,6 +13,7 @@ from tallydiff.functions.json_values import (
     json_kind,
     string_fields,
     string_maps,
+    with_elements,
     with_json,
 )
 from tallydiff.functions.metrics import KEY
@@ -24,33 +25,30 @@ def split_payloads(payloads: DataFrame, key: str = KEY) -> DataFrame:
     """One row per element, and one with a ``reason`` per payload that is not a JSON array.
 
     An element has its zero-based ``pos``, its JSON ``kind``, the string it holds under ``key`` if
-    any, and its one-line JSON text in ``element``, with keys sorted and numbers exact up to 38
-    digits. A refused payload keeps its text in ``payload``, and its reason is ``empty``,
-    ``malformed`` or ``not_array``.
+    any, and its one-line JSON text in ``element``. A refused payload keeps its text in
+    ``payload``, and its reason is ``empty``, ``malformed`` or ``not_array``.
     """
-    parsed = with_json(payloads, "json", "payload")
-    listed = with_computed_once(parsed, "items", F.col("json").try_cast("array<variant>"))
-    refused = F.isnull("items")
+    refused = F.isnull("elements")
     reason = (
         F.when(is_blank("payload"), "empty")
         .when(F.isnull("json"), "malformed")
         .otherwise("not_array")
     )
-    checked = listed.select(
+    checked = with_elements(payloads, "payload").select(
         "payload_id",
-        "items",
+        "elements",
         F.when(refused, reason).alias("reason"),
         F.when(refused, F.col("payload")).alias("payload"),
     )
     return (
-        checked.select("*", F.posexplode_outer("items").alias("pos", "item"))
+        checked.select("*", F.posexplode_outer("elements").alias("pos", "found"))
         .where(F.isnotnull("pos") | F.isnotnull("reason"))
         .select(
             "payload_id",
             "pos",
-            json_kind(F.col("item")).alias("kind"),
-            string_fields(F.col("item"), [key])[key].alias(key),
-            F.to_json("item").alias("element"),
+            json_kind(F.col("found.item")).alias("kind"),
+            string_fields(F.col("found.item"), [key])[key].alias(key),
+            "found.element",
             "reason",
             "payload",
         )

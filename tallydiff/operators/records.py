@@ -50,7 +50,7 @@ def check_records(
         raise ValueError("Name at least one column to decode")
     require_distinct_names(columns)
     require_distinct_names([*records.columns, "record", "reason", "field_name"])
-    parsed = with_json(records, "_json", named(text))
+    parsed = with_json(records, "_json", named(text), columns)
     decoded = with_computed_once(parsed, "record", string_fields(F.col("_json"), columns))
     checked = with_computed_once(decoded, "_fault", _fault(named(text), columns))
     if strict:

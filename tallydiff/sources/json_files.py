@@ -1,9 +1,11 @@
 """Reading snapshots from JSON files as one ``body`` text per record."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydiff.functions.json_values import with_json
+from tallydiff.functions.json_values import with_elements
 from tallydiff.sources.text_files import read_lines, read_whole_files
 
 
@@ -18,19 +20,19 @@ def read_json_arrays(spark: SparkSession, pattern: str) -> DataFrame:
     One task parses a whole file, so a large snapshot has to come in many files. A file that is not
     a JSON array fails the read.
     """
-    files = with_json(read_whole_files(spark, pattern), "json", "text")
+    files = with_elements(read_whole_files(spark, pattern), "text")
     refuse = F.raise_error(F.concat(F.lit("Not a JSON array: "), "file_uri"))
-    items = F.coalesce(F.col("json").try_cast("array<variant>"), refuse)
-    return files.select("file_uri", F.explode(items).alias("item")).select(
-        "file_uri", F.to_json("item").alias("body")
-    )
+    return files.select("file_uri", F.explode(F.coalesce("elements.element", refuse)).alias("body"))
 
 
 def first_record_keys(spark: SparkSession, pattern: str) -> list[str]:
     """The keys, in their written order, of the first record of the first JSON array file."""
     first_record = F.get_json_object("text", "$[0]")
     keys = F.array_distinct(F.json_object_keys(first_record))
-    (found,) = read_whole_files(spark, pattern).agg(F.min_by(keys, "file_uri")).first()
+    files = read_whole_files(spark, pattern)
+    # Spark applies this condition to its list of files, so the others are never opened.
+    first_file = files.where(F.col("file_uri").endswith(urlsplit(min(files.inputFiles())).path))
+    (found,) = first_file.agg(F.first(keys)).first()
     if not found:
         raise ValueError(f"{pattern} has no first record to take the columns from; name them")
     return found
