@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallydiff.functions.metrics import FIELDS
+from tallydiff.functions.metrics import FIELDS, KEY
 from tallydiff.operators.long_form import check_entries
 from tallydiff.operators.payloads import split_payloads
 from tallydiff.operators.records import check_records, unpack_record
@@ -44,6 +44,7 @@ def ingest_payloads(payloads: DataFrame, output: str) -> DataFrame:
 
 def publish_snapshots(snapshots: DataFrame, output: str) -> DataFrame:
     """Write each ``report_date`` as its own folder of JSON lines and return the stored rows."""
-    snapshots.write.partitionBy("report_date").json(output)
+    # Ranges give each task few days, and a large day many tasks.
+    snapshots.repartitionByRange("report_date", KEY).write.partitionBy("report_date").json(output)
     stored = snapshots.sparkSession.read.schema(snapshots.schema).json(output, mode="FAILFAST")
     return stored.select(snapshots.columns)

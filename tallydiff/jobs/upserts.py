@@ -16,9 +16,9 @@ from tallydiff.sources.versioned import VersionedTable
 def roll_baseline(snapshot: DataFrame, store: str, batch: str) -> None:
     """Let a snapshot's rows replace those of their apps in the stored baseline."""
     table = VersionedTable(snapshot.sparkSession, store)
-    if batch in table.batches:
+    if batch in table:
         return
-    if table.batches:
+    if table.version:
         rows = replace_apps(snapshot, table.read().drop("action"))
     else:
         rows = snapshot.where(F.isnotnull(KEY)).distinct().withColumn("action", F.lit("inserted"))
@@ -37,11 +37,11 @@ def upsert_daily_metrics(reports: DataFrame, store: str, batch: str, year: int)
     app or day go to ``<store>/quarantine``.
     """
     quarantine = VersionedTable(reports.sparkSession, f"{store}/quarantine")
-    if batch not in quarantine.batches:
+    if batch not in quarantine:
         quarantine.commit(unusable_reports(reports, year), batch)
 
     table = _daily_table(reports.sparkSession, store)
-    if batch not in table.batches:
+    if batch not in table:
         rows = typed_reports(reports, year)
         touched = table.folders_overlapping(rows)
         if touched:

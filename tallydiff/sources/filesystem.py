@@ -26,6 +26,28 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def exists(self) -> bool:
+        """Whether there is anything at its path."""
+        return self._fs.exists(self._path)
+
+    def has(self, name: str) -> bool:
+        """Whether it holds an entry of this name."""
+        return self._fs.exists(self._make_path(self._path, name))
+
+    def size(self) -> int:
+        """The bytes in all files below it."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def sibling(self, suffix: str) -> str:
+        """A new hidden path beside it, which readers of the parent folder pass over."""
+        return f"{self._path.getParent()}/_{self._path.getName()}.{suffix}-{uuid4().hex[:12]}"
+
+    def move_to(self, path: str) -> None:
+        """Rename it to a path that does not exist yet."""
+        target = self._make_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"Cannot move {self._path} to {path}")
+
     def read_text(self, name: str) -> str:
         """The content of one of its files."""
         stream = self._fs.open(self._make_path(self._path, name))

@@ -1,34 +1,37 @@
 """A stored table that changes one whole batch at a time.
 
 Overwriting files in place can lose data when a job stops halfway. Here Spark writes each batch to
-a new folder under ``data/``, and a small file under ``commits/`` then names the batch and lists
-the folders that make up the table. Readers follow the newest commit, so they see the table before
-a batch or after it, and a job that is run again can see that its batch is already in.
+a new folder under ``data/``, and a small numbered file under ``commits/`` then names the batch and
+lists the folders that make up the table. Readers follow the newest commit, so they see the table
+before a batch or after it, and a job that is run again can see that its batch is already in.
 
-A table has one writer at a time, and opening it lists its commits, which suits thousands of batches
-but not millions. Nothing is ever deleted; :meth:`VersionedTable.unused_folders` tells a retention
-job what it may remove.
+A table has one writer at a time. Nothing is ever deleted; :meth:`VersionedTable.unused_folders`
+tells a retention job what it may remove.
 """
 
 import json
-from collections.abc import Collection
-from urllib.parse import quote, unquote
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallydiff.functions.columns import named
 from tallydiff.sources.filesystem import Folder
 
 _DAY = "stored_day"
+_FOLDERS_BEFORE_FOLDING = 8
 
 
 class VersionedTable:
     """The table at ``path`` as of the moment it is opened, plus this object's own commits.
 
-    With ``day_column``, a date or timestamp that is never null, the table is divided by day and a
-    batch reads and rewrites only the days it touches.
+    ``version`` is the number of its batches. With ``day_column``, a date or timestamp that is never
+    null, the table is divided by day and a batch reads and rewrites only the days it touches.
     """
 
     def __init__(
@@ -43,24 +46,29 @@ class VersionedTable:
         self._day_column = day_column
         self._format = file_format
         self._log = Folder(spark, f"{path}/commits")
-        self._commits = self._log.names()
+        self.version = self._count_commits()
 
-    @property
-    def batches(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._commits]
+    def __contains__(self, batch: str) -> bool:
+        return self.version_after(batch) is not None
+
+    def version_after(self, batch: str) -> int | None:
+        """The version that a batch led to, or None if it is not in."""
+        if self._log.has(_marker(batch)):
+            return int(self._log.read_text(_marker(batch)))
+        is_newest = self.version and self._read_commit(self.version)["batch"] == batch
+        return self.version if is_newest else None
 
     @property
     def folders(self) -> list[str]:
-        """The live folders, which together hold the table."""
-        return self._read_commit(-1)["folders"] if self._commits else []
+        """The live folders, oldest first, which together hold the table."""
+        return self._read_commit(self.version)["folders"] if self.version else []
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The whole table, now or as it was right after the batch ``as_of``."""
-        if not self._commits:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The whole table, now or as it was in an earlier ``version``."""
+        if not self.version:
             raise FileNotFoundError(f"No batch has been committed to {self._path}")
-        commit = self._read_commit(-1 if as_of is None else self.batches.index(as_of))
-        return self._load(commit["folders"], StructType.fromJson(commit["schema"]))
+        commit = self._read_commit(version or self.version)
+        return self._load(commit["folders"], commit)
 
     def folders_overlapping(self, rows: DataFrame) -> list[str]:
         """The live folders of the days in ``rows``; all of them if the table is not divided."""
@@ -70,23 +78,45 @@ class VersionedTable:
         days = rows.select(F.col(self._day_column).cast("date").cast("string")).distinct()
         # One short row per calendar day, however large the batch.
         touched = {f"{_DAY}={day}" for (day,) in days.collect()}
-        return [folder for folder in live if folder.rpartition("/")[2] in touched]
+        return [folder for folder in live if _day_of(folder) in touched]
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of some of the live folders."""
-        return self._load(folders, StructType.fromJson(self._read_commit(-1)["schema"]))
+        return self._load(folders, self._read_commit(self.version))
 
     def commit(self, rows: DataFrame, batch: str, replacing: Collection[str] = ()) -> None:
         """Add ``rows`` and retire the folders in ``replacing``, both or neither."""
-        if batch in self.batches:
+        if batch in self:
             raise ValueError(f"Batch {batch!r} is already in {self._path}")
-        kept = sorted(set(self.folders) - set(replacing))
-        content = {"schema": rows.schema.jsonValue(), "folders": kept + self._write(rows)}
-        if self._log.names() != self._commits:
+        folders = sorted(set(self.folders) - set(replacing)) + self._write(rows)
+        if self._log.has(_commit_name(self.version + 1)):
             raise RuntimeError(f"Another writer changed {self._path}; run batch {batch!r} again")
-        name = f"{len(self._commits):010d}-{quote(batch, safe='')}.json"
-        self._log.publish_text(name, json.dumps(content))
-        self._commits.append(name)
+        # The last writer may have stopped between its commit and its marker.
+        self._mark_newest()
+        content = {"batch": batch, "schema": rows.schema.jsonValue(), "folders": folders}
+        self._log.publish_text(_commit_name(self.version + 1), json.dumps(content))
+        self.version += 1
+        self._mark_newest()
+
+    def append(
+        self, rows: DataFrame, batch: str, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add ``rows`` unless the batch is already in, and keep the folders of each day few.
+
+        Small recent folders that have piled up are rewritten along with the batch, through
+        ``merge`` if given. A folder is rewritten only once the newer ones outweigh it. So a day has
+        logarithmically many folders, and a small batch leaves a large table alone.
+        """
+        if batch in self:
+            return
+        by_day = defaultdict(list)
+        for folder in self.folders:
+            by_day[_day_of(folder)].append(folder)
+        folded = [folder for folders in by_day.values() for folder in self._piled_up(folders)]
+        if folded:
+            rows = rows.unionByName(self.read_folders(folded))
+            rows = merge(rows) if merge else rows
+        self.commit(rows, batch, replacing=folded)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the newest commit does not need. Ask while no job is writing."""
@@ -94,19 +124,57 @@ class VersionedTable:
         present = Folder(self._spark, f"{self._path}/data").names()
         return [f"{self._path}/data/{name}" for name in present if name not in used]
 
-    def _read_commit(self, index: int) -> dict:
-        return json.loads(self._log.read_text(self._commits[index]))
-
-    def _load(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        paths = [f"{self._path}/data/{folder}" for folder in folders]
-        return self._spark.read.schema(schema).format(self._format).load(paths)
+    def _count_commits(self) -> int:
+        """Found by bisection, because listing a long log would slow down every batch."""
+        beyond = 1
+        while self._log.has(_commit_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._log.has(_commit_name(n)))
+
+    def _mark_newest(self) -> None:
+        if self.version:
+            marker = _marker(self._read_commit(self.version)["batch"])
+            if not self._log.has(marker):
+                self._log.publish_text(marker, str(self.version))
+
+    def _piled_up(self, folders: list[str]) -> list[str]:
+        if len(folders) < _FOLDERS_BEFORE_FOLDING:
+            return []
+        sizes = [Folder(self._spark, f"{self._path}/data/{name}").size() for name in folders]
+        for oldest in range(len(folders) - _FOLDERS_BEFORE_FOLDING + 1):
+            if sizes[oldest] <= sum(sizes[oldest + 1 :]):
+                return folders[oldest:]
+        return []
+
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self._log.read_text(_commit_name(version)))
+
+    def _load(self, folders: Collection[str], commit: dict) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
+        return reader.format(self._format).load([f"{self._path}/data/{name}" for name in folders])
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{len(self._commits):010d}-{uuid4().hex[:12]}"
+        folder = f"{self.version:010d}-{uuid4().hex[:12]}"
         target = f"{self._path}/data/{folder}"
         if self._day_column is None:
             rows.write.format(self._format).save(target)
             return [folder]
+        # Ranges give each task few days, and a large day many tasks.
+        first_other = next(name for name in rows.columns if name != self._day_column)
+        order = [_DAY, self._day_column, named(first_other)]
         dated = rows.withColumn(_DAY, F.col(self._day_column).cast("date"))
-        dated.write.partitionBy(_DAY).format(self._format).save(target)
+        ranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranged.write.partitionBy(_DAY).format(self._format).save(target)
         return [f"{folder}/{day}" for day in Folder(self._spark, target).names()]
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _marker(batch: str) -> str:
+    return f"batch={quote(batch, safe='')}"
+
+
+def _day_of(folder: str) -> str:
+    return folder.partition("/")[2]

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from tallydiff.plans.groups import latest_per_key
 from tallydiff.sources.versioned import VersionedTable
 
-_FOLDERS_BEFORE_FOLDING = 16
-
 
 class KeyedTable:
     """A batch writes only the rows that changed, and reading picks the newest row of each key.
 
-    Every so often the changes are folded together, which keeps reading cheap. With ``day_column``,
-    one of the keys, only the days that still change are folded.
+    Every so often recent changes are folded together, which keeps reading cheap. ``day_column``,
+    one of the keys, lets days that no longer change be left alone.
     """
 
     def __init__(
@@ -24,30 +22,14 @@ class KeyedTable:
         self._table = VersionedTable(spark, path, day_column)
         self._keys = list(keys)
 
-    @property
-    def exists(self) -> bool:
-        """Whether any batch has been written."""
-        return bool(self._table.batches)
-
     def upsert(self, changes: DataFrame, batch: str) -> None:
         """Store one new row per changed key, unless this batch is already in."""
-        earlier = self._table.batches
-        if batch in earlier:
-            return
-        rows = changes.withColumn("version", F.lit(len(earlier)))
-        folders = self._table.folders_overlapping(rows)
-        if len(folders) < _FOLDERS_BEFORE_FOLDING:
-            self._table.commit(rows, batch)
-        else:
-            folded = self._newest(rows.unionByName(self._table.read_folders(folders)))
-            self._table.commit(folded, batch, replacing=folders)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``matching``."""
-        rows = self._table.read()
-        if matching is not None:
-            rows = rows.join(matching.select(self._keys).distinct(), self._keys, "left_semi")
-        return self._newest(rows).drop("version")
+        rows = changes.withColumn("version", F.lit(self._table.version))
+        self._table.append(rows, batch, self._newest)
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._newest(self._table.read()).drop("version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, ["version"])
