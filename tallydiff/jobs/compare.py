@@ -21,7 +21,9 @@ class Comparison:
     """What to decode, how to match it, and what to derive and keep afterwards.
 
     The formula is applied before the filter, so the filter can use its column. With ``strict``,
-    an invalid record fails the run instead of being quarantined.
+    an invalid record fails the run instead of being quarantined. The filter reads fields as whole
+    numbers, as the formula does, so a comparison with any other text is never true; turn
+    ``numeric`` off to compare exact text.
     """
 
     columns: Sequence[str] = FIELDS
@@ -30,6 +32,7 @@ class Comparison:
     formula: str | None = None
     where: str | None = None
     strict: bool = False
+    numeric: bool = True
 
     def apply(self, current: DataFrame, base: DataFrame) -> DataFrame:
         """Compare two decoded snapshots."""
@@ -37,7 +40,7 @@ class Comparison:
         if self.formula is not None:
             compared = apply_formula(compared, self.formula)
         if self.where is not None:
-            compared = apply_where(compared, self.where)
+            compared = apply_where(compared, self.where, self.numeric)
         return compared
 
 

@@ -10,12 +10,27 @@ from tallydiff.sources.versioned import VersionedTable
 
 
 def count_files(
-    spark: SparkSession, pattern: str, output: str, names: str | None = None
+    spark: SparkSession,
+    pattern: str,
+    output: str,
+    names: str | None = None,
+    mode: str = "refuse",
+    allow_no_files: bool = False,
 ) -> DataFrame:
-    """Count the tokens of text files into ``word: count`` shards, and return those lines."""
+    """Count the tokens of text files into ``word: count`` shards, and return those lines.
+
+    An existing ``output`` is refused, or with the ``mode`` ``overwrite`` replaced as a whole. A
+    ``pattern`` that matches nothing is an error, unless ``allow_no_files`` says it may be empty.
+    """
     if not output:
         raise ValueError("An output path is required")
-    return write_lines(format_counts(count_tokens(read_lines(spark, pattern, names))), output)
+    try:
+        lines = read_lines(spark, pattern, names)
+    except FileNotFoundError:
+        if not allow_no_files:
+            raise
+        lines = spark.createDataFrame([], "line string")
+    return write_lines(format_counts(count_tokens(lines)), output, mode)
 
 
 def add_to_counts(lines: DataFrame, store: str, batch: str) -> None:
@@ -24,10 +39,10 @@ def add_to_counts(lines: DataFrame, store: str, batch: str) -> None:
     Only the new text and the stored counts are read. A batch that is already in is skipped.
     """
     table = _open(lines.sparkSession, store)
-    if batch in table.batches:
+    if batch in table:
         return
     counts = explode_tokens(lines).select(F.col("token").alias("word"), F.lit(1).alias("n"))
-    if table.batches:
+    if table.version:
         counts = counts.unionByName(table.read().select(parse_count_line("line")))
     merged = format_counts(counts.groupBy("word").agg(F.sum("n").alias("n")))
     table.commit(merged, batch, replacing=table.folders)
@@ -35,16 +50,17 @@ def add_to_counts(lines: DataFrame, store: str, batch: str) -> None:
 
 def read_counts(spark: SparkSession, store: str, as_of: str | None = None) -> DataFrame:
     """``word`` and ``n`` from the store, now or right after the batch ``as_of``."""
-    return _open(spark, store).read(as_of).select(parse_count_line("line"))
+    table = _open(spark, store)
+    return _counts(table, table.version if as_of is None else _version_after(table, as_of))
 
 
 def counts_around_batch(spark: SparkSession, store: str, batch: str) -> DataFrame:
     """Each stored word's count before a batch, what the batch added, and the count after it."""
-    batches = _open(spark, store).batches
-    position = batches.index(batch)
-    counts = read_counts(spark, store, batch).withColumn("n_before", F.lit(0))
-    if position > 0:
-        before = read_counts(spark, store, batches[position - 1]).withColumnRenamed("n", "n_before")
+    table = _open(spark, store)
+    version = _version_after(table, batch)
+    counts = _counts(table, version).withColumn("n_before", F.lit(0))
+    if version > 1:
+        before = _counts(table, version - 1).withColumnRenamed("n", "n_before")
         counts = counts.unionByName(before, allowMissingColumns=True)
     return counts.groupBy("word").agg(
         F.sum("n_before").alias("n_before"),
@@ -53,5 +69,15 @@ def counts_around_batch(spark: SparkSession, store: str, batch: str) -> DataFram
     )
 
 
+def _version_after(table: VersionedTable, batch: str) -> int:
+    if (version := table.version_after(batch)) is None:
+        raise ValueError(f"Batch {batch!r} has not been added")
+    return version
+
+
+def _counts(table: VersionedTable, version: int) -> DataFrame:
+    return table.read(version).select(parse_count_line("line"))
+
+
 def _open(spark: SparkSession, store: str) -> VersionedTable:
     return VersionedTable(spark, store, file_format="text")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, METRICS
-from tallydiff.jobs.compare import compare_sided_records
+from tallydiff.jobs.compare import Comparison, compare_sided_records
 from tallydiff.operators import compare
 from tallydiff.operators.expressions import apply_formula, apply_where
 from tallydiff.operators.long_form import widen_entries
@@ -28,6 +28,24 @@ WHERE c.side = 'current' AND b.side = 'base'
 """
 
 
+def snapshot_exception_report(
+    spark: SparkSession,
+    tables_dir: str,
+    derived: str = "gain=order_num-base_order_num",
+    condition: str = "where dau>base_dau and dau>100 and gain<0",
+) -> DataFrame:
+    """A stored report of the compared JSON records that pass a numeric formula and filter."""
+    records = spread(read_table(spark, tables_dir, "metric_records"))
+    comparison = Comparison(formula=derived, where=condition, numeric=True)
+    return compare_sided_records(records, scratch_path(spark, "exceptions"), comparison)
+
+
+SNAPSHOT_EXCEPTION_REPORT_SQL = f"""
+SELECT *, {number("order_num")} - {number("base_order_num")} AS gain FROM ({SNAPSHOT_COMPARE_SQL})
+WHERE {number("dau")} > {number("base_dau")} AND {number("dau")} > 100 AND gain < 0
+"""
+
+
 def snapshot_table_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two decoded snapshots side by side, matched by app."""
     return compare.compare_snapshots(*read_snapshots(spark, tables_dir))

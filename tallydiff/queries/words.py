@@ -12,8 +12,9 @@ from tallydiff.operators import counting
 from tallydiff.operators.custom import mapped
 from tallydiff.operators.reshape import flatten_list
 from tallydiff.plans.sizing import spread
-from tallydiff.plans.workspace import scratch_path
+from tallydiff.plans.workspace import materialize, scratch_path
 from tallydiff.queries.sql_parts import token_list
+from tallydiff.sources.filesystem import Folder
 from tallydiff.sources.stored_files import lay_out_files, stored_path
 from tallydiff.sources.tables import read_table
 from tallydiff.sources.text_files import TEXT_FILE_NAMES, read_lines, write_lines
@@ -34,6 +35,29 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_files(spark, _input_folder(spark, tables_dir), output, TEXT_FILE_NAMES)
 
 
+def word_count_rerun(
+    spark: SparkSession, tables_dir: str, grown_from: date = date(2024, 3, 1)
+) -> DataFrame:
+    """An output as first written, after a refused recount of the grown folder, and replaced."""
+    files = read_table(spark, tables_dir, "text_files")
+    is_old = F.col("modified_at") < grown_from
+    folder, output = scratch_path(spark, "input"), f"{scratch_path(spark, 'recount')}/counts"
+
+    def attempt(number: int, mode: str) -> DataFrame:
+        outcome = "replaced" if Folder(spark, output).exists() else "written"
+        try:
+            count_files(spark, folder, output, TEXT_FILE_NAMES, mode, allow_no_files=True)
+        except FileExistsError:
+            outcome = "refused"
+        lines = spark.read.text(output).select(F.lit(number), F.lit(outcome), "value")
+        return materialize(lines.toDF("attempt", "outcome", "line"), "attempt")
+
+    lay_out_files(files.where(is_old), f"{folder}/old")
+    first = attempt(1, "refuse")
+    lay_out_files(files.where(~is_old), f"{folder}/new")
+    return first.union(attempt(2, "refuse")).union(attempt(3, "overwrite"))
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact, case-sensitive count of every token."""
     return counting.count_tokens(_lines(spark, tables_dir))

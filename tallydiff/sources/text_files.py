@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydiff.plans.sizing import shuffle_partitions
+from tallydiff.sources.filesystem import Folder
 
 TEXT_FILE_NAMES = "*.{txt,txt.gz,txt.bz2}"
+OUTPUT_MODES = ("refuse", "overwrite")
 
 # Suffixes of the packed formats that can only be read from start to end.
 _UNSPLITTABLE = ["gz", "deflate", "zst", "lz4", "snappy"]
@@ -43,10 +45,29 @@ def read_whole_files(spark: SparkSession, pattern: str, names: str | None = None
     return files.withColumn("text", F.regexp_replace("text", r"\A\ufeff", ""))
 
 
-def write_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write one text column as a new folder of shards and return the ``line`` rows as stored."""
-    lines.write.text(path)
-    return lines.sparkSession.read.text(path).toDF("line")
+def write_lines(lines: DataFrame, path: str, mode: str = "refuse") -> DataFrame:
+    """Write one text column as a folder of shards and return the ``line`` rows as stored.
+
+    An existing ``path`` raises ``FileExistsError``, unless ``mode`` is ``overwrite`` and it holds
+    nothing but shards. The new ones are then written in full before they take the place of the old,
+    which are kept in a hidden folder beside it, ``_<name>.replaced-<id>``.
+    """
+    if mode not in OUTPUT_MODES:
+        raise ValueError(f"The output mode is one of {', '.join(OUTPUT_MODES)}, not {mode!r}")
+    spark = lines.sparkSession
+    output = Folder(spark, path)
+    if not output.exists():
+        lines.write.text(path)
+    elif mode == "refuse":
+        raise FileExistsError(f"{path} already exists")
+    elif not all(name.startswith("part-") for name in output.names()):
+        raise FileExistsError(f"{path} already exists and is not a folder of shards")
+    else:
+        draft = output.sibling("draft")
+        lines.write.text(draft)
+        output.move_to(output.sibling("replaced"))
+        Folder(spark, draft).move_to(path)
+    return spark.read.text(path).toDF("line")
 
 
 def _open(spark: SparkSession, pattern: str, names: str | None, whole_files: bool) -> DataFrame:
