@@ -1,20 +1,22 @@
 """Conversions between zoneless clock readings and the instants that watermarks need.
 
 A plain cast goes through the session's time zone, where daylight saving skips and repeats hours.
-These conversions count from the epoch instead, so results are the same in every zone.
+These conversions count from a fixed origin instead, so results are the same in every zone. Spark's
+first watermark is the epoch, and it drops whatever is not later. So the origin is the year 0, which
+moves every reading past the epoch by the same whole number of days.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
 def to_instant(reading: Column) -> Column:
-    """The instant at which a clock on UTC shows ``reading``."""
-    return F.timestamp_seconds((reading - F.expr(_EPOCH)).cast("decimal(20, 6)"))
+    """The instant that stands for ``reading``."""
+    return F.timestamp_seconds((reading - F.expr(_ORIGIN)).cast("decimal(20, 6)"))
 
 
 def to_reading(instant: Column) -> Column:
-    """What a clock on UTC shows at ``instant``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    """The reading that ``instant`` stands for."""
+    return F.expr(_ORIGIN) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -83,8 +83,7 @@ def stream_two_sided_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_table(spark, tables_dir, "metric_records")
     sink = _sink_for(messages, "two-sided")
     for inbox in replay(messages, "received_at"):
-        streams, history = _sides(inbox.stream()), _sides(inbox.so_far())
-        records.start_two_sided_compare(*streams, sink, history=history).awaitTermination()
+        records.start_two_sided_compare(*_sides(inbox.stream()), sink).awaitTermination()
     return records.read_two_sided_pairs(spark, sink.path)
 
 

@@ -1,13 +1,14 @@
 """Decoding and comparing a stream of JSON records.
 
-A record has ``record_id``, ``body`` and ``received_at``. It counts once, however often it is
-delivered.
+A record has ``record_id``, ``body`` and ``received_at``. It counts once, however often and however
+late it is delivered. The jobs keep no state but their tables, which are divided by day of arrival,
+and a batch reads only the days and times near its own records.
 """
 
 import json
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +16,14 @@ from tallydiff.functions.clock import to_instant
 from tallydiff.functions.metrics import BASE_PREFIX, FIELDS, KEY
 from tallydiff.operators.compare import compare_snapshots
 from tallydiff.operators.records import check_records, decode_records, unpack_record
-from tallydiff.plans.joins import HotKeys, find_hot_keys, salt_sides
+from tallydiff.operators.reshape import stack_sides
+from tallydiff.plans.joins import HotKeys, find_hot_keys, skew_join
 from tallydiff.sources.filesystem import Folder
 from tallydiff.sources.versioned import VersionedTable
 from tallydiff.streaming.sinks import Sink
 
 _HOT_KEYS_FILE = "hot_keys.json"
+_KEY_BUCKETS = 1024
 
 
 def start_ingest(records: DataFrame, sink: Sink) -> StreamingQuery:
@@ -31,108 +34,137 @@ def start_ingest(records: DataFrame, sink: Sink) -> StreamingQuery:
         invalid = checked.where(F.isnotnull("reason")).drop("record")
         for name, rows in {"accepted": unpack_record(valid), "quarantined": invalid}.items():
             table = open_output(checked.sparkSession, sink.path, name)
-            if batch not in table.batches:
-                table.commit(_unseen_messages(rows, table), batch)
+            table.append(_unseen_messages(rows, table), batch)
 
     return sink.start_batches(check_records(records), store)
 
 
 def start_compare_with_base(current: DataFrame, base: DataFrame, sink: Sink) -> StreamingQuery:
-    """Match each valid record with a decoded ``base`` and append to the table ``compared``."""
+    """Match each valid record with a decoded ``base`` and append to the table ``compared``.
+
+    The first start stores the base, sorted by a hash of the app, and finds its hot apps. Later
+    starts use that copy. A batch reads only the parts of it that can hold its apps.
+    """
+    hot_base = _prepare_base(base, f"{sink.path}/base")
 
     def store(decoded: DataFrame, batch: str) -> None:
-        table = open_output(decoded.sparkSession, sink.path, "compared")
-        if batch not in table.batches:
-            compared = compare_snapshots(_unseen_messages(decoded, table), base)
-            table.commit(compared, batch)
+        spark = decoded.sparkSession
+        buckets = [bucket for (bucket,) in decoded.select(_key_bucket()).distinct().collect()]
+        is_wanted = f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        wanted = VersionedTable(spark, f"{sink.path}/base").read().where(is_wanted).drop("_bucket")
+        table = open_output(spark, sink.path, "compared")
+        fresh = _unseen_messages(decoded, table)
+        table.append(compare_snapshots(fresh, wanted, hot_base=hot_base), batch)
 
-    decoded = decode_records(current.select("record_id", "received_at", "body"))
-    return sink.start_batches(decoded, store)
-
-
-def open_output(spark: SparkSession, path: str, name: str) -> VersionedTable:
-    """One of the tables that the two jobs above keep under their sink's ``path``."""
-    return VersionedTable(spark, f"{path}/{name}", day_column="received_at")
+    return sink.start_batches(_decoded(current), store)
 
 
 def start_two_sided_compare(
-    current: DataFrame,
-    base: DataFrame,
-    sink: Sink,
-    within: timedelta = timedelta(hours=1),
-    disorder: timedelta = timedelta(minutes=10),
-    history: tuple[DataFrame, DataFrame] | None = None,
+    current: DataFrame, base: DataFrame, sink: Sink, within: timedelta = timedelta(hours=1)
 ) -> StreamingQuery:
     """Pair the records of an app that two streams received ``within`` a span of each other.
 
-    The streams must come in order of ``received_at``, give or take ``disorder``. State older than
-    that and ``within`` is dropped.
-
-    A stream join keeps all records of a key in one task. Give past current and base records as
-    ``history`` on the first start, and the apps that are hot there are split across tasks.
+    The streams may come in any order. Each batch is matched with itself and with the stored records
+    around its times, and an app is split across tasks in whichever batch it is hot.
     """
-    left, right, salts = salt_sides(
-        _join_side(current, "", disorder),
-        _join_side(base, BASE_PREFIX, disorder).withColumn(KEY, F.col(BASE_PREFIX + KEY)),
-        [KEY],
-        *_pinned_hot_keys(Folder(current.sparkSession, sink.path), history),
-    )
-    received, base_received = F.col("received"), F.col(BASE_PREFIX + "received")
-    is_close = base_received.between(received - F.lit(within), received + F.lit(within))
-    same_key = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in (KEY, *salts)]
-    pairs = (
-        left.alias("l")
-        .join(right.alias("r"), [*same_key, is_close])
-        .select(
-            "record_id",
-            BASE_PREFIX + "record_id",
-            *(f"l.{name}" for name in FIELDS),
-            *(BASE_PREFIX + name for name in FIELDS),
-        )
-    )
-    return sink.start_appending(pairs)
+
+    def store(decoded: DataFrame, batch: str) -> None:
+        seen, pairs = (open_output(decoded.sparkSession, sink.path, n) for n in ("seen", "pairs"))
+        if batch in seen:
+            return
+        fresh = _unseen_messages(decoded, seen).persist()
+        try:
+            # The pairs go first, so that a repeat of the batch still finds its records fresh.
+            pairs.append(_close_pairs(fresh, _stored_near(decoded, seen, within), within), batch)
+            seen.append(fresh, batch)
+        finally:
+            fresh.unpersist()
+
+    return sink.start_batches(stack_sides(_decoded(current), _decoded(base)), store)
 
 
 def read_two_sided_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The pairs found so far: both record ids, the current fields and the prefixed base fields."""
-    ids = [f"{prefix}record_id bigint" for prefix in ("", BASE_PREFIX)]
-    fields = [f"{prefix}{name} string" for prefix in ("", BASE_PREFIX) for name in FIELDS]
-    return spark.read.schema(", ".join(ids + fields)).parquet(f"{path}/rows")
+    return open_output(spark, path, "pairs").read().drop("received_at")
 
 
-def _unseen_messages(messages: DataFrame, table: VersionedTable) -> DataFrame:
-    """One copy of each message whose ``record_id`` is not yet in a table divided by arrival.
+def open_output(spark: SparkSession, path: str, name: str) -> VersionedTable:
+    """One of the tables that the jobs above keep under their sink's ``path``."""
+    return VersionedTable(spark, f"{path}/{name}", day_column="received_at")
+
+
+def _decoded(records: DataFrame) -> DataFrame:
+    return decode_records(records.select("record_id", "received_at", "body"))
+
+
+def _stored_near(
+    messages: DataFrame, table: VersionedTable, reach: timedelta = timedelta(0)
+) -> DataFrame:
+    """The stored rows from ``reach`` before the first message to ``reach`` after the last.
 
-    Copies share their ``received_at``, so only the matching days and times of the table are read.
-    A copy is caught however late it comes, without any state that grows with the stream.
+    Days that are not within reach of any message are left out.
     """
-    fresh = messages.distinct()
-    folders = table.folders_overlapping(messages)
-    if not folders:
-        return fresh
-    earliest = messages.agg(F.min("received_at")).scalar()
-    stored = table.read_folders(folders).where(F.col("received_at") >= earliest)
-    return fresh.join(stored.select("record_id").distinct(), "record_id", "left_anti")
+    if not table.version:
+        return messages.limit(0)
+    received = F.col("received_at")
+    earliest, latest = received - F.lit(reach), received + F.lit(reach)
+    days = F.explode(F.sequence(earliest.cast("date"), latest.cast("date"))).alias("received_at")
+    span = (messages.agg(end).scalar() for end in (F.min(earliest), F.max(latest)))
+    stored = table.read_folders(table.folders_overlapping(messages.select(days)))
+    return stored.where(received.between(*span))
 
 
-def _join_side(records: DataFrame, prefix: str, disorder: timedelta) -> DataFrame:
-    record_id, received = prefix + "record_id", prefix + "received"
+def _unseen_messages(messages: DataFrame, table: VersionedTable) -> DataFrame:
+    """One copy of each message that is not yet in a table. Copies share their ``received_at``."""
+    stored_ids = _stored_near(messages, table).select("record_id").distinct()
+    return messages.distinct().join(stored_ids, "record_id", "left_anti")
+
+
+def _close_pairs(fresh: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs with a fresh record, which looks for partners in its own and the adjoining spans."""
+    record, side = F.struct("record_id", "received_at", *FIELDS), F.col("side")
+    seconds = F.unix_seconds(to_instant(F.col("received_at")))
+    span = F.floor(seconds / (int(within.total_seconds()) + 1))
+    seekers = fresh.select(
+        KEY,
+        F.explode(F.sequence(span - 1, span + 1)).alias("span"),
+        F.when(side == "current", "base").otherwise("current").alias("side"),
+        record.alias("seeker"),
+    )
+    # Two fresh records would find each other, so of those only the base ones can be found.
+    partners = stored.unionByName(fresh.where(side == "base")).select(
+        KEY, span.alias("span"), "side", record.alias("partner")
+    )
+
+    def of_side(name: str) -> Column:
+        return F.when(side == name, F.col("partner")).otherwise(F.col("seeker"))
+
+    now, before = of_side("current"), of_side("base")
+    gap = F.abs(F.col("seeker.received_at") - F.col("partner.received_at"))
     return (
-        decode_records(records)
+        skew_join(seekers, partners, [KEY, "span", "side"])
+        .where(gap <= F.lit(within))
         .select(
-            *(F.col(name).alias(prefix + name) for name in ("record_id", *FIELDS)),
-            to_instant(F.col("received_at")).alias(received),
+            now["record_id"].alias("record_id"),
+            before["record_id"].alias(BASE_PREFIX + "record_id"),
+            *(now[name].alias(name) for name in FIELDS),
+            *(before[name].alias(BASE_PREFIX + name) for name in FIELDS),
+            now["received_at"].alias("received_at"),
         )
-        .withWatermark(received, f"{disorder.total_seconds()} seconds")
-        .dropDuplicates([record_id, received])
     )
 
 
-def _pinned_hot_keys(folder: Folder, history: tuple[DataFrame, DataFrame] | None) -> list[HotKeys]:
-    """Each side's hot keys. They shape the join's state, so a restart must use the same ones."""
-    if _HOT_KEYS_FILE not in folder.names():
-        found = [{}, {}]
-        if history is not None:
-            found = [find_hot_keys(decode_records(side), [KEY]) for side in history]
-        folder.publish_text(_HOT_KEYS_FILE, json.dumps([list(hot.items()) for hot in found]))
-    return [dict(pairs) for pairs in json.loads(folder.read_text(_HOT_KEYS_FILE))]
+def _key_bucket() -> Column:
+    return F.pmod(F.hash(KEY), F.lit(_KEY_BUCKETS))
+
+
+def _prepare_base(base: DataFrame, path: str) -> HotKeys:
+    """Store the base and its hot keys unless that has been done, and return those keys."""
+    table, folder = VersionedTable(base.sparkSession, path), Folder(base.sparkSession, path)
+    if not table.version:
+        bucketed = base.withColumns({"_bucket": _key_bucket(), "_row": F.xxhash64("*")})
+        ranged = bucketed.repartitionByRange("_bucket", "_row").sortWithinPartitions("_bucket")
+        table.commit(ranged.drop("_row"), "base")
+    if not folder.has(_HOT_KEYS_FILE):
+        folder.publish_text(_HOT_KEYS_FILE, json.dumps([*find_hot_keys(base, [KEY]).items()]))
+    return dict(json.loads(folder.read_text(_HOT_KEYS_FILE)))

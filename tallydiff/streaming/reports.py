@@ -1,17 +1,18 @@
 """Each app's newest reported day beside the one before, kept current from a stream of reports.
 
-The stored table is the only state: two reports per app. That is enough, because a day that has
-dropped to third place can never come back, whatever arrives later and in whichever order.
+A batch stores the two newest days of each app it mentions, without reading what is there, and the
+stored rows are merged when they are read or folded. Two reports per app are enough, because a day
+that has dropped to third place can never come back, whatever arrives later and in whichever order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydiff.functions.metrics import BASE_PREFIX, KEY, METRICS
 from tallydiff.operators.reports import latest_reports, typed_reports
 from tallydiff.plans.groups import top_per_group
-from tallydiff.streaming.keyed_table import KeyedTable
+from tallydiff.sources.versioned import VersionedTable
 from tallydiff.streaming.sinks import Sink
 
 
@@ -20,39 +21,31 @@ def start_latest_compare(reports: DataFrame, sink: Sink, year: int) -> Streaming
 
     def store(typed: DataFrame, batch: str) -> None:
         table = _table(typed.sparkSession, sink.path)
-        if table.exists:
-            known = table.read(matching=typed).select(KEY, F.inline(F.array("newest", "previous")))
-            typed = typed.unionByName(known.where(F.isnotnull("report_date")))
-        table.upsert(_two_newest_days(typed), batch)
+        table.append(_two_newest_days(typed), batch, merge=_two_newest_days)
 
     return sink.start_batches(typed_reports(reports, year), store)
 
 
 def read_latest_compare(spark: SparkSession, path: str) -> DataFrame:
     """Per app: its newest day and metrics, then the previous reported ones or nulls."""
-    return (
-        _table(spark, path)
-        .read()
-        .select(
-            KEY,
-            *(F.col("newest")[name].alias(name) for name in ("report_date", *METRICS)),
-            F.col("previous.report_date").alias("base_date"),
-            *(F.col("previous")[name].alias(BASE_PREFIX + name) for name in METRICS),
-        )
-    )
 
+    def at_place(place: int, name: str) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col(name)))
 
-def _two_newest_days(typed: DataFrame) -> DataFrame:
-    report = F.struct(*(name for name in typed.columns if name != KEY))
     return (
-        top_per_group(latest_reports(typed), [KEY], [F.desc("report_date")], 2)
+        _two_newest_days(_table(spark, path).read())
         .groupBy(KEY)
         .agg(
-            F.max(F.when(F.col("place") == 1, report)).alias("newest"),
-            F.max(F.when(F.col("place") == 2, report)).alias("previous"),
+            *(at_place(1, name).alias(name) for name in ("report_date", *METRICS)),
+            at_place(2, "report_date").alias("base_date"),
+            *(at_place(2, name).alias(BASE_PREFIX + name) for name in METRICS),
         )
     )
 
 
-def _table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/latest", [KEY])
+def _two_newest_days(typed: DataFrame) -> DataFrame:
+    return top_per_group(latest_reports(typed), [KEY], [F.desc("report_date")], 2)
+
+
+def _table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{path}/latest")

@@ -3,20 +3,27 @@
 import json
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tallydiff.functions.metrics import FIELDS
+from tallydiff.plans import joins
+from tallydiff.sources import versioned
 from tallydiff.sources.tables import SCHEMAS
 from tallydiff.sources.versioned import VersionedTable
-from tallydiff.streaming import keyed_table, records, reports, word_counts
+from tallydiff.streaming import records, reports, word_counts
 from tallydiff.streaming.inbox import Inbox, replay
+from tallydiff.streaming.keyed_table import KeyedTable
 from tallydiff.streaming.sinks import Sink
-from tests.support import assert_same_rows, frame, stop_at_commit, tuples
+from tests.support import assert_same_rows, frame, largest_partition_share, stop_at_commit, tuples
+
+START = datetime(2024, 3, 10)
+EPOCH = (datetime(1970, 1, 1) - START) // timedelta(minutes=1)
 
 
 def at(minutes):
-    return datetime(2024, 3, 10) + timedelta(minutes=minutes)
+    return START + timedelta(minutes=minutes)
 
 
 def line(text, written=0, arrived=0):
@@ -44,8 +51,21 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def sink(tmp_path):
-    return Sink(f"{tmp_path}/job", state_partitions=2)
+def sink(request, tmp_path):
+    return Sink(f"{tmp_path}/job", state_partitions=getattr(request, "param", 2))
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The folders of stored tables that are read from now on."""
+    noted, load = [], VersionedTable._load
+
+    def noting_load(table, folders, commit):
+        noted.extend(folders)
+        return load(table, folders, commit)
+
+    monkeypatch.setattr(VersionedTable, "_load", noting_load)
+    return noted
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
@@ -94,6 +114,14 @@ def test_hourly_counts_keep_lines_on_the_edge_and_free_finished_hours(spark, del
     assert_same_rows(aside, zip(["future", "late", "undated"]))
 
 
+def test_hourly_counts_at_and_before_the_epoch(spark, deliver, sink):
+    for minutes in (EPOCH - 9001, EPOCH - 1, EPOCH):
+        lines = deliver("text_lines", line("a", minutes, minutes))
+        word_counts.start_hourly_counts(lines, sink).awaitTermination()
+    expected = [(at(EPOCH - minutes), "a", 1) for minutes in (9060, 60, 0)]
+    assert_same_rows(word_counts.read_hourly_counts(spark, sink.path), expected)
+
+
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_ingest_stores_each_message_once_however_late_its_copy(spark, deliver, sink, moment):
     def run(*rows):
@@ -122,34 +150,71 @@ def test_comparing_with_a_base_resumes_after_a_stop(spark, deliver, sink):
     assert_same_rows(compared.select("record_id"), zip([1, 1, 3, 3]))
 
 
-def test_two_sides_match_across_restarts_while_the_hot_keys_change(spark, deliver, sink):
+def test_the_base_is_stored_and_sketched_once(spark, deliver, sink, as_if_large):
+    base = frame(spark, [("a", "1")] * 50 + [("b", "2")], "base_snapshot")
+    with (
+        patch.object(records, "find_hot_keys", wraps=joins.find_hot_keys) as at_start,
+        patch.object(joins, "find_hot_keys", wraps=joins.find_hot_keys) as per_batch,
+    ):
+        for number, given in enumerate([base, base.limit(0)]):
+            stream = deliver("metric_records", record(number, 0))
+            records.start_compare_with_base(stream, given, sink).awaitTermination()
+    assert at_start.call_count == 1
+    assert all("record_id" in call.args[0].columns for call in per_batch.call_args_list)
+    assert records.open_output(spark, sink.path, "compared").read().count() == 100
+
+
+@pytest.fixture
+def match_sides(spark, deliver, sink):
     def run(*rows):
-        history = sides(frame(spark, rows, "metric_records"))
         streams = sides(deliver("metric_records", *rows))
-        records.start_two_sided_compare(*streams, sink, history=history).awaitTermination()
+        records.start_two_sided_compare(*streams, sink).awaitTermination()
+        return records.read_two_sided_pairs(spark, sink.path).select("record_id", "base_record_id")
 
-    run(*(record(i, 0) for i in range(5)), record(10, 60, "b", "base"))
-    run(
+    return run
+
+
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_two_sides_match_across_a_stop(match_sides, moment):
+    with stop_at_commit(moment):
+        match_sides(*(record(i, 0) for i in range(5)), record(9, 0, "b"), record(10, 60, "b", "base"))
+    pairs = match_sides(
         record(10, 60, "b", "base"),
         record(11, 60, "a", "base"),
         record(12, 61, "a", "base"),
         record(13, 120, "b"),
         record(14, 121, "b"),
     )
-    pairs = records.read_two_sided_pairs(spark, sink.path).select("record_id", "base_record_id")
-    assert_same_rows(pairs, [*((i, 11) for i in range(5)), (13, 10)])
+    assert_same_rows(pairs, [*((i, 11) for i in range(5)), (9, 10), (13, 10)])
 
 
-def test_the_state_of_the_two_sided_match_does_not_grow(spark, deliver, sink):
-    def state_after(day):
-        pair = record(2 * day, 1440 * day), record(2 * day + 1, 1440 * day, side="base")
-        query = records.start_two_sided_compare(*sides(deliver("metric_records", *pair)), sink)
-        query.awaitTermination()
-        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+def test_two_sides_match_at_and_before_the_epoch_and_in_any_order(match_sides):
+    times = [0, EPOCH, EPOCH - 10_000]
+    match_sides(*(record(i, minutes) for i, minutes in enumerate(times)))
+    pairs = match_sides(*(record(10 + i, t - 30, side="base") for i, t in enumerate(times)))
+    assert_same_rows(pairs, [(0, 10), (1, 11), (2, 12)])
+
 
-    _, second, third = map(state_after, range(3))
-    assert third == second
-    assert records.read_two_sided_pairs(spark, sink.path).count() == 3
+@pytest.mark.parametrize("sink", [8], indirect=True)
+def test_an_app_that_turns_hot_after_a_restart_is_split(match_sides, as_if_large):
+    shares = []
+
+    def measured_join(*arguments):
+        joined = joins.skew_join(*arguments)
+        shares.append(largest_partition_share(joined))
+        return joined
+
+    match_sides(*(record(-i, 0, f"quiet{i}") for i in range(2, 50)), record(-1, 0, side="base"))
+    with patch.object(records, "skew_join", measured_join):
+        assert match_sides(*(record(i, 1) for i in range(600))).count() == 600
+    assert max(shares) < 1 / 2
+
+
+def test_a_two_sided_batch_reads_only_the_days_near_it(match_sides, folders_read):
+    for day in (0, 5, 5):
+        folders_read.clear()
+        match_sides(record(day, 1440 * day + 600))
+    assert {folder.partition("=")[2] for folder in folders_read} == {"2024-03-15"}
 
 
 def test_latest_days_follow_late_and_corrected_reports(spark, deliver, sink):
@@ -166,14 +231,22 @@ def test_latest_days_follow_late_and_corrected_reports(spark, deliver, sink):
     assert_same_rows(latest, [(date(2024, 3, 5), 2, date(2024, 3, 3), 5)])
 
 
+def test_a_batch_of_one_app_reads_none_of_the_stored_apps(spark, deliver, sink, folders_read):
+    for apps in (500, 1):
+        rows = [(i, str(i), "1", None, None, f"030{apps % 9}", at(0)) for i in range(apps)]
+        reports.start_latest_compare(deliver("app_reports", *rows), sink, 2024).awaitTermination()
+    assert not folders_read
+    assert reports.read_latest_compare(spark, sink.path).dropna(subset="base_date").count() == 1
+
+
 def test_a_keyed_table_folds_its_changes_without_losing_any(spark, sink, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_FOLDERS_BEFORE_FOLDING", 2)
-    table = keyed_table.KeyedTable(spark, sink.path, ["key"])
-    for step in range(4):
+    monkeypatch.setattr(versioned, "_FOLDERS_BEFORE_FOLDING", 3)
+    table = KeyedTable(spark, sink.path, ["key"])
+    for step in range(5):
         changes = frame(spark, [(-1, -step), (step, 0)], "key int, value int")
         table.upsert(changes, f"step {step}")
-    assert_same_rows(table.read(), [(-1, -3), (0, 0), (1, 0), (2, 0), (3, 0)])
-    assert len(VersionedTable(spark, sink.path).unused_folders()) == 2
+    assert_same_rows(table.read(), [(-1, -4), *((step, 0) for step in range(5))])
+    assert len(VersionedTable(spark, sink.path).unused_folders()) == 3
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
