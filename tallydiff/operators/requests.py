@@ -10,6 +10,8 @@ large baseline that many requests share is not shuffled once per request. The re
 shared payload are salted across tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,20 +43,22 @@ class RequestBatch:
 
         The other statuses, in order of precedence, are ``missing_payload``, ``malformed``,
         ``empty_current``, ``no_key``, ``name_clash`` and ``bad_record``. Pairs are counted from
-        the records per key, without being formed.
+        the records per key, without being formed, and once for all requests of the same payloads.
         """
-        per_key = self._records().groupBy("payload_id", KEY).agg(F.count("*").alias("item"))
-        sizes = {
-            "n_curr": F.max("n_curr"),
-            "n_base": F.max("n_base"),
-            "n_pairs": F.coalesce(F.sum(F.col("current") * F.col("base")), F.lit(0)),
-        }
+        payload_ids = ["curr_payload_id", "base_payload_id"]
+        requests = materialize(
+            self._requests.select("request_id", "status", *payload_ids, "n_curr", "n_base"), "status"
+        )
         is_ok = F.col("status") == "ok"
-        return (
-            self._match(self._requests, per_key, "left")
-            .groupBy("request_id", "status")
-            .agg(*(F.when(is_ok, size).alias(name) for name, size in sizes.items()))
+        comparisons = requests.where(is_ok).drop("request_id").distinct()
+        per_key = self._records().groupBy("payload_id", KEY).agg(F.count("*").alias("item"))
+        pairs = (
+            self._match(comparisons, per_key)
+            .groupBy(payload_ids)
+            .agg(F.sum(F.col("current") * F.col("base")).alias("n_pairs"))
         )
+        sizes = (F.when(is_ok, F.zeroifnull(n)).alias(n) for n in ("n_curr", "n_base", "n_pairs"))
+        return skew_join(requests, pairs, payload_ids, "left").select("request_id", "status", *sizes)
 
     def compared_fields(self) -> DataFrame:
         """The pairs of all good requests in long form, since each request has its own columns.
@@ -66,7 +70,7 @@ class RequestBatch:
         current, base = F.col("current.fields")[name], F.col("base.fields")[name]
         both_values = F.stack(F.lit(2), name, current, base_name(name), base)
         return (
-            self._match(self._good, self._records(), "inner")
+            self._match(self._good, self._records(), _own_columns)
             .withColumn("name", F.explode("columns"))
             .select(*_pair_ids(), both_values.alias("column_name", "column_value"))
         )
@@ -77,7 +81,7 @@ class RequestBatch:
         Requests listed by :meth:`unusable_expressions` give no rows.
         """
         usable = check_expressions(self._good).where(F.isnull("problem"))
-        pairs = self._match(usable, self._records(), "inner")
+        pairs = self._match(usable, self._records(), _own_columns)
         return evaluate_expressions(pairs).select(*_pair_ids(), KEY, "result")
 
     def unusable_expressions(self) -> DataFrame:
@@ -105,17 +109,24 @@ class RequestBatch:
             F.col("base.n").alias("n_base"),
         )
 
-    def _match(self, requests: DataFrame, items: DataFrame, how: str) -> DataFrame:
-        """Join each request with its payloads' ``current`` and ``base`` items that share a key."""
-        current_is_shorter = F.zeroifnull("n_curr") <= F.zeroifnull("n_base")
+    def _match(
+        self, requests: DataFrame, items: DataFrame, trim: Callable[[str], Column] = F.col
+    ) -> DataFrame:
+        """Join good requests with their payloads' ``current`` and ``base`` items that share a key.
+
+        ``trim`` reduces an item to what its request needs, before it is shuffled a second time.
+        """
+        current_is_shorter = F.col("n_curr") <= F.col("n_base")
 
         def choose(if_shorter: str, otherwise: str) -> Column:
             return F.when(current_is_shorter, F.col(if_shorter)).otherwise(F.col(otherwise))
 
         shorter = choose("curr_payload_id", "base_payload_id")
         longer = choose("base_payload_id", "curr_payload_id")
-        probes = self._look_up(requests, shorter, items.withColumnRenamed("item", "probe"), how)
-        pairs = self._look_up(probes, longer, items.withColumnRenamed("item", "partner"), how, KEY)
+        probes = self._look_up(requests, shorter, items.withColumnRenamed("item", "probe"), "inner")
+        probes = probes.withColumn("probe", trim("probe"))
+        partners = items.withColumnRenamed("item", "partner")
+        pairs = self._look_up(probes, longer, partners, "inner", KEY)
         return pairs.withColumns(
             {"current": choose("probe", "partner"), "base": choose("partner", "probe")}
         )
@@ -132,7 +143,8 @@ class RequestBatch:
 def _parse(payloads: DataFrame) -> DataFrame:
     """Each payload's ``records``, their number, its ``columns`` and its ``complete_keys``.
 
-    A key is complete if every element is an object that holds a string under it.
+    A key is complete if every element is an object that holds a string under it. Only those can be
+    compared, so the records keep no others.
     """
 
     def string_keys(record: Column) -> Column:
@@ -143,15 +155,26 @@ def _parse(payloads: DataFrame) -> DataFrame:
     complete_keys = F.aggregate(
         "records", string_keys(first), lambda keys, r: F.array_intersect(keys, string_keys(r))
     )
-    return with_records(payloads.where(F.isnotnull("payload"))).select(
+
+    def comparable(record: Column) -> Column:
+        return F.map_filter(record, lambda key, _: F.array_contains("complete_keys", key))
+
+    parsed = with_records(payloads.where(F.isnotnull("payload")))
+    return with_computed_once(parsed, "complete_keys", complete_keys).select(
         "payload_id",
-        "records",
+        F.transform("records", comparable).alias("records"),
         F.array_size("records").cast("bigint").alias("n"),
         F.map_keys(first).alias("columns"),
-        complete_keys.alias("complete_keys"),
+        "complete_keys",
     )
 
 
+def _own_columns(item: str) -> Column:
+    """A record without the fields that its request does not compare."""
+    fields = F.map_filter(F.col(item)["fields"], lambda name, _: F.array_contains("columns", name))
+    return F.col(item).withField("fields", fields)
+
+
 def _status() -> Column:
     """A request's status, from the summaries ``curr`` and ``base`` of its payloads."""
     columns = F.col("curr.columns")
