@@ -3,12 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydiff.functions.metrics import BASE_PREFIX, FIELDS, KEY
 from tallydiff.jobs.compare import Comparison, compare_json_snapshots, run_requests
+from tallydiff.jobs.consolidate import consolidate_snapshot
+from tallydiff.jobs.history import add_to_history, snapshot_as_known
 from tallydiff.jobs.upserts import roll_baseline, upsert_daily_metrics
 from tallydiff.jobs.word_count import add_to_counts, count_files
 from tallydiff.queries import (
@@ -24,7 +27,7 @@ from tallydiff.queries import (
 from tallydiff.session import build_session
 from tallydiff.sources.json_files import first_record_keys, read_json_arrays, read_json_lines
 from tallydiff.sources.tables import REPORT_YEAR, SCHEMAS
-from tallydiff.sources.text_files import read_lines
+from tallydiff.sources.text_files import OUTPUT_MODES, read_lines
 from tallydiff.streaming import word_counts
 from tallydiff.streaming.inbox import Inbox
 from tallydiff.streaming.records import start_ingest
@@ -59,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _take_positional_paths(parser, options)
     try:
         options.run(build_session(f"tallydiff {options.command}"), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
@@ -87,16 +90,31 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--input", help="file, folder or glob to read")
     count.add_argument("--output", help="new folder for the counts")
     count.add_argument("--names", help="glob that file names must match, such as '*.txt'")
+    count.add_argument(
+        "--mode", choices=OUTPUT_MODES, default="refuse", help="what to do if the output exists"
+    )
 
     for update in (
         command("add-counts", _add_counts),
         command("roll-baseline", _roll_baseline),
         command("add-reports", _add_reports),
+        command("add-history", _add_history),
     ):
         update.add_argument("input", help="file, folder or glob with the new batch")
         update.add_argument("store", help="folder of the stored table")
         update.add_argument("--batch", required=True, help="name under which it is applied once")
 
+    recall = command("recall", _recall)
+    recall.add_argument("store", help="folder of the history")
+    recall.add_argument("day", type=date.fromisoformat, help="such as 2024-03-01")
+    recall.add_argument("moment", type=datetime.fromisoformat, help="such as 2024-03-02T08:00")
+    recall.add_argument("output", help="new folder for the JSON lines")
+
+    consolidate = command("consolidate", _consolidate)
+    consolidate.add_argument("records", help="Parquet table of wide JSON records")
+    consolidate.add_argument("entries", help="Parquet table of long-form entries")
+    consolidate.add_argument("output", help="new folder for the snapshot and the quarantines")
+
     compare = command("compare", _compare)
     compare.add_argument("current")
     compare.add_argument("base")
@@ -115,7 +133,13 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--key", nargs="+", default=[KEY])
     compare.add_argument("--prefix", default=BASE_PREFIX)
     compare.add_argument("--formula", help="such as 'z=dau+base_dau'")
-    compare.add_argument("--where", help="such as 'where order_num=base_order_num'")
+    compare.add_argument("--where", help="such as 'where dau>base_dau and dau>100'")
+    compare.add_argument(
+        "--numeric",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether the filter reads fields as whole numbers (the default) or as exact text",
+    )
     compare.add_argument("--strict", action="store_true", help="fail on any invalid record")
 
     batch = command("compare-requests", _compare_requests)
@@ -149,7 +173,7 @@ def _take_positional_paths(parser: argparse.ArgumentParser, options: argparse.Na
 
 def _word_count(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the words of text files into 'word: count' files."""
-    count_files(spark, options.input, options.output, options.names)
+    count_files(spark, options.input, options.output, options.names, options.mode)
 
 
 def _add_counts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,13 +192,35 @@ def _add_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     upsert_daily_metrics(reports, options.store, options.batch, REPORT_YEAR)
 
 
+def _add_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge app reports in Parquet into the stored history of all their versions."""
+    add_to_history(spark.read.parquet(options.input), options.store, options.batch, REPORT_YEAR)
+
+
+def _recall(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a day's snapshot as it was known at a given moment."""
+    snapshot_as_known(spark, options.store, options.day, options.moment).write.json(options.output)
+
+
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build one snapshot from wide and long-form JSON deliveries."""
+    tables = (spark.read.parquet(path) for path in (options.records, options.entries))
+    consolidate_snapshot(*tables, options.output)
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put two JSON snapshots side by side."""
     columns = options.columns
     if columns is None:
         columns = first_record_keys(spark, options.current) if options.format == "array" else FIELDS
     comparison = Comparison(
-        columns, options.key, options.prefix, options.formula, options.where, options.strict
+        columns,
+        options.key,
+        options.prefix,
+        options.formula,
+        options.where,
+        strict=options.strict,
+        numeric=options.numeric,
     )
     read = _SNAPSHOT_READERS[options.format]
     current, base = read(spark, options.current), read(spark, options.base)

@@ -1,12 +1,13 @@
 """App metrics derived from raw user events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydiff.functions.columns import with_computed_once
 from tallydiff.functions.json_values import with_json
 from tallydiff.functions.metrics import KEY, METRICS
 from tallydiff.plans.sketches import distinct_sketch, estimated_distinct
+from tallydiff.plans.workspace import materialize
 
 _LARGEST_APP_NUMBER = 999_999_999
 _APP_ID_DIGITS = 3
@@ -19,7 +20,7 @@ def app_events(events: DataFrame) -> DataFrame:
     """
     # The parser reads -0 as 0; turning it into -1 keeps it as unusable as any other signed number.
     props = F.regexp_replace("props", r"-0(?![0-9])", "-1")
-    parsed = with_json(events.where(F.isnotnull("ts")), "_props", props)
+    parsed = with_json(events.where(F.isnotnull("ts")), "_props", props, keys=["k"])
     keyed = with_computed_once(parsed, "_k", F.try_variant_get("_props", "$.k", "variant"))
     integer = F.when(F.schema_of_variant("_k") == "BIGINT", F.col("_k").try_cast("bigint"))
     digits = F.col("_app").cast("string")
@@ -57,6 +58,40 @@ def daily_snapshots(events: DataFrame) -> DataFrame:
     )
 
 
+def user_flows(events: DataFrame) -> DataFrame:
+    """Per app and day: its users (``dau``), the day before's (``base_dau``), and who came and went.
+
+    ``n_new`` users are in the app for the first time, ``n_stayed`` were there the day before, and
+    ``n_back`` return after a break; ``n_left`` were there only the day before. A day without users
+    is listed if some left on it, up to the last day of any event. The window holds the active days
+    of one user in one app, so neither a busy app nor a busy user fills a task.
+    """
+    day = F.col("report_date")
+    visits = app_events(events.where(F.isnotnull("user_id"))).select(KEY, "user_id", day).distinct()
+    days_away = F.datediff(day, F.lag(day).over(Window.partitionBy(KEY, "user_id").orderBy(day)))
+    active = materialize(
+        visits.withColumn("days_away", days_away)
+        .groupBy(KEY, day)
+        .agg(
+            F.count("*").alias("dau"),
+            F.count_if(F.isnull("days_away")).alias("n_new"),
+            F.count_if(F.col("days_away") == 1).alias("n_stayed"),
+            F.count_if(F.col("days_away") > 1).alias("n_back"),
+        ),
+        "active-users",
+    )
+    carried = active.where(day < active.agg(F.max(day)).scalar()).select(
+        KEY, F.date_add(day, 1).alias("report_date"), F.col("dau").alias("base_dau")
+    )
+    counts = ("dau", "base_dau", "n_new", "n_stayed", "n_back")
+    return (
+        active.unionByName(carried, allowMissingColumns=True)
+        .groupBy(KEY, day)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        .withColumn("n_left", F.col("base_dau") - F.col("n_stayed"))
+    )
+
+
 def estimate_active_users(events: DataFrame) -> DataFrame:
     """Per app and active day: estimated users of the day (``dau``) and its last seven (``wau``).
 

@@ -10,15 +10,21 @@ from tallydiff.functions.json_values import is_blank, string_fields_of_each, wit
 from tallydiff.functions.metrics import FIELDS
 
 
-def check_entries(entries: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
-    """One row per ``entry_id`` with the wide ``columns``, ``reason`` and ``pairs``.
+def check_entries(
+    entries: DataFrame,
+    columns: Sequence[str] = FIELDS,
+    keep: Sequence[str] = (),
+    complete: bool = False,
+) -> DataFrame:
+    """One row per ``entry_id`` with the ``keep`` and wide ``columns``, ``reason`` and ``pairs``.
 
     For a valid entry, ``reason`` and ``pairs`` are null, and so is a column that has no pair or
     whose value is not a JSON string. An invalid entry keeps its text, and its reason is ``empty``,
-    ``malformed``, ``not_array``, ``unnamed_pair`` or ``repeated_name``. Copies of a message are
-    merged after decoding, when they are small.
+    ``malformed``, ``not_array``, ``unnamed_pair`` or ``repeated_name``, or ``incomplete`` if it has
+    to be ``complete`` and a column would be null. Copies of a message are merged after decoding,
+    when they are small.
     """
-    require_distinct_names(["entry_id", *columns, "reason", "pairs"])
+    require_distinct_names(["entry_id", *keep, *columns, "reason", "pairs"])
     parsed = with_json(entries, "json", "pairs")
     listed = with_computed_once(
         parsed, "items", string_fields_of_each(F.col("json"), ["column", "value"])
@@ -31,12 +37,16 @@ def check_entries(entries: DataFrame, columns: Sequence[str] = FIELDS) -> DataFr
         .when(F.exists(names, F.isnull), "unnamed_pair")
         .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_name")
     )
+    if complete:
+        filled = F.filter("items", lambda pair: pair["value"].isNotNull())["column"]
+        reason = reason.when(F.size(F.array_except(F.lit(list(columns)), filled)) > 0, "incomplete")
     is_valid = F.isnull("reason")
     return (
         with_computed_once(listed, "reason", reason)
         .withColumn("record", F.when(is_valid, F.map_from_entries("items")))
         .select(
             "entry_id",
+            *keep,
             *(F.col("record")[name].alias(name) for name in columns),
             "reason",
             F.when(~is_valid, F.col("pairs")).alias("pairs"),

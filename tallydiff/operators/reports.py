@@ -14,15 +14,16 @@ from tallydiff.operators.compare import differing_fields
 from tallydiff.plans.groups import latest_per_key
 
 
+def dated_reports(reports: DataFrame, year: int) -> DataFrame:
+    """The reports with an app and a day of ``year``, which becomes their ``report_date``."""
+    report_date = day_of("dt", year).alias("report_date")
+    dated = reports.select(KEY, report_date, *METRICS, "report_id", "received_at")
+    return dated.where(F.isnotnull(KEY) & F.isnotnull("report_date"))
+
+
 def typed_reports(reports: DataFrame, year: int) -> DataFrame:
-    """The reports with an app and a day of ``year``, their metrics as whole numbers or null."""
-    return reports.select(
-        KEY,
-        day_of("dt", year).alias("report_date"),
-        *(whole_number(metric).alias(metric) for metric in METRICS),
-        "report_id",
-        "received_at",
-    ).where(F.isnotnull(KEY) & F.isnotnull("report_date"))
+    """The :func:`dated_reports` with their metrics as whole numbers or null."""
+    return dated_reports(reports, year).withColumns({m: whole_number(m) for m in METRICS})
 
 
 def unusable_reports(reports: DataFrame, year: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import KEY, METRICS
+from tallydiff.jobs.history import add_to_history, read_history
 from tallydiff.jobs.ingest import publish_snapshots
 from tallydiff.jobs.upserts import read_daily_metrics, upsert_daily_metrics
 from tallydiff.models.anomalies import score_days
@@ -59,6 +60,36 @@ def daily_metrics_upsert(
 DAILY_METRICS_UPSERT_SQL = f"SELECT * FROM {DAILY_METRICS}"
 
 
+def report_history(
+    spark: SparkSession, tables_dir: str, second_from: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Every version of each app's daily figures and when it held, stored from two batches."""
+    received = read_table(spark, tables_dir, "app_reports")
+    in_second = F.col("received_at") >= second_from
+    store = scratch_path(spark, "report-history")
+    add_to_history(received.where(~in_second), store, "first", REPORT_YEAR)
+    add_to_history(received.where(in_second), store, "second", REPORT_YEAR)
+    return read_history(spark, store)
+
+
+REPORT_HISTORY_SQL = f"""
+WITH moments AS (
+    SELECT t.app_id, report_date, t.received_at, report_id, r.order_num, r.dau, r.deal_user_cnt,
+           [r.order_num, r.dau, r.deal_user_cnt] AS figures
+    FROM {TYPED_REPORTS} t JOIN app_reports r USING (report_id)
+    WINDOW moment AS (PARTITION BY t.app_id, report_date, t.received_at ORDER BY report_id DESC)
+    QUALIFY row_number() OVER moment = 1
+),
+openings AS (
+    SELECT * FROM moments WINDOW arrivals AS (PARTITION BY app_id, report_date ORDER BY received_at)
+    QUALIFY figures IS DISTINCT FROM lag(figures) OVER arrivals
+)
+SELECT app_id, report_date, row_number() OVER versions AS version, report_id, order_num, dau,
+       deal_user_cnt, received_at AS valid_from, lead(received_at) OVER versions AS valid_to
+FROM openings WINDOW versions AS (PARTITION BY app_id, report_date ORDER BY received_at)
+"""
+
+
 def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics that later reports corrected, to see which early comparisons were wrong."""
     received = spread(read_table(spark, tables_dir, "app_reports"))
@@ -165,15 +196,41 @@ def snapshot_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_snapshots(snapshots, scratch_path(spark, "snapshots"))
 
 
+_APP_EVENTS = f"""(
+SELECT events.*, printf('%03d', CAST(k.value AS BIGINT)) AS app_id, CAST(ts AS DATE) AS report_date
+FROM events JOIN {members("(SELECT DISTINCT props FROM events)", "props", "props")} k USING (props)
+WHERE ts IS NOT NULL AND k.key = 'k' AND k.type = 'UBIGINT' AND length(k.value) <= 9
+)"""
 SNAPSHOT_FROM_EVENTS_SQL = f"""
-SELECT printf('%03d', CAST(k.value AS BIGINT)) AS app_id, CAST(ts AS DATE) AS report_date,
+SELECT app_id, report_date,
        CAST(count(DISTINCT event_id) FILTER (event_type = 'purchase') AS VARCHAR) AS order_num,
        CAST(count(DISTINCT user_id) AS VARCHAR) AS dau,
        CAST(count(DISTINCT user_id) FILTER (event_type = 'purchase') AS VARCHAR) AS deal_user_cnt,
        strftime(report_date, '%m%d') AS dt
-FROM events JOIN {members("(SELECT DISTINCT props FROM events)", "props", "props")} k USING (props)
-WHERE ts IS NOT NULL AND k.key = 'k' AND k.type = 'UBIGINT' AND length(k.value) <= 9
-GROUP BY app_id, report_date
+FROM {_APP_EVENTS} GROUP BY app_id, report_date
+"""
+
+
+def active_user_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app's daily change in active users, split into new, staying, returning and lost ones."""
+    return events.user_flows(spread(read_table(spark, tables_dir, "events")))
+
+
+ACTIVE_USER_FLOWS_SQL = f"""
+WITH visits AS (
+    SELECT DISTINCT app_id, user_id, report_date,
+           min(report_date) OVER (PARTITION BY app_id, user_id) AS first_day
+    FROM {_APP_EVENTS} WHERE user_id IS NOT NULL
+),
+yesterday AS (SELECT app_id, user_id, report_date + 1 AS report_date, true AS was_there FROM visits)
+SELECT *, dau - n_new - n_stayed AS n_back, base_dau - n_stayed AS n_left
+FROM (
+    SELECT app_id, report_date, count(first_day) AS dau, count(was_there) AS base_dau,
+           count(*) FILTER (first_day = report_date) AS n_new,
+           count(first_day) FILTER (was_there) AS n_stayed
+    FROM visits FULL JOIN yesterday USING (app_id, user_id, report_date)
+    GROUP BY app_id, report_date
+) WHERE report_date <= (SELECT max(report_date) FROM visits)
 """
 
 

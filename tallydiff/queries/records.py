@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydiff.jobs.consolidate import consolidate_snapshot
 from tallydiff.jobs.ingest import ingest_long_form, ingest_payloads, ingest_records
 from tallydiff.operators.payloads import column_drift, key_census
 from tallydiff.operators.records import check_records, refused_records, unpack_record
@@ -87,6 +88,29 @@ HAVING count(DISTINCT name) = json_array_length({sql.json_of_type("pairs", "ARRA
 """
 
 
+def snapshot_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per app from wide and long-form deliveries, flagged if they disagree."""
+    records = spread(read_table(spark, tables_dir, "metric_records")).where("side = 'current'")
+    entries = spread(read_table(spark, tables_dir, "metric_pairs"))
+    return consolidate_snapshot(records, entries, scratch_path(spark, "consolidated"))
+
+
+SNAPSHOT_CONSOLIDATE_SQL = f"""
+WITH messages AS (
+    SELECT 'wide' AS form, record_id AS source_id, * EXCLUDE (record_id, side)
+    FROM {sql.VALID_RECORDS} WHERE side = 'current'
+    UNION
+    SELECT 'long', w.*, received_at FROM ({PAIRS_TO_COLUMNS_SQL}) w
+    JOIN metric_pairs USING (entry_id)
+    WHERE app_id || order_num || dau || deal_user_cnt || dt IS NOT NULL
+)
+SELECT app_id, order_num, dau, deal_user_cnt, dt, form, source_id, count(*) OVER app AS n_records,
+       count(DISTINCT [order_num, dau, deal_user_cnt, dt]) OVER app > 1 AS disputed
+FROM messages WINDOW app AS (PARTITION BY app_id)
+QUALIFY row_number() OVER (app ORDER BY received_at DESC, form DESC, source_id DESC) = 1
+"""
+
+
 def json_array_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The elements of all array payloads, also written as JSON lines."""
     return ingest_payloads(_payloads(spark, tables_dir), scratch_path(spark, "payload-elements"))

@@ -1,6 +1,7 @@
 """The command line, run inside the tests' Spark session."""
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -39,6 +40,51 @@ def test_a_missing_input_is_reported_in_one_line(tmp_path, capsys):
     assert f"tallydiff: error: No input file matches {tmp_path}" in capsys.readouterr().err
 
 
+def test_an_output_is_replaced_only_when_asked(text_file, tmp_path, capsys):
+    def lines(pattern):
+        return sorted(line for p in tmp_path.glob(pattern) for line in p.read_text().splitlines())
+
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out/part-99999").write_text("stale: 1")
+    with pytest.raises(SystemExit, match="1"):
+        main(["word-count", text_file, f"{tmp_path}/out"])
+    assert "already exists" in capsys.readouterr().err
+    assert lines("out/part-*") == ["stale: 1"]
+
+    main(["word-count", text_file, f"{tmp_path}/out", "--mode=overwrite"])
+    assert lines("out/part-*") == [": 1", "be: 1", "or: 1", "to: 2"]
+    assert lines("_out.replaced-*/part-*") == ["stale: 1"]
+    with pytest.raises(SystemExit, match="1"):
+        main(["word-count", text_file, str(tmp_path), "--mode=overwrite"])
+    assert "not a folder of shards" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "options, kept",
+    [
+        (["--where=where dau>base_dau"], ["100"]),
+        (["--where=where dau>100"], ["0200"]),
+        (["--where=where dau=base_dau", "--no-numeric"], ["N/A"]),
+    ],
+)
+def test_compare_filters_on_numbers_unless_told_otherwise(spark, tmp_path, options, kept):
+    pairs = [("9", "10"), ("100", "20"), ("0200", "200"), ("N/A", "N/A"), ("1,204", "5"), ("7", "")]
+    for name, values in zip(("current", "base"), zip(*pairs)):
+        records = (json.dumps({"app_id": str(i), "dau": dau}) for i, dau in enumerate(values))
+        (tmp_path / name).write_text("\n".join(records))
+    paths = [f"{tmp_path}/{name}" for name in ("current", "base", "out")]
+    main(["compare", *paths, *options, "--columns", "app_id", "dau"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/compared").select("dau"), zip(kept))
+
+
+def test_a_past_snapshot_can_be_recalled(spark, tmp_path):
+    reports = [(n, "a", str(n), "1", "1", "0301", datetime(2024, 3, 2, n)) for n in (1, 5)]
+    frame(spark, reports, "app_reports").write.parquet(f"{tmp_path}/reports")
+    main(["add-history", f"{tmp_path}/reports", f"{tmp_path}/store", "--batch=1"])
+    main(["recall", f"{tmp_path}/store", "2024-03-01", "2024-03-02T04:59", f"{tmp_path}/out"])
+    assert_same_rows(spark.read.json(f"{tmp_path}/out").select("order_num", "dt"), [("1", "0301")])
+
+
 def test_add_counts(spark, text_file, tmp_path):
     for batch in ("one", "one", "two"):
         main(["add-counts", text_file, f"{tmp_path}/store", "--batch", batch])

@@ -2,11 +2,13 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import FIELDS
+from tallydiff.jobs.consolidate import consolidate_snapshot
 from tallydiff.jobs.ingest import (
     ingest_long_form,
     ingest_payloads,
@@ -14,6 +16,7 @@ from tallydiff.jobs.ingest import (
     publish_snapshots,
 )
 from tallydiff.operators.events import app_events, daily_snapshots
+from tallydiff.operators.payloads import split_payloads
 from tallydiff.operators.records import check_records, decode_records
 from tallydiff.queries import records
 from tallydiff.sources.json_files import first_record_keys, read_json_arrays, read_json_lines
@@ -142,6 +145,46 @@ def test_json_array_explode(spark, tables_dir):
         assert (kind, app_id, json.loads(element)) == expected[payload_id, pos]
 
 
+def test_elements_keep_the_exact_value_that_was_written(spark):
+    def exactly(text):
+        return json.loads(text, parse_float=Decimal, parse_int=Decimal)
+
+    elements = ["1e999", "-1.5E-400", "1234567890" * 4 + "12", "0." + "3" * 45, "9" * 1500]
+    elements += ['"\\ud800"', '{"app_id":\r\n"7", "n": [1e2]}', "[" * 1200 + "]" * 1200, "9" * 37]
+    texts = [f" [ true ,\n{element} , 0.10]" for element in elements]
+    split = split_payloads(frame(spark, enumerate(texts), "payload_id int, payload string"))
+    rows = sorted(tuples(split.select("payload_id", "pos", "kind", "element")))
+    assert [exactly(row[3]) for row in rows] == [item for text in texts for item in exactly(text)]
+    assert [row[2] for row in rows[1::3]] == [*["number"] * 5, "string", "object", "array", "number"]
+    assert not any(set(row[3]) & set("\r\n") for row in rows)
+
+
+def test_records_beyond_the_limits_of_sparks_parser_are_judged_by_their_syntax(spark):
+    extras = ['"' + "x" * 21_000_000 + '"', "1" * 1001, "[" * 1000 + "]" * 1000]
+    valid = [f'{{"a": "0\\u00e9", "extra": {extra}, "b": ""}}' for extra in extras]
+    invalid = [valid[1][:-1], valid[2] + "{}", "[" * 100_000, valid[1].replace('"b"', '"c"')]
+    checked = check_records(bodies(spark, valid + invalid), ["a", "b"])
+    expected = [(None, "0\u00e9")] * 3 + [("malformed", None)] * 3 + [("missing_field", "0\u00e9")]
+    assert_same_rows(checked.select("reason", "record.a"), expected)
+
+
+@pytest.mark.parametrize("problem", ["nested too deeply", "too long"])
+def test_valid_json_that_cannot_be_read_fails_clearly(spark, problem):
+    value = '"' + "x" * 21_000_000 + '"' if problem == "too long" else "[" * 99_999 + "]" * 99_999
+    with pytest.raises(Exception, match=problem):
+        decode_records(bodies(spark, [f'{{"a": {value}}}']), ["a"]).count()
+
+
+def test_a_consolidated_snapshot_passes_strict_decoding(spark, awkward_dir, tmp_path):
+    tables = (read_table(spark, awkward_dir, name) for name in ("metric_records", "metric_pairs"))
+    snapshot = consolidate_snapshot(*tables, str(tmp_path))
+    lines = read_json_lines(spark, f"{tmp_path}/json_lines").select("body")
+    assert_same_rows(decode_records(lines, strict=True), tuples(snapshot.select(*FIELDS)))
+    for form, reason in {"wide": "malformed", "long": "incomplete"}.items():
+        quarantine = spark.read.parquet(f"{tmp_path}/{form}/outcome=quarantined")
+        assert (reason,) in tuples(quarantine.select("reason"))
+
+
 def test_payload_elements_are_written_as_json_lines_and_other_payloads_reported(spark, tmp_path):
     texts = [f"[\n{GOOD},\n{GOOD}, null]", "[]", GOOD, "[1", None]
     ingest_payloads(frame(spark, enumerate(texts), "payload_id int, payload string"), str(tmp_path))
@@ -153,7 +196,7 @@ def test_payload_elements_are_written_as_json_lines_and_other_payloads_reported(
 
 
 def test_array_files_give_their_elements_and_the_first_records_keys(spark, tmp_path):
-    (tmp_path / "1.json").write_text('\ufeff[\n {"z": "1", "a": "2"},\n {"late": "3"}\n]')
+    (tmp_path / "1 \u00e9%.json").write_text('\ufeff[\n {"z": "1", "a": "2"},\n {"late": "3"}\n]')
     (tmp_path / "2.json").write_text('[{"other": "4"}]')
     assert first_record_keys(spark, str(tmp_path)) == ["z", "a"]
     assert read_json_arrays(spark, str(tmp_path)).count() == 3

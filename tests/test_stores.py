@@ -1,10 +1,13 @@
 """Stored tables survive stops and repeated batches."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallydiff.jobs.history import add_to_history, read_history, snapshot_as_known
+from tallydiff.jobs.ingest import publish_snapshots
 from tallydiff.jobs.upserts import (
     read_baseline,
     read_daily_metrics,
@@ -12,6 +15,8 @@ from tallydiff.jobs.upserts import (
     upsert_daily_metrics,
 )
 from tallydiff.jobs.word_count import add_to_counts, counts_around_batch, read_counts
+from tallydiff.session import session_settings
+from tallydiff.sources import versioned
 from tallydiff.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, frame, stop_at_commit
 
@@ -88,5 +93,68 @@ def test_replaced_folders_stay_readable_and_are_reported_as_unused(spark, tmp_pa
     table.commit(spark.range(1), "a")
     table.commit(spark.range(5, 6), "b", replacing=table.folders_overlapping(spark.range(0)))
     assert_same_rows(table.read(), [(5,)])
-    assert_same_rows(table.read(as_of="a"), [(0,)])
+    assert_same_rows(table.read(table.version_after("a")), [(0,)])
     assert_same_rows(spark.read.parquet(*table.unused_folders()), [(0,)])
+
+
+def test_a_batch_is_known_even_if_its_writer_stopped_right_after_the_commit(spark, tmp_path):
+    with stop_at_commit("after"):
+        VersionedTable(spark, str(tmp_path)).commit(spark.range(1), "a")
+    for batch in "bcade":
+        VersionedTable(spark, str(tmp_path)).append(spark.range(1), batch)
+    table = VersionedTable(spark, str(tmp_path))
+    assert [table.version_after(batch) for batch in "abcdef"] == [1, 2, 3, 4, 5, None]
+
+
+def test_small_batches_are_folded_and_leave_a_large_folder_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_FOLDERS_BEFORE_FOLDING", 3)
+    table, day = VersionedTable(spark, str(tmp_path), "day"), F.lit(date(2024, 3, 1))
+    table.append(spark.range(-100_000, 0).withColumn("day", day), "large")
+    (large,) = table.folders
+    for number in range(12):
+        table.append(spark.range(number, number + 1).withColumn("day", day), str(number))
+        assert large in table.folders and len(table.folders) <= 4
+    assert_same_rows(table.read().where("id >= 0").select("id"), zip(range(12)))
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_write_by_day_makes_few_files_and_shares_a_large_day(
+    spark, tmp_path, as_if_large, published
+):
+    rows = spark.range(9000).selectExpr(
+        "string(id) AS app_id", "DATE '2024-02-01' + int(if(id % 3 = 0, 0, id % 35)) AS report_date"
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        if published:
+            stored = publish_snapshots(rows.distinct(), f"{tmp_path}/out")
+        else:
+            table = VersionedTable(spark, str(tmp_path), "report_date")
+            table.commit(rows.distinct(), "batch")
+            stored = table.read()
+    files = stored.inputFiles()
+    assert len(files) <= 64 + 35
+    assert sum("=2024-02-01" in file for file in files) > 15
+
+
+def test_the_history_is_the_same_in_any_batch_order_and_recalls_the_past(spark, tmp_path):
+    store, day = str(tmp_path), date(2024, 3, 1)
+
+    def at(hour):
+        return datetime(2024, 3, 10, hour)
+
+    def add(batch, *reports):
+        rows = [(i, "a", orders, None, None, "0301", at(hour)) for i, orders, hour in reports]
+        add_to_history(frame(spark, rows, "app_reports"), store, batch, 2024)
+
+    add("ends", (1, "5", 1), (4, "5", 4))
+    late = [(2, "9", 2), (3, "05", 2), (3, "05", 2)]
+    with stop_at_commit("after"):
+        add("middle", *late)
+    for _ in range(2):
+        add("middle", *late)
+
+    versions = read_history(spark, store).select("version", "report_id", "valid_from", "valid_to")
+    assert_same_rows(versions, [(1, 1, at(1), at(2)), (2, 3, at(2), at(4)), (3, 4, at(4), None)])
+    for hour, orders in {0: [], 1: ["5"], 2: ["05"], 9: ["5"]}.items():
+        known = snapshot_as_known(spark, store, day, at(hour))
+        assert_same_rows(known, [("a", n, None, None, "0301") for n in orders])
