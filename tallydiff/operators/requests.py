@@ -19,7 +19,7 @@ from tallydiff.functions.columns import with_computed_once
 from tallydiff.functions.metrics import KEY, base_name
 from tallydiff.operators.payloads import with_records
 from tallydiff.operators.request_expressions import check_expressions, evaluate_expressions
-from tallydiff.plans.joins import find_hot_keys, salt_sides
+from tallydiff.plans.joins import find_hot_keys, salt_sides, skew_join
 from tallydiff.plans.sizing import fits_broadcast
 from tallydiff.plans.workspace import materialize
 
@@ -46,9 +46,8 @@ class RequestBatch:
         the records per key, without being formed, and once for all requests of the same payloads.
         """
         payload_ids = ["curr_payload_id", "base_payload_id"]
-        requests = materialize(
-            self._requests.select("request_id", "status", *payload_ids, "n_curr", "n_base"), "status"
-        )
+        checked = self._requests.select("request_id", "status", *payload_ids, "n_curr", "n_base")
+        requests = materialize(checked, "request-statuses")
         is_ok = F.col("status") == "ok"
         comparisons = requests.where(is_ok).drop("request_id").distinct()
         per_key = self._records().groupBy("payload_id", KEY).agg(F.count("*").alias("item"))
@@ -58,7 +57,8 @@ class RequestBatch:
             .agg(F.sum(F.col("current") * F.col("base")).alias("n_pairs"))
         )
         sizes = (F.when(is_ok, F.zeroifnull(n)).alias(n) for n in ("n_curr", "n_base", "n_pairs"))
-        return skew_join(requests, pairs, payload_ids, "left").select("request_id", "status", *sizes)
+        counted = skew_join(requests, pairs, payload_ids, "left")
+        return counted.select("request_id", "status", *sizes)
 
     def compared_fields(self) -> DataFrame:
         """The pairs of all good requests in long form, since each request has its own columns.

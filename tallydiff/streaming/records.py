@@ -121,7 +121,7 @@ def _unseen_messages(messages: DataFrame, table: VersionedTable) -> DataFrame:
 
 
 def _close_pairs(fresh: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs with a fresh record, which looks for partners in its own and the adjoining spans."""
+    """The pairs with a fresh record, which seeks partners in its own and the adjoining spans."""
     record, side = F.struct("record_id", "received_at", *FIELDS), F.col("side")
     seconds = F.unix_seconds(to_instant(F.col("received_at")))
     span = F.floor(seconds / (int(within.total_seconds()) + 1))

@@ -49,7 +49,7 @@ def test_alerts_need_four_days_a_mean_of_ten_and_a_factor_of_exactly_two(run):
 
 
 def test_gaps_cover_the_leap_day_and_run_to_the_last_usable_day(run):
-    days = [("a", "0228"), ("a", "0301"), ("a", "0301"), ("b", "0303"), (None, "0309"), ("b", "310")]
+    days = [("a", "0228"), *[("a", "0301")] * 2, ("b", "0303"), (None, "0309"), ("b", "310")]
     reports = [(i, app, None, None, None, dt, at(0)) for i, (app, dt) in enumerate(days)]
     leap_day = date(2024, 2, 29)
     expected = [("a", leap_day, leap_day, 1, True), ("a", march(2), march(3), 2, False)]
@@ -136,8 +136,12 @@ def test_consolidation_prefers_the_latest_then_the_wide_record(run):
 def test_user_flows_list_an_empty_day_but_none_after_the_last(run):
     visits = [(1, 1), (1, 1), (2, 1), (2, 2), (3, 2), (1, 5), (None, 9)]
     events = [(0, at(0, day), user, "view", 0.0, '{"k": 7}') for user, day in visits]
-    days = {1: (2, 0, 2, 0, 0, 0), 2: (2, 2, 1, 1, 0, 1), 3: (0, 2, 0, 0, 0, 2), 5: (1, 0, 0, 0, 1, 0)}
-    expected = [("007", march(day), *counts) for day, counts in days.items()]
+    expected = [
+        ("007", march(1), 2, 0, 2, 0, 0, 0),
+        ("007", march(2), 2, 2, 1, 1, 0, 1),
+        ("007", march(3), 0, 2, 0, 0, 0, 2),
+        ("007", march(5), 1, 0, 0, 0, 1, 0),
+    ]
     assert_same_rows(run(history.active_user_flows, events=events), expected)
 
 

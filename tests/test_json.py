@@ -155,7 +155,8 @@ def test_elements_keep_the_exact_value_that_was_written(spark):
     split = split_payloads(frame(spark, enumerate(texts), "payload_id int, payload string"))
     rows = sorted(tuples(split.select("payload_id", "pos", "kind", "element")))
     assert [exactly(row[3]) for row in rows] == [item for text in texts for item in exactly(text)]
-    assert [row[2] for row in rows[1::3]] == [*["number"] * 5, "string", "object", "array", "number"]
+    kinds = [row[2] for row in rows[1::3]]
+    assert kinds == [*["number"] * 5, "string", "object", "array", "number"]
     assert not any(set(row[3]) & set("\r\n") for row in rows)
 
 

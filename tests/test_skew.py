@@ -64,7 +64,8 @@ def test_queries_split_copies_of_a_hot_app_from_one_file(spark, tmp_path, name):
 
 
 def test_nested_rows_of_one_task_are_split(spark):
-    nested = skewed(spark, 1).coalesce(1).select("key", F.struct("value"), F.create_map("key", "key"))
+    rows = skewed(spark, 1).coalesce(1)
+    nested = rows.select("key", F.struct("value"), F.create_map("key", "key"))
     assert largest_partition_share(skew_join(nested, spark.range(700).toDF("key"), ["key"])) < 1 / 6
 
 
@@ -123,7 +124,8 @@ def test_the_previous_row_equals_lag(spark):
 
 def test_numbers_and_next_rows_equal_a_window(spark):
     rows, group = skewed(spark, 1), Window.partitionBy("key").orderBy("value")
-    actual = with_number_and_next_row(rows, "key", ["value"]).withColumn("next", F.col("next.value"))
+    numbered = with_number_and_next_row(rows, "key", ["value"])
+    actual = numbered.withColumn("next", F.col("next.value"))
     expected = rows.select("*", F.row_number().over(group), F.lead("value").over(group))
     assert_same_rows(actual, tuples(expected))
     assert largest_partition_share(actual) < 2 / PARTITIONS

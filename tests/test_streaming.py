@@ -176,8 +176,9 @@ def match_sides(spark, deliver, sink):
 
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_two_sides_match_across_a_stop(match_sides, moment):
+    early = [record(i, 0) for i in range(5)]
     with stop_at_commit(moment):
-        match_sides(*(record(i, 0) for i in range(5)), record(9, 0, "b"), record(10, 60, "b", "base"))
+        match_sides(*early, record(9, 0, "b"), record(10, 60, "b", "base"))
     pairs = match_sides(
         record(10, 60, "b", "base"),
         record(11, 60, "a", "base"),
