@@ -17,8 +17,9 @@ _BUCKET_BITS = 20
 BUCKETS = 1 << _BUCKET_BITS
 _REPEAT_ORDERS = (2, 5)
 # These put shares of a text on a par with a word's presence, which is worth 1.
-_FREQUENCY_SCALE = 50.0
-_REPEAT_SCALE = 10.0
+_FREQUENCY_SCALE = 16.0
+_REPEAT_SCALE = 3.0
+_STUTTER_SCALE = 10.0
 
 
 @dataclass(frozen=True)
@@ -105,16 +106,19 @@ def _feature_families(
     """Per family: the buckets hit, the number of hits in each text, and what a hit there is worth.
 
     Words count by presence, so one telling word is not diluted by a long text. Word pairs and
-    character n-grams count by frequency. The share of word n-grams that are repeats gets a bucket
-    of its own, because no weighting of single n-grams can see repetition.
+    character n-grams count by frequency. No weighting of single n-grams can see repetition, so the
+    shares of word n-grams seen before, and of words that follow themselves, get their own buckets.
     """
     ones = np.ones(len(words.counts), np.int64)
     families = [(words.distinct(), ones)]
     for grams in (words.windows(2), *block.character_grams()):
         families.append((grams, _FREQUENCY_SCALE / np.maximum(grams.counts, 1)))
+    whole_text = Grams(ones.astype(np.uint64), ones)
     for grams in map(words.windows, _REPEAT_ORDERS):
-        repeated = (grams.counts - grams.distinct().counts) / np.maximum(grams.counts, 1)
-        families.append((Grams(ones.astype(np.uint64), ones), _REPEAT_SCALE * repeated))
+        repeats = grams.counts - grams.distinct().counts
+        families.append((whole_text, _REPEAT_SCALE * repeats / np.maximum(grams.counts, 1)))
+    stutters = run_sums(*words.windows(2, np.equal))
+    families.append((whole_text, _STUTTER_SCALE * stutters / np.maximum(words.counts, 1)))
     multipliers = scramble(np.arange(len(families), dtype=np.uint64)) | 1
     for multiplier, (grams, value) in zip(multipliers, families):
         buckets = grams.hashes * multiplier >> (64 - _BUCKET_BITS)
