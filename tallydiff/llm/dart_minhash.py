@@ -6,7 +6,7 @@ darts. A set is hit by the darts below its weights, and keeps the earliest for e
 sets then agree in a coordinate with a probability equal to their weighted Jaccard similarity.
 
 Ranks are searched only as deep as it takes to fill all coordinates. That costs about
-``max(weight, k log k)`` darts for ``k`` coordinates, where plain MinHash takes ``weight * k`` hashes.
+``max(weight, k log k)`` darts for ``k`` coordinates, against ``weight * k`` hashes in MinHash.
 """
 
 import math

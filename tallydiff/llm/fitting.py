@@ -32,8 +32,8 @@ def fit_weights(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bucket weights and the intercepts that minimise ``loss + penalty * sum(|weights|)``.
 
-    Few buckets get a weight. So the problem is solved on a working set, which is then widened by the
-    buckets whose gradient most exceeds the penalty, until there are none.
+    Few buckets get a weight. So the problem is solved on a working set, which is then widened by
+    the buckets whose gradient most exceeds the penalty, until there are none.
     """
     weights = np.zeros(BUCKETS)
     scores = np.zeros(len(rows.lengths))

@@ -138,8 +138,8 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
         return F.when(taken == F.size(words), F.col("doc.text")).otherwise(F.array_join(parts, ""))
 
     text = let(F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0), reduce)
-    columns = [(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns]
-    return _fetch(docs, plan, "doc_id", "epoch").select(*columns)
+    fetched = _fetch(docs, plan, "doc_id", "epoch")
+    return fetched.select(F.inline(F.array(F.col("doc").withField("text", text))))
 
 
 def permuted(index: Column, size: Column, seed: Column) -> Column:

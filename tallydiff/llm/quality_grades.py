@@ -90,11 +90,11 @@ def ordinal_loss(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood of ``levels``, and its gradients in ``scores`` and ``spacing``.
 
-    ``spacing`` is the first threshold and then the logarithms of the gaps, which keeps them ordered.
+    ``spacing`` is the first threshold and then the logarithms of the gaps, so order is kept.
     """
     bounds = np.concatenate([[-np.inf], _ordered_thresholds(spacing), [np.inf]])
     lower, upper = bounds[levels] - scores, bounds[levels + 1] - scores
-    # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * width, without cancelling.
+    # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * width, which is stable.
     width = -np.expm1(lower - upper)
     value = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(width))
     by_lower = sigmoid(lower) + (1 - width) / width

@@ -1,9 +1,11 @@
 """Ready-made corpus queries: each applies one operator to a whole standard table.
 
-Every query is a function of ``(spark, tables_dir)`` that returns a DataFrame.
+Every query is a function of ``(spark, tables_dir)`` that returns a DataFrame. A constant named
+after a query and ending in ``_SQL`` states the same result in DuckDB SQL, for the tests.
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,27 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedding_components(read_corpus_table(spark, tables_dir, "embeddings"), threshold=0.9)
 
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+      AND len([x FOR x IN embedding IF x <> 0]) > 0
+),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.9 END
+),
+reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (vec_id) WHERE origin < other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = component_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability under a model learnt from six sevenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
@@ -121,6 +144,22 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, tables_dir, "pages"), rules)
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules (domain, prefix, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule,
+       coalesce(arg_max(verdict, length(domain || prefix)), 'allow') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     texts = _texts(spark, tables_dir)
@@ -133,7 +172,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document names a license family, all its labels, and the best rule's confidence."""
+    """Where each document names a license family, all its labels, and the top confidence."""
 
     def is_family(detection: Column) -> Column:
         return detection["rule"] < len(FAMILY_PHRASES)

@@ -56,9 +56,9 @@ def scan_secrets(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of ``kind``, ``start`` and ``end``, for each row.
 
     The kinds are ``assign`` (a password, secret, token or API key together with its value),
-    ``access`` (a cloud access key id), ``hex`` (a long hexadecimal string) and ``random`` (any other
-    token that passes the cut-offs). Positions are code points from 0, the end exclusive. Spans are
-    ordered by start and then by kind, and those of different kinds may overlap.
+    ``access`` (a cloud access key id), ``hex`` (a long hexadecimal string) and ``random`` (any
+    other token that passes the cut-offs). Positions are code points from 0, the end exclusive.
+    Spans are ordered by start and then by kind, and those of different kinds may overlap.
 
     A null text has no secrets. Repeated rows and null ids are scanned like any other row, and other
     columns are ignored.
