@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the standard
-tables. It works on everything its predecessor kept, and all but the last return the columns of
-``documents``; other columns are dropped. An empty input gives an empty output.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
+standard tables. It works on everything its predecessor kept, and all but the last return the
+columns of ``documents``; other columns are dropped. An empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
