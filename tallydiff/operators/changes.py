@@ -44,16 +44,21 @@ def replace_apps(current: DataFrame, base: DataFrame) -> DataFrame:
 
     ``action`` is ``updated`` or ``inserted`` for a current row and ``kept`` for a base row.
     """
-
-    def marked(rows: DataFrame, other: DataFrame) -> DataFrame:
-        known = other.select(KEY).distinct().withColumn("_known", F.lit(True))
-        return skew_join(rows.where(F.isnotnull(KEY)), known, [KEY], "left")
-
-    is_known = F.isnotnull("_known")
-    action = F.when(is_known, "updated").otherwise("inserted")
-    incoming = marked(current, base).withColumn("action", action)
-    kept = marked(base, current).where(~is_known).withColumn("action", F.lit("kept"))
-    return incoming.unionByName(kept).select(*map(named, current.columns), "action").distinct()
+    is_current, is_shared = F.col("_current"), F.isnotnull("_shared")
+    rows = (
+        current.withColumn("_current", F.lit(True))
+        .unionByName(base.withColumn("_current", F.lit(False)))
+        .where(F.isnotnull(KEY))
+    )
+    in_both = F.bool_or(is_current) & F.bool_or(~is_current)
+    shared = rows.groupBy(KEY).agg(in_both.alias("_shared")).where("_shared")
+    action = F.when(~is_current, "kept").when(is_shared, "updated").otherwise("inserted")
+    return (
+        skew_join(rows, shared, [KEY], "left")
+        .where(is_current | ~is_shared)
+        .select(*map(named, current.columns), action.alias("action"))
+        .distinct()
+    )
 
 
 def metric_deltas(
