@@ -11,8 +11,7 @@ folder.
 """
 
 import math
-import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -128,58 +127,86 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Rows with a null id are left out, rows that share an id are scored as parts of one document, and
     other columns are ignored.
 
-    Tokens travel to their shards in parcels and are streamed past them. A shard that a very common
-    word pair overloads is copied to several tasks, which share its parcels.
+    Tokens travel to their shards in parcels and are streamed past them, and each document's partial
+    sums travel on in parcels too. A shard that a very common word pair overloads is copied to
+    several lanes, which share its tokens by document.
     """
-    sharding, unigram_mass = model.sharding, model.n_tokens + model.n_words + 1
+    tasks = shuffle_partitions(docs.sparkSession)
+    unigram_mass = model.n_tokens + model.n_words + 1
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = []
+            for is_tokens, data in _rows([batch]):
+                if is_tokens:
+                    answers.append(_partial_sums(scorer, *unpack(data), unigram_mass))
+                else:
+                    scorer = Scorer(Predictions(*unpack(data)))
+            if answers:
+                ids, *sums = map(np.concatenate, zip(*answers))
+                yield deal(_spread_ids(ids) % tasks, ids, *sums)
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        parts = pa.table(unpack_all(answers["data"].to_pylist()), ["doc_id", *_SCORE_COLUMNS])
+        by_document = parts.group_by("doc_id", use_threads=False)
+        sums = by_document.aggregate([(name, "sum") for name in _SCORE_COLUMNS])
+        return sums.rename_columns(parts.column_names)
+
+    texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+    return (
+        _by_shard(_shards_then_tokens(texts, model).mapInArrow(score, PARCEL_SCHEMA))
+        .applyInArrow(add_up, schema)
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in _SCORE_COLUMNS))
+        .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    )
+
+
+def _shards_then_tokens(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """``is_tokens`` and ``data``, lane by lane: a shard's predictions, and then its tokens."""
+    sharding = model.sharding
     loads = model.shards.select("shard", "load").toArrow().sort_by("shard")["load"].to_numpy()
     copies = 1 + loads // (2 * math.ceil(loads.mean()) + 1)
     first_lanes = offsets_of(copies)
 
-    def post_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, lengths, words, contexts in _token_chunks(batches):
-            owners = np.repeat(chunk["doc_id"].to_numpy(), lengths)
-            parcels = deal(sharding.shard_of(words, contexts), owners, words, short_context(contexts))
-            shards = parcels["shard"].to_numpy()
-            draw = zlib.crc32(parcels["data"][0].as_buffer())
-            yield parcels.set_column(0, "lane", pa.array(first_lanes[shards] + draw % copies[shards]))
-
     def post_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, data in _rows(batches):
             for lane in range(first_lanes[shard], first_lanes[shard + 1]):
-                yield pa.record_batch({"lane": [lane], "data": [data]})
+                yield pa.record_batch({"shard": [lane], "data": [data]})
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for is_tokens, data in _rows(batches):
-            if not is_tokens:
-                scorer = Scorer(Predictions(*unpack(data)))
-                continue
-            owners, words, contexts = unpack(data)
-            counts, factors = scorer.look_up(words, contexts)
-            starts, lengths = equal_runs(owners)
-            terms = (counts > 0, np.log10((counts + 1) / unigram_mass), np.log10(factors))
-            sums = [owners[starts], lengths, *(run_sums(term, lengths) for term in terms)]
-            yield pa.record_batch(sums, ["doc_id", *_SCORE_COLUMNS])
-
-    def posted(rows: DataFrame, post: Callable, is_tokens: bool) -> DataFrame:
-        return rows.mapInArrow(post, "lane long, data binary").withColumn("is_tokens", F.lit(is_tokens))
+    def post_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, lengths, words, contexts in _token_chunks(batches):
+            ids, shards = rows["doc_id"].to_numpy(), sharding.shard_of(words, contexts)
+            lanes = first_lanes[shards] + np.repeat(_spread_ids(ids), lengths) % copies[shards]
+            yield deal(lanes, np.repeat(ids, lengths), words, short_context(contexts))
 
-    texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+    predictions = model.shards.select("shard", "data").mapInArrow(post_model, PARCEL_SCHEMA)
     return (
-        posted(model.shards.select("shard", "data"), post_model, False)
-        .union(posted(texts, post_tokens, True))
-        .repartitionById(shuffle_partitions(docs.sparkSession), F.col("lane").cast("int"))
-        .sortWithinPartitions("lane", "is_tokens")
+        predictions.withColumn("is_tokens", F.lit(False))
+        .union(texts.mapInArrow(post_tokens, PARCEL_SCHEMA).withColumn("is_tokens", F.lit(True)))
+        .repartitionById(shuffle_partitions(texts.sparkSession), F.col("shard").cast("int"))
+        .sortWithinPartitions("shard", "is_tokens")
         .select("is_tokens", "data")
-        .mapInArrow(score, schema)
-        .groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in _SCORE_COLUMNS))
-        .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _partial_sums(
+    scorer: Scorer, ids: np.ndarray, words: np.ndarray, contexts: np.ndarray, unigram_mass: int
+) -> list[np.ndarray]:
+    """The documents of a parcel, and what its tokens add to each of their score columns."""
+    counts, factors = scorer.look_up(words, contexts)
+    starts, lengths = equal_runs(ids)
+    terms = (counts > 0, np.log10((counts + 1) / unigram_mass), np.log10(factors))
+    return [ids[starts], lengths, *(run_sums(term, lengths) for term in terms)]
+
+
+def _spread_ids(ids: np.ndarray) -> np.ndarray:
+    """Routes depend on the id alone, so a retried task sends every token the same way."""
+    return (scramble(ids.view(np.uint64)) >> 1).view(np.int64)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         for row in zip(*batch.columns):
             yield [value.as_py() for value in row]
@@ -286,7 +313,8 @@ def _with_totals(
 def _by_shard(parcels: DataFrame) -> GroupedData:
     """Hashing the shard number would pile up several shards in one task."""
     numbered = parcels.withColumn("place", F.col("shard").cast("int"))
-    return numbered.repartitionById(shuffle_partitions(parcels.sparkSession), "place").groupBy("place")
+    tasks = shuffle_partitions(parcels.sparkSession)
+    return numbered.repartitionById(tasks, "place").groupBy("place")
 
 
 def _shard_row(shard: int, load: int, arrays: Sequence[np.ndarray]) -> pa.Table:

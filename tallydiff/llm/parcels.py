@@ -1,7 +1,7 @@
 """NumPy arrays packed into binary values, so that a shuffle moves parcels instead of single rows.
 
 A row per token costs some forty bytes and a microsecond in a shuffle. In a compressed parcel of
-the tokens that share a destination it costs about five bytes.
+the tokens that share a destination it costs about six bytes.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,14 +12,14 @@ import pyarrow as pa
 from tallydiff.llm.arrays import equal_runs, offsets_of
 
 PARCEL_SCHEMA = "shard long, data binary"
-_CODEC = "zstd"
+_CODEC = ("zstd", 3)
 _HEADER_ENTRY = np.dtype([("type", "S1"), ("bytes", "<u4")])
 
 
 def pack(arrays: Sequence[np.ndarray]) -> bytes:
     """One-dimensional numeric arrays of any lengths as one compressed value."""
     header = np.array([(array.dtype.char, array.nbytes) for array in arrays], _HEADER_ENTRY)
-    body = pa.compress(b"".join(array.tobytes() for array in arrays), _CODEC, asbytes=True)
+    body = pa.Codec(*_CODEC).compress(b"".join(array.tobytes() for array in arrays), asbytes=True)
     return bytes([len(arrays)]) + header.tobytes() + body
 
 
@@ -27,7 +27,7 @@ def unpack(data: bytes) -> list[np.ndarray]:
     """The read-only arrays of a packed value."""
     header = np.frombuffer(data, _HEADER_ENTRY, data[0], 1)
     bounds = offsets_of(header["bytes"]).tolist()
-    body = pa.decompress(data[1 + header.nbytes :], bounds[-1], _CODEC, asbytes=True)
+    body = pa.Codec(*_CODEC).decompress(data[1 + header.nbytes :], bounds[-1], asbytes=True)
     parts = zip(header["type"].tolist(), bounds, bounds[1:])
     return [np.frombuffer(body[start:end], kind.decode()) for kind, start, end in parts]
 

@@ -11,8 +11,9 @@ both levels by itself, and needs only the restaurants' totals from the other sha
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from tallydiff.llm.arrays import combine, equal_runs, owners_of, run_sums, uniform
+from tallydiff.llm.arrays import combine, equal_runs, run_sums, uniform
 from tallydiff.llm.seating import Prior, TableSampler
 
 # The root restaurant is listed among the words under this fingerprint, and so sorts first.
@@ -137,9 +138,11 @@ class Scorer:
 
     def __init__(self, predictions: Predictions):
         self._known = predictions
-        pairs = combine(predictions.words[owners_of(predictions.pairs_per_word)], predictions.contexts)
-        order = np.argsort(pairs)
-        self._pairs, self._boost = pairs[order], np.append(predictions.boost[order], 0)
+        self._words = pd.Index(predictions.words)
+        pair_words = np.repeat(predictions.words, predictions.pairs_per_word)
+        pair, pairs = pd.factorize(pair_words + predictions.contexts)
+        self._pairs = pd.Index(pairs)
+        self._boost = np.append(np.bincount(pair, predictions.boost), 0)
 
     def look_up(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's training count, and its factor in the probability of its text.
@@ -147,9 +150,10 @@ class Scorer:
         Every word is the context of the next, and the end stands for the start. So a token brings
         its own backoff instead of its context's: the product is the same, and one lookup is enough.
         """
-        word = _positions(self._known.words, words)
-        boost = self._boost[_positions(self._pairs, combine(words, contexts))]
-        return self._known.counts[word], self._known.backoff[word] * (boost + self._known.root[word])
+        # What is not found gets the position -1, which is the entry for the unknown.
+        known, word = self._known, self._words.get_indexer(words)
+        boost = self._boost[self._pairs.get_indexer(words + contexts)]
+        return known.counts[word], known.backoff[word] * (boost + known.root[word])
 
 
 def short_context(contexts: np.ndarray) -> np.ndarray:
@@ -199,11 +203,3 @@ def _root_probability(
     kept_mass = guests - prior.discount * np.minimum(tables, guests)
     shared_mass = prior.escape_mass(totals.tables[_ROOT]) / (n_words + 1)
     return (kept_mass + shared_mass) / (prior.strength + totals.customers[_ROOT])
-
-
-def _positions(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key is in a sorted array, or the array's length if it is absent."""
-    at = np.searchsorted(ordered, keys)
-    inside = np.flatnonzero(at < len(ordered))
-    at[inside[ordered[at[inside]] != keys[inside]]] = len(ordered)
-    return at
