@@ -177,7 +177,7 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     ids = candidates.select("doc_id")
     if ids.count() <= _MOST_BROADCAST_IDS:
         texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
-    return materialize(candidates.join(texts, "doc_id"), "candidates")
+    return materialize(candidates.join(texts, "doc_id").distinct(), "candidates")
 
 
 def _exact_links(seats: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:

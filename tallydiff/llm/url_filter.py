@@ -21,7 +21,7 @@ RULES_SCHEMA = "host string, path string, verdict string"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 64
 _NOT_IN_UTF8 = b"\xff"
 
 Boundary = tuple[bytes, int]
@@ -44,14 +44,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     deepest = intervals.agg(F.max("depth")).first()[0] or 1
     questions = _questions(pages, deepest)
     slices = shuffle_partitions(pages.sparkSession)
-    answers = (
+    boundaries = _boundaries(questions, slices, at_most=pages.count() * deepest)
+    ordered = (
         questions.unionByName(intervals, allowMissingColumns=True)
-        .withColumn("slice", F.explode(_slices_touched(_boundaries(questions, slices))))
+        .withColumn("slice", F.explode(_slices_touched(boundaries)))
         .repartitionById(slices, "slice")
         .sortWithinPartitions("key", F.isnull("verdict"), F.col("verdict") == BLOCK)
         .select("key", "page_id", "host", "path", "depth", "rule", "verdict")
     )
-    answers = answers.mapInArrow(_sweep, answers.drop("key").schema)
+    answers = ordered.mapInArrow(_sweep, ordered.drop("key").schema)
     fit = F.struct(F.length("rule"), "depth", "rule", "verdict")
     return (
         answers.groupBy("page_id", "host", "path")
@@ -111,11 +112,12 @@ def _questions(pages: DataFrame, deepest: int) -> DataFrame:
     )
 
 
-def _boundaries(questions: DataFrame, slices: int) -> list[Boundary]:
+def _boundaries(questions: DataFrame, slices: int, at_most: int) -> list[Boundary]:
     """Where slices of similar size begin. The sample decides only the balance, not the result."""
-    drawn = questions.select("key", "tie").orderBy(F.xxhash64("key", "tie"))
-    sample = sorted((bytes(key), tie) for key, tie in drawn.take(slices * _SAMPLES_PER_SLICE))
-    return sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    stride = 1 + at_most // (slices * _SAMPLES_PER_SLICE)
+    drawn = questions.select("key", "tie").where(F.xxhash64("key", "tie") % stride == 0)
+    sample = sorted((bytes(key), tie) for key, tie in drawn.distinct().collect())
+    return [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
 
 
 def _slices_touched(boundaries: list[Boundary]) -> Column:
