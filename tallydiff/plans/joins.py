@@ -17,6 +17,7 @@ HotKeys = Mapping[int, int]
 
 # Rarer keys would need a larger sketch to find; adaptive execution still splits their partitions.
 _SMALLEST_HOT_SHARE = 1 / 4096
+_KEEPS_ROWS_APART = ("Project", "Filter", "Repartition", "SubqueryAlias")
 
 
 def skew_join(
@@ -70,7 +71,10 @@ def salt_sides(
     Every pair of rows with equal keys agrees in exactly one combination of salts.
     """
     salts = []
+    if hot_right:
+        right = right.withColumn("_right_piece", _row_hash(right))
     if hot_left:
+        left = left.withColumn("_left_piece", _row_hash(left))
         left, right = _cut_and_copy(left, right, on, hot_left, "_left_piece")
         salts.append("_left_piece")
     if hot_right:
@@ -82,6 +86,7 @@ def salt_sides(
 def _cut_and_copy(
     heavy: DataFrame, partner: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
+    """Turn the row hash in ``heavy``'s ``salt`` into a piece, and copy ``partner`` to them all."""
     table = pa.table({"_key_hash": list(hot), "_pieces": list(hot.values())})
     lookup = F.broadcast(heavy.sparkSession.createDataFrame(table))
     pieces = F.col("_pieces")
@@ -92,8 +97,7 @@ def _cut_and_copy(
 
     one_piece = F.when(pieces.isNull(), 0).otherwise(F.pmod(salt, pieces))
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(pieces - 1, F.lit(0))))
-    hashed = heavy.withColumn(salt, _row_hash(heavy))
-    return with_salt(hashed, one_piece), with_salt(partner, every_piece)
+    return with_salt(heavy, one_piece), with_salt(partner, every_piece)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -114,9 +118,13 @@ def _row_hash(df: DataFrame) -> Column:
 
 
 def _place_in_file(df: DataFrame) -> list[Column]:
-    """The file and row number that each row was read from, if one Parquet scan provides them."""
-    hidden = df._jdf.queryExecution().analyzed().metadataOutput()
-    if hidden.size() != 1 or "row_index" not in hidden.head().dataType().sql():
+    """The file and row number of each row, if every row is one row of a Parquet scan."""
+    plan = df._jdf.queryExecution().analyzed()
+    hidden = plan.metadataOutput()
+    while plan.nodeName() in _KEEPS_ROWS_APART:
+        plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation" and hidden.size() == 1
+    if not is_scan or "row_index" not in hidden.head().dataType().sql():
         return []
     source = df.metadataColumn("_metadata")
     return [source["file_path"], source["row_index"]]

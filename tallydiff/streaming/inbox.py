@@ -30,10 +30,6 @@ class Inbox:
         """Its rows as a stream. Each batch takes all files that have come since the last one."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
-    def so_far(self) -> DataFrame:
-        """The rows delivered until now, as a table."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
 
 def replay(table: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[Inbox]:
     """Deliver a stored table to a new inbox in order of ``arrival``, pausing after each delivery.

@@ -72,7 +72,7 @@ def start_two_sided_compare(
         seen, pairs = (open_output(decoded.sparkSession, sink.path, n) for n in ("seen", "pairs"))
         if batch in seen:
             return
-        fresh = _unseen_messages(decoded, seen).persist()
+        fresh = _unseen_messages(decoded, seen, "side").persist()
         try:
             # The pairs go first, so that a repeat of the batch still finds its records fresh.
             pairs.append(_close_pairs(fresh, _stored_near(decoded, seen, within), within), batch)
@@ -114,10 +114,11 @@ def _stored_near(
     return stored.where(received.between(*span))
 
 
-def _unseen_messages(messages: DataFrame, table: VersionedTable) -> DataFrame:
+def _unseen_messages(messages: DataFrame, table: VersionedTable, *more_keys: str) -> DataFrame:
     """One copy of each message that is not yet in a table. Copies share their ``received_at``."""
-    stored_ids = _stored_near(messages, table).select("record_id").distinct()
-    return messages.distinct().join(stored_ids, "record_id", "left_anti")
+    keys = ["record_id", *more_keys]
+    stored = _stored_near(messages, table).select(keys).distinct()
+    return messages.distinct().join(stored, keys, "left_anti")
 
 
 def _close_pairs(fresh: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:

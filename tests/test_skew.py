@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallydiff.plans.groups import latest_per_key, top_per_group, with_group_totals
 from tallydiff.plans.joins import find_hot_keys, salt_sides, skew_join
 from tallydiff.plans.ordered import with_number_and_next_row, with_previous_row, with_running_sums
+from tallydiff.plans.workspace import materialize
 from tallydiff.queries import comparisons
 from tallydiff.session import session_settings
 from tests.support import (
@@ -63,6 +64,13 @@ def test_queries_split_copies_of_a_hot_app_from_one_file(spark, tmp_path, name):
     assert largest_partition_share(pairs) < 2.5 / PARTITIONS
 
 
+def test_a_rows_place_is_its_salt_only_while_it_has_just_one(spark):
+    stored = materialize(skewed(spark, 1), "skewed")
+    for rows, by_place in ((stored.where("value > 5"), 2), (stored.distinct(), 0)):
+        plan = skew_join(rows, rows.toDF("key", "other"), ["key"])._jdf.queryExecution().analyzed()
+        assert plan.toString().count("SPARK_PARTITION_ID") == 2 - by_place
+
+
 def test_nested_rows_of_one_task_are_split(spark):
     rows = skewed(spark, 1).coalesce(1)
     nested = rows.select("key", F.struct("value"), F.create_map("key", "key"))

@@ -192,8 +192,8 @@ def test_two_sides_match_across_a_stop(match_sides, moment):
 def test_two_sides_match_at_and_before_the_epoch_and_in_any_order(match_sides):
     times = [0, EPOCH, EPOCH - 10_000]
     match_sides(*(record(i, minutes) for i, minutes in enumerate(times)))
-    pairs = match_sides(*(record(10 + i, t - 30, side="base") for i, t in enumerate(times)))
-    assert_same_rows(pairs, [(0, 10), (1, 11), (2, 12)])
+    pairs = match_sides(*(record(i, t - 30, side="base") for i, t in enumerate(times)))
+    assert_same_rows(pairs, [(0, 0), (1, 1), (2, 2)])
 
 
 @pytest.mark.parametrize("sink", [8], indirect=True)
@@ -253,5 +253,6 @@ def test_a_keyed_table_folds_its_changes_without_losing_any(spark, sink, monkeyp
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
     rows = [(at(minutes // 2),) for minutes in range(400)]
     table = frame(spark, reversed(rows), "arrived timestamp_ntz")
-    seen = [sorted(tuples(inbox.so_far())) for inbox in replay(table, "arrived", deliveries=4)]
+    deliveries = replay(table, "arrived", deliveries=4)
+    seen = [sorted(tuples(spark.read.parquet(inbox.path))) for inbox in deliveries]
     assert seen == [rows[:100], rows[:200], rows[:300], rows]
