@@ -145,7 +145,11 @@ def _records(rng):
         return _mostly(rng, rng.choice(["current", "base"]), [None, "BASE"], 0.05)
 
     rows = [(i, side(), _damaged(rng, _object(rng, 0.3)), _moment(rng)) for i in range(300)]
-    return _with_copies(rng, rows)
+    large = [("current", "9", "1000"), ("current", "9", "0999"), ("base", "10", "999")]
+    return _with_copies(rng, rows) + [
+        (i, name, json.dumps(dict(zip(FIELDS, ("large", *numbers, "", "")))), datetime(2024, 3, 1))
+        for i, (name, *numbers) in enumerate(large, 300)
+    ]
 
 
 def _entries(rng):
