@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydiff.llm.arrays import offsets_of, owners_of, run_sums, scramble
+from tallydiff.llm.arrays import offsets_of, owners_of, run_sums, scramble, slices_of_weight
+from tallydiff.llm.parcels import pack, unpack
 from tallydiff.llm.text_block import Grams, TextBlock, text_blocks
 from tallydiff.plans.workspace import materialize
 
@@ -20,6 +21,7 @@ _REPEAT_ORDERS = (2, 5)
 _FREQUENCY_SCALE = 16.0
 _REPEAT_SCALE = 3.0
 _STUTTER_SCALE = 10.0
+_ENTRIES_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -38,24 +40,43 @@ class SparseRows:
     values: np.ndarray
     lengths: np.ndarray
 
+    def __getitem__(self, rows: slice) -> "SparseRows":
+        start = self.lengths[: rows.start or 0].sum()
+        entries = slice(start, start + self.lengths[rows].sum())
+        return SparseRows(self.columns[entries], self.values[entries], self.lengths[rows])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has one weight per column."""
-        return run_sums(weights[self.columns] * self.values, self.lengths)
+        product = np.zeros(len(self.lengths))
+        for rows, part in self._parts():
+            product[rows] = run_sums(weights[part.columns] * part.values, part.lengths)
+        return product
 
     def transposed_times(self, factors: np.ndarray, width: int) -> np.ndarray:
         """The sum of the rows, each scaled by its factor."""
-        return np.bincount(self.columns, np.repeat(factors, self.lengths) * self.values, width)
+        product = np.zeros(width)
+        for rows, part in self._parts():
+            scaled = np.repeat(factors[rows], part.lengths) * part.values
+            product += np.bincount(part.columns, scaled, width)
+        return product
 
-    def with_rows(self, chosen: np.ndarray) -> "SparseRows":
-        """Only the rows that a mask chooses."""
-        entries = np.repeat(chosen, self.lengths)
-        return SparseRows(self.columns[entries], self.values[entries], self.lengths[chosen])
+    def squared_norms(self, width: int) -> np.ndarray:
+        """The sum of squares in each column."""
+        parts = (np.bincount(part.columns, part.values**2, width) for _, part in self._parts())
+        return sum(parts, np.zeros(width))
 
     def with_columns(self, chosen: np.ndarray) -> "SparseRows":
         """Only the columns that a mask chooses, numbered anew."""
-        entries = chosen[self.columns]
-        columns = (np.cumsum(chosen) - 1)[self.columns[entries]]
-        return SparseRows(columns, self.values[entries], run_sums(entries, self.lengths))
+        entries, lengths = chosen[self.columns], np.zeros_like(self.lengths)
+        for rows, part in self._parts():
+            lengths[rows] = run_sums(chosen[part.columns], part.lengths)
+        columns = (np.cumsum(chosen, dtype=np.int32) - 1)[self.columns[entries]]
+        return SparseRows(columns, self.values[entries], lengths)
+
+    def _parts(self) -> Iterator[tuple[slice, "SparseRows"]]:
+        """A few rows at a time, so that no temporary array is as large as the matrix."""
+        for rows in slices_of_weight(self.lengths, _ENTRIES_PER_STEP):
+            yield rows, self[rows]
 
 
 def linear_scores(block: TextBlock, words: Grams, weights: np.ndarray) -> np.ndarray:
@@ -89,15 +110,20 @@ def labelled_sample(
         .groupBy("draw", "label")
         .agg(F.make_valid_utf8(F.max("text")).alias("text"))
     )
-    schema = "draw long, label int, length long, columns array<int>, values array<float>"
+    schema = "draw long, label int, length long, vector binary"
     stored = materialize(texts.mapInArrow(_feature_vectors, schema), "sample")
 
     sizes = stored.select("draw", "length").toArrow().sort_by("draw")
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["length"].to_numpy()) <= bound.features]
     within_bound = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    sample = stored.where(within_bound).toArrow().sort_by("draw")
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    return SparseRows(columns, values, sample["length"].to_numpy()), sample["label"].to_numpy()
+    sample = stored.where(within_bound).toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
+    bounds = offsets_of(sample["length"].to_numpy()[order])
+    columns, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    for row, start, end in zip(order, bounds, bounds[1:]):
+        gaps, values[start:end] = unpack(sample["vector"][row].as_py())
+        columns[start:end] = np.cumsum(gaps)
+    return SparseRows(columns, values, np.diff(bounds)), sample["label"].to_numpy()[order]
 
 
 def _feature_families(
@@ -136,12 +162,15 @@ def _feature_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             values = np.bincount(cell_of_hit, np.concatenate(worth)).astype(np.float32)
             columns = (cells % BUCKETS).astype(np.int32)
             lengths = np.bincount(cells // BUCKETS)
+            vectors = [
+                pack([np.diff(columns[start:end], prepend=np.int32(0)), values[start:end]])
+                for start, end in pairwise(offsets_of(lengths))
+            ]
             yield pa.record_batch(
                 {
                     "draw": batch["draw"][rows],
                     "label": batch["label"][rows],
                     "length": lengths,
-                    "columns": pa.ListArray.from_arrays(offsets_of(lengths), columns),
-                    "values": pa.ListArray.from_arrays(offsets_of(lengths), values),
+                    "vector": vectors,
                 }
             )

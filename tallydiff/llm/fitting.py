@@ -37,7 +37,7 @@ def fit_weights(
     """
     weights = np.zeros(BUCKETS)
     scores = np.zeros(len(rows.lengths))
-    norms = np.sqrt(1 + np.bincount(rows.columns, rows.values**2, BUCKETS))
+    norms = np.sqrt(1 + rows.squared_norms(BUCKETS))
     for widening in range(_MAX_WIDENINGS):
         gradient = rows.transposed_times(loss(scores, intercepts)[1], BUCKETS)
         working = weights != 0
@@ -89,7 +89,7 @@ def _solve(
 ) -> list[np.ndarray]:
     width = len(weights)
     # Steps are taken in units that even out the curvature of common and rare features.
-    energy = np.bincount(rows.columns, rows.values**2, width)
+    energy = rows.squared_norms(width)
     units = 1 / np.sqrt(1 + np.append(energy, np.full(len(intercepts), len(rows.lengths))))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -53,16 +53,17 @@ def fit_quality_model(
     rows, good = labelled_sample(docs, labels, F.col("quality") > 0, bound)
     if not len(good):
         return QualityModel(np.zeros(BUCKETS, np.float32), 1.0, 0.0)
-    set_aside = np.arange(1, len(good) + 1) % _CALIBRATION_FOLD == 0
+    cut = len(good) - len(good) // _CALIBRATION_FOLD
+    training, set_aside = slice(cut), slice(cut, None)
 
     def loss(scores: np.ndarray, intercept: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        value, residuals = _cross_entropy(scores + intercept, good[~set_aside])
+        value, residuals = _cross_entropy(scores + intercept, good[training])
         return value, residuals, residuals.sum(keepdims=True)
 
-    weights, (intercept,) = fit_weights(rows.with_rows(~set_aside), loss, np.zeros(1), penalty)
+    weights, (intercept,) = fit_weights(rows[training], loss, np.zeros(1), penalty)
     if len(np.unique(good[set_aside])) < 2:
         return QualityModel(weights, 1.0, float(intercept))
-    scores = rows.with_rows(set_aside).times(weights)
+    scores = rows[set_aside].times(weights)
     return QualityModel(weights, *_platt_scaling(scores, good[set_aside]))
 
 
