@@ -51,7 +51,7 @@ def embedding_components(
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
     Nor do vectors of different lengths. Rows with a null id are left out, the greatest vector
-    stands for rows that share an id, and other columns are ignored.
+    stands for rows that share an id, and other columns are ignored. An empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1")

@@ -125,7 +125,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text is empty and has just its end token. A model trained on nothing gives scores of 0.
     Rows with a null id are left out, rows that share an id are scored as parts of one document, and
-    other columns are ignored.
+    other columns are ignored. Long texts are scored whole, and an empty table gives no rows.
 
     Tokens travel to their shards in parcels and are streamed past them, and each document's partial
     sums travel on in parcels too. A shard that a very common word pair overloads is copied to

@@ -34,7 +34,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     - Of the others, one that overlaps a detection of higher priority is suppressed.
 
     A null text has no words. Repeated rows and null ids are scanned like any other row, and other
-    columns are ignored.
+    columns are ignored. Long texts are scanned whole, and an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     all_keywords = _constant(sorted({rule.keyword for rule in rules}), "array<string>")

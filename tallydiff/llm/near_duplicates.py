@@ -76,7 +76,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     in 25,000, which falls steeply with its similarity. Case and white space do not count. A text
     shorter than a shingle matches only the same words, and texts without words, null included, form
     one class. Rows with a null id are left out, rows that share an id are one document that has
-    each of their texts, and other columns are ignored.
+    each of their texts, and other columns are ignored. Long texts are compared whole, and an empty
+    table gives no rows.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"),

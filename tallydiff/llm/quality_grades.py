@@ -72,7 +72,8 @@ def grade_documents(
     The tail is the probability of ``min_grade`` or better, and a document is kept if that reaches
     ``min_probability``. A text without words, null included, gets the lowest grade. A model that
     saw no rating gives nulls and keeps everything. Repeated rows and null ids are graded like any
-    other row, and other columns are ignored. Nothing is shuffled.
+    other row, and other columns are ignored. Long texts are read whole, an empty table gives an
+    empty result, and nothing is shuffled.
     """
     graded = docs.select("doc_id", _grading(model, min_grade, min_probability).alias("grading"))
     return graded.select("doc_id", "grading.*")

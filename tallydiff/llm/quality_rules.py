@@ -80,7 +80,7 @@ def judge_quality(
     - ``tier``: ``high``, ``medium`` or ``low``, by the probability alone.
 
     A null text is empty and so fails. Repeated rows and null ids are judged like any other row,
-    and other columns are ignored.
+    and other columns are ignored. Long texts are read whole, and no rows give no verdicts.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,7 +61,7 @@ def scan_secrets(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     Spans are ordered by start and then by kind, and those of different kinds may overlap.
 
     A null text has no secrets. Repeated rows and null ids are scanned like any other row, and other
-    columns are ignored.
+    columns are ignored. Long texts are scanned whole, and an empty table gives no rows.
     """
     spans = _secret_spans(F.coalesce("text", F.lit("")), cutoffs, F.length)
     # Behind a generator the search runs once per row, however often the column is used.

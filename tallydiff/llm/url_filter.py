@@ -38,7 +38,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     fits, ``rule`` is null and the verdict is ``default``. A rule with a null path fits every path,
     and one without a host or verdict is ignored.
 
-    Repeated rows and null ids are judged like any other row, and other columns are ignored.
+    Repeated rows and null ids are judged like any other row, and other columns are ignored. An
+    empty table gives no rows.
     """
     intervals = _intervals(rules)
     deepest = intervals.agg(F.max("depth")).first()[0] or 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tallydiff.llm import queries
+from tallydiff.llm.__main__ import main
 from tallydiff.plans.workspace import materialize
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -84,6 +85,12 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, corpus_dir):
     assert_same_rows(encoded.where("n_tokens > 0").select("doc_id"), [row[:1] for row in mixed])
 
 
+def test_a_query_runs_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["secret_report", corpus_dir, f"{tmp_path}/out"])
+    found = spark.read.parquet(f"{tmp_path}/out").where("spans <> ''")
+    assert_same_rows(found.select("doc_id", "n_assign"), [(903, 1)])
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_each_stage_takes_odd_rows(spark, corpus_dir, name):
     clean = (50, prose(1, 30_000), None, None, None)
