@@ -1,4 +1,4 @@
-"""Word counting and snapshot comparison on Spark."""
+"""Word counting, snapshot comparison and corpus preparation on Spark."""
 
 import sys
 
