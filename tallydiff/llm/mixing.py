@@ -7,8 +7,9 @@ to the blocks by index. All of this works on word counts; texts are fetched only
 random choice is a hash of the seed, so reruns and retried tasks agree.
 
 A null text has no words, and the null source is a source like any other. Rows with a null id are
-left out, one row stands for rows that share an id, and other columns are ignored. Neither the size
-of a source nor the number of sources is limited.
+left out, one row stands for rows that share an id, and other columns are ignored. A long text
+spans many blocks, and an empty table gives an empty mix. Neither the size of a source nor the
+number of sources is limited.
 """
 
 from collections.abc import Sequence
@@ -104,7 +105,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) ->
     slots = _assign_blocks(_draws(sources, layout), layout)
     n_words = F.least("n_words", F.col("room") - F.col("offset"))
     return (
-        slots.join(_block_contents(sizes, sources, layout), ["key", "block"])
+        slots.hint("merge")
+        .join(_block_contents(sizes, sources, layout), ["key", "block"])
         .withColumn("n_words", n_words)
         .where("n_words > 0")
         .select("shard", "slot", "offset", "source", "epoch", "doc_id", "first_word", "n_words")
@@ -213,7 +215,8 @@ def _draws(sources: DataFrame, layout: Layout) -> DataFrame:
         (F.col("id") % n_shards).alias("shard"),
         F.pmod(F.xxhash64(seed, "id"), F.lit(n_slots)).alias("ticket"),
     )
-    counts = picks.join(tickets, "ticket").groupBy("key", "shard").count()
+    # Size estimates do not see that a few sources explode into many rows, so nothing is broadcast.
+    counts = picks.join(tickets.hint("merge"), "ticket").groupBy("key", "shard").count()
     drawn_so_far = F.sum("count").over(Window.partitionBy("key").orderBy("shard"))
     drawn = counts.withColumn("end", drawn_so_far).select(
         "key",
@@ -221,7 +224,7 @@ def _draws(sources: DataFrame, layout: Layout) -> DataFrame:
         F.explode(F.sequence(F.col("end") - F.col("count"), F.col("end") - 1)).alias("draw"),
     )
     any_shard = F.pmod(F.xxhash64(seed, "key", "draw"), F.lit(n_shards))
-    placed = tickets.join(drawn, ["key", "draw"], "left")
+    placed = tickets.join(drawn.hint("merge"), ["key", "draw"], "left")
     return placed.withColumn("shard", F.coalesce("shard", any_shard))
 
 
