@@ -8,6 +8,7 @@ Unicode tables are part of what the vocabulary means.
 
 import json
 import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,7 +24,9 @@ from tallydiff.llm.pair_index import MergeTable, apply_merges
 from tallydiff.llm.text_block import TextBlock, text_blocks
 
 _BLOCK_BYTES = 12 << 20
-_CHUNKS_PER_STEP = 1 << 16
+_CHUNKS_PER_STEP = 1 << 15
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b'\r\n.,;:!?")*#$%&'))
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE} | {
@@ -61,12 +64,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in order and a few texts at a time. Null is empty."""
         for _, block in text_blocks(texts, _BLOCK_BYTES):
-            chunks, bounds = _chunks(block)
-            chunk_ids = self._encode_distinct(chunks.dictionary)
-            for rows in slices_of_weight(np.diff(bounds), _CHUNKS_PER_STEP):
-                own = bounds[rows.start : rows.stop + 1]
-                ids = chunk_ids.take(chunks.indices[own[0] : own[-1]])
-                yield pa.ListArray.from_arrays(ids.offsets.take(own - own[0]), ids.values)
+            yield from self._encode_block(block)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids.
@@ -82,11 +80,21 @@ class Vocabulary:
     def _spelling(self, token: str) -> bytes:
         return bytes(map(_BYTE_OF_CHARACTER.get, token)) if self._restores_bytes else token.encode()
 
+    def _encode_block(self, block: TextBlock) -> Iterator[pa.ListArray]:
+        chunks, bounds = _chunks(block)
+        # Arrow would keep the memory of its hash table, where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
+        chunk_ids = self._encode_distinct(chunks.dictionary)
+        for rows in slices_of_weight(np.diff(bounds), _CHUNKS_PER_STEP):
+            own = bounds[rows.start : rows.stop + 1]
+            ids = chunk_ids.take(chunks.indices[own[0] : own[-1]])
+            yield pa.ListArray.from_arrays(ids.offsets.take(own - own[0]), ids.values)
+
     def _encode_distinct(self, chunks: pa.Array) -> pa.ListArray:
-        steps = [
+        steps = (
             self._symbols(chunks[start : start + _CHUNKS_PER_STEP].to_pylist())
             for start in range(0, len(chunks) + 1, _CHUNKS_PER_STEP)
-        ]
+        )
         symbols, word_lengths, words_per_chunk = map(np.concatenate, zip(*steps))
         ids, ids_per_word = apply_merges(symbols, word_lengths, self._merges)
         return pa.ListArray.from_arrays(offsets_of(run_sums(ids_per_word, words_per_chunk)), ids)
@@ -123,7 +131,7 @@ def encode_documents(
     shard. ``round_trip`` adds ``decoded``, the text that the ids decode to.
 
     A null text has no tokens. Repeated rows and null ids are encoded like any other row, and other
-    columns are ignored.
+    columns are ignored. Long texts are encoded whole, and an empty table gives no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,11 +169,16 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
 def _chunks(block: TextBlock) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut into chunks that encode independently, and each text's bounds among them.
 
-    No word reaches over the gap between a visible ASCII character and a space after it.
+    No word reaches from a visible character to a space after it, nor from an ASCII letter to a line
+    end or a common punctuation mark.
     """
     data = block.data
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    # Two-byte characters from U+00C0 on, among which there is no white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    cut[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    cut[1:-1] |= _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
     cut[block.offsets] = True
     cuts = np.flatnonzero(cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -191,5 +204,6 @@ def _require_supported(spec: dict) -> None:
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         raise ValueError(f"Unsupported decoder: {spec['decoder']['type']}")
     for token in spec["added_tokens"]:
-        if " " in token["content"] or any(map(token.get, token_options)):
+        chunks, _ = _chunks(TextBlock(pa.array([token["content"]])))
+        if len(chunks) != 1 or any(map(token.get, token_options)):
             raise ValueError(f"Unsupported added token: {token['content']}")

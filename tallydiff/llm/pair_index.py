@@ -7,6 +7,7 @@ import numpy as np
 from tallydiff.llm.arrays import equal_runs, offsets_of, ranges, run_sums
 
 _GONE = -1
+_POSITIONS_PER_STEP = 1 << 18
 
 
 class MergeTable:
@@ -70,7 +71,8 @@ def apply_merges(
     before[bounds[:-1]] = after[bounds[1:] - 1] = edge
 
     index = _PairIndex()
-    index.add(table.ranks(ids, ids[after]), everywhere)
+    for part in np.array_split(everywhere, 1 + edge // _POSITIONS_PER_STEP):
+        index.add(table.ranks(ids[part], ids[after[part]]), part)
     while index:
         rank, at = index.pop_lowest()
         left, right, merged = table.merges[rank]

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, frame, stored_rows, tuples
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PIECES = [
-    *"aaeinst  \n\t'.!<|>019AZ\u00a0\u0085\u2028\u3000\x1c\u0301\u00df\u0130\u03a3\u1e9e\u212a",
+    *"aaeinst  \n\t\r'.,!#<|>019AZ",
+    *"\u00e9\u00a0\u0085\u2028\u3000\x1c\u0301\u00df\u0130\u03a3\u1e9e\u212a",
     *["'s", "'LL", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
     *["\u1100\u1161", "\u4f60", "\U0001f600", "\u00bd", "\u0663", "\U00010d50"],
 ]
