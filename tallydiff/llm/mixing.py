@@ -12,6 +12,7 @@ spans many blocks, and an empty table gives an empty mix. Neither the size of a
 number of sources is limited.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -217,8 +218,7 @@ def _draws(sources: DataFrame, layout: Layout) -> DataFrame:
     )
     # Size estimates do not see that a few sources explode into many rows, so nothing is broadcast.
     counts = picks.join(tickets.hint("merge"), "ticket").groupBy("key", "shard").count()
-    drawn_so_far = F.sum("count").over(Window.partitionBy("key").orderBy("shard"))
-    drawn = counts.withColumn("end", drawn_so_far).select(
+    drawn = _with_draws_so_far(counts, n_shards).select(
         "key",
         "shard",
         F.explode(F.sequence(F.col("end") - F.col("count"), F.col("end") - 1)).alias("draw"),
@@ -228,6 +228,25 @@ def _draws(sources: DataFrame, layout: Layout) -> DataFrame:
     return placed.withColumn("shard", F.coalesce("shard", any_shard))
 
 
+def _with_draws_so_far(counts: DataFrame, n_shards: int) -> DataFrame:
+    """Add ``end``, the sum of a source's ``count`` over the shards up to this one.
+
+    The sum is taken within runs of shards and then over the runs, so that no window holds more
+    than about the square root of their number, even for a source that every shard draws from.
+    """
+    in_runs = counts.withColumn("run", _whole_times(F.col("shard"), math.isqrt(n_shards)))
+    runs_so_far = F.sum("total").over(Window.partitionBy("key").orderBy("run"))
+    earlier = (
+        in_runs.groupBy("key", "run")
+        .agg(F.sum("count").alias("total"))
+        .select("key", "run", (runs_so_far - F.col("total")).alias("earlier"))
+    )
+    within = F.sum("count").over(Window.partitionBy("key", "run").orderBy("shard"))
+    return in_runs.join(earlier.hint("merge"), ["key", "run"]).select(
+        *counts.columns, (F.col("earlier") + within).alias("end")
+    )
+
+
 def _assign_blocks(draws: DataFrame, layout: Layout) -> DataFrame:
     """For each draw its ``slot`` in the shard, its ``block``, and the ``room`` it has for words."""
     seed, size, length = F.lit(layout.seed), F.col("source_size"), layout.block_words
