@@ -17,6 +17,7 @@ from tallydiff.plans.workspace import materialize
 _BUCKET_BITS = 20
 BUCKETS = 1 << _BUCKET_BITS
 _REPEAT_ORDERS = (2, 5)
+_STEM_BYTES = (4, 6)
 # These put shares of a text on a par with a word's presence, which is worth 1.
 _FREQUENCY_SCALE = 16.0
 _REPEAT_SCALE = 3.0
@@ -131,12 +132,13 @@ def _feature_families(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per family: the buckets hit, the number of hits in each text, and what a hit there is worth.
 
-    Words count by presence, so one telling word is not diluted by a long text. Word pairs and
-    character n-grams count by frequency. No weighting of single n-grams can see repetition, so the
-    shares of word n-grams seen before, and of words that follow themselves, get their own buckets.
+    Words count by presence, so one telling word is not diluted by a long text. So do their stems,
+    which carry what was learnt of a word over to its other endings. Word pairs and character
+    n-grams count by frequency. No weighting of single n-grams can see repetition, so the shares of
+    word n-grams seen before, and of words that follow themselves, get their own buckets.
     """
     ones = np.ones(len(words.counts), np.int64)
-    families = [(words.distinct(), ones)]
+    families = [(grams.distinct(), ones) for grams in (words, *block.stems(_STEM_BYTES))]
     for grams in (words.windows(2), *block.character_grams()):
         families.append((grams, _FREQUENCY_SCALE / np.maximum(grams.counts, 1)))
     whole_text = Grams(ones.astype(np.uint64), ones)

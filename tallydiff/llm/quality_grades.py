@@ -15,7 +15,7 @@ from tallydiff.llm.features import BUCKETS, SampleBound, labelled_sample, linear
 from tallydiff.llm.fitting import fit_weights, sigmoid
 from tallydiff.llm.text_block import text_blocks
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,14 @@ class GradeModel:
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """Grade 0/1 ``quality`` and ``toxic`` labels: junk, then well-formed but toxic, then clean.
+    """Grade 0/1 ``quality`` and ``toxic`` labels: toxic, then harmless junk, then clean.
 
+    Toxic is the lowest grade because only an end of the scale is open. In the middle, a text with
+    many insults would overshoot its grade, and the fit would make each too light to count alone.
     The grade is null where a label that would decide it is null.
     """
-    well_formed = F.when(F.col("toxic") > 0, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") > 0, well_formed).when(F.col("quality") == 0, JUNK)
+    harmless = F.when(F.col("quality") > 0, CLEAN).when(F.col("quality") == 0, JUNK)
+    grade = F.when(F.col("toxic") > 0, TOXIC).when(F.col("toxic") == 0, harmless)
     return labels.select("doc_id", grade.alias("grade"))
 
 

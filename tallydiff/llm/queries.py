@@ -55,7 +55,7 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 
 def standard_grade_model(spark: SparkSession, tables_dir: str) -> GradeModel:
-    """The ordinal classifier of junk, toxic and clean texts, learnt from the labelled documents."""
+    """The ordinal classifier of toxic, junk and clean texts, learnt from the labelled documents."""
     ratings = ratings_from_labels(read_corpus_table(spark, tables_dir, "labels"))
     return fit_grade_model(read_corpus_table(spark, tables_dir, "documents"), ratings)
 

@@ -4,7 +4,7 @@ A word is a run of anything but ASCII white space, and a null text is empty. Tex
 at a time, so a task's memory follows its longest text and not the size of its partition.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ WORD = rf"[^{WHITE_SPACE}]+"
 _BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 256
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class Grams(NamedTuple):
@@ -93,6 +94,17 @@ class TextBlock:
         """The words of each text."""
         return self.fingerprints(*self.runs(self.in_word()))
 
+    def stems(self, sizes: Iterable[int]) -> Iterator[Grams]:
+        """For each size up to 8, that many leading bytes of the words, with A-Z in lower case.
+
+        A shorter word has no stem of that size.
+        """
+        starts, ends = self.runs(self.in_word())
+        heads = _eight_bytes_at(_ASCII_LOWER[self.data], starts)
+        for size in sizes:
+            long_enough = ends - starts >= size
+            yield self._grams(scramble(heads[long_enough] & _LOW_BYTES[size]), starts[long_enough])
+
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the longest runs of chosen bytes that stay within one text."""
         joined = np.zeros(len(inside) + 1, bool)
@@ -102,13 +114,14 @@ class TextBlock:
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> Grams:
         """Hash ascending, non-empty byte ranges, eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         steps = (ends - starts + 7) // 8
         at = np.repeat(starts, steps) + 8 * ranges(0, steps)
         left = np.repeat(ends, steps) - at
-        parts = combine(scramble(eight_bytes_at[at] & _LOW_BYTES[np.minimum(left, 8)]), left)
-        hashes = np.add.reduceat(parts, offsets_of(steps)[:-1])
+        pieces = _eight_bytes_at(self.data, at) & _LOW_BYTES[np.minimum(left, 8)]
+        hashes = np.add.reduceat(combine(scramble(pieces), left), offsets_of(steps)[:-1])
+        return self._grams(hashes, starts)
+
+    def _grams(self, hashes: np.ndarray, starts: np.ndarray) -> Grams:
         return Grams(hashes, np.diff(np.searchsorted(starts, self.offsets)))
 
 
@@ -122,3 +135,9 @@ def text_blocks(texts: pa.Array, size: int = _BLOCK_BYTES) -> Iterator[tuple[sli
     """Each of the :func:`text_slices` with the block of its texts."""
     for rows in text_slices(texts, size):
         yield rows, TextBlock(texts[rows])
+
+
+def _eight_bytes_at(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The bytes from each position on as a little-endian integer, with zeros beyond the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))[positions]

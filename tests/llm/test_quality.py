@@ -1,9 +1,12 @@
 """The shape checks against brute force, and both classifiers on held-out texts."""
 
 import random
+import string
 from collections import Counter
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tallydiff.llm.quality_grades import (
 )
 from tallydiff.llm.quality_rules import fit_quality_model, judge_quality
 from tallydiff.llm.queries import read_corpus_table
+from tallydiff.llm.text_block import TextBlock
 from tests.llm.corpora import ODD_TEXTS, SCHEMAS, documents, graded_text, prose, words_of
 from tests.support import assert_same_rows, frame, tuples
 
@@ -102,17 +106,43 @@ def test_both_classifiers_on_held_out_sample_documents(spark, data_root):
     judged = judge_quality(unseen, fit_quality_model(docs, training)).where("NOT base_failed")
     assert accuracy(judged, "quality = 1") > 0.98
     graded = grade_documents(unseen, fit_grade_model(docs, ratings_from_labels(training)))
-    assert accuracy(graded, "quality = 1 AND toxic = 0") > 0.96
+    assert accuracy(graded, "quality = 1 AND toxic = 0") > 0.97
+    toxic = graded.join(held_out.where("toxic = 1"), "doc_id", "left_semi")
+    assert accuracy(toxic, "false") > 0.9
 
 
 def test_grades_of_held_out_texts(spark, grade_model):
     assert grade_model.thresholds[0] < grade_model.thresholds[1]
     graded = grade_documents(texts_of(spark, HELD_OUT), grade_model)
     actual = graded.select("doc_id", F.round("expected_grade").cast("int"), "kept")
-    grades = [(number, good * (2 - toxic)) for number, _, good, toxic in HELD_OUT]
+    grades = [(number, (1 - toxic) * (1 + good)) for number, _, good, toxic in HELD_OUT]
     assert_same_rows(actual, [(number, grade, grade == 2) for number, grade in grades])
 
 
+def test_an_insult_is_known_by_its_stem_under_an_unseen_ending(spark):
+    def text(number, is_toxic):
+        ending = "".join(random.Random(number).choices(string.ascii_lowercase, k=4))
+        # The insult is made up for the test.
+        return f"{prose(number, 40 + number % 300)} {f'grumpk{ending}' * is_toxic}"
+
+    rows = [(i, text(i, i % 5 == 0), 1, int(i % 5 == 0)) for i in range(400)]
+    model = fit_grade_model(texts_of(spark, rows), ratings_from_labels(labels_of(spark, rows)))
+    unseen = documents(spark, [(1, f"{prose(1000, 3000)} Grumpkish!"), (2, prose(1000, 3000))])
+    verdicts = grade_documents(unseen, model).select("doc_id", "kept")
+    assert_same_rows(verdicts, [(1, False), (2, True)])
+
+
+def test_stems_equal_brute_force():
+    texts = [*ODD_TEXTS, "Walked WALKS wal walk", "talk"]
+    sizes = (1, 4, 8)
+    for size, stems in zip(sizes, TextBlock(pa.array(texts)).stems(sizes)):
+        words = [[word.encode().lower() for word in words_of(text)] for text in texts]
+        expected = [[word[:size] for word in own if len(word) >= size] for own in words]
+        assert stems.counts.tolist() == [len(own) for own in expected]
+        flat = list(chain.from_iterable(expected))
+        assert len(set(zip(flat, stems.hashes))) == len(set(flat)) == len(set(stems.hashes))
+
+
 def test_selection_keeps_all_columns_and_drops_texts_without_words(spark, grade_model):
     clean = [(7, prose(7, 80)), (7, prose(7, 80)), (None, prose(8, 80))]
     docs = documents(spark, [(1, None), (2, ""), (3, " \n"), *clean])
@@ -129,7 +159,8 @@ def test_odd_texts_get_valid_grades(spark, grade_model):
 
 
 def test_labels_become_grades_only_where_they_decide(spark):
-    marks = {(0, None): 0, (0, 1): 0, (1, 1): 1, (1, 0): 2, (1, None): None, (None, 0): None}
+    marks = {(None, 1): 0, (0, 1): 0, (1, 1): 0, (0, 0): 1, (1, 0): 2}
+    marks |= dict.fromkeys([(0, None), (1, None), (None, 0), (None, None)])
     labels = frame(spark, [(i, *pair) for i, pair in enumerate(marks)], SCHEMAS["labels"])
     assert_same_rows(ratings_from_labels(labels), enumerate(marks.values()))
 
