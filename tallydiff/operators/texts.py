@@ -7,7 +7,7 @@ spreads over all tasks like any other data.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydiff.functions.text import has_non_ascii, has_word
+from tallydiff.functions.text import has_non_ascii, has_word, words
 from tallydiff.operators.counting import count_words, explode_words
 from tallydiff.plans.groups import top_per_group, with_group_totals
 from tallydiff.plans.workspace import materialize
@@ -57,24 +57,22 @@ def profile_texts(lines: DataFrame) -> DataFrame:
         "n_wordless": (line != "") & ~has_word(line),
         "n_non_ascii": has_non_ascii(line),
     }
-    shape = lines.groupBy("text_id").agg(
-        F.count("*").alias("n_rows"),
-        (F.count("*") - F.count_distinct("line_no")).alias("n_repeats"),
-        *(F.count_if(condition).alias(name) for name, condition in line_counts.items()),
-        F.max(F.length(line)).cast("bigint").alias("max_chars"),
+    # A null word stands for the line itself, so that one scan yields both lines and words.
+    line_and_words = F.concat(F.array(F.lit(None)), F.coalesce(words(line), F.array()))
+    measured = lines.withColumns({"chars": F.length(line), **line_counts})
+    entries = measured.withColumn("word", F.explode(line_and_words))
+    is_line = F.isnull("word")
+    distinct = entries.groupBy("text_id", "word", F.when(is_line, F.col("line_no"))).agg(
+        F.count("*").alias("n"),
+        F.max(F.when(is_line, F.col("chars"))).alias("chars"),
+        *(F.count_if(is_line & F.col(name)).alias(name) for name in line_counts),
     )
-    vocabulary = (
-        count_words(lines, "text_id")
-        .groupBy("text_id")
-        .agg(F.sum("n").alias("n_words"), F.count("*").alias("n_distinct"))
-    )
-    # Both sides are already partitioned by text, so merging them moves nothing.
-    return shape.join(vocabulary.hint("merge"), "text_id", "left").select(
-        "text_id",
-        "n_rows",
-        "n_repeats",
-        *line_counts,
-        F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
-        "max_chars",
+    n_rows = F.sum(F.when(is_line, F.col("n")))
+    return distinct.groupBy("text_id").agg(
+        n_rows.alias("n_rows"),
+        (n_rows - F.count_if(is_line)).alias("n_repeats"),
+        *(F.sum(name).alias(name) for name in line_counts),
+        (F.sum("n") - n_rows).alias("n_words"),
+        F.count("word").alias("n_distinct"),
+        F.max("chars").cast("bigint").alias("max_chars"),
     )
