@@ -38,10 +38,11 @@ class Vocabulary:
     """A byte-level BPE tokenizer file, with or without a mark at the end of words."""
 
     def __init__(self, path: str):
-        source = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(source)
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_supported(spec)
-        tokenizer = Tokenizer.from_str(source)
+        # The package's own copy of the merges is never used, and would hold on to much memory.
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        tokenizer = Tokenizer.from_str(json.dumps(spec | no_model))
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
