@@ -1,6 +1,6 @@
 """Hashed word and character n-gram features, and the labelled sample that models are fitted on."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,7 +27,7 @@ _ENTRIES_PER_STEP = 1 << 19
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled rows, and non-zero features in all, that are collected for a fit."""
+    """The most labelled rows, and non-zero features in all, that a model is fitted on."""
 
     rows: int = 8_000
     features: int = 12_000_000
@@ -90,8 +90,8 @@ def linear_scores(block: TextBlock, words: Grams, weights: np.ndarray) -> np.nda
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: Column, bound: SampleBound
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and integer labels of a reproducible random sample, in random order.
+) -> DataFrame:
+    """The packed features and integer labels of a reproducible random sample within ``bound``.
 
     Null labels and labels without a document are ignored. Of several labels for one ``doc_id``
     the lowest counts, and of several texts the greatest.
@@ -117,7 +117,11 @@ def labelled_sample(
     sizes = stored.select("draw", "length").toArrow().sort_by("draw")
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["length"].to_numpy()) <= bound.features]
     within_bound = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    sample = stored.where(within_bound).toArrow()
+    return stored.where(within_bound)
+
+
+def sample_matrix(sample: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of a :func:`labelled_sample`, in the random order of its draws."""
     order = np.argsort(sample["draw"].to_numpy())
     bounds = offsets_of(sample["length"].to_numpy()[order])
     columns, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
@@ -127,6 +131,24 @@ def labelled_sample(
     return SparseRows(columns, values, np.diff(bounds)), sample["label"].to_numpy()[order]
 
 
+def fit_on_sample(
+    sample: DataFrame, fit: Callable[[SparseRows, np.ndarray], Sequence[np.ndarray]]
+) -> list[np.ndarray]:
+    """The arrays that ``fit`` makes of the matrix and the labels of a :func:`labelled_sample`.
+
+    The fit runs in a task, whose memory the sample's bound limits, and only its result is
+    collected. An empty sample is fitted like any other.
+    """
+
+    def fit_packed(table: pa.Table) -> pa.Table:
+        return pa.table({"model": [pack(fit(*sample_matrix(table)))]})
+
+    fitted = sample.groupBy().applyInArrow(fit_packed, "model binary").toArrow()
+    if not fitted.num_rows:
+        fitted = fit_packed(sample.limit(0).toArrow())
+    return unpack(fitted["model"][0].as_py())
+
+
 def _feature_families(
     block: TextBlock, words: Grams
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydiff.llm.features import BUCKETS, SampleBound, labelled_sample, linear_scores
+from tallydiff.llm.features import (
+    BUCKETS,
+    SampleBound,
+    SparseRows,
+    fit_on_sample,
+    labelled_sample,
+    linear_scores,
+)
 from tallydiff.llm.fitting import fit_weights, sigmoid
 from tallydiff.llm.text_block import text_blocks
 
@@ -51,19 +58,22 @@ def fit_grade_model(
 
     Any number of grades works. ``penalty`` is the L1 penalty on the weights.
     """
-    rows, rated = labelled_sample(docs, ratings, F.col("grade"), bound)
-    grades, levels, counts = np.unique(rated, return_inverse=True, return_counts=True)
-    if len(grades) < 2:
-        return GradeModel(np.zeros(BUCKETS, np.float32), grades, np.zeros(0))
-    below = np.cumsum(counts)[:-1] / len(rated)
-    prior = np.log(below / (1 - below))
-    weights, spacing = fit_weights(
-        rows,
-        lambda scores, spacing: ordinal_loss(scores, spacing, levels),
-        np.append(prior[0], np.log(np.diff(prior))),
-        penalty,
-    )
-    return GradeModel(weights, grades, _ordered_thresholds(spacing))
+
+    def fit(rows: SparseRows, rated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        grades, levels, counts = np.unique(rated, return_inverse=True, return_counts=True)
+        if len(grades) < 2:
+            return np.zeros(BUCKETS, np.float32), grades, np.zeros(0)
+        below = np.cumsum(counts)[:-1] / len(rated)
+        prior = np.log(below / (1 - below))
+        weights, spacing = fit_weights(
+            rows,
+            lambda scores, spacing: ordinal_loss(scores, spacing, levels),
+            np.append(prior[0], np.log(np.diff(prior))),
+            penalty,
+        )
+        return weights, grades, _ordered_thresholds(spacing)
+
+    return GradeModel(*fit_on_sample(labelled_sample(docs, ratings, F.col("grade"), bound), fit))
 
 
 def grade_documents(

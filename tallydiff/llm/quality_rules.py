@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydiff.llm.arrays import offsets_of, ranges, run_sums
-from tallydiff.llm.features import BUCKETS, SampleBound, labelled_sample, linear_scores
+from tallydiff.llm.features import (
+    BUCKETS,
+    SampleBound,
+    SparseRows,
+    fit_on_sample,
+    labelled_sample,
+    linear_scores,
+)
 from tallydiff.llm.fitting import fit_weights, minimize, sigmoid
 from tallydiff.llm.text_block import Grams, TextBlock, text_blocks
 
@@ -50,21 +57,9 @@ def fit_quality_model(
     have not seen, calibrates it by Platt scaling, provided that it holds both classes. Without any
     labelled document every text gets a probability of one half.
     """
-    rows, good = labelled_sample(docs, labels, F.col("quality") > 0, bound)
-    if not len(good):
-        return QualityModel(np.zeros(BUCKETS, np.float32), 1.0, 0.0)
-    cut = len(good) - len(good) // _CALIBRATION_FOLD
-    training, set_aside = slice(cut), slice(cut, None)
-
-    def loss(scores: np.ndarray, intercept: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        value, residuals = _cross_entropy(scores + intercept, good[training])
-        return value, residuals, residuals.sum(keepdims=True)
-
-    weights, (intercept,) = fit_weights(rows[training], loss, np.zeros(1), penalty)
-    if len(np.unique(good[set_aside])) < 2:
-        return QualityModel(weights, 1.0, float(intercept))
-    scores = rows[set_aside].times(weights)
-    return QualityModel(weights, *_platt_scaling(scores, good[set_aside]))
+    sample = labelled_sample(docs, labels, F.col("quality") > 0, bound)
+    weights, scaling = fit_on_sample(sample, lambda rows, good: _fit(rows, good, penalty))
+    return QualityModel(weights, *scaling.tolist())
 
 
 def judge_quality(
@@ -132,6 +127,23 @@ def _repeated_words(words: Grams) -> np.ndarray:
     return run_sums(covered, words.counts)
 
 
+def _fit(rows: SparseRows, good: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The weights, and the slope and intercept that turn their score into log odds."""
+    if not len(good):
+        return np.zeros(BUCKETS, np.float32), np.array([1.0, 0.0])
+    cut = len(good) - len(good) // _CALIBRATION_FOLD
+    training, set_aside = slice(cut), slice(cut, None)
+
+    def loss(scores: np.ndarray, intercept: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        value, residuals = _cross_entropy(scores + intercept, good[training])
+        return value, residuals, residuals.sum(keepdims=True)
+
+    weights, (intercept,) = fit_weights(rows[training], loss, np.zeros(1), penalty)
+    if len(np.unique(good[set_aside])) < 2:
+        return weights, np.array([1.0, intercept])
+    return weights, np.array(_platt_scaling(rows[set_aside].times(weights), good[set_aside]))
+
+
 def _cross_entropy(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
     return np.sum(np.logaddexp(0, logits) - targets * logits), sigmoid(logits) - targets
 

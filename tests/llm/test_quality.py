@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallydiff.llm.features import SampleBound, labelled_sample
+from tallydiff.llm.features import SampleBound, fit_on_sample, labelled_sample, sample_matrix
 from tallydiff.llm.fitting import minimize
 from tallydiff.llm.quality_grades import (
     fit_grade_model,
@@ -175,13 +175,24 @@ def test_without_bad_examples_a_clean_text_is_kept(spark, marks):
 
 def test_the_sample_stays_within_its_bounds_however_the_rows_are_partitioned(spark):
     docs, labels, label = texts_of(spark, HELD_OUT), labels_of(spark, HELD_OUT), F.col("quality")
-    many, _ = labelled_sample(docs, labels, label, SampleBound(rows=50))
-    few, _ = labelled_sample(docs.repartition(7), labels, label, SampleBound(50, features=3000))
+    many, _ = sample_matrix(labelled_sample(docs, labels, label, SampleBound(rows=50)).toArrow())
+    smaller = labelled_sample(docs.repartition(7), labels, label, SampleBound(50, features=3000))
+    few, _ = sample_matrix(smaller.toArrow())
     assert len(many.lengths) == 50
     assert 0 < len(few.columns) <= 3000
     assert np.array_equal(few.columns, many.columns[: len(few.columns)])
 
 
+@pytest.mark.parametrize("size", [0, 50])
+def test_a_fit_sees_the_whole_sample_in_the_order_of_its_draws(spark, size):
+    docs, labels = texts_of(spark, HELD_OUT), labels_of(spark, HELD_OUT[:size])
+    sample = labelled_sample(docs, labels, F.col("quality"), SampleBound())
+    seen = fit_on_sample(sample.repartition(7), lambda rows, good: (rows.values, good))
+    rows, good = sample_matrix(sample.toArrow())
+    assert len(good) == size
+    np.testing.assert_equal(seen, [rows.values, good])
+
+
 def test_the_ordinal_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
     point, levels = rng.normal(size=24), np.arange(20) % 5
