@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from tallydiff.functions.text import has_non_ascii, has_word, words
 from tallydiff.operators.counting import count_words, explode_words
 from tallydiff.plans.groups import top_per_group, with_group_totals
+from tallydiff.plans.sizing import partitions_of_size
 from tallydiff.plans.workspace import materialize
 
+# The distinct words of stored lines take about twenty times the lines' size in memory.
+_PROFILED_BYTES_PER_TASK = 8 << 20
+_LINES_PER_STRETCH = 4096
+
 
 def index_words(lines: DataFrame) -> DataFrame:
     """An inverted index: per word and text, the count, the first and last line and ``n_texts``.
@@ -49,7 +54,11 @@ def keywords(lines: DataFrame, k: int) -> DataFrame:
 
 
 def profile_texts(lines: DataFrame) -> DataFrame:
-    """Per text: its size, repeated deliveries, and the lines that word counting cannot read."""
+    """Per text: its size, repeated deliveries, and the lines that word counting cannot read.
+
+    A task holds the distinct words and line numbers of its rows. So a large input is reduced by
+    stretches of a text first and across them next, in as many tasks as its size calls for.
+    """
     line = F.col("line")
     line_counts = {
         "n_null": line.isNull(),
@@ -57,16 +66,28 @@ def profile_texts(lines: DataFrame) -> DataFrame:
         "n_wordless": (line != "") & ~has_word(line),
         "n_non_ascii": has_non_ascii(line),
     }
+    tasks = partitions_of_size(lines, _PROFILED_BYTES_PER_TASK)
+    stretch = {"stretch": F.floor(F.col("line_no") / _LINES_PER_STRETCH)} if tasks > 1 else {}
+    if stretch:
+        lines = lines.withColumns(stretch).repartition(tasks, "text_id", *stretch)
+
     # A null word stands for the line itself, so that one scan yields both lines and words.
     line_and_words = F.concat(F.array(F.lit(None)), F.coalesce(words(line), F.array()))
     measured = lines.withColumns({"chars": F.length(line), **line_counts})
     entries = measured.withColumn("word", F.explode(line_and_words))
     is_line = F.isnull("word")
-    distinct = entries.groupBy("text_id", "word", F.when(is_line, F.col("line_no"))).agg(
+    entries = entries.withColumn("line_no", F.when(is_line, F.col("line_no")))
+    keys = ["text_id", "word", "line_no"]
+    distinct = entries.groupBy(*keys, *stretch).agg(
         F.count("*").alias("n"),
         F.max(F.when(is_line, F.col("chars"))).alias("chars"),
         *(F.count_if(is_line & F.col(name)).alias(name) for name in line_counts),
     )
+    if stretch:
+        sums = (F.sum(name).alias(name) for name in ("n", *line_counts))
+        across_stretches = distinct.repartition(tasks, *keys).groupBy(*keys)
+        distinct = across_stretches.agg(F.max("chars").alias("chars"), *sums)
+
     n_rows = F.sum(F.when(is_line, F.col("n")))
     return distinct.groupBy("text_id").agg(
         n_rows.alias("n_rows"),

@@ -1,5 +1,7 @@
 """Decisions that depend on how large an input is."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,23 @@ def partitions_for(df: DataFrame) -> int:
     return min(shuffle_partitions(df.sparkSession), max(cores, by_size))
 
 
+def partitions_of_size(df: DataFrame, source_bytes: int) -> int:
+    """How many partitions give each at most ``source_bytes`` of the tables that ``df`` reads.
+
+    For steps that need many times their input in memory, which adaptive execution does not know
+    when it merges partitions. The number grows with the input, also beyond the session's shuffle
+    partitions, which apply only if the size is unknown. More than one means at least one per core.
+    """
+    spark = df.sparkSession
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    if size >= spark._jconf.defaultSizeInBytes():
+        return shuffle_partitions(spark)
+    if size <= source_bytes:
+        return 1
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / source_bytes))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Before costly work on each row, deal out a scan that would leave half of the cores idle.
 
