@@ -2,13 +2,15 @@
 
 Each app and metric gets its own model of ln(1 + value): a straight trend, a weekend effect and a
 damped effect for each weekday. All models are fitted at once with window aggregates, after one
-shuffle, on at most one row per app, metric and calendar day.
+shuffle, on at most one row per app, metric and calendar day. More apps make more tasks rather than
+larger ones.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydiff.functions.metrics import KEY, METRICS
+from tallydiff.plans.sizing import partitions_of_size
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
@@ -16,6 +18,8 @@ _CLIP_DEVIATIONS = 3
 _LEAST_DEVIATION = 0.02
 # A weekday's effect is damped as if this many more of that weekday had shown none.
 _WEEKDAY_DAMPING = 8
+# Each window sorts a task's rows anew, which adds up to about a hundred times their stored size.
+_STORED_BYTES_PER_TASK = 2 << 20
 
 
 def score_days(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -26,7 +30,9 @@ def score_days(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
     ``is_unusual`` tells whether it reaches ``threshold``.
     """
     cells = [cell for metric in METRICS for cell in (F.lit(metric), F.col(metric))]
-    series = daily.repartition(KEY).select(
+    cores = daily.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, partitions_of_size(daily, _STORED_BYTES_PER_TASK))
+    series = daily.repartition(tasks, KEY).select(
         KEY, "report_date", F.stack(F.lit(len(METRICS)), *cells).alias("metric", "value")
     )
 
