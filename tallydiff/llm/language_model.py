@@ -7,7 +7,7 @@ and then one end.
 
 Shards run Gibbs sweeps side by side and exchange their restaurants' totals in between, as in
 approximate distributed Gibbs sampling (Newman et al. 2009). Each exchange is stored in the shared
-folder.
+folder as a bucketed table, so totals and tokens travel to the shards and the shards stay in place.
 """
 
 import math
@@ -34,12 +34,14 @@ from tallydiff.llm.restaurants import (
 )
 from tallydiff.llm.seating import Prior
 from tallydiff.llm.text_block import text_blocks, text_slices
+from tallydiff.plans.buckets import Buckets
 from tallydiff.plans.sizing import shuffle_partitions
 from tallydiff.plans.workspace import Generations
 
 # The end of a text, which is also the context of its first word.
 _BOUNDARY = 1
 _CHUNK_BYTES = 8 << 20
+_SHARD_SCHEMA = f"{PARCEL_SCHEMA}, load long"
 _SCORE_COLUMNS = ("n_tokens", "n_known", "unigram_score", "score")
 
 
@@ -84,13 +86,19 @@ class Sharding:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``shards``, and the tokens and distinct tokens that the model was trained on."""
+    """The ``stored`` shards, and the tokens and distinct tokens that the model was trained on."""
 
-    shards: DataFrame
+    stored: DataFrame
+    buckets: Buckets
     sharding: Sharding
     n_tokens: int
     n_words: int
 
+    @property
+    def shards(self) -> DataFrame:
+        """Each ``shard`` with its predictions in ``data`` and its training tokens in ``load``."""
+        return self.stored.drop("bucket")
+
 
 def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> LanguageModel:
     """Learn from every row's ``text``. Null is empty, and a repeated row counts each time."""
@@ -109,11 +117,12 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Lang
     def predict(seating: Seating, totals: Totals) -> Predictions:
         return seating.predictions(totals, priors, n_words)
 
-    states = Generations("language-model")
+    buckets = Buckets(docs.sparkSession, "shard")
+    states = Generations("language-model", buckets.write)
     shards = states.store(_first_seatings(texts, sharding, sampling.context_prior.discount))
     for step in (*(partial(sample, number) for number in range(sampling.exchanges)), predict):
-        shards = states.store(_with_totals(shards, sharding.n_shards, step))
-    return LanguageModel(shards, sharding, n_tokens, n_words)
+        shards = states.store(_with_totals(shards, buckets, sharding.n_shards, step))
+    return LanguageModel(shards, buckets, sharding, n_tokens, n_words)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -135,13 +144,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram_mass = model.n_tokens + model.n_words + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark does not promise to keep the order within a group, so early tokens would wait.
+        scorer, waiting = None, []
         for batch in batches:
             answers = []
-            for is_tokens, data in _rows([batch]):
+            for is_tokens, data in _rows([batch.select(["is_tokens", "data"])]):
                 if is_tokens:
-                    answers.append(_partial_sums(scorer, *unpack(data), unigram_mass))
+                    waiting.append(data)
                 else:
                     scorer = Scorer(Predictions(*unpack(data)))
+                while scorer and waiting:
+                    answers.append(_partial_sums(scorer, *unpack(waiting.pop()), unigram_mass))
             if answers:
                 ids, *sums = map(np.concatenate, zip(*answers))
                 yield deal(_spread_ids(ids) % tasks, ids, *sums)
@@ -155,7 +168,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
     return (
-        _by_shard(_shards_then_tokens(texts, model).mapInArrow(score, PARCEL_SCHEMA))
+        _by_shard(_shards_then_tokens(texts, model).applyInArrow(score, PARCEL_SCHEMA))
         .applyInArrow(add_up, schema)
         .groupBy("doc_id")
         .agg(*(F.sum(name).alias(name) for name in _SCORE_COLUMNS))
@@ -163,31 +176,39 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _shards_then_tokens(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """``is_tokens`` and ``data``, lane by lane: a shard's predictions, and then its tokens."""
+def _shards_then_tokens(texts: DataFrame, model: LanguageModel) -> GroupedData:
+    """``is_tokens`` and ``data``, lane by lane: a shard's predictions, and then its tokens.
+
+    A stored shard is its own first lane. The lanes of its copies are numbered after all shards.
+    """
     sharding = model.sharding
     loads = model.shards.select("shard", "load").toArrow().sort_by("shard")["load"].to_numpy()
-    copies = 1 + loads // (2 * math.ceil(loads.mean()) + 1)
-    first_lanes = offsets_of(copies)
+    overload = 2 * math.ceil(loads.mean()) + 1
+    n_lanes = 1 + loads // overload
+    first_copies = sharding.n_shards + offsets_of(n_lanes - 1)
 
     def post_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, data in _rows(batches):
-            for lane in range(first_lanes[shard], first_lanes[shard + 1]):
+            for lane in range(first_copies[shard], first_copies[shard + 1]):
                 yield pa.record_batch({"shard": [lane], "data": [data]})
 
     def post_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, lengths, words, contexts in _token_chunks(batches):
             ids, shards = rows["doc_id"].to_numpy(), sharding.shard_of(words, contexts)
-            lanes = first_lanes[shards] + np.repeat(_spread_ids(ids), lengths) % copies[shards]
+            lanes = np.repeat(_spread_ids(ids), lengths) % n_lanes[shards]
+            lanes = np.where(lanes == 0, shards.view(np.int64), first_copies[shards] + lanes - 1)
             yield deal(lanes, np.repeat(ids, lengths), words, short_context(contexts))
 
-    predictions = model.shards.select("shard", "data").mapInArrow(post_model, PARCEL_SCHEMA)
+    mail = texts.mapInArrow(post_tokens, PARCEL_SCHEMA).withColumn("is_tokens", F.lit(True))
+    if loads.max() >= overload:
+        overloaded = model.shards.where(F.col("load") >= overload).select("shard", "data")
+        copies = overloaded.mapInArrow(post_model, PARCEL_SCHEMA)
+        mail = mail.union(copies.withColumn("is_tokens", F.lit(False)))
+    predictions = model.stored.drop("load").withColumn("is_tokens", F.lit(False))
     return (
-        predictions.withColumn("is_tokens", F.lit(False))
-        .union(texts.mapInArrow(post_tokens, PARCEL_SCHEMA).withColumn("is_tokens", F.lit(True)))
-        .repartitionById(shuffle_partitions(texts.sparkSession), F.col("shard").cast("int"))
-        .sortWithinPartitions("shard", "is_tokens")
-        .select("is_tokens", "data")
+        model.buckets.bring_to(predictions, mail)
+        .sortWithinPartitions("bucket", "shard", "is_tokens")
+        .groupBy("bucket", "shard")
     )
 
 
@@ -269,11 +290,14 @@ def _first_seatings(texts: DataFrame, sharding: Sharding, discount: float) -> Da
     no_pairs = pack([np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int32)])
     every_shard = texts.sparkSession.range(sharding.n_shards).select("id", F.lit(no_pairs))
     parcels = texts.mapInArrow(count, PARCEL_SCHEMA).union(every_shard)
-    return _by_shard(parcels).applyInArrow(seat, f"{PARCEL_SCHEMA}, load long")
+    return _by_shard(parcels).applyInArrow(seat, _SHARD_SCHEMA)
 
 
 def _with_totals(
-    shards: DataFrame, n_shards: int, step: Callable[[Seating, Totals], Sequence[np.ndarray]]
+    shards: DataFrame,
+    buckets: Buckets,
+    n_shards: int,
+    step: Callable[[Seating, Totals], Sequence[np.ndarray]],
 ) -> DataFrame:
     """Apply ``step`` to each shard together with the totals of its words over all shards.
 
@@ -306,8 +330,9 @@ def _with_totals(
     mail_schema = f"{PARCEL_SCHEMA}, sender long"
     states = shards.select("shard", "data")
     answers = _by_shard(states.mapInArrow(report, mail_schema)).applyInArrow(answer, mail_schema)
-    mail = states.withColumn("sender", F.lit(-1).cast("long")).union(answers)
-    return _by_shard(mail).applyInArrow(advance, shards.schema)
+    in_place = shards.drop("load").withColumn("sender", F.lit(-1).cast("long"))
+    mail = buckets.bring_to(in_place, answers)
+    return mail.groupBy("bucket", "shard").applyInArrow(advance, _SHARD_SCHEMA)
 
 
 def _by_shard(parcels: DataFrame) -> GroupedData:

@@ -1,6 +1,7 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,9 @@ from tallydiff.sources.tables import write_table
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+TableWriter = Callable[[DataFrame, str], DataFrame]
+"""Writes rows to a new path and returns them as stored."""
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -40,22 +44,23 @@ def materialize_measuring(df: DataFrame, label: str, **measures: Column) -> tupl
 class Generations:
     """The successive states of an iteration, of which only the newest is kept on disk."""
 
-    def __init__(self, label: str):
+    def __init__(self, label: str, write: TableWriter = write_table):
         self._label = label
+        self._write = write
         self._newest = None
 
     def store(self, df: DataFrame) -> DataFrame:
         """:func:`materialize` the next state, then remove the table that this method wrote last."""
         older, self._newest = self._newest, scratch_path(df.sparkSession, self._label)
-        stored = _store(df, self._newest)
+        stored = _store(df, self._newest, self._write)
         if older:
             Folder(df.sparkSession, older).remove()
         return stored
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
+def _store(df: DataFrame, path: str, write: TableWriter = write_table) -> DataFrame:
     with session_settings(df.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
-        return write_table(df, path)
+        return write(df, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

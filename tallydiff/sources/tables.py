@@ -1,7 +1,11 @@
 """The standard input tables: their schemas and how to load them from a folder."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydiff.session import session_settings
+
 # The year of the days that the standard tables write as MMdd.
 REPORT_YEAR = 2024
 
@@ -51,3 +55,19 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is refused."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_bucketed_table(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write a Parquet table to a new path, bucketed by ``key``, and return it as stored.
+
+    Spark learns of buckets only through its catalog, so the table is listed there until it is open.
+    """
+    spark, name = rows.sparkSession, f"tallydiff_{uuid4().hex}"
+    try:
+        # This spares a task whose rows all belong to one bucket from sorting them.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+            rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+        # A union loses track of the buckets if the columns stay qualified by the table's name.
+        return spark.table(name).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -15,7 +15,7 @@ from tallydiff.llm.restaurants import Predictions, Scorer, short_context
 from tallydiff.llm.seating import Prior, TableSampler
 from tallydiff.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, words_of, write_corpus
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, stages_run, tuples
 
 SMALL_SHARDS = Sampling(shard_tokens=2000)
 UNKNOWN_WORD = 0x0123456789ABCDEF
@@ -112,6 +112,46 @@ def test_a_rerun_with_other_partitions_gives_the_same_scores(spark, corpus, mode
     assert_same_rows(score_documents(corpus, again), tuples(score_documents(corpus, model)))
 
 
+def test_every_exchange_reads_the_shards_where_it_advances_them(spark, corpus):
+    with stages_run(spark) as stages:
+        n_shards = fit_language_model(corpus, SMALL_SHARDS).sharding.n_shards
+    _, *exchanges = (stage for stage in stages if stage.outputRecords())
+    assert [stage.inputRecords() for stage in exchanges] == [n_shards] * 4
+    assert not spark.sql("SHOW TABLES LIKE 'tallydiff_*'").count()
+
+
+def test_scoring_reads_the_shards_where_their_tokens_arrive(spark, corpus, model):
+    scored = score_documents(corpus, model)
+    with stages_run(spark) as stages:
+        scored.toArrow()
+    read_in_place = sum(stage.inputRecords() for stage in stages if stage.shuffleReadRecords())
+    assert read_in_place == model.sharding.n_shards
+
+
+def test_shards_are_dealt_evenly_to_the_tasks(model):
+    per_file = Counter(tuples(model.shards.selectExpr("input_file_name()")))
+    assert len(per_file) == 4 and max(per_file.values()) - min(per_file.values()) <= 1
+
+
+@pytest.mark.parametrize(
+    "setting", ["sources.bucketing.enabled", "unionOutputPartitioning", "adaptive.enabled"]
+)
+def test_scores_are_the_same_under_other_plans(spark, corpus, model, setting):
+    expected = tuples(score_documents(corpus, model))
+    row_by_row = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    with session_settings(spark, {f"spark.sql.{setting}": "false", **row_by_row}):
+        assert_same_rows(score_documents(corpus, model), expected)
+
+
+def test_null_and_empty_texts_are_scored_alike_and_repeats_are_learnt_twice(spark):
+    docs = documents(spark, [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "a")])
+    fitted = fit_language_model(docs)
+    null, empty, repeated = score_documents(docs, fitted).orderBy("doc_id").collect()
+    assert (fitted.n_tokens, null.n_tokens, repeated.n_tokens) == (10, 1, 6)
+    assert null[1:] == empty[1:]
+    assert not tuples(score_documents(documents(spark, []), fitted))
+
+
 def test_rows_that_share_an_id_add_up_and_null_ids_are_left_out(spark, model):
     rows = [(1, "w1 w3"), (2, "w1 w3"), (2, "w1 w3"), (None, "w1")]
     once, twice = score_documents(documents(spark, rows), model).orderBy("doc_id").collect()

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -79,6 +80,25 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().rsplit("+- == Initial Plan ==", 1)[0]
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds the figures of the stages that it ran."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    numbers = sorted({number for job in jobs for number in job.stageIds()})
+    # In a long session, Spark forgets skipped stages at once.
+    known = (number for number in numbers if tracker.getStageInfo(number).isDefined())
+    attempts = map(context.statusStore().lastStageAttempt, known)
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
 @contextmanager
 def stop_at_commit(moment):
     """Expect the block to be stopped ``before`` or ``after`` it publishes its first commit."""
