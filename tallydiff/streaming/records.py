@@ -6,13 +6,16 @@ and a batch reads only the days and times near its own records.
 """
 
 import json
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydiff.functions.clock import to_instant
+from tallydiff.functions.clock import to_instant, to_reading
 from tallydiff.functions.metrics import BASE_PREFIX, FIELDS, KEY
 from tallydiff.operators.compare import compare_snapshots
 from tallydiff.operators.records import check_records, decode_records, unpack_record
@@ -24,6 +27,26 @@ from tallydiff.streaming.sinks import Sink
 
 _HOT_KEYS_FILE = "hot_keys.json"
 _KEY_BUCKETS = 1024
+# Spark skips Parquet files and pages by a number, but not by a zoneless timestamp.
+_ARRIVAL = "_received_micros"
+
+
+@dataclass(frozen=True)
+class _Messages:
+    """The ``rows`` of a batch, whose times of arrival are summed up once for all who ask."""
+
+    rows: DataFrame
+
+    @cached_property
+    def days(self) -> pa.Table:
+        """One row per calendar day, with its ``first`` and ``last`` arrival as :func:`_micros`."""
+        received = F.col("received_at")
+        return (
+            self.rows.where(received.isNotNull())
+            .groupBy(received.cast("date").alias("day"))
+            .agg(_micros(F.min(received)).alias("first"), _micros(F.max(received)).alias("last"))
+            .toArrow()
+        )
 
 
 def start_ingest(records: DataFrame, sink: Sink) -> StreamingQuery:
@@ -34,7 +57,7 @@ def start_ingest(records: DataFrame, sink: Sink) -> StreamingQuery:
         invalid = checked.where(F.isnotnull("reason")).drop("record")
         for name, rows in {"accepted": unpack_record(valid), "quarantined": invalid}.items():
             table = open_output(checked.sparkSession, sink.path, name)
-            table.append(_unseen_messages(rows, table), batch)
+            table.append(_unseen_messages(_Messages(rows), table), batch)
 
     return sink.start_batches(check_records(records), store)
 
@@ -53,7 +76,7 @@ def start_compare_with_base(current: DataFrame, base: DataFrame, sink: Sink) ->
         is_wanted = f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
         wanted = VersionedTable(spark, f"{sink.path}/base").read().where(is_wanted).drop("_bucket")
         table = open_output(spark, sink.path, "compared")
-        fresh = _unseen_messages(decoded, table)
+        fresh = _unseen_messages(_Messages(decoded), table)
         table.append(compare_snapshots(fresh, wanted, hot_base=hot_base), batch)
 
     return sink.start_batches(_decoded(current), store)
@@ -72,11 +95,12 @@ def start_two_sided_compare(
         seen, pairs = (open_output(decoded.sparkSession, sink.path, n) for n in ("seen", "pairs"))
         if batch in seen:
             return
-        fresh = _unseen_messages(decoded, seen, "side").persist()
+        messages = _Messages(decoded)
+        fresh = _unseen_messages(messages, seen, "side").persist()
         try:
             # The pairs go first, so that a repeat of the batch still finds its records fresh.
-            pairs.append(_close_pairs(fresh, _stored_near(decoded, seen, within), within), batch)
-            seen.append(fresh, batch)
+            pairs.append(_close_pairs(fresh, _stored_near(messages, seen, within), within), batch)
+            seen.append(_with_arrival(fresh, seen), batch)
         finally:
             fresh.unpersist()
 
@@ -97,28 +121,51 @@ def _decoded(records: DataFrame) -> DataFrame:
     return decode_records(records.select("record_id", "received_at", "body"))
 
 
+def _micros(reading: Column) -> Column:
+    return F.unix_micros(to_instant(reading))
+
+
+def _reading(micros: Column) -> Column:
+    return to_reading(F.timestamp_micros(micros))
+
+
+def _with_arrival(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    """Add the time of arrival as a number, unless the table was begun without it."""
+    if table.version and _ARRIVAL not in table.read_folders([]).columns:
+        return rows
+    return rows.withColumn(_ARRIVAL, _micros(F.col("received_at")))
+
+
 def _stored_near(
-    messages: DataFrame, table: VersionedTable, reach: timedelta = timedelta(0)
+    messages: _Messages, table: VersionedTable, reach: timedelta = timedelta(0)
 ) -> DataFrame:
     """The stored rows from ``reach`` before the first message to ``reach`` after the last.
 
     Days that are not within reach of any message are left out.
     """
-    if not table.version:
-        return messages.limit(0)
-    received = F.col("received_at")
-    earliest, latest = received - F.lit(reach), received + F.lit(reach)
-    days = F.explode(F.sequence(earliest.cast("date"), latest.cast("date"))).alias("received_at")
-    span = (messages.agg(end).scalar() for end in (F.min(earliest), F.max(latest)))
-    stored = table.read_folders(table.folders_overlapping(messages.select(days)))
-    return stored.where(received.between(*span))
+    if not table.version or not messages.days.num_rows:
+        return messages.rows.limit(0)
+
+    def widened(first: Column, last: Column) -> tuple[Column, Column]:
+        return _reading(first) - F.lit(reach), _reading(last) + F.lit(reach)
+
+    own_days = messages.rows.sparkSession.createDataFrame(messages.days).coalesce(1)
+    dates = F.sequence(*(end.cast("date") for end in widened(F.col("first"), F.col("last"))))
+    near_days = own_days.select(F.explode(dates).alias("received_at"))
+    stored = table.read_folders(table.folders_overlapping(near_days))
+
+    first, last = min(messages.days["first"].to_pylist()), max(messages.days["last"].to_pylist())
+    span = widened(F.lit(first), F.lit(last))
+    if _ARRIVAL in stored.columns:
+        return stored.where(F.col(_ARRIVAL).between(*map(_micros, span))).drop(_ARRIVAL)
+    return stored.where(F.col("received_at").between(*span))
 
 
-def _unseen_messages(messages: DataFrame, table: VersionedTable, *more_keys: str) -> DataFrame:
+def _unseen_messages(messages: _Messages, table: VersionedTable, *more_keys: str) -> DataFrame:
     """One copy of each message that is not yet in a table. Copies share their ``received_at``."""
     keys = ["record_id", *more_keys]
     stored = _stored_near(messages, table).select(keys).distinct()
-    return messages.distinct().join(stored, keys, "left_anti")
+    return messages.rows.distinct().join(stored, keys, "left_anti")
 
 
 def _close_pairs(fresh: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:

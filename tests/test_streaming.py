@@ -16,7 +16,14 @@ from tallydiff.streaming import records, reports, word_counts
 from tallydiff.streaming.inbox import Inbox, replay
 from tallydiff.streaming.keyed_table import KeyedTable
 from tallydiff.streaming.sinks import Sink
-from tests.support import assert_same_rows, frame, largest_partition_share, stop_at_commit, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    largest_partition_share,
+    stages_run,
+    stop_at_commit,
+    tuples,
+)
 
 START = datetime(2024, 3, 10)
 EPOCH = (datetime(1970, 1, 1) - START) // timedelta(minutes=1)
@@ -218,6 +225,33 @@ def test_a_two_sided_batch_reads_only_the_days_near_it(match_sides, folders_read
     assert {folder.partition("=")[2] for folder in folders_read} == {"2024-03-15"}
 
 
+def test_a_two_sided_batch_skips_the_earlier_hours_of_its_day(spark, match_sides):
+    match_sides(*(record(i, i % 300, f"app{i}") for i in range(2000)))
+    with stages_run(spark) as stages:
+        pairs = match_sides(record(-1, 600), record(-2, 601, side="base"))
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 100
+    assert_same_rows(pairs, [(-1, -2)])
+
+
+def test_two_sides_resume_from_a_table_without_numeric_times(match_sides, monkeypatch):
+    monkeypatch.setattr(versioned, "_FOLDERS_BEFORE_FOLDING", 2)
+    with patch.object(records, "_with_arrival", lambda rows, table: rows):
+        match_sides(record(1, 0))
+        match_sides(record(2, 1), record(3, 2))
+    pairs = match_sides(record(1, 0), record(4, 60, side="base"))
+    assert_same_rows(pairs, [(1, 4), (2, 4), (3, 4)])
+
+
+def test_two_sides_with_nulls_reused_ids_and_batches_without_a_valid_record(match_sides):
+    undated = (*record(7, 0)[:3], None)
+    match_sides((1, "current", None, at(0)))
+    match_sides(record(1, 0), record(1, 0), record(None, 1), record(2, 2, side=None), undated)
+    match_sides(record(3, 3, app_id=None))
+    match_sides(undated)
+    pairs = match_sides(record(1, 10), record(4, 20, side="base"), record(4, 20, side="base"))
+    assert_same_rows(pairs, [(1, 4), (1, 4), (None, 4)])
+
+
 def test_latest_days_follow_late_and_corrected_reports(spark, deliver, sink):
     def run(*rows):
         typed = [(i, "a", str(i), None, None, dt, at(minutes)) for i, dt, minutes in rows]
