@@ -16,7 +16,7 @@ from collections.abc import Callable, Collection
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from tallydiff.functions.columns import named
 from tallydiff.sources.filesystem import Folder
 
 _DAY = "stored_day"
+_PIECE = "_piece"
 _FOLDERS_BEFORE_FOLDING = 8
 
 
@@ -84,11 +85,21 @@ class VersionedTable:
         """The rows of some of the live folders."""
         return self._load(folders, self._read_commit(self.version))
 
-    def commit(self, rows: DataFrame, batch: str, replacing: Collection[str] = ()) -> None:
-        """Add ``rows`` and retire the folders in ``replacing``, both or neither."""
+    def commit(
+        self,
+        rows: DataFrame,
+        batch: str,
+        replacing: Collection[str] = (),
+        piece: Column | None = None,
+    ) -> None:
+        """Add ``rows`` and retire the folders in ``replacing``, both or neither.
+
+        Days are written in ranges of time, and to find those Spark runs the last stage of ``rows``
+        twice. Where that is costly, give the ``piece`` of its day that each row belongs to.
+        """
         if batch in self:
             raise ValueError(f"Batch {batch!r} is already in {self._path}")
-        folders = sorted(set(self.folders) - set(replacing)) + self._write(rows)
+        folders = sorted(set(self.folders) - set(replacing)) + self._write(rows, piece)
         if self._log.has(_commit_name(self.version + 1)):
             raise RuntimeError(f"Another writer changed {self._path}; run batch {batch!r} again")
         # The last writer may have stopped between its commit and its marker.
@@ -99,7 +110,11 @@ class VersionedTable:
         self._mark_newest()
 
     def append(
-        self, rows: DataFrame, batch: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        batch: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        piece: Column | None = None,
     ) -> None:
         """Add ``rows`` unless the batch is already in, and keep the folders of each day few.
 
@@ -116,7 +131,7 @@ class VersionedTable:
         if folded:
             rows = rows.unionByName(self.read_folders(folded))
             rows = merge(rows) if merge else rows
-        self.commit(rows, batch, replacing=folded)
+        self.commit(rows, batch, replacing=folded, piece=piece)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the newest commit does not need. Ask while no job is writing."""
@@ -153,18 +168,22 @@ class VersionedTable:
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
         return reader.format(self._format).load([f"{self._path}/data/{name}" for name in folders])
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, piece: Column | None) -> list[str]:
         folder = f"{self.version:010d}-{uuid4().hex[:12]}"
         target = f"{self._path}/data/{folder}"
         if self._day_column is None:
             rows.write.format(self._format).save(target)
             return [folder]
-        # Ranges give each task few days, and a large day many tasks.
         first_other = next(name for name in rows.columns if name != self._day_column)
         order = [_DAY, self._day_column, named(first_other)]
         dated = rows.withColumn(_DAY, F.col(self._day_column).cast("date"))
-        ranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
-        ranged.write.partitionBy(_DAY).format(self._format).save(target)
+        if piece is not None and self._spark._jconf.adaptiveExecutionEnabled():
+            # Adaptive execution merges small pieces, and splits those that turn out large.
+            dealt = dated.withColumn(_PIECE, piece).hint("rebalance", _DAY, _PIECE).drop(_PIECE)
+        else:
+            # Ranges give each task few days, and a large day many tasks.
+            dealt = dated.repartitionByRange(*order)
+        dealt.sortWithinPartitions(*order).write.partitionBy(_DAY).format(self._format).save(target)
         return [f"{folder}/{day}" for day in Folder(self._spark, target).names()]
 
 

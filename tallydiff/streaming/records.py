@@ -6,6 +6,7 @@ and a batch reads only the days and times near its own records.
 """
 
 import json
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -21,6 +22,7 @@ from tallydiff.operators.compare import compare_snapshots
 from tallydiff.operators.records import check_records, decode_records, unpack_record
 from tallydiff.operators.reshape import stack_sides
 from tallydiff.plans.joins import HotKeys, find_hot_keys, skew_join
+from tallydiff.plans.sizing import shuffle_partitions
 from tallydiff.sources.filesystem import Folder
 from tallydiff.sources.versioned import VersionedTable
 from tallydiff.streaming.sinks import Sink
@@ -39,15 +41,25 @@ class _Messages:
 
     @cached_property
     def days(self) -> pa.Table:
-        """One row per calendar day, with its ``first`` and ``last`` arrival as :func:`_micros`."""
+        """Per calendar ``day``: ``n`` messages, and their ``first`` and ``last`` microsecond."""
         received = F.col("received_at")
+        first, last = _micros(F.min(received)), _micros(F.max(received))
         return (
             self.rows.where(received.isNotNull())
-            .groupBy(received.cast("date").alias("day"))
-            .agg(_micros(F.min(received)).alias("first"), _micros(F.max(received)).alias("last"))
+            .groupBy(_day_number().alias("day"))
+            .agg(F.count("*").alias("n"), first.alias("first"), last.alias("last"))
             .toArrow()
         )
 
+    def piece_of_day(self, *keys: str) -> Column:
+        """Cuts each day's rows by ``keys`` into that day's share of the shuffle partitions."""
+        sizes = {day["day"]: day["n"] for day in self.days.to_pylist()}
+        per_piece = sum(sizes.values()) / shuffle_partitions(self.rows.sparkSession)
+        pieces = {day: math.ceil(n / per_piece) for day, n in sizes.items() if n > per_piece}
+        lookup = F.create_map(*(F.lit(value) for entry in pieces.items() for value in entry))
+        own = lookup.cast("map<int,int>")[_day_number()]
+        return F.pmod(F.xxhash64(*keys), F.coalesce(own, F.lit(1)))
+
 
 def start_ingest(records: DataFrame, sink: Sink) -> StreamingQuery:
     """Append valid records to the table ``accepted`` and the others to ``quarantined``."""
@@ -98,8 +110,10 @@ def start_two_sided_compare(
         messages = _Messages(decoded)
         fresh = _unseen_messages(messages, seen, "side").persist()
         try:
+            found = _close_pairs(fresh, _stored_near(messages, seen, within), within)
+            piece = messages.piece_of_day("record_id", BASE_PREFIX + "record_id")
             # The pairs go first, so that a repeat of the batch still finds its records fresh.
-            pairs.append(_close_pairs(fresh, _stored_near(messages, seen, within), within), batch)
+            pairs.append(found, batch, piece=piece)
             seen.append(_with_arrival(fresh, seen), batch)
         finally:
             fresh.unpersist()
@@ -121,6 +135,10 @@ def _decoded(records: DataFrame) -> DataFrame:
     return decode_records(records.select("record_id", "received_at", "body"))
 
 
+def _day_number() -> Column:
+    return F.unix_date(F.col("received_at").cast("date"))
+
+
 def _micros(reading: Column) -> Column:
     return F.unix_micros(to_instant(reading))
 

@@ -1,6 +1,7 @@
 """Streams across stops, late rows and awkward batch cuts."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from unittest.mock import patch
@@ -233,6 +234,19 @@ def test_a_two_sided_batch_skips_the_earlier_hours_of_its_day(spark, match_sides
     assert_same_rows(pairs, [(-1, -2)])
 
 
+@pytest.mark.parametrize("sink", [8], indirect=True)
+def test_pairs_are_joined_once_and_written_in_few_files(spark, match_sides, as_if_large):
+    times = [0] * 300 + [1440 * day for day in range(1, 10)] * 5
+    rows = [record(i, t, f"app{i}", s) for i, t in enumerate(times) for s in ("current", "base")]
+    with stages_run(spark) as stages:
+        pairs = match_sides(*rows)
+    assert sum(stage.shuffleReadRecords() - stage.shuffleWriteRecords() for stage in stages) == 0
+    assert_same_rows(pairs, [(i, i) for i in range(len(times))])
+    files_per_day = Counter(path.split("/")[-2] for path in pairs.inputFiles())
+    assert files_per_day.pop("stored_day=2024-03-10") > 2
+    assert set(files_per_day.values()) == {1}
+
+
 def test_two_sides_resume_from_a_table_without_numeric_times(match_sides, monkeypatch):
     monkeypatch.setattr(versioned, "_FOLDERS_BEFORE_FOLDING", 2)
     with patch.object(records, "_with_arrival", lambda rows, table: rows):
