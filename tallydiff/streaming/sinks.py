stream_windowed_word_count: open the state instead of rebuilding it

Symptom: Each start of a scheduled counting job took more time and memory than the one before, for batches of equal size.
Evidence: A start replayed the logged changes of the earlier batches, finished hours included. Over three batches of 404,000 lines the state stage took 7, 14 and 20 CPU seconds and the state 104, 274 and 440 MB, with about 913,000 live keys throughout.
Fix: A job that stops after catching up now checkpoints the state's files. Jobs that keep running still log changes, a session's own setting still wins, and existing checkpoints resume.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 955 -> 691 s, shuffle 0.92 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2671 -> 1960 s, shuffle 3.83 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 18.06 -> 17.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 847 -> 659 s, shuffle 0.91 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,16 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydiff.session import SHUFFLE_PARTITIONS, is_set, session_settings
 
-# Unless the session says otherwise, state is kept on disk rather than on the heap, and each batch
-# checkpoints only what it changed.
+# Unless the session says otherwise, state is kept on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No job here waits for the watermark to emit rows, so old state can go with the next batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,10 @@ class Sink:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        settings = {key: value for key, value in _STATE_DEFAULTS.items() if not is_set(spark, key)}
+        # Logs of changes make commits quick, but each start replays them. So a job that stops after
+        # catching up checkpoints the state's new files instead, which the next start only opens.
+        defaults = _STATE_DEFAULTS | {_CHANGELOGS: "true" if self.every else "false"}
+        settings = {key: value for key, value in defaults.items() if not is_set(spark, key)}
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
         # A stream takes its own copy of the session's settings when it starts.

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -122,6 +123,24 @@ def test_hourly_counts_keep_lines_on_the_edge_and_free_finished_hours(spark, del
     assert_same_rows(aside, zip(["future", "late", "undated"]))
 
 
+def test_a_scheduled_job_leaves_no_changes_for_its_next_start_to_replay(deliver, sink):
+    word_counts.start_hourly_counts(deliver("text_lines", line("a")), sink).awaitTermination()
+    state_files = Path(sink.path, "checkpoint/state").rglob("1.*")
+    assert {path.suffix for path in state_files} - {".crc"} == {".zip"}
+
+
+def test_hourly_counts_of_odd_lines_carry_over_between_running_and_scheduled(spark, deliver, sink):
+    odd = [line("a a"), line("a a"), line(None), line(""), line("!"), line("a", None)]
+    for every in ("1 second", None, "1 second"):
+        lines = deliver("text_lines", *odd)
+        query = word_counts.start_hourly_counts(lines, replace(sink, every=every))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(word_counts.read_hourly_counts(spark, sink.path), [(at(0), "a", 12)])
+
+
 def test_hourly_counts_at_and_before_the_epoch(spark, deliver, sink):
     for minutes in (EPOCH - 9001, EPOCH - 1, EPOCH):
         lines = deliver("text_lines", line("a", minutes, minutes))
