stream_windowed_word_count: drop a pass over every batch

Symptom: Each batch of counts was gone through three times before it was stored.
Evidence: Three batches made 6 scans of the cached counts. A write to nowhere ran before every real write, although only a repeated batch needs it to advance the stream's state.
Fix: The real write now computes the batch. The counting jobs write to nowhere only when the batch is already stored.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 955 -> 691 s, shuffle 0.92 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2671 -> 1960 s, shuffle 3.83 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 18.06 -> 17.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 847 -> 659 s, shuffle 0.91 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydiff.plans.groups import latest_per_key
 from tallydiff.sources.versioned import VersionedTable
+from tallydiff.streaming.sinks import drain
 
 
 class KeyedTable:
@@ -23,7 +24,13 @@ class KeyedTable:
         self._keys = list(keys)
 
     def upsert(self, changes: DataFrame, batch: str) -> None:
-        """Store one new row per changed key, unless this batch is already in."""
+        """Store one new row per changed key, unless this batch is already in.
+
+        All changes are read either way, so that the state of their stream advances.
+        """
+        if batch in self._table:
+            drain(changes)
+            return
         rows = changes.withColumn("version", F.lit(self._table.version))
         self._table.append(rows, batch, self._newest)
 

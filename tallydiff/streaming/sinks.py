@@ -39,18 +39,20 @@ class Sink:
         return self._start(rows.sparkSession, writer)
 
     def start_batches(
-        self, rows: DataFrame, handle: Callable[[DataFrame, str], None]
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], None], reads_all: bool = False
     ) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``handle``, with a name that a repeat shares.
 
         The batch is computed once, however often ``handle`` reads it. It is computed even if
-        ``handle`` skips it as a repeat, since the stream's own state has to advance.
+        ``handle`` skips it as a repeat, since the stream's own state has to advance. That takes a
+        pass of its own, unless ``handle`` is known to read all rows of every batch (``reads_all``).
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                batch.write.format("noop").mode("append").save()
+                if not reads_all:
+                    drain(batch)
                 handle(batch, f"batch-{batch_id}")
             finally:
                 batch.unpersist()
@@ -70,3 +72,8 @@ class Sink:
         # A stream takes its own copy of the session's settings when it starts.
         with session_settings(spark, settings):
             return writer.start()
+
+
+def drain(batch: DataFrame) -> None:
+    """Compute all rows of a batch and write them nowhere."""
+    batch.write.format("noop").mode("append").save()

@@ -20,7 +20,7 @@ def start_running_counts(lines: DataFrame, sink: Sink) -> StreamingQuery:
     def store(changes: DataFrame, batch: str) -> None:
         _running_table(changes.sparkSession, sink.path).upsert(changes, batch)
 
-    return sink.start_batches(count_tokens(lines), store)
+    return sink.start_batches(count_tokens(lines), store, reads_all=True)
 
 
 def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +50,7 @@ def start_hourly_counts(lines: DataFrame, sink: Sink, grace: timedelta = GRACE)
     def store(changes: DataFrame, batch: str) -> None:
         _hourly_table(changes.sparkSession, sink.path).upsert(changes, batch)
 
-    return sink.start_batches(counts, store)
+    return sink.start_batches(counts, store, reads_all=True)
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:

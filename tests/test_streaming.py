@@ -123,6 +123,26 @@ def test_hourly_counts_keep_lines_on_the_edge_and_free_finished_hours(spark, del
     assert_same_rows(aside, zip(["future", "late", "undated"]))
 
 
+def test_an_hourly_batch_is_gone_through_only_once_before_it_is_written(spark, deliver, sink):
+    lines = deliver("text_lines", line("a b c d e f"))
+    with stages_run(spark) as stages:
+        word_counts.start_hourly_counts(lines, sink).awaitTermination()
+    assert sum(not (s.shuffleWriteRecords() or s.outputRecords()) for s in stages) == 1
+
+
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_hourly_counts_resume_after_a_stop(spark, deliver, sink, moment):
+    def run(text):
+        word_counts.start_hourly_counts(deliver("text_lines", line(text)), sink).awaitTermination()
+
+    with stop_at_commit(moment):
+        run("a b")
+    run(None)
+    run("b c")
+    counts = word_counts.read_hourly_counts(spark, sink.path)
+    assert_same_rows(counts, [(at(0), "a", 1), (at(0), "b", 2), (at(0), "c", 1)])
+
+
 def test_a_scheduled_job_leaves_no_changes_for_its_next_start_to_replay(deliver, sink):
     word_counts.start_hourly_counts(deliver("text_lines", line("a")), sink).awaitTermination()
     state_files = Path(sink.path, "checkpoint/state").rglob("1.*")
