stream_windowed_word_count: merge only the days that were revised

Symptom: Reading the hourly counts worked out the newest row of every key again, also for days that only one batch had written.
Evidence: For 1,212,000 lines, all 2.73 million stored counts were sorted and shuffled (45 MB) to drop fewer than 2,000 outdated rows.
Fix: A folder holds each key once, so days with a single folder are read as they are and only the others are merged.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 955 -> 691 s, shuffle 0.92 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2671 -> 1960 s, shuffle 3.83 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 18.06 -> 17.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 847 -> 659 s, shuffle 0.91 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -64,6 +64,13 @@ class VersionedTable:
         """The live folders, oldest first, which together hold the table."""
         return self._read_commit(self.version)["folders"] if self.version else []
 
+    def folders_by_day(self) -> list[list[str]]:
+        """The live folders of each day, oldest first. A table that is not divided has one list."""
+        by_day = defaultdict(list)
+        for folder in self.folders:
+            by_day[_day_of(folder)].append(folder)
+        return list(by_day.values())
+
     def read(self, version: int | None = None) -> DataFrame:
         """The whole table, now or as it was in an earlier ``version``."""
         if not self.version:
@@ -124,10 +131,7 @@ class VersionedTable:
         """
         if batch in self:
             return
-        by_day = defaultdict(list)
-        for folder in self.folders:
-            by_day[_day_of(folder)].append(folder)
-        folded = [folder for folders in by_day.values() for folder in self._piled_up(folders)]
+        folded = [folder for folders in self.folders_by_day() for folder in self._piled_up(folders)]
         if folded:
             rows = rows.unionByName(self.read_folders(folded))
             rows = merge(rows) if merge else rows

@@ -35,8 +35,19 @@ class KeyedTable:
         self._table.append(rows, batch, self._newest)
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._newest(self._table.read()).drop("version")
+        """The current row of each key.
+
+        A folder holds each key once, so only the days that have several folders are merged.
+        """
+        days = self._table.folders_by_day()
+        settled = [folders[0] for folders in days if len(folders) == 1]
+        revised = [folder for folders in days if len(folders) > 1 for folder in folders]
+        if not revised:
+            return self._table.read().drop("version")
+        rows = self._newest(self._table.read_folders(revised))
+        if settled:
+            rows = rows.unionByName(self._table.read_folders(settled))
+        return rows.drop("version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, ["version"])

@@ -337,6 +337,21 @@ def test_a_keyed_table_folds_its_changes_without_losing_any(spark, sink, monkeyp
     assert len(VersionedTable(spark, sink.path).unused_folders()) == 3
 
 
+def test_a_keyed_table_merges_only_the_days_that_were_revised(spark, sink):
+    table, schema = KeyedTable(spark, sink.path, ["day", "key"], "day"), "day date, key int, n int"
+    settled = [(date(2024, 3, 1), key, 1) for key in (None, *range(100))]
+    first, second = ((date(2024, 3, 2), None, n) for n in (5, 2))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.upsert(frame(spark, [], schema), "empty")
+    assert_same_rows(table.read(), [])
+    table.upsert(frame(spark, [*settled, first], schema), "first")
+    table.upsert(frame(spark, [second], schema), "second")
+    with stages_run(spark) as stages:
+        assert_same_rows(table.read(), [*settled, second])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= 2
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
     rows = [(at(minutes // 2),) for minutes in range(400)]
     table = frame(spark, reversed(rows), "arrived timestamp_ntz")
