stream_windowed_word_count: close the state when a scheduled batch ends

Symptom: Executors kept a copy of the state from every earlier start of a scheduled job, although each start loads its own.
Evidence: Three starts over 1,212,000 lines took 0.41 to 0.54 GB of disk. With 211 state partitions, a tenth as many lines took over 2.3 GB before the third batch had ended.
Fix: A job that stops after catching up closes each state store once it has committed. Jobs that keep running leave theirs open, and a session's own setting still wins.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 955 -> 691 s, shuffle 0.92 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2671 -> 1960 s, shuffle 3.83 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 18.06 -> 17.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 847 -> 659 s, shuffle 0.91 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,6 +17,14 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_RUNNING_DEFAULTS = {_CHANGELOGS: "true"}
+_SCHEDULED_DEFAULTS = {
+    # Logs of changes make commits quick, but each start replays them. So a job that stops after
+    # catching up checkpoints the state's new files instead, which the next start only opens.
+    _CHANGELOGS: "false",
+    # That start loads its own copy of the state, so the executors need not keep this one.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -63,9 +71,7 @@ class Sink:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        # Logs of changes make commits quick, but each start replays them. So a job that stops after
-        # catching up checkpoints the state's new files instead, which the next start only opens.
-        defaults = _STATE_DEFAULTS | {_CHANGELOGS: "true" if self.every else "false"}
+        defaults = _STATE_DEFAULTS | (_RUNNING_DEFAULTS if self.every else _SCHEDULED_DEFAULTS)
         settings = {key: value for key, value in defaults.items() if not is_set(spark, key)}
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)

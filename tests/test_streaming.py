@@ -149,6 +149,14 @@ def test_a_scheduled_job_leaves_no_changes_for_its_next_start_to_replay(deliver,
     assert {path.suffix for path in state_files} - {".crc"} == {".zip"}
 
 
+def test_a_scheduled_job_leaves_no_state_open_on_the_executors(spark, deliver, sink):
+    query = word_counts.start_hourly_counts(deliver("text_lines", line("a")), sink)
+    query.awaitTermination()
+    state = spark._jvm.org.apache.spark.sql.execution.streaming.state
+    store = state.StateStoreId(f"file:{sink.path}/checkpoint/state", 0, 0, "default")
+    assert not state.StateStore.isLoaded(state.StateStoreProviderId(store, query._jsq.runId()))
+
+
 def test_hourly_counts_of_odd_lines_carry_over_between_running_and_scheduled(spark, deliver, sink):
     odd = [line("a a"), line("a a"), line(None), line(""), line("!"), line("a", None)]
     for every in ("1 second", None, "1 second"):
